@@ -1,0 +1,74 @@
+"""The two tables at the heart of a store, the views over them, and how rows enter the price log."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfledger import schemas
+from shelfledger.operators import views
+from shelfledger.operators.sequences import number_rows
+from shelfledger.sources.scratch import new_scratch_folder
+from shelfledger.sources.store import Store, Table, by_day
+from shelfledger.sources.tables import table_path
+
+PRODUCTS = Table("products", schemas.PRODUCTS)
+PRICES = Table("prices", schemas.PRICES, by_day("scraped_at"))
+
+_LAST_PRICE_ID = "last_price_id"
+
+
+@dataclass(frozen=True)
+class Appended:
+    """What one append added to the price log."""
+
+    rows: DataFrame
+    """The new log rows, read back from their files."""
+    origins: DataFrame
+    """The id of each new row, with the columns of the input that the log does not keep."""
+    ids: range
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
+    """A new store in the shared scratch folder that starts as a copy of some input tables.
+
+    No data is copied and the inputs are never changed. Nothing is written until a job writes.
+    """
+    store = Store(spark, new_scratch_folder(spark, "store"))
+    for table in tables:
+        store.clone(table, table_path(data_dir, table.name))
+    return store
+
+
+def create_views(store: Store, as_of: datetime | None = None) -> None:
+    """Define the SQL views ``latest_prices`` and ``price_history`` over the store as it is now."""
+    as_of = as_of or datetime.now(timezone.utc)
+    products = store.read(PRODUCTS)
+    views.create_latest_prices_view(products, store.read(PRICES))
+    first_day = views.history_start(as_of).astimezone(timezone.utc).date()
+    views.create_price_history_view(products, store.read_from(PRICES, first_day.isoformat()), as_of)
+
+
+def last_price_id(store: Store) -> int:
+    """The highest id the log has ever had. It is looked up once and then kept with each commit."""
+    if _LAST_PRICE_ID not in store.properties:
+        store.properties[_LAST_PRICE_ID] = store.read(PRICES).agg(F.max("id")).first()[0] or 0
+    return store.properties[_LAST_PRICE_ID]
+
+
+def add_to_log(store: Store, observations: DataFrame, order: Sequence[str]) -> Appended:
+    """Give valid observations the next ids, in ``order``, and append them. No rows means no files."""
+    last_id = last_price_id(store)
+    numbered, count = number_rows(observations, order, "id", last_id)
+    rows = store.append(PRICES, numbered) if count else numbered.select(PRICES.schema.names)
+    store.properties[_LAST_PRICE_ID] = last_id + count
+    return Appended(rows, numbered.drop(*schemas.OBSERVATION), range(last_id + 1, last_id + count + 1))
+
+
+def remove_from_log(store: Store, rows: DataFrame) -> None:
+    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days. Their ids stay used."""
+    if days := PRICES.partitions_of(rows):
+        last_price_id(store)
+        store.replace(PRICES, store.read(PRICES, days).join(rows, "id", "left_anti"), days)
