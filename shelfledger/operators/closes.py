@@ -40,9 +40,9 @@ def weekly_closes(prices: DataFrame) -> DataFrame:
 
 
 def daily_stock(prices: DataFrame) -> DataFrame:
-    """The last known ``in_stock`` of each listing on each UTC ``day``."""
+    """The last known ``in_stock`` of each listing on each UTC ``day``, with that row's ``price``."""
     rows = known_stock(prices).withColumn("day", utc_day("scraped_at"))
-    return _last_per_period(rows, [*LISTING, "day"], ["in_stock"])
+    return _last_per_period(rows, [*LISTING, "day"], ["in_stock", "price"])
 
 
 def with_previous_close(closes: DataFrame) -> DataFrame:
