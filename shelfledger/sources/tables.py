@@ -10,9 +10,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with an input table's declared schema, so that none is opened just to infer one."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema, so that no file is opened just to infer one."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """One input table of a folder."""
+    return read_files(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
