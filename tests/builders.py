@@ -108,3 +108,8 @@ def values(rows, *columns):
     table = rows.select(*columns).toArrow() if columns else rows.toArrow()
     tuples = sorted(zip(*table.to_pydict().values()), key=lambda row: [(cell is not None, cell) for cell in row])
     return [row[0] for row in tuples] if table.num_columns == 1 else tuples
+
+
+def files_under(folder):
+    """Every file below a folder with its time of last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,9 +1,13 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from shelfledger.session import local_session
+from shelfledger.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +49,24 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at_commit():
+    """A context in which a job dies at its nth commit, just before or just after publishing it."""
+
+    @contextmanager
+    def stopping(nth=1, published=False):
+        commit, calls = Store.commit, count(1)
+
+        def commit_or_stop(store):
+            is_fatal = next(calls) == nth
+            if published or not is_fatal:
+                commit(store)
+            if is_fatal:
+                raise OSError("stopped for the test")
+
+        with patch.object(Store, "commit", commit_or_stop), pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+    return stopping
