@@ -15,14 +15,14 @@ from shelfledger.jobs import derived_tables, maintenance
 from shelfledger.jobs.collection import append_batches, collect_prices
 from shelfledger.jobs.collectors import ApiCollector, Collector, PageCollector
 from shelfledger.jobs.nightly import run_night
+from shelfledger.jobs.price_log import create_views
 from shelfledger.jobs.setup import set_up_store
-from shelfledger.jobs.tables import PRICES, PRODUCTS, create_views
 from shelfledger.plans import batches, catalog, collection, estimates, market, price_log, series, streams
 from shelfledger.session import submitted_session
 from shelfledger.settings import DEFAULTS, Defaults
 from shelfledger.sources.catalog_files import read_catalog_folder
 from shelfledger.sources.store import Store
-from shelfledger.sources.tables import read_files
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_files
 from shelfledger.streaming import edits, ingest, monitoring, prices
 from shelfledger.streaming.deliveries import read_landing
 
@@ -140,6 +140,12 @@ def _export(spark: SparkSession, args: Args) -> None:
     derived_tables.export_history(_open(spark, args), args.as_of)
 
 
+def _unused(spark: SparkSession, args: Args) -> None:
+    """List the folders that the store no longer needs. Nothing is deleted."""
+    for folder in _open(spark, args).unused_folders():
+        print(folder)
+
+
 def _sql(spark: SparkSession, args: Args) -> None:
     """Run Spark SQL over products, prices, latest_prices and price_history."""
     store = _open(spark, args)
@@ -150,7 +156,7 @@ def _sql(spark: SparkSession, args: Args) -> None:
 
 
 def _query(spark: SparkSession, args: Args) -> None:
-    """Run a named query over a folder of input tables, which is left unchanged."""
+    """Run a named query over a folder of input tables or a store, which is left unchanged."""
     _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
@@ -232,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_dedup, "store")
     command(_archive, "store", options=[dated])
     command(_export, "store", options=[dated])
+    command(_unused, "store")
     command(_sql, "store", "statement", options=[dated, output])
     query = command(_query, options=[output])
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

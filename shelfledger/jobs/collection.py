@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.jobs.collectors import Collector
-from shelfledger.jobs.tables import PRODUCTS, Appended, add_to_log
+from shelfledger.jobs.price_log import Appended, add_to_log
 from shelfledger.operators import validation
 from shelfledger.operators.runs import missed_products, run_summary
 from shelfledger.schemas import BATCH_VIOLATIONS, BIGINT, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS, Defaults
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, measured
 from shelfledger.sources.store import Store, Table
+from shelfledger.sources.tables import PRODUCTS
 
 log = logging.getLogger(__name__)
 
@@ -63,14 +64,15 @@ def collect_prices(store: Store, collectors: Sequence[Collector], dry_run: bool
     products = store.read(PRODUCTS)
     runs = _from_all(collectors, lambda collector: collector.runs()).select(RUN_KEY)
     observed = _from_all(collectors, lambda collector: validation.with_stored_price(collector.observe(products)))
-    observed = materialize(observed.withColumn("run_ts", F.col("scraped_at")))
-    judged = _judge_runs(products, runs, observed, store.read(RUNS))
+    observed = observed.withColumn("run_ts", F.col("scraped_at"))
     if dry_run:
+        judged = _judge_runs(products, runs, observed, store.read(RUNS))
         outcome = F.when(F.col("n_products") == 0, "no_products").otherwise("dry_run")
         rehearsed = judged.drop("n_stored").withColumns({"real_outcome": F.col("outcome"), "outcome": outcome})
         return Collection(rehearsed, missed_products(products, runs, observed), None)
 
-    judged = materialize(judged)
+    observed = materialize(observed)
+    judged = measured(_judge_runs(products, runs, observed, store.read(RUNS)))
     accepted = observed.join(judged.where(F.col("outcome") == "inserted"), RUN_KEY, "left_semi")
     added = add_to_log(store, accepted.drop("run_ts", "overflow"), ["scraped_at", "source", "retailer", "product_id"])
     new_runs = judged.where(F.col("outcome") != "already_stored")

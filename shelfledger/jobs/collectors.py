@@ -5,16 +5,18 @@ To track another retailer, write a class with the members of :class:`Collector`
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.pages import two_pass_prices
+from shelfledger.operators.pages import read_pages, two_pass_prices
 from shelfledger.operators.responses import decode, last_answers
-from shelfledger.operators.runs import price_observations, runs_of
+from shelfledger.operators.runs import price_observations, priced_products, runs_of
 from shelfledger.schemas import OBSERVATION
 from shelfledger.settings import DEFAULTS
+from shelfledger.sources.scratch import materialize
 
 
 class Collector(Protocol):
@@ -42,7 +44,8 @@ class ApiCollector:
         return runs_of(self.responses).withColumn("retailer", F.lit(self.retailer))
 
     def observe(self, products: DataFrame) -> DataFrame:
-        return price_observations(products, last_answers(decode(self.responses)), self.retailer, self.currency)
+        priced = priced_products(products, last_answers(decode(self.responses)))
+        return price_observations(priced, self.retailer, self.currency)
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,14 @@ class PageCollector:
     currency: str = DEFAULTS.currency
     source: str = "pages"
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        """What every page says. Kept, so that reports on a run need not parse its pages again."""
+        return materialize(read_pages(self.pages))
+
     def runs(self) -> DataFrame:
         return self.pages.select("retailer", "run_ts").distinct()
 
     def observe(self, products: DataFrame) -> DataFrame:
-        priced = two_pass_prices(products, self.pages).where(F.col("price").isNotNull())
+        priced = two_pass_prices(products, self.readings).where(F.col("price").isNotNull())
         return priced.withColumns({"currency": F.lit(self.currency), "scraped_at": F.col("run_ts")}).select(OBSERVATION)

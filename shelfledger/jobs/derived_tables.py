@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfledger.functions.text import folder_name
-from shelfledger.jobs.tables import PRICES, PRODUCTS
 from shelfledger.operators import series, validation
 from shelfledger.operators.grouping import newest
 from shelfledger.operators.views import recent_prices
 from shelfledger.schemas import BIGINT, BOOLEAN, DATE, LISTING, LOG_ORDER, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS, Defaults
 from shelfledger.sources.store import Partitioning, Store, Table
+from shelfledger.sources.tables import PRICES, PRODUCTS
 
 LISTING_PRICES = Table(
     "listing_prices",
@@ -51,7 +51,7 @@ HISTORY_DOCUMENTS = Table(
         category=STRING,
         points=ArrayType(schema(day=DATE, price=PRICE, currency=STRING, in_stock=BOOLEAN)),
     ),
-    Partitioning("category_folder", lambda: folder_name(F.col("category"))),
+    Partitioning("category_folder", lambda: folder_name(F.col("category")), is_coarse=True),
     file_format="json",
 )
 

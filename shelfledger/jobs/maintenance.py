@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfledger import schemas
 from shelfledger.functions.dates import utc_month
-from shelfledger.jobs.tables import PRICES, remove_from_log
+from shelfledger.jobs.price_log import remove_from_log, rewrite_log
 from shelfledger.operators.log_quality import repeated_observations
 from shelfledger.operators.views import history_start, newest_prices
 from shelfledger.schemas import BIGINT, STRING, TIMESTAMP, schema
+from shelfledger.sources.scratch import measured
 from shelfledger.sources.store import Partitioning, Store, Table
+from shelfledger.sources.tables import PRICES
 
 REMOVED_COPIES = Table("removed_copies", schema(id=BIGINT, product_id=STRING, scraped_at=TIMESTAMP, kept_id=BIGINT))
 PRICE_ARCHIVE = Table(
-    "price_archive", schemas.PRICES, Partitioning("utc_month", lambda: utc_month("scraped_at").cast("string"))
+    "price_archive",
+    schemas.PRICES,
+    Partitioning("utc_month", lambda: utc_month("scraped_at").cast("string"), is_coarse=True),
 )
 
 
@@ -36,8 +40,10 @@ def archive_old_prices(store: Store, as_of: datetime) -> None:
     Both tables change in one commit, so no row is ever in both or in neither.
     """
     prices = store.read(PRICES)
-    latest_ids = newest_prices(prices.select("product_id", "scraped_at", "id")).select("id")
-    old = prices.where(F.col("scraped_at") <= history_start(as_of))
-    archived = store.append(PRICE_ARCHIVE, old.join(latest_ids, "id", "left_anti"))
-    remove_from_log(store, archived)
+    is_old = F.col("scraped_at") <= history_start(as_of)
+    still_latest = measured(newest_prices(prices).where(is_old))
+    archived = store.append(PRICE_ARCHIVE, prices.where(is_old).join(still_latest, "id", "left_anti"))
+    if days := PRICES.partitions_of(archived):
+        recent = store.read(PRICES, days).where(~is_old)
+        rewrite_log(store, recent.unionByName(PRICES.within(still_latest, days)), days)
     store.commit()

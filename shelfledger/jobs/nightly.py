@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from shelfledger.jobs.catalog import Seeding, seed_files
 from shelfledger.jobs.collection import Collection, collect_prices
 from shelfledger.jobs.collectors import Collector
-from shelfledger.jobs.tables import PRICES, PRODUCTS, create_views
+from shelfledger.jobs.price_log import create_views
 from shelfledger.operators.views import latest_prices
 from shelfledger.settings import DEFAULTS, Defaults
 from shelfledger.sources.store import Store
+from shelfledger.sources.tables import PRICES, PRODUCTS
 
 
 @dataclass(frozen=True)

@@ -1,21 +1,17 @@
-"""The two tables at the heart of a store, the views over them, and how rows enter the price log."""
+"""Steps that jobs share: how rows enter and leave the price log, and the views over it. None of them commits."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger import schemas
 from shelfledger.operators import views
 from shelfledger.operators.sequences import number_rows
-from shelfledger.sources.scratch import new_scratch_folder
-from shelfledger.sources.store import Store, Table, by_day
-from shelfledger.sources.tables import table_path
-
-PRODUCTS = Table("products", schemas.PRODUCTS)
-PRICES = Table("prices", schemas.PRICES, by_day("scraped_at"))
+from shelfledger.sources.store import Store
+from shelfledger.sources.tables import PRICES, PRODUCTS
 
 _LAST_PRICE_ID = "last_price_id"
 
@@ -31,17 +27,6 @@ class Appended:
     ids: range
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A new store in the shared scratch folder that starts as a copy of some input tables.
-
-    No data is copied and the inputs are never changed. Nothing is written until a job writes.
-    """
-    store = Store(spark, new_scratch_folder(spark, "store"))
-    for table in tables:
-        store.clone(table, table_path(data_dir, table.name))
-    return store
-
-
 def create_views(store: Store, as_of: datetime | None = None) -> None:
     """Define the SQL views ``latest_prices`` and ``price_history`` over the store as it is now."""
     as_of = as_of or datetime.now(timezone.utc)
@@ -67,8 +52,13 @@ def add_to_log(store: Store, observations: DataFrame, order: Sequence[str]) -> A
     return Appended(rows, numbered.drop(*schemas.OBSERVATION), range(last_id + 1, last_id + count + 1))
 
 
+def rewrite_log(store: Store, remaining: DataFrame, days: Sequence[str]) -> None:
+    """Replace some days of the log by the rows that remain of them. The ids of the others stay used."""
+    last_price_id(store)
+    store.replace(PRICES, remaining, days)
+
+
 def remove_from_log(store: Store, rows: DataFrame) -> None:
-    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days. Their ids stay used."""
+    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days."""
     if days := PRICES.partitions_of(rows):
-        last_price_id(store)
-        store.replace(PRICES, store.read(PRICES, days).join(rows, "id", "left_anti"), days)
+        rewrite_log(store, store.read(PRICES, days).join(rows, "id", "left_anti"), days)

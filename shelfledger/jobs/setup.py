@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger import schemas
-from shelfledger.jobs.tables import PRICES, PRODUCTS, create_views
+from shelfledger.jobs.price_log import create_views
 from shelfledger.operators import validation
 from shelfledger.sources.store import Store, Table
+from shelfledger.sources.tables import PRICES, PRODUCTS
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.text import words
 from shelfledger.models.scored import Scored
+from shelfledger.operators.skew import spread
 from shelfledger.settings import DEFAULTS, Defaults
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, measured
 
 # Each word counts as if it had been seen this often more, spread over the categories by their size.
 SMOOTHING = 10.0
@@ -51,7 +52,7 @@ def _best_labels(rows: DataFrame) -> DataFrame:
     # A category that shares no word with a product can win only by being the largest. The empty word
     # gives every product the two largest as candidates: two, since its own row is taken out of one.
     largest = labels.orderBy(F.desc("n_in_label"), "label").limit(2)
-    model = model.unionByName(largest.withColumns({"word": F.lit(""), "n_with_word": F.lit(0)}))
+    model = measured(model.unionByName(largest.withColumns({"word": F.lit(""), "n_with_word": F.lit(0)})))
 
     def without_own_row(count: str) -> Column:
         return F.greatest(F.col(count) - (F.col("label") == F.col("category")).cast("int"), F.lit(0))
@@ -61,7 +62,8 @@ def _best_labels(rows: DataFrame) -> DataFrame:
     # Rounded, so that the order of summing cannot decide between equally good categories.
     score = F.round(F.log("prior") + F.sum(evidence), 9)
     return (
-        rows.withColumn("word", F.explode(F.array_append("words", "")))
+        spread(rows, "product_id")
+        .withColumn("word", F.explode(F.array_append("words", "")))
         .join(model, "word")
         .where(without_own_row("n_in_label") > 0)
         .withColumn("prior", without_own_row("n_in_label") / n_others)

@@ -81,4 +81,9 @@ def _estimates() -> list[Column]:
 
     total_spread = F.sum(xx) - F.sum(x) ** 2 / F.sum(w)
     naive = F.when(total_spread > _NO_VARIATION, (F.sum(xy) - F.sum(x) * F.sum(y) / F.sum(w)) / total_spread)
-    return [response.alias("response"), std_error.alias("std_error"), n.alias("n_category_weeks"), naive.alias("naive_response")]
+    return [
+        response.alias("response"),
+        std_error.alias("std_error"),
+        n.alias("n_category_weeks"),
+        naive.alias("naive_response"),
+    ]

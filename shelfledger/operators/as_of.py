@@ -21,7 +21,10 @@ URL_CHECK_PERIOD = timedelta(hours=48)
 
 
 def incoming_price_check(conformed: DataFrame, prices: DataFrame, jump_factor: int = 3) -> DataFrame:
-    """Each incoming price beside the stored one in force at its time: ``same``, ``changed``, ``jump`` or ``unknown``."""
+    """Each incoming price beside the stored one in force at its time.
+
+    The ``verdict`` is ``same``, ``changed``, ``jump`` (by more than ``jump_factor``) or ``unknown``.
+    """
     lookup = [*SERIES, "scraped_at"]
     incoming = conformed.select("row_id", "price", *lookup)
     stored = usable_prices(prices).select("id", "price", *lookup)

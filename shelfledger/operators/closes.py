@@ -45,6 +45,12 @@ def daily_stock(prices: DataFrame) -> DataFrame:
     return _last_per_period(rows, [*LISTING, "day"], ["in_stock", "price"])
 
 
+def daily_observations(dated: DataFrame) -> DataFrame:
+    """The last dated row of each listing on each UTC ``day``, whatever its price and currency."""
+    rows = dated.withColumn("day", utc_day("scraped_at"))
+    return _last_per_period(rows, [*LISTING, "day"], ["price", "currency", "in_stock"])
+
+
 def with_previous_close(closes: DataFrame) -> DataFrame:
     """Add ``previous_day`` and ``old_price``: the series' close before this one, however long ago."""
     in_order = Window.partitionBy(*SERIES).orderBy("day")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shelfledger.functions.dates import utc_day, utc_midnight
 from shelfledger.functions.money import price_total
 from shelfledger.operators.grouping import ladder_median, price_ladder
-from shelfledger.operators.skew import join_summary
 from shelfledger.operators.views import active_products
 from shelfledger.schemas import OBSERVATION, SERIES
+from shelfledger.sources.scratch import measured
 
 
 def scraped_between(prices: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
@@ -73,7 +73,7 @@ def repeated_observations(prices: DataFrame) -> DataFrame:
     stock = F.coalesce(F.col("in_stock").cast("string"), F.lit("unknown"))
     dated = prices.where(F.col("scraped_at").isNotNull()).withColumn("in_stock", stock)
     groups = dated.groupBy(*OBSERVATION).agg(F.min("id").alias("kept_id"), F.count("*").alias("n_rows"))
-    copies = join_summary(dated, groups.where(F.col("n_rows") > 1), OBSERVATION)
+    copies = dated.join(measured(groups.where(F.col("n_rows") > 1)), OBSERVATION)
     return copies.where(F.col("id") != F.col("kept_id")).select("id", "product_id", "scraped_at", "kept_id")
 
 
@@ -96,5 +96,5 @@ def price_outliers(prices: DataFrame, factor: int = 5) -> DataFrame:
         .select(*SERIES, "price", "median_price", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    flagged = prices.join(suspects, [*SERIES, "price"])
+    flagged = prices.join(measured(suspects), [*SERIES, "price"])
     return flagged.select("id", *SERIES, "scraped_at", "price", "median_price", "reason")

@@ -37,16 +37,15 @@ def page_prices(pages: DataFrame) -> DataFrame:
     return read_pages(pages).select("fetch_id", "source", "price", "in_stock").distinct()
 
 
-def two_pass_prices(products: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per run, retailer and active product, the price of its last plain page, or else of its last rendered one."""
+def two_pass_prices(products: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per run, retailer and active product, the price of its last plain page, or else of its last rendered one.
+
+    ``readings`` is the result of :func:`read_pages`.
+    """
     reading = F.struct("fetch_id", "price", "in_stock")
-    last_pages = (
-        read_pages(pages)
-        .groupBy("run_ts", "retailer", "product_id")
-        .agg(
-            F.max(F.when(~F.col("rendered"), reading)).alias("plain"),
-            F.max(F.when(F.col("rendered"), reading)).alias("rendered"),
-        )
+    last_pages = readings.groupBy("run_ts", "retailer", "product_id").agg(
+        F.max(F.when(~F.col("rendered"), reading)).alias("plain"),
+        F.max(F.when(F.col("rendered"), reading)).alias("rendered"),
     )
     plain_works, rendered_works = F.col("plain.price").isNotNull(), F.col("rendered.price").isNotNull()
     pass_used = F.when(plain_works, "plain").when(rendered_works, "rendered").otherwise("none")

@@ -39,7 +39,7 @@ def _follow(redirects: DataFrame, max_hops: int) -> DataFrame:
     current = newest(redirects, ["from_url"], ["seen_at", "redirect_id"]).where(F.col("to_url").isNotNull())
     chains = current.select("from_url", "to_url", F.lit(1).alias("n_hops"), F.lit(False).alias("has_ended"))
     for _ in range(max_hops.bit_length()):
-        chains = materialize(chains)
+        chains = materialize(chains.hint("rebalance"))
         onward = chains.select(
             F.col("from_url").alias("to_url"), F.struct("to_url", "n_hops", "has_ended").alias("onward")
         )
@@ -53,5 +53,5 @@ def _follow(redirects: DataFrame, max_hops: int) -> DataFrame:
                 F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
             )
         )
-        chains = chains.where("has_ended").unionByName(extended).hint("rebalance")
+        chains = chains.where("has_ended").unionByName(extended)
     return chains

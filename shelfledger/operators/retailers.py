@@ -32,16 +32,15 @@ def retailer_price_spread(closes: DataFrame) -> DataFrame:
 
 def retailer_basket_index(closes: DataFrame) -> DataFrame:
     """Per pair of retailers and month, how their prices compare on products both had on the same day."""
-
-    def side(suffix: str) -> DataFrame:
-        names = {"retailer": f"retailer_{suffix}", "price": f"price_{suffix}"}
-        return closes.select(*_PRODUCT_DAY, *names).withColumnsRenamed(names)
-
-    price_a, price_b = F.col("price_a"), F.col("price_b")
+    offers = F.sort_array(F.collect_list(F.struct("retailer", "price")))
+    later_offers = F.slice("offers", F.col("place") + 2, F.size("offers"))
+    price_a, price_b = F.col("a.price"), F.col("b.price")
     return (
-        side("a")
-        .join(side("b").hint("merge"), _PRODUCT_DAY)
-        .where(F.col("retailer_a") < F.col("retailer_b"))
+        closes.groupBy(*_PRODUCT_DAY)
+        .agg(offers.alias("offers"))
+        .select("*", F.posexplode("offers").alias("place", "a"))
+        .withColumn("b", F.explode(later_offers))
+        .withColumns({"retailer_a": F.col("a.retailer"), "retailer_b": F.col("b.retailer")})
         .groupBy("retailer_a", "retailer_b", "currency", F.trunc("day", "month").alias("month"))
         .agg(
             F.count("*").alias("n_matches"),

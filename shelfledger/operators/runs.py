@@ -53,9 +53,9 @@ def priced_products(products: DataFrame, answers: DataFrame) -> DataFrame:
     return tracked_products(products).join(answers.where(F.col("offer").isNotNull()), "part_number")
 
 
-def price_observations(products: DataFrame, answers: DataFrame, retailer: str, currency: str) -> DataFrame:
+def price_observations(priced: DataFrame, retailer: str, currency: str) -> DataFrame:
     """One observation per run and priced product, dated by the run's start. Prices are not yet rounded."""
-    return priced_products(products, answers).select(
+    return priced.select(
         "product_id",
         F.lit(retailer).alias("retailer"),
         F.col("offer").alias("price"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.skew import find_hot_rows, shuffle_partitions
 from shelfledger.schemas import LOG_ORDER
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, measured
 
 _SLICE = "_slice"
 
@@ -61,9 +61,9 @@ def stretches(log: DataFrame, keys: Sequence[str], state: Sequence[str]) -> Data
     if sliced is None:
         return result
 
-    pieces = _stretches_within(sliced, [*keys, _SLICE], state).drop(_SLICE)
+    pieces = _stretches_within(_one_task_each(sliced), [*keys, _SLICE], state).drop(_SLICE)
     touches_a_cut = F.col("is_first") | F.col("next_at").isNull()
-    joined_up = _merge_pieces(pieces.where(touches_a_cut), keys, state, may_continue=F.col("is_first"))
+    joined_up = _join_up(pieces.where(touches_a_cut), keys, state)
     return result.unionByName(pieces.where(~touches_a_cut)).unionByName(joined_up)
 
 
@@ -79,6 +79,11 @@ def _cut_hot_groups(
     return rows.where(~is_hot), materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_each(sliced: DataFrame) -> DataFrame:
+    """Rows of one key compress so well that Spark, left to itself, would give all slices to one task again."""
+    return sliced.repartitionById(shuffle_partitions(sliced), _SLICE)
+
+
 def _nearest(direction: str, column: str, window: WindowSpec) -> Column:
     return F.expr(f"{direction}({column}) IGNORE NULLS").over(window)
 
@@ -110,8 +115,8 @@ def _place_across_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence
         _nearest("lead", "_first", across).alias("_after"),
     )
     return (
-        _place(sliced, [*keys, _SLICE], order)
-        .join(carried, [*keys, _SLICE])
+        _place(_one_task_each(sliced), [*keys, _SLICE], order)
+        .join(measured(carried), [*keys, _SLICE])
         .withColumns(
             {
                 "position": F.col("position") + F.col("_offset"),
@@ -124,38 +129,52 @@ def _place_across_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence
 
 
 def _stretches_within(log: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
-    single_rows = log.select(
-        *keys,
-        *state,
-        F.col("id").alias("first_id"),
-        F.col("scraped_at").alias("first_at"),
-        F.col("scraped_at").alias("last_at"),
-        F.lit(1).alias("n_rows"),
-        F.lit(None).cast("timestamp").alias("next_at"),
+    """Keep the rows that open or close a stretch, and let each opening row read its closing one."""
+    window = Window.partitionBy(*keys).orderBy(*LOG_ORDER)
+    current = F.struct(*state)
+    marked = log.withColumns(
+        {
+            "opens": ~current.eqNullSafe(F.lag(current).over(window)),
+            "closes": ~current.eqNullSafe(F.lead(current).over(window)),
+            "next_at": F.lead("scraped_at").over(window),
+            "position": F.row_number().over(window).cast("bigint"),
+        }
+    )
+    as_end = F.struct("position", "scraped_at", "next_at")
+    return (
+        marked.where(F.col("opens") | F.col("closes"))
+        .withColumn("end", F.when(F.col("closes"), as_end).otherwise(F.lead(as_end).over(window)))
+        .where("opens")
+        .select(
+            *keys,
+            *state,
+            F.col("id").alias("first_id"),
+            F.col("scraped_at").alias("first_at"),
+            F.col("end.scraped_at").alias("last_at"),
+            (F.col("end.position") - F.col("position") + 1).alias("n_rows"),
+            F.col("end.next_at").alias("next_at"),
+            (F.col("position") == 1).alias("is_first"),
+        )
     )
-    return _merge_pieces(single_rows, keys, state, may_continue=F.lit(True))
 
 
-def _merge_pieces(
-    pieces: DataFrame, keys: Sequence[str], state: Sequence[str], may_continue: Column
-) -> DataFrame:
-    """Merge each piece that ``may_continue`` into the piece before it if their states are equal."""
+def _join_up(pieces: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
+    """Merge each slice's first piece into the last piece of the slice before if their states are equal."""
     window = Window.partitionBy(*keys).orderBy("first_at", "first_id")
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    continues = may_continue & F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(window))
+    continues = F.col("is_first") & F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(window))
+    next_at = F.coalesce("next_at", F.lead("first_at").over(window))
+    place = F.struct("first_at", "first_id")
     return (
-        pieces.withColumns(
-            {"_opens": ~continues, "next_at": F.coalesce("next_at", F.lead("first_at").over(window))}
-        )
-        .withColumn("_stretch", F.count_if("_opens").over(so_far))
-        .groupBy(*keys, *state, "_stretch")
+        pieces.withColumns({"opens": ~continues, "next_at": next_at})
+        .withColumn("stretch", F.count_if("opens").over(window))
+        .groupBy(*keys, *state, "stretch")
         .agg(
-            F.min(F.when(F.col("_opens"), F.col("first_id"))).alias("first_id"),
+            F.min_by("first_id", place).alias("first_id"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("n_rows").alias("n_rows"),
-            F.when(F.every(F.col("next_at").isNotNull()), F.max("next_at")).alias("next_at"),
+            F.max_by("next_at", place).alias("next_at"),
         )
-        .withColumn("is_first", F.col("_stretch") == 1)
-        .drop("_stretch")
+        .withColumn("is_first", F.col("stretch") == 1)
+        .drop("stretch")
     )

@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import utc_day, utc_midnight, utc_week
+from shelfledger.functions.dates import utc_midnight, utc_week
 from shelfledger.functions.money import from_pence, is_marked_down, pence, ratio
-from shelfledger.operators.closes import usable_prices
+from shelfledger.operators.closes import daily_observations, usable_prices
 from shelfledger.operators.grouping import newest
 from shelfledger.operators.sequences import in_sequence, stretches
 from shelfledger.schemas import LISTING, LOG_ORDER, SERIES
@@ -160,9 +160,8 @@ def price_trends(closes: DataFrame, min_closes: int = 14) -> DataFrame:
 
 def history_documents(products: DataFrame, recent: DataFrame) -> DataFrame:
     """One nested row per listing, with the last observation of each of its days as ``points``."""
-    days = newest(recent.withColumn("day", utc_day("scraped_at")), [*LISTING, "day"], LOG_ORDER)
     points = F.sort_array(F.collect_list(F.struct("day", "price", "currency", "in_stock")))
-    documents = days.groupBy(*LISTING).agg(points.alias("points"))
+    documents = daily_observations(recent).groupBy(*LISTING).agg(points.alias("points"))
     return documents.join(products, "product_id").select(*LISTING, "product", "category", "points")
 
 

@@ -17,6 +17,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows hashed over all tasks, ahead of a step that multiplies them. Spark would size tasks by the small input."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every row of an oversized group, or None if there is no such group.
 
@@ -59,6 +64,5 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], salt_by: s
         repeated = few.join(salted.select(*keys, "_salt").distinct(), list(keys))
     else:
         repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(partitions - 1))))
-    # A fixed partition count and a merge join: both inputs look small, but the result is not.
-    spread = salted.repartition(partitions, *keys, "_salt").hint("merge")
-    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+    # A merge join, because broadcasting the spread side would undo the spreading.
+    return spread(salted, *keys, "_salt").hint("merge").join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.operators.grouping import top_per_group
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.skew import join_summary, salted_join, spread
 from shelfledger.sources.scratch import materialize
 
 MAX_SHORT_SET = 12
@@ -77,7 +77,8 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))
     chosen = F.filter("words", lambda _, index: F.bit_get("mask", index) == 1)
     return (
-        sets.withColumn("size", F.size("words"))
+        spread(sets, "id")
+        .withColumn("size", F.size("words"))
         .where(F.col("size").between(1, MAX_SHORT_SET))
         .withColumn("mask", F.explode(masks))
         .withColumn("shared", F.bit_count("mask"))
@@ -87,32 +88,22 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _long_matches(sets: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs in which at least one set is long.
-
-    With words ordered from rare to common, two similar sets must share one of their first few words.
-    """
+    """The similar pairs in which at least one set is long."""
     could_match_a_long_set = _reaches(F.size("words"), F.lit(MAX_SHORT_SET + 1), threshold)
     sets, others = sets.where(could_match_a_long_set), others.where(could_match_a_long_set)
-    frequencies = materialize(_one_row_per_word(sets.unionByName(others)).groupBy("block", "word").count())
-
-    def rare_words(rows: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
-        ranked = _one_row_per_word(rows).join(frequencies, ["block", "word"]).withColumn("rank", rank)
-        enough_left = _reaches(F.col("size") - F.col("rank") + 1, F.col("size"), threshold)
-        return materialize(ranked.where(enough_left).select("block", "word", "id", "size"))
-
-    ours = rare_words(sets)
-    theirs = _as_other(rare_words(others))
-    is_long, other_is_long = F.col("size") > MAX_SHORT_SET, F.col("other_size") > MAX_SHORT_SET
-    candidates = (
-        salted_join(theirs, ours.where(is_long), ["block", "word"], salt_by="other_id")
-        .unionByName(salted_join(ours.where(~is_long), theirs.where(other_is_long), ["block", "word"], salt_by="id"))
+    both = sets.withColumn("is_other", F.lit(False)).unionByName(others.withColumn("is_other", F.lit(True)))
+    rare = materialize(_rare_words(both, threshold))
+
+    # A long set meets all others that share a rare word, and a short one only the long others.
+    ours = rare.where(~F.col("is_other")).withColumn("meets_all", F.col("size") > MAX_SHORT_SET)
+    met_by = F.when(F.col("size") > MAX_SHORT_SET, F.lit([True, False])).otherwise(F.lit([True]))
+    theirs = _as_other(rare.where("is_other").withColumn("meets_all", F.explode(met_by)))
+    return (
+        salted_join(theirs, ours, ["block", "word", "meets_all"], salt_by="other_id")
         .where(_reaches(F.least("size", "other_size"), F.greatest("size", "other_size"), threshold))
         .select("id", "size", "other_id", "other_size")
         .distinct()
-    )
-    return (
-        candidates.join(sets.select("id", "words"), "id")
+        .join(sets.select("id", "words"), "id")
         .join(_as_other(others.select("id", "words")), "other_id")
         .withColumn("shared", F.size(F.array_intersect("words", "other_words")))
         .where(_reaches(F.col("shared"), _union_size(), threshold))
@@ -120,6 +111,10 @@ def _long_matches(sets: DataFrame, others: DataFrame, threshold: Fraction) -> Da
     )
 
 
-def _one_row_per_word(sets: DataFrame) -> DataFrame:
-    sized = sets.withColumn("size", F.size("words"))
-    return sized.select("block", "id", "size", F.explode("words").alias("word"))
+def _rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rarest words of each set: just so many that two similar sets must have one of them in common."""
+    words = sets.withColumn("size", F.size("words")).withColumn("word", F.explode("words")).drop("words")
+    counted = join_summary(words, words.groupBy("block", "word").count(), ["block", "word"])
+    rank = F.row_number().over(Window.partitionBy("is_other", "id").orderBy("count", "word"))
+    enough_left = _reaches(F.col("size") - F.col("rank") + 1, F.col("size"), threshold)
+    return counted.withColumn("rank", rank).where(enough_left).drop("count", "rank")

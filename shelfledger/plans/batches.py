@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.jobs import derived_tables
 from shelfledger.jobs.collection import append_batches
-from shelfledger.jobs.tables import PRICES, PRODUCTS, working_copy
 from shelfledger.operators import as_of, validation
 from shelfledger.operators.sequences import number_rows
-from shelfledger.sources.tables import read_table, read_tables
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, read_tables, working_copy
 
 
 def conform_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The queries on pending batches in DuckDB SQL."""
 
 from shelfledger.plans.catalog_sql import CONFORMED_PRODUCTS
-from shelfledger.plans.shared_sql import NEWEST_FIRST, NEXT_PRICE_ID, SERIES, USABLE_PRICES
+from shelfledger.plans.shared_sql import NEXT_PRICE_ID, SERIES, USABLE_PRICES
 
 CONFORMED_PRICES = """
 SELECT row_id, batch_id,

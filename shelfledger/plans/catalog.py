@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.jobs import catalog
-from shelfledger.jobs.tables import PRICES, PRODUCTS, working_copy
 from shelfledger.operators import catalog_changes, catalog_records, matching, runs, views
-from shelfledger.sources.catalog_files import read_catalog_folder, unpack_catalog_files
+from shelfledger.sources.catalog_files import unpack_catalog_files
 from shelfledger.sources.scratch import new_scratch_folder
 from shelfledger.sources.store import Store
-from shelfledger.sources.tables import read_table, read_tables
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, read_tables, working_copy
 
 
 def active_products(spark: SparkSession, data_dir: str) -> DataFrame:

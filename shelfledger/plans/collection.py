@@ -8,11 +8,10 @@ from shelfledger.functions.money import price_total
 from shelfledger.jobs.collection import RUN_KEY, collect_prices
 from shelfledger.jobs.collectors import ApiCollector, PageCollector
 from shelfledger.jobs.nightly import run_night
-from shelfledger.jobs.tables import PRICES, PRODUCTS, working_copy
-from shelfledger.operators import pages, responses, runs
 from shelfledger.operators import promotions as promotion_reports
+from shelfledger.operators import pages, responses, runs
 from shelfledger.settings import DEFAULTS
-from shelfledger.sources.tables import read_table, read_tables
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, read_tables, working_copy
 
 
 def response_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_summary(products, all_runs, runs.priced_products(products, answers))
 
 
+def missed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active products that each run did not price."""
+    products, answers = _products_and_answers(spark, data_dir)
+    all_runs = runs.runs_of(read_table(spark, data_dir, "responses"))
+    return runs.missed_products(products, all_runs, runs.priced_products(products, answers))
+
+
 def collection_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each skipped product got no price in a run."""
     return runs.collection_rejects(*read_tables(spark, data_dir, "products", "responses"))
@@ -116,9 +122,9 @@ def daily_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_pass_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the prices of stored pages to the log, and show which page priced each product."""
     store = working_copy(spark, data_dir, PRODUCTS, PRICES)
-    fetched = read_table(spark, data_dir, "product_pages")
-    collect_prices(store, [PageCollector(fetched)])
-    return pages.two_pass_prices(store.read(PRODUCTS), fetched)
+    collector = PageCollector(read_table(spark, data_dir, "product_pages"))
+    collect_prices(store, [collector])
+    return pages.two_pass_prices(store.read(PRODUCTS), collector.readings)
 
 
 def multi_retailer_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,8 @@ COLLECTION_REJECTS = f"""
 SELECT run_ts, product_id, product, part_number, reason FROM ({_ATTEMPTS}) WHERE offer IS NULL
 """
 
+MISSED_PRODUCTS = f"SELECT run_ts, product_id, product FROM ({COLLECTION_REJECTS})"
+
 MISSING_NAMES = f"""
 SELECT run_ts, line_no, count(*) AS n_names, string_agg(product, ', ' ORDER BY product) AS names
 FROM (

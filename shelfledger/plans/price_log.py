@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from shelfledger.functions.dates import utc_day, utc_month
 from shelfledger.jobs import derived_tables, maintenance
 from shelfledger.jobs.setup import set_up_store
-from shelfledger.jobs.tables import PRICES, PRODUCTS, working_copy
 from shelfledger.operators import log_quality, series, views
 from shelfledger.plans.period import AS_OF, FIRST_DAY, LAST_DAY
 from shelfledger.settings import DEFAULTS
-from shelfledger.sources.tables import read_table, read_tables
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, read_tables, working_copy
 
 
 def store_setup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

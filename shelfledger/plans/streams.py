@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.jobs.tables import PRICES, PRODUCTS, last_price_id, working_copy
+from shelfledger.jobs.price_log import last_price_id
+from shelfledger.sources.tables import PRICES, PRODUCTS, working_copy
 from shelfledger.streaming import edits, ingest, monitoring, prices
 from shelfledger.streaming.replay import replay
 

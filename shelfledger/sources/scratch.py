@@ -30,3 +30,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, for results that are read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, whose real size Spark knows when it plans a join.
+
+    Rows that prove small are then broadcast, and rows that prove large are shuffled. From an estimate
+    alone, Spark would shuffle the other side, however big, before finding out that it need not have.
+    """
+    folder = new_scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

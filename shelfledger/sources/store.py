@@ -10,7 +10,9 @@ Readers see the last commit. Nothing is ever overwritten or deleted.
 """
 
 import json
+import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
@@ -32,6 +34,8 @@ class Partitioning:
 
     label: str
     value: Callable[[], Column]
+    is_coarse: bool = False
+    """Whether folders are so few that every task may write to all of them, which saves a shuffle."""
 
 
 def by_day(instant: str) -> Partitioning:
@@ -52,6 +56,10 @@ class Table:
         """The partitions that these rows fall into: one short name per folder."""
         return sorted(name for (name,) in rows.select(self.partitioning.value()).distinct().collect())
 
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of the rows that fall into the given partitions."""
+        return rows.where(self.partitioning.value().isin(list(partitions)))
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed first. Nothing was changed: open the store and run the job again."""
@@ -66,10 +74,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(SharedPath(spark, root))
-        self._commits = SharedPath(spark, f"{self.root}/commits")
-        commits = self._commits.names()
-        state = json.loads((self._commits / commits[-1]).read_text()) if commits else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._last_version()
+        state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.properties: dict[str, Any] = state.get("properties", {})
         self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})
         self._clones: dict[str, dict[str, Any]] = state.get("clones", {})
@@ -84,29 +90,41 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions; the folders of the others are not even listed."""
-        stored = self._folders.get(table.name, {})
-        wanted = stored if partitions is None else set(partitions)
-        rows = self._scan(table, [folder for name in sorted(wanted) for folder in stored.get(name, [])])
+        rows = self._scan(table, self._folders_of(table, self.partitions(table) if partitions is None else partitions))
         if table.name not in self._clones:
             return rows
         cloned = self._read_clone(table)
-        if partitions is not None:
-            cloned = cloned.where(table.partitioning.value().isin(list(partitions)))
-        return cloned.unionByName(rows)
+        return (cloned if partitions is None else table.within(cloned, partitions)).unionByName(rows)
 
     def read_from(self, table: Table, first_partition: str) -> DataFrame:
         """The rows of the partitions whose names sort at or after the given one."""
-        stored = self._folders.get(table.name, {})
-        rows = self._scan(table, [f for name in sorted(stored) if name >= first_partition for f in stored[name]])
+        later = [name for name in self.partitions(table) if name >= first_partition]
+        rows = self._scan(table, self._folders_of(table, later))
         if table.name not in self._clones:
             return rows
         return self._read_clone(table).where(table.partitioning.value() >= first_partition).unionByName(rows)
 
-    def clone(self, table: Table, path: str) -> None:
-        """Start a table as a copy of existing files. They are read in place and never changed."""
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced data and of stopped jobs, which can go once no running job or copy reads them."""
+        unused = []
+        for name, partitions in self._folders.items():
+            current = {folder for folders in partitions.values() for folder in folders}
+            partly_current = {posixpath.dirname(folder) for folder in current}
+            for write in self._children(name):
+                unused += set(self._children(write) if write in partly_current else [write]) - current
+        return sorted(map(self._locate, unused))
+
+    def clone(self, table: Table, source: "str | Store") -> None:
+        """Start a table as a copy of existing files, or of another store's table. Both are only read, in place."""
         if self.has(table):
             raise ValueError(f"table {table.name} already exists in {self.root}")
-        self._clones[table.name] = {"path": str(SharedPath(self.spark, path)), "replaced": []}
+        if not isinstance(source, Store):
+            self._clones[table.name] = {"path": str(SharedPath(self.spark, source)), "replaced": []}
+            return
+        stored = source._folders.get(table.name, {})
+        self._folders[table.name] = {name: list(map(source._locate, folders)) for name, folders in stored.items()}
+        if table.name in source._clones:
+            self._clones[table.name] = dict(source._clones[table.name])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back from their files."""
@@ -135,41 +153,58 @@ class Store:
     def commit(self) -> None:
         """Publish every change made through this object in one step."""
         version = self.version + 1
-        state = {
-            "version": version,
-            "properties": self.properties,
-            "folders": self._folders,
-            "clones": self._clones,
-        }
-        draft = self._commits / f"_draft-{uuid.uuid4().hex}"
+        state = {"properties": self.properties, "folders": self._folders, "clones": self._clones}
+        draft = SharedPath(self.spark, f"{self.root}/commits/_draft-{uuid.uuid4().hex}")
         draft.write_text(json.dumps(state, indent=1, sort_keys=True))
         try:
-            draft.move_to(self._commits / f"{version:010d}.json")
+            draft.move_to(self._commit_file(version))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} already has a version {version}") from error
         self.version = version
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/commits/{version:010d}.json")
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing years of commits."""
+        missing = 1
+        while self._commit_file(missing).exists():
+            missing *= 2
+        return bisect_left(range(1, missing), True, key=lambda version: not self._commit_file(version).exists())
+
+    def _folders_of(self, table: Table, partitions: Collection[str]) -> list[str]:
+        stored = self._folders.get(table.name, {})
+        return [folder for name in sorted(set(partitions)) for folder in stored.get(name, [])]
+
+    def _locate(self, folder: str) -> str:
+        """Own folders are recorded relative to the root, and those of another store as full URIs."""
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in SharedPath(self.spark, self._locate(folder)).names()]
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and return where each partition went, relative to the root."""
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
-        target = f"{self.root}/{folder}"
+        target = self._locate(folder)
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
         options = {"ignoreNullFields": False} if table.file_format == "json" else {}
         if table.partitioning is None:
             rows.write.save(target, table.file_format, **options)
             return {_WHOLE_TABLE: folder}
         label = table.partitioning.label
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(label, table.partitioning.value()).hint("rebalance", label)
+        placed = rows.withColumn(label, table.partitioning.value())
+        if not table.partitioning.is_coarse:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", label)
         placed.write.save(target, table.file_format, partitionBy=label, **options)
-        names = SharedPath(self.spark, target).names()
-        return {name.removeprefix(f"{label}="): f"{folder}/{name}" for name in names}
+        return {child.removeprefix(f"{folder}/{label}="): child for child in self._children(folder)}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
             return self.spark.range(0).select(nulls).where(F.lit(False))
-        return self.spark.read.load([f"{self.root}/{f}" for f in folders], table.file_format, table.schema)
+        return self.spark.read.load(list(map(self._locate, folders)), table.file_format, table.schema)
 
     def _read_clone(self, table: Table) -> DataFrame:
         clone = self._clones[table.name]

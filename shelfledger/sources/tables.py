@@ -1,8 +1,16 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The input tables of a data folder: one Parquet file or folder each, named ``<table>.parquet``.
+
+A store can serve as a data folder too. Its current products and prices then take the place of files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.schemas import INPUT_TABLES
+from shelfledger import schemas
+from shelfledger.sources.scratch import new_scratch_folder
+from shelfledger.sources.store import Store, Table, by_day
+
+PRODUCTS = Table("products", schemas.PRODUCTS)
+PRICES = Table("prices", schemas.PRICES, by_day("scraped_at"))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,14 +20,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files with an input table's declared schema, so that none is opened just to infer one."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a folder."""
+    """One input table of a data folder."""
+    for table in (PRODUCTS, PRICES):
+        if name == table.name and (store := Store(spark, data_dir)).has(table):
+            return store.read(table)
     return read_files(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
+    """A new store in the shared scratch folder that starts as a copy of some input tables.
+
+    No data is copied and the inputs are never changed. Nothing is written until a job writes.
+    """
+    original, store = Store(spark, data_dir), Store(spark, new_scratch_folder(spark, "store"))
+    for table in tables:
+        store.clone(table, original if original.has(table) else table_path(data_dir, table.name))
+    return store

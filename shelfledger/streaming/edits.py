@@ -6,11 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.jobs.tables import PRODUCTS
 from shelfledger.operators.as_of import URL_CHECK_PERIOD, url_changes, url_fix_checks
 from shelfledger.operators.catalog_changes import apply_edits, winning_edits
 from shelfledger.schemas import BIGINT, FETCHES, PRODUCT_EDITS, STRING, TIMESTAMP, schema
 from shelfledger.sources.store import Store, Table, by_day
+from shelfledger.sources.tables import PRODUCTS
 from shelfledger.streaming.deliveries import drain, record_unseen
 
 WINNING_EDITS = Table("winning_edits", PRODUCT_EDITS)

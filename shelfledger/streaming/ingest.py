@@ -6,20 +6,22 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.jobs.tables import PRICES, PRODUCTS, add_to_log, remove_from_log
+from shelfledger.jobs.price_log import add_to_log, remove_from_log
+from shelfledger.operators.grouping import newest
 from shelfledger.operators.responses import decode, last_answers
-from shelfledger.operators.runs import price_observations
+from shelfledger.operators.runs import price_observations, tracked_products
 from shelfledger.operators.skew import join_summary
 from shelfledger.operators.validation import with_stored_price
 from shelfledger.schemas import BIGINT, BOOLEAN, DOUBLE, OBSERVATION, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.store import Store, Table, by_day
+from shelfledger.sources.tables import PRICES, PRODUCTS
 from shelfledger.streaming.deliveries import drain
 
 ANSWERS = Table(
     "answers",
-    schema(response_id=BIGINT, run_ts=TIMESTAMP, part_number=STRING, offer=DOUBLE, in_stock=BOOLEAN),
+    schema(response_id=BIGINT, run_ts=TIMESTAMP, product_id=STRING, offer=DOUBLE, in_stock=BOOLEAN),
     by_day("run_ts"),
 )
 
@@ -34,19 +36,22 @@ def ingest_responses(
 
     A later delivery can supersede an answer, or bring a price that refuses its whole run. So the job
     keeps the deciding answers, works out the rows that the touched days should have, and applies the
-    difference. Usually that is a plain append; rows that stay keep their ids.
+    difference. Usually that is a plain append; rows that stay keep their ids. Answers are matched to
+    products on arrival, so a later change to the catalogue never rewrites history.
     """
 
     def merge(store: Store, delivery: DataFrame) -> None:
-        delivered = materialize(delivery)
+        matched = tracked_products(store.read(PRODUCTS)).join(last_answers(delivery), "part_number")
+        delivered = materialize(matched.select(ANSWERS.schema.names))
         days = ANSWERS.partitions_of(delivered)
-        answers = store.replace(ANSWERS, last_answers(store.read(ANSWERS, days).unionByName(delivered)), days)
+        deciding = newest(store.read(ANSWERS, days).unionByName(delivered), ["run_ts", "product_id"], ["response_id"])
+        priced = store.replace(ANSWERS, deciding, days).where(F.col("offer").isNotNull())
 
-        observed = with_stored_price(price_observations(store.read(PRODUCTS), answers, retailer, currency))
+        observed = with_stored_price(price_observations(priced, retailer, currency))
         refused_runs = observed.where("overflow").select("scraped_at").distinct()
         _make_log_match(store, join_summary(observed, refused_runs, ["scraped_at"], "left_anti"), days)
 
-    drain(decode(responses).select(ANSWERS.schema.names), root, "ingest", merge)
+    drain(decode(responses), root, "ingest", merge)
 
 
 def _make_log_match(store: Store, wanted: DataFrame, days: list[str]) -> None:

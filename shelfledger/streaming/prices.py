@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfledger import schemas
 from shelfledger.functions.dates import utc_day
 from shelfledger.functions.money import is_marked_down, ratio
-from shelfledger.jobs.tables import PRODUCTS
 from shelfledger.operators.closes import usable_prices, with_previous_close
 from shelfledger.operators.grouping import newest
 from shelfledger.operators.views import active_products, latest_prices, newest_prices
@@ -28,6 +27,7 @@ from shelfledger.schemas import (
 from shelfledger.settings import COMPETITOR
 from shelfledger.sources.scratch import materialize
 from shelfledger.sources.store import Partitioning, Store, Table, by_day
+from shelfledger.sources.tables import PRODUCTS
 from shelfledger.streaming.deliveries import drain, record_unseen
 
 _SERIES_COLUMNS = dict.fromkeys(SERIES, STRING)

@@ -83,7 +83,10 @@ def _prices(rng):
         )
         for _ in range(3000)
     ]
-    return rows + [build.price("hot", 10, "04-10 03:00", in_stock=False) for _ in range(600)]
+    copies = [build.price("hot", 10, "04-10 03:00", in_stock=False) for _ in range(600)]
+    days = [at("01-20") + timedelta(days=day) for day in range(24)]
+    one_clean_rise = [build.price("a", 20 + place // 12, day, retailer="Steady") for place, day in enumerate(days)]
+    return rows + copies + one_clean_rise
 
 
 def _responses(rng):

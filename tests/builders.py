@@ -10,10 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfledger.jobs.tables import PRICES, PRODUCTS
 from shelfledger.schemas import INPUT_TABLES
 from shelfledger.sources.store import Store
-from shelfledger.sources.tables import table_path
+from shelfledger.sources.tables import PRICES, PRODUCTS, table_path
 
 _ids = count(1)
 

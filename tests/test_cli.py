@@ -20,7 +20,8 @@ def run(spark, capsys):
 def test_from_an_empty_store_to_the_latest_prices(run, tmp_path):
     store, folder, result = tmp_path / "store", tmp_path / "csv", tmp_path / "result"
     folder.mkdir()
-    (folder / "range.csv").write_text("product_id,brand,product,category,url\na,Zed,Gel,Soap,x-1000001\nb,Zed,Balm,Soap,")
+    lines = ["product_id,brand,product,category,url", "a,Zed,Gel,Soap,x-1000001", "b,Zed,Balm,Soap,"]
+    (folder / "range.csv").write_text("\n".join(lines))
     data = write_tables(tmp_path / "data", responses=[build.response("1000001", build.body("6"))])
     fetched = ["--responses", f"{data}/responses.parquet", "--currency", "EUR"]
 
@@ -33,6 +34,7 @@ def test_from_an_empty_store_to_the_latest_prices(run, tmp_path):
 
     run("sql", store, "SELECT product, price, currency FROM latest_prices", "--output", result)
     assert pq.read_table(result).to_pylist() == [{"product": "Gel", "price": 6, "currency": "EUR"}]
+    assert "Gel" in run("query", "latest_prices", store)
 
 
 def test_a_named_query(run, tmp_path):

@@ -19,6 +19,8 @@ def check_bodies(spark, operator, columns, cases):
 
 
 def test_offer_and_display(spark):
+    not_numbers = ["5d", "0x1p3", "4,99", "nan", "1e999", "٥", ["5"], {"a": 5}]
+    mixed = '[null,3,{"usage":"Offer","value":1e2},{"usage":"Offer","value":1e999}]'
     cases = {
         with_prices(("Display", "8.00"), ("Offer", "6.00")): (6, 8),
         with_prices(("Offer", "4"), ("Offer", "5")): (5, None),
@@ -28,8 +30,8 @@ def test_offer_and_display(spark):
         with_prices(("Offer", 0), ("Offer", 0.0), ("Offer", False), ("Offer", True)): (None, None),
         with_prices(("Display", "8"), ("offer", "6"), (["Offer"], "6")): (None, 8),
         with_prices(("Display", 1e22), ("Offer", " +.25e1\n")): (2.5, 1e22),
-        with_prices(*[("Offer", bad) for bad in ("5d", "0x1p3", "4,99", "nan", "1e999", "٥", ["5"], {"a": 5})]): (None, None),
-        '{"catalogEntryView":[{"price":[null,3,{"usage":"Offer","value":1e2},{"usage":"Offer","value":1e999}]}]}': (100, None),
+        with_prices(*[("Offer", bad) for bad in not_numbers]): (None, None),
+        '{"catalogEntryView":[{"price":' + mixed + "}]}": (100, None),
         '{"catalogEntryView":[{"price":[{"Usage":"Offer","Value":"1"}]}]}': (None, None),
         '{"catalogEntryView":[{"price":{"usage":"Offer","value":"1"}}]}': (None, None),
         '{"catalogEntryView":[{"price":null},{"price":[{"usage":"Offer","value":"1"}]}]}': (None, None),
@@ -56,7 +58,7 @@ def test_response_states(spark):
 
 
 def test_each_active_product_is_priced_or_rejected(spark):
-    parts = {"ok": "1000001", "twin": "1000001", "retried": "1000002", "bare": "1000003", "unasked": "1000004", "lost": ""}
+    parts = {"ok": 1000001, "twin": 1000001, "retried": 1000002, "bare": 1000003, "unasked": 1000004, "lost": 5}
     rows = [build.product(key, url=f"x-{part}") for key, part in parts.items()]
     products = frame(spark, "products", [*rows, build.product("off", url="x-1000001", active=False)])
     fetched = [
@@ -104,14 +106,15 @@ def test_page_prices(spark):
         meta("4") + meta("Out Of Stock", "product:availability"): ("meta", "4", True),
         "<META Content = '7.25'\n PROPERTY='product:price:amount'/>": ("meta", "7.25", True),
         "<meta async property=product:price:amount content=8>": ("meta", "8", True),
-        """<meta title="a > b content='1'" data-content="2" property="product:price:amount" content="3">""": ("meta", "3", True),
+        meta("3").replace("meta", """meta title="a > b content='1'" data-content=2"""): ("meta", "3", True),
         f"<!-- {meta('1')} -->{meta('2')}<!-- {sold_out}": ("meta", "2", True),
         f"<script>let tag = '{meta('1')}'</script>{meta('2')}": ("meta", "2", True),
         "<p>filler</p>" * 100_000 + meta("9"): ("meta", "9", True),
         meta("£5") + meta("5"): nothing,
         meta("5", "Product:Price:Amount") + meta("5").replace("meta", "metadata"): nothing,
         meta("") + sold_out + script({"price": "3.10"}): ("json_ld", "3.1", True),
-        script({"price": 1}, "Thing") + script([{"price": 2.5, "availability": "x/OutOfStock"}, {"price": 3}]): ("json_ld", "2.5", False),
+        script({"price": 1}, "Thing") + script({"price": 2}): ("json_ld", "2", True),
+        script([{"price": 2.5, "availability": "x/OutOfStock"}, {"price": 3}]): ("json_ld", "2.5", False),
         script({"price": 1}).replace("}}", "") + script({"price": 6}): ("json_ld", "6", True),
         script([]) + script({"price": 6}): nothing,
         script({"price": 6}).replace("application/ld+json", "text/plain"): nothing,

@@ -40,7 +40,8 @@ def test_elapsed_time_ignores_clock_changes(spark):
 
 def test_stored_price_takes_halves_away_from_zero(spark):
     rng = random.Random(1)
-    amounts = [1.005, -1.005, 2.675, 999999.994, *(float(f"{rng.randrange(10**8 - 1) / 100:.2f}5") for _ in range(2000))]
+    amounts = [1.005, -1.005, 2.675, 999999.994]
+    amounts += [float(f"{rng.randrange(10**8 - 1) / 100:.2f}5") for _ in range(2000)]
     expected = {amount: Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts}
     unstorable = dict.fromkeys([999999.995, -999999.995, float("inf"), float("nan"), None])
     check(spark, money.stored_price, expected | unstorable)
@@ -116,7 +117,8 @@ def test_csv_gives_back_what_python_wrote(spark):
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "\t", "#", "\u2028", "😀"]
     cases = {}
     for _ in range(300):
-        records = [["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(rng.randint(1, 4))] for _ in range(4)]
+        widths = rng.choices([1, 2, 3, 4], k=4)
+        records = [["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(width)] for width in widths]
         content = io.StringIO()
         for record in records:
             csv.writer(content, lineterminator=rng.choice(["\n", "\r\n", "\r\n\n"])).writerow(record)

@@ -15,13 +15,7 @@ from tests.builders import frame, values
 
 @pytest.fixture
 def many_small_tasks(configure):
-    configure(
-        {
-            MIN_HOT_ROWS_SETTING: 0,
-            "spark.sql.shuffle.partitions": 16,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure({MIN_HOT_ROWS_SETTING: 0, "spark.sql.shuffle.partitions": 16})
 
 
 @pytest.fixture
@@ -38,8 +32,9 @@ def by_product(log):
     return [list(rows) for _, rows in groupby(log, key=lambda row: row["product_id"])]
 
 
-def largest_task_share(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+def largest_task_share(rows, of="true"):
+    """The largest share that one task produces of the rows that meet a condition."""
+    tasks = rows.select(F.when(F.expr(of), F.spark_partition_id())).toArrow()[0].drop_null().to_pylist()
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
@@ -60,7 +55,7 @@ def test_neighbours_reach_across_slices(spark, log, many_small_tasks):
 
     placed = in_sequence(frame(spark, "prices", log), ["product_id"], LOG_ORDER, F.when(F.col("in_stock"), F.col("id")))
     assert values(placed, "id", "position", "previous", "following") == sorted(expected)
-    assert largest_task_share(placed) < 0.3
+    assert largest_task_share(placed, of="product_id = 'hot' AND position > 0") < 0.15
 
 
 def test_stretches_are_joined_up_across_slices(spark, log, many_small_tasks):
@@ -93,12 +88,13 @@ def test_a_summary_join_splits_its_hot_partition(spark, configure, many_small_ta
     )
     rows = spark.range(0, 40_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, id % 997, -1)"))
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
-    assert largest_task_share(joined) < 0.2
+    assert largest_task_share(joined, of="key = -1") < 0.2
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_salted_join_spreads_one_key_and_loses_nothing(spark, many_small_tasks, keys):
-    many, few = (spark.range(n).select(F.col("id").alias(name), *[F.lit(1).alias(key) for key in keys]) for name, n in [("a", 500), ("b", 4)])
+    one_key = dict.fromkeys(keys, F.col("id") >= 0)
+    many, few = spark.range(500).toDF("a").withColumns(one_key), spark.range(4).toDF("b").withColumns(one_key)
     joined = salted_join(many, few, keys, salt_by="a")
     assert values(joined, "a", "b") == [(a, b) for a in range(500) for b in range(4)]
     assert largest_task_share(joined) < 0.35

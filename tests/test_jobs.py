@@ -14,9 +14,9 @@ from shelfledger.jobs.collection import RUNS, append_batches, collect_prices
 from shelfledger.jobs.collectors import ApiCollector, PageCollector
 from shelfledger.jobs.nightly import run_night
 from shelfledger.jobs.setup import ORPHAN_PRICES, ConstraintError, set_up_store
-from shelfledger.jobs.tables import PRICES, PRODUCTS
 from shelfledger.operators import validation, views
 from shelfledger.sources.store import Store
+from shelfledger.sources.tables import PRICES, PRODUCTS
 from tests import builders as build
 from tests.builders import at, files_under, frame, new_store, reopened, values
 from tests.compare import assert_same_rows
@@ -76,7 +76,8 @@ def test_setup_writes_nothing_if_a_constraint_is_broken(spark, tmp_path):
 def test_seeding_a_folder(store, tmp_path, stop_at_commit):
     folder = tmp_path / "csv"
     folder.mkdir()
-    (folder / "new + old 100%.csv").write_text(f'\ufeff{HEADER} off ,,Back,Soap, \n007,Zed,"Gel, 5",Soap,u\n ,x,x,x,x\n', "utf-8")
+    records = ' off ,,Back,Soap, \n007,Zed,"Gel, 5",Soap,u\n ,x,x,x,x\n'
+    (folder / "new + old 100%.csv").write_text(f"\ufeff{HEADER}{records}", "utf-8")
     (folder / "twice.CSV").write_text(f"{HEADER}a,X,X,X,X\n a,X,X,X,X\n")
     (folder / "semicolons.csv").write_text(HEADER.replace(",", ";"))
     (folder / "notes.txt").write_text(f"{HEADER}b,X,X,X,X\n")
@@ -115,7 +116,8 @@ def test_upsert_overwrites_only_supplied_columns(spark, store):
     for _ in range(2):
         refused = catalog.upsert_batches(store, frame(spark, "pending_products", rows))
         assert values(refused) == [(3, "not_null", "product", 1)]
-        assert values(store.read(PRODUCTS).where("active"), "id", "brand", "product", "category", "url", "created_at") == [
+        active = store.read(PRODUCTS).where("active")
+        assert values(active, "id", "brand", "product", "category", "url", "created_at") == [
             (1, "Zed", "Second", "Soap", None, at("01-01")),
             (2, "Acme", "Item b", "Soap", "x-1000002", None),
             (10, "Ulmorra", "New", "Skincare", None, at("05-01 04:00")),
@@ -125,7 +127,9 @@ def test_upsert_overwrites_only_supplied_columns(spark, store):
 def test_absent_columns_take_their_defaults(spark):
     sent = frame(spark, "pending_prices", [build.pending(1, product_id="a", price=2.0)])
     conformed = validation.conform_prices(sent.drop("omitted", "retailer", "currency", "scraped_at"))
-    assert values(conformed, "retailer", "currency", "in_stock", "scraped_at") == [("Varnwick", "GBP", None, at("05-01 04:00"))]
+    assert values(conformed, "retailer", "currency", "in_stock", "scraped_at") == [
+        ("Varnwick", "GBP", None, at("05-01 04:00"))
+    ]
 
 
 def test_a_run_is_stored_whole_or_not_at_all_and_only_once(store, api):
@@ -135,7 +139,8 @@ def test_a_run_is_stored_whole_or_not_at_all_and_only_once(store, api):
         (at("05-02"), 2, 2, 0, "refused", "price range"),
         (at("05-03"), 2, 0, 0, "no_prices", None),
     ]
-    assert values(collection.missed, "run_ts", "product_id") == [(at("05-01"), "b"), (at("05-03"), "a"), (at("05-03"), "b")]
+    missed = values(collection.missed, "run_ts", "product_id")
+    assert missed == [(at("05-01"), "b"), (at("05-03"), "a"), (at("05-03"), "b")]
 
     again = collect_prices(reopened(store), [api])
     assert values(again.runs, "outcome") == ["already_stored", "no_prices", "refused"]
@@ -149,7 +154,8 @@ def test_a_run_is_stored_whole_or_not_at_all_and_only_once(store, api):
 def test_a_dry_run_writes_nothing(store, api, tmp_path):
     before = files_under(tmp_path)
     rehearsal = collect_prices(store, [api], dry_run=True)
-    assert values(rehearsal.runs, "real_outcome", "outcome") == [(real, "dry_run") for real in ("inserted", "no_prices", "refused")]
+    assert values(rehearsal.runs, "outcome") == ["dry_run"] * 3
+    assert values(rehearsal.runs, "real_outcome") == ["inserted", "no_prices", "refused"]
     assert files_under(tmp_path) == before
 
 
@@ -242,12 +248,13 @@ def test_archiving_changes_neither_view(spark, tmp_path, stop_at_commit):
 def test_an_export_is_plain_json_and_replaces_the_last(spark, tmp_path):
     name = 'Crème "A"\\/\n\u2028'
     products = [build.product("007", product=name, category=""), build.product("b", category="a/b")]
-    prices = [build.price("007", 2, "04-02", in_stock=None), build.price("007", 1, "02-01"), build.price("b", 3, "04-01")]
-    store = new_store(spark, tmp_path, products, prices)
+    prices = [build.price("007", 2, "04-02", in_stock=None), build.price("007", 1, "02-01")]
+    store = new_store(spark, tmp_path, products, [*prices, build.price("b", 3, "04-01")])
     derived_tables.export_history(store, AS_OF)
     derived_tables.export_history(store, at("06-01"))
 
-    paths = sorted(Path(urlparse(uri).path) for uri in reopened(store).read(derived_tables.HISTORY_DOCUMENTS).inputFiles())
+    published = reopened(store).read(derived_tables.HISTORY_DOCUMENTS)
+    paths = sorted(Path(urlparse(uri).path) for uri in published.inputFiles())
     assert len({path.parent for path in paths}) == len(paths) == 2
     assert json.loads(paths[0].read_text("utf-8")) == {
         "product_id": "007",

@@ -78,7 +78,8 @@ def test_a_product_never_teaches_its_own_prediction(spark, categories, expected)
 
 def test_fair_prices_beat_the_median_without_seeing_the_product(products, prices, sample_dir):
     result = fair_prices(products, prices)
-    assert_same_rows(result.predictions.select("product_id", "price"), run_sql(estimates_sql.LAST_GBP_PRICES, sample_dir))
+    priced = result.predictions.select("product_id", "price")
+    assert_same_rows(priced, run_sql(estimates_sql.LAST_GBP_PRICES, sample_dir))
     assert result.scores["median_log_error"] < 0.6 * result.scores["baseline_median_log_error"]
 
     before = result.predictions.first()
@@ -189,7 +190,8 @@ def test_reactions_are_told_apart_from_cost_shocks(spark, response):
             moves = {"own": costs + choices, "competitor": np.r_[0, 0, (costs + response * choices)[:-2]]}
             for side, steps in moves.items():
                 for week, amount in enumerate(500 * np.exp(steps.cumsum())):
-                    rows.append(build.price(f"{category} {side}", amount, MONDAY + timedelta(weeks=week), retailer=retailer))
+                    when = MONDAY + timedelta(weeks=week)
+                    rows.append(build.price(f"{category} {side}", amount, when, retailer=retailer))
 
     fitted = rival_reactions(frame(spark, "products", catalog), daily_closes(frame(spark, "prices", rows)))
     fitted = fitted.toPandas().sort_values("weeks_after")

@@ -1,7 +1,13 @@
-"""Every named query that SQL can state is compared with that SQL, run by DuckDB."""
+"""Every named query that SQL can state is compared with that SQL, run by DuckDB.
+
+Each runs on the sample tables, on awkward ones with every large key split, and on empty ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shelfledger.cli import named_queries
 from shelfledger.operators.skew import MIN_HOT_ROWS_SETTING
 from shelfledger.plans import (
     batches,
@@ -60,6 +66,7 @@ QUERIES = [
     (collection.response_lookup, collection_sql.RESPONSE_LOOKUP),
     (collection.price_observations, collection_sql.PRICE_OBSERVATIONS),
     (collection.run_summary, collection_sql.RUN_SUMMARY),
+    (collection.missed_products, collection_sql.MISSED_PRODUCTS),
     (collection.collection_rejects, collection_sql.COLLECTION_REJECTS),
     (collection.missing_names, collection_sql.MISSING_NAMES),
     (collection.failing_products, collection_sql.FAILING_PRODUCTS),
@@ -108,36 +115,54 @@ QUERIES = [
     (streams.stream_catalog_edits, streams_sql.EDITED_CATALOG),
     (streams.stream_url_fix_checks, streams_sql.URL_FIX_CHECKS),
 ]
+WITH_SQL = [query for query, _ in QUERIES]
+WITHOUT_SQL = [query for query in named_queries().values() if query not in WITH_SQL]
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request):
+    return request.param
 
-each_query = pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
+
+@pytest.fixture(scope="module")
+def data_dir(tables, sample_dir, tmp_path_factory):
+    if tables == "sample":
+        return sample_dir
+    return write_tables(tmp_path_factory.mktemp(tables), **(awkward_tables(seed=1) if tables == "awkward" else {}))
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def results(request, spark, tables, data_dir):
+    """The future result of each selected query. Small queries mostly wait, so several run at a time."""
+    session = spark.newSession()
+    if tables == "awkward":
+        session.conf.set(MIN_HOT_ROWS_SETTING, 0)
+    selected = [item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")]
+
+    def run(query):
+        return query(session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(selected) if query in WITH_SQL + WITHOUT_SQL}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    expected = run_sql(sql, sample_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, sample_dir), expected)
+@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query in WITH_SQL])
+def test_query_matches_its_sql(results, tables, data_dir, query, sql):
+    expected = run_sql(sql, data_dir)
+    assert (expected.num_rows == 0) == (tables == "empty")
+    assert_same_rows(results[query].result(), expected)
 
 
-@each_query
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, configure, query, sql):
-    configure({MIN_HOT_ROWS_SETTING: 0})
-    expected = run_sql(sql, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir), expected)
+@pytest.mark.parametrize("query", WITHOUT_SQL)
+def test_query_without_sql_has_rows_if_its_tables_do(results, tables, query):
+    assert (results[query].result().num_rows == 0) == (tables == "empty")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_incremental_ingest_stores_what_a_batch_collection_does(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    added = streams.incremental_ingest(spark, data_dir).toArrow()
-    expected = run_sql(collection_sql.COLLECTED_PRICES, data_dir)
+@pytest.mark.parametrize("query", [streams.incremental_ingest])
+def test_ingest_stores_what_a_batch_collection_does(results, data_dir, query):
+    added, expected = results[query].result(), run_sql(collection_sql.COLLECTED_PRICES, data_dir)
     assert_same_rows(added.drop_columns("id"), expected.drop_columns("id"))
     ids = added["id"].to_pylist()
     assert len(set(ids)) == len(ids)
-    assert min(ids) >= min(expected["id"].to_pylist())
+    assert min(ids, default=0) >= min(expected["id"].to_pylist(), default=0)

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfledger.jobs.tables import PRICES, PRODUCTS, add_to_log, remove_from_log
+from shelfledger.jobs.price_log import add_to_log, remove_from_log
 from shelfledger.sources.scratch import materialize, new_scratch_folder, shared_folder
 from shelfledger.sources.store import UNDATED, ConcurrentCommitError, Store
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, working_copy
 from tests import builders as build
 from tests.builders import files_under, frame, new_store, reopened, values
 
@@ -50,6 +51,38 @@ def test_days_are_read_and_replaced_alone(spark, tmp_path):
         store.replace(PRICES, log_rows(spark, stray="01-03"), ["2025-01-02"])
 
 
+def test_the_last_of_many_commits_is_current(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for version in range(1, 11):
+        store.properties["count"] = version
+        store.commit()
+        assert (reopened(store).version, reopened(store).properties) == (version, {"count": version})
+
+
+def test_unused_folders_are_those_replaced_or_never_committed(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.append(PRICES, log_rows(spark, kept="01-01", replaced="01-02"))
+    store.replace(PRICES, log_rows(spark, new="01-02"), ["2025-01-02"])
+    store.commit()
+    reopened(store).append(PRICES, log_rows(spark, abandoned="01-03"))
+    unused = spark.read.option("recursiveFileLookup", True).parquet(*store.unused_folders())
+    assert values(unused, "product_id") == ["abandoned", "replaced"]
+
+
+def test_a_working_copy_of_a_store_leaves_it_alone(spark, tmp_path):
+    store = new_store(spark, tmp_path, prices=[build.price("cloned", 1, "01-01")])
+    store.append(PRICES, log_rows(spark, written="01-02"))
+    store.commit()
+    before = files_under(tmp_path)
+
+    copy = working_copy(spark, store.root, PRICES)
+    copy.replace(PRICES, log_rows(spark, new="01-01"), ["2025-01-01"])
+    copy.commit()
+    assert values(read_table(spark, copy.root, "prices"), "product_id") == ["new", "written"]
+    assert values(read_table(spark, store.root, "prices"), "product_id") == ["cloned", "written"]
+    assert files_under(tmp_path) == before
+
+
 def test_the_id_of_a_removed_row_is_not_used_again(spark, tmp_path):
     store = new_store(spark, tmp_path, prices=[build.price("a", 1, "01-01", id=7)])
     remove_from_log(store, store.read(PRICES))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from shelfledger.jobs.tables import PRICES, PRODUCTS
+from shelfledger.jobs import catalog
+from shelfledger.sources.tables import PRICES, PRODUCTS
 from shelfledger.streaming import edits, ingest, monitoring, prices
 from shelfledger.streaming.deliveries import read_landing
 from tests import builders as build
@@ -47,6 +48,13 @@ def test_ingest_corrects_its_own_rows_and_no_others(deliver, stop_at_commit):
     assert log_after((13, "1000002", None)) == [former, (103, "a", 1)]
 
 
+def test_ingest_keeps_the_prices_of_a_product_deactivated_between_deliveries(deliver):
+    store = deliver(ingest.ingest_responses, responses=[build.response("1000001", build.body("2"))])
+    catalog.deactivate(store, store.read(PRODUCTS).where("product_id = 'a'"))
+    store = deliver(ingest.ingest_responses, responses=[build.response("1000002", build.body("3"))])
+    assert values(store.read(PRICES), "price") == [1, 2, 3]
+
+
 def test_a_late_price_never_displaces_a_newer_one(deliver):
     deliver(prices.maintain_latest_prices, prices=[build.price("a", 1, "03-01"), build.price("b", 2, None)])
     store = deliver(prices.maintain_latest_prices, prices=[build.price("a", 3, "02-01"), build.price("b", 4, "06-01")])
