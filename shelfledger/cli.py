@@ -113,7 +113,7 @@ def _resolve_urls(spark: SparkSession, args: Args) -> None:
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Add the response files that have landed since the last call to the price log."""
-    responses = read_landing(spark, args.folder, "responses")
+    responses = read_landing(spark, args.folder, "responses", args.max_files)
     ingest.ingest_responses(responses, _open(spark, args).root, args.retailer, args.currency)
 
 
@@ -122,7 +122,8 @@ def _stream(spark: SparkSession, args: Args) -> None:
     job, tables = STREAMING_JOBS[args.job]
     if len(args.folders) != len(tables):
         raise SystemExit(f"{args.job} needs a landing folder for each of: {', '.join(tables)}")
-    job(*[read_landing(spark, folder, table) for folder, table in zip(args.folders, tables)], _open(spark, args).root)
+    landings = [read_landing(spark, folder, table, args.max_files) for folder, table in zip(args.folders, tables)]
+    job(*landings, _open(spark, args).root)
 
 
 def _dedup(spark: SparkSession, args: Args) -> None:
@@ -135,6 +136,11 @@ def _archive(spark: SparkSession, args: Args) -> None:
     maintenance.archive_old_prices(_open(spark, args), args.as_of)
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Merge the small files that frequent appends leave in the price log."""
+    maintenance.compact_log(_open(spark, args))
+
+
 def _export(spark: SparkSession, args: Args) -> None:
     """Publish the 90-day history as JSON documents."""
     derived_tables.export_history(_open(spark, args), args.as_of)
@@ -200,12 +206,13 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, defaults, fetched, dated, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, defaults, fetched, landing, dated, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("--show", type=int, default=30, metavar="N", help="rows of each report to print")
     for name, value in asdict(DEFAULTS).items():
         defaults.add_argument(f"--{name}", default=value, help=f"{name} of rows that give none (default: {value})")
     fetched.add_argument("--responses", metavar="PATH", help="Parquet files of API responses")
     fetched.add_argument("--pages", metavar="PATH", help="Parquet files of product pages")
+    landing.add_argument("--max-files", type=int, metavar="N", help="files per micro-batch (default: all new ones)")
     dated.add_argument("--as-of", type=_instant, default=datetime.now(timezone.utc), help="ISO time (default: now)")
     output.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
 
@@ -231,12 +238,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, "store", "path", options=[defaults])
     command(_edit, "store", "path")
     command(_resolve_urls, "store", "path")
-    command(_ingest, "store", "folder", options=[defaults])
-    stream = command(_stream, "store")
+    command(_ingest, "store", "folder", options=[landing, defaults])
+    stream = command(_stream, "store", options=[landing])
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("folders", nargs="+")
     command(_dedup, "store")
     command(_archive, "store", options=[dated])
+    command(_compact, "store")
     command(_export, "store", options=[dated])
     command(_unused, "store")
     command(_sql, "store", "statement", options=[dated, output])

@@ -51,7 +51,7 @@ HISTORY_DOCUMENTS = Table(
         category=STRING,
         points=ArrayType(schema(day=DATE, price=PRICE, currency=STRING, in_stock=BOOLEAN)),
     ),
-    Partitioning("category_folder", lambda: folder_name(F.col("category")), is_coarse=True),
+    Partitioning("category_folder", lambda: folder_name(F.col("category"))),
     file_format="json",
 )
 
@@ -97,6 +97,6 @@ def build_price_intervals(store: Store) -> DataFrame:
 def export_history(store: Store, as_of: datetime) -> DataFrame:
     """Publish each listing's recent history as a line of JSON, a folder per category, replacing the last export."""
     documents = series.history_documents(store.read(PRODUCTS), recent_prices(store.read(PRICES), as_of))
-    published = store.replace(HISTORY_DOCUMENTS, documents)
+    published = store.replace(HISTORY_DOCUMENTS, documents, regroup=False)
     store.commit()
     return published

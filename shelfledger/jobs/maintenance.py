@@ -1,4 +1,4 @@
-"""Jobs that keep the price log small: removing copies and archiving old rows."""
+"""Jobs that keep the price log small: removing copies, archiving old rows and merging small files."""
 
 from datetime import datetime
 
@@ -17,9 +17,7 @@ from shelfledger.sources.tables import PRICES
 
 REMOVED_COPIES = Table("removed_copies", schema(id=BIGINT, product_id=STRING, scraped_at=TIMESTAMP, kept_id=BIGINT))
 PRICE_ARCHIVE = Table(
-    "price_archive",
-    schemas.PRICES,
-    Partitioning("utc_month", lambda: utc_month("scraped_at").cast("string"), is_coarse=True),
+    "price_archive", schemas.PRICES, Partitioning("utc_month", lambda: utc_month("scraped_at").cast("string"))
 )
 
 
@@ -42,8 +40,15 @@ def archive_old_prices(store: Store, as_of: datetime) -> None:
     prices = store.read(PRICES)
     is_old = F.col("scraped_at") <= history_start(as_of)
     still_latest = measured(newest_prices(prices).where(is_old))
-    archived = store.append(PRICE_ARCHIVE, prices.where(is_old).join(still_latest, "id", "left_anti"))
+    archived = store.append(PRICE_ARCHIVE, prices.where(is_old).join(still_latest, "id", "left_anti"), regroup=False)
     if days := PRICES.partitions_of(archived):
         recent = store.read(PRICES, days).where(~is_old)
         rewrite_log(store, recent.unionByName(PRICES.within(still_latest, days)), days)
     store.commit()
+
+
+def compact_log(store: Store, min_writes: int = 4) -> None:
+    """Merge the files of the days that have been appended to at least ``min_writes`` times. No row changes."""
+    if days := store.partitions(PRICES, min_writes):
+        rewrite_log(store, store.read(PRICES, days), days)
+        store.commit()

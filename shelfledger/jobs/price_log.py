@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger import schemas
+from shelfledger.functions.dates import utc_day
 from shelfledger.operators import views
 from shelfledger.operators.sequences import number_rows
+from shelfledger.operators.skew import shuffle_partitions, spread
 from shelfledger.sources.store import Store
 from shelfledger.sources.tables import PRICES, PRODUCTS
 
 _LAST_PRICE_ID = "last_price_id"
+_MIN_BLOCK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,11 @@ def add_to_log(store: Store, observations: DataFrame, order: Sequence[str]) -> A
     """Give valid observations the next ids, in ``order``, and append them. No rows means no files."""
     last_id = last_price_id(store)
     numbered, count = number_rows(observations, order, "id", last_id)
-    rows = store.append(PRICES, numbered) if count else numbered.select(PRICES.schema.names)
+    # The ids have no gaps, so blocks of them cut a large day evenly, and the days of late rows spread out too.
+    block_rows = max(_MIN_BLOCK_ROWS, count // shuffle_partitions(numbered))
+    blocks = numbered.withColumns({"day": utc_day("scraped_at"), "block": F.floor(F.col("id") / block_rows)})
+    in_blocks = spread(blocks, "day", "block").select(PRICES.schema.names)
+    rows = store.append(PRICES, in_blocks, regroup=False) if count else in_blocks
     store.properties[_LAST_PRICE_ID] = last_id + count
     return Appended(rows, numbered.drop(*schemas.OBSERVATION), range(last_id + 1, last_id + count + 1))
 

@@ -34,8 +34,6 @@ class Partitioning:
 
     label: str
     value: Callable[[], Column]
-    is_coarse: bool = False
-    """Whether folders are so few that every task may write to all of them, which saves a shuffle."""
 
 
 def by_day(instant: str) -> Partitioning:
@@ -84,9 +82,9 @@ class Store:
         """Whether the table was ever written or cloned, with or without rows."""
         return table.name in self._folders or table.name in self._clones
 
-    def partitions(self, table: Table) -> list[str]:
-        """The partitions that have been written to a table."""
-        return sorted(self._folders.get(table.name, {}))
+    def partitions(self, table: Table, min_writes: int = 1) -> list[str]:
+        """The partitions of a table that consist of at least so many writes."""
+        return sorted(name for name, folders in self._folders.get(table.name, {}).items() if len(folders) >= min_writes)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions; the folders of the others are not even listed."""
@@ -126,17 +124,23 @@ class Store:
         if table.name in source._clones:
             self._clones[table.name] = dict(source._clones[table.name])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as read back from their files."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> DataFrame:
+        """Add rows to a table, and return them as read back from their files.
+
+        Rows are shuffled by partition first, so that a small partition gets one file and a large one
+        many tasks. ``regroup=False`` saves that shuffle where each task holds only a few partitions.
+        """
+        written = self._write(table, rows, regroup)
         stored = self._folders.setdefault(table.name, {})
         for name, folder in written.items():
             stored.setdefault(name, []).append(folder)
         return self._scan(table, list(written.values()))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Make rows the content of a table, or of some partitions, and return them as read back."""
-        written = self._write(table, rows)
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, *, regroup: bool = True
+    ) -> DataFrame:
+        """Like :meth:`append`, but the rows become the whole content of the table or of some partitions."""
+        written = self._write(table, rows, regroup)
         if partitions is None:
             kept = {}
             self._clones.pop(table.name, None)
@@ -183,7 +187,7 @@ class Store:
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in SharedPath(self.spark, self._locate(folder)).names()]
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, regroup: bool) -> dict[str, str]:
         """Write rows to a new folder, and return where each partition went, relative to the root."""
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
         target = self._locate(folder)
@@ -194,8 +198,7 @@ class Store:
             return {_WHOLE_TABLE: folder}
         label = table.partitioning.label
         placed = rows.withColumn(label, table.partitioning.value())
-        if not table.partitioning.is_coarse:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        if regroup:
             placed = placed.hint("rebalance", label)
         placed.write.save(target, table.file_format, partitionBy=label, **options)
         return {child.removeprefix(f"{folder}/{label}="): child for child in self._children(folder)}

@@ -67,4 +67,11 @@ def _make_log_match(store: Store, wanted: DataFrame, days: list[str]) -> None:
     remove_from_log(store, differences.where(is_withdrawn))
     if ids := add_to_log(store, differences.where(is_new).select(OBSERVATION), ["scraped_at", "product_id"]).ids:
         for day in days:
-            own_ids.setdefault(day, []).append([ids[0], ids[-1]])
+            _add_range(own_ids.setdefault(day, []), ids)
+
+
+def _add_range(ranges: list[list[int]], ids: range) -> None:
+    if ranges and ranges[-1][1] + 1 == ids[0]:
+        ranges[-1][1] = ids[-1]
+    else:
+        ranges.append([ids[0], ids[-1]])

@@ -110,7 +110,7 @@ def maintain_price_drop_alerts(prices: DataFrame, root: str) -> None:
         closes = store.replace(RIVAL_CLOSES, unchanged.unionByName(changed), days)
 
         drops = closes.where(is_marked_down(F.col("price"), F.col("old_price")))
-        store.replace(PRICE_DROP_ALERTS, drops.withColumnRenamed("price", "new_price"), days)
+        store.replace(PRICE_DROP_ALERTS, drops.withColumnRenamed("price", "new_price"), days, regroup=False)
         last_closes = store.read(LAST_RIVAL_CLOSES).unionByName(changed.select(LAST_RIVAL_CLOSES.schema.names))
         store.replace(LAST_RIVAL_CLOSES, newest(last_closes, SERIES, ["day"]))
 

@@ -34,7 +34,8 @@ def by_product(log):
 
 def largest_task_share(rows, of="true"):
     """The largest share that one task produces of the rows that meet a condition."""
-    tasks = rows.select(F.when(F.expr(of), F.spark_partition_id())).toArrow()[0].drop_null().to_pylist()
+    placed = rows.withColumn("task", F.when(F.expr(of), F.spark_partition_id()))
+    tasks = placed.toArrow()["task"].drop_null().to_pylist()
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
@@ -94,7 +95,8 @@ def test_a_summary_join_splits_its_hot_partition(spark, configure, many_small_ta
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_salted_join_spreads_one_key_and_loses_nothing(spark, many_small_tasks, keys):
     one_key = dict.fromkeys(keys, F.col("id") >= 0)
-    many, few = spark.range(500).toDF("a").withColumns(one_key), spark.range(4).toDF("b").withColumns(one_key)
+    many = spark.range(500).withColumns(one_key).withColumnRenamed("id", "a")
+    few = spark.range(4).withColumns(one_key).withColumnRenamed("id", "b")
     joined = salted_join(many, few, keys, salt_by="a")
     assert values(joined, "a", "b") == [(a, b) for a in range(500) for b in range(4)]
     assert largest_task_share(joined) < 0.35

@@ -245,6 +245,16 @@ def test_archiving_changes_neither_view(spark, tmp_path, stop_at_commit):
     assert_same_rows(views.price_history(products, live, AS_OF), views.price_history(products, former, AS_OF))
 
 
+def test_compacting_merges_files_and_keeps_rows(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for amount in (1, 2):
+        store.append(PRICES, frame(spark, "prices", [build.price("a", amount, "01-01")]))
+    before = store.read(PRICES)
+    maintenance.compact_log(store, min_writes=2)
+    assert len(reopened(store).read(PRICES).inputFiles()) == 1
+    assert_same_rows(reopened(store).read(PRICES), before)
+
+
 def test_an_export_is_plain_json_and_replaces_the_last(spark, tmp_path):
     name = 'Crème "A"\\/\n\u2028'
     products = [build.product("007", product=name, category=""), build.product("b", category="a/b")]
