@@ -99,12 +99,10 @@ def maintain_price_drop_alerts(prices: DataFrame, root: str) -> None:
     """
 
     def merge(store: Store, delivery: DataFrame) -> None:
-        rivals = active_products(store.read(PRODUCTS)).where(F.col("type") == COMPETITOR)
-        rows = delivery.join(rivals, "product_id", "left_semi")
-        first_day = rows.agg(F.min("day")).first()[0]
+        first_day = delivery.agg(F.min("day")).first()[0]
         if first_day is None:
             return
-        changed = materialize(_changed_closes(store, rows, first_day))
+        changed = materialize(_changed_closes(store, delivery, first_day))
         days = RIVAL_CLOSES.partitions_of(changed)
         unchanged = store.read(RIVAL_CLOSES, days).join(changed, [*SERIES, "day"], "left_anti")
         closes = store.replace(RIVAL_CLOSES, unchanged.unionByName(changed), days)
@@ -149,7 +147,7 @@ def maintain_category_daily(prices: DataFrame, root: str) -> None:
 
 
 def _changed_closes(store: Store, rows: DataFrame, first_day: date) -> DataFrame:
-    """The closes that new rows set, and the closes right after those, each with its previous close.
+    """The competitor closes that new rows set, and those right after them, each with its previous close.
 
     No day before ``first_day`` is read. A series' last close before it is known either from the
     previous close that its next one records, or, if it has no next one, from ``last_rival_closes``.
@@ -164,6 +162,8 @@ def _changed_closes(store: Store, rows: DataFrame, first_day: date) -> DataFrame
     )
     # A stored close beats its own redelivery, so that a replay rewrites nothing.
     closes = newest(candidates, [*SERIES, "day"], [*LOG_ORDER, F.col("is_new").isNull()])
+    rivals = active_products(store.read(PRODUCTS)).where(F.col("type") == COMPETITOR)
+    closes = closes.join(rivals, "product_id", "left_semi")
     follows_new = F.lag("is_new").over(Window.partitionBy(*SERIES).orderBy("day"))
     linked = with_previous_close(closes).withColumn("is_changed", F.col("is_new") | follows_new)
     return linked.where("is_changed").select(RIVAL_CLOSES.schema.names)
