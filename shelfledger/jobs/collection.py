@@ -73,12 +73,13 @@ def collect_prices(store: Store, collectors: Sequence[Collector], dry_run: bool
 
     observed = materialize(observed)
     judged = measured(_judge_runs(products, runs, observed, store.read(RUNS)))
-    accepted = observed.join(judged.where(F.col("outcome") == "inserted"), RUN_KEY, "left_semi")
-    added = add_to_log(store, accepted.drop("run_ts", "overflow"), ["scraped_at", "source", "retailer", "product_id"])
+    inserted_runs = judged.where(F.col("outcome") == "inserted")
+    accepted = observed.join(inserted_runs, RUN_KEY, "left_semi").drop("run_ts", "overflow")
     new_runs = judged.where(F.col("outcome") != "already_stored")
-    store.replace(RUNS, store.read(RUNS).join(new_runs, RUN_KEY, "left_anti").unionByName(new_runs))
-    missed = store.replace(MISSED_PRODUCTS, missed_products(products, judged.select(RUN_KEY), observed))
-    store.commit()
+    with store.transaction():
+        added = add_to_log(store, accepted, ["scraped_at", "source", "retailer", "product_id"])
+        store.replace(RUNS, store.read(RUNS).join(new_runs, RUN_KEY, "left_anti").unionByName(new_runs))
+        missed = store.replace(MISSED_PRODUCTS, missed_products(products, judged.select(RUN_KEY), observed))
 
     log.info("stored %d prices", len(added.ids))
     if n_refused := judged.where(F.col("outcome") == "refused").count():
@@ -92,9 +93,9 @@ def append_batches(store: Store, pending: DataFrame, defaults: Defaults = DEFAUL
     Nothing is deduplicated: a batch that is sent again is stored again.
     """
     conformed = validation.conform_prices(pending, defaults)
-    refused = store.replace(REFUSED_PRICE_BATCHES, validation.price_violations(conformed, store.read(PRODUCTS)))
-    added = add_to_log(store, validation.accepted_rows(conformed, refused).drop("overflow"), ["row_id"])
-    store.commit()
+    with store.transaction():
+        refused = store.replace(REFUSED_PRICE_BATCHES, validation.price_violations(conformed, store.read(PRODUCTS)))
+        added = add_to_log(store, validation.accepted_rows(conformed, refused).drop("overflow"), ["row_id"])
 
     log.info("stored %d prices", len(added.ids))
     if not refused.isEmpty():

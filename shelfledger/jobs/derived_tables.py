@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfledger.functions.text import folder_name
+from shelfledger.jobs.price_log import recent_log
 from shelfledger.operators import series, validation
 from shelfledger.operators.grouping import newest
-from shelfledger.operators.views import recent_prices
 from shelfledger.schemas import BIGINT, BOOLEAN, DATE, LISTING, LOG_ORDER, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS, Defaults
 from shelfledger.sources.store import Partitioning, Store, Table
@@ -59,8 +59,8 @@ HISTORY_DOCUMENTS = Table(
 def build_listing_prices(store: Store) -> None:
     """Store the newest dated price of every product at every retailer."""
     dated = store.read(PRICES).where(F.col("scraped_at").isNotNull())
-    store.replace(LISTING_PRICES, newest(dated, LISTING, LOG_ORDER).withColumn("merge_action", F.lit("inserted")))
-    store.commit()
+    with store.transaction():
+        store.replace(LISTING_PRICES, newest(dated, LISTING, LOG_ORDER).withColumn("merge_action", F.lit("inserted")))
 
 
 def refresh_listing_prices(store: Store, pending: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame:
@@ -82,21 +82,18 @@ def refresh_listing_prices(store: Store, pending: DataFrame, defaults: Defaults
         .agg(winner.alias("winner"), F.bool_or(F.isnull("row_id")).alias("was_stored"))
         .select(*LISTING, "winner.*", action.alias("merge_action"))
     )
-    table = store.replace(LISTING_PRICES, merged)
-    store.commit()
-    return table
+    with store.transaction():
+        return store.replace(LISTING_PRICES, merged)
 
 
 def build_price_intervals(store: Store) -> DataFrame:
     """Store the log compacted into periods of unchanged price and stock, and return that table."""
-    table = store.replace(PRICE_INTERVALS, series.price_intervals(store.read(PRICES)))
-    store.commit()
-    return table
+    with store.transaction():
+        return store.replace(PRICE_INTERVALS, series.price_intervals(store.read(PRICES)))
 
 
 def export_history(store: Store, as_of: datetime) -> DataFrame:
     """Publish each listing's recent history as a line of JSON, a folder per category, replacing the last export."""
-    documents = series.history_documents(store.read(PRODUCTS), recent_prices(store.read(PRICES), as_of))
-    published = store.replace(HISTORY_DOCUMENTS, documents, regroup=False)
-    store.commit()
-    return published
+    documents = series.history_documents(store.read(PRODUCTS), recent_log(store, as_of))
+    with store.transaction():
+        return store.replace(HISTORY_DOCUMENTS, documents, regroup=False)

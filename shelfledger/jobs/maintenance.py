@@ -26,9 +26,9 @@ def remove_copies(store: Store) -> DataFrame:
 
     Days without copies keep their files. Readers see the former log until the job has finished.
     """
-    removed = store.append(REMOVED_COPIES, repeated_observations(store.read(PRICES)))
-    remove_from_log(store, removed)
-    store.commit()
+    with store.transaction():
+        removed = store.append(REMOVED_COPIES, repeated_observations(store.read(PRICES)))
+        remove_from_log(store, removed)
     return removed
 
 
@@ -40,15 +40,16 @@ def archive_old_prices(store: Store, as_of: datetime) -> None:
     prices = store.read(PRICES)
     is_old = F.col("scraped_at") <= history_start(as_of)
     still_latest = measured(newest_prices(prices).where(is_old))
-    archived = store.append(PRICE_ARCHIVE, prices.where(is_old).join(still_latest, "id", "left_anti"), regroup=False)
-    if days := PRICES.partitions_of(archived):
-        recent = store.read(PRICES, days).where(~is_old)
-        rewrite_log(store, recent.unionByName(PRICES.within(still_latest, days)), days)
-    store.commit()
+    outdated = prices.where(is_old).join(still_latest, "id", "left_anti")
+    with store.transaction():
+        archived = store.append(PRICE_ARCHIVE, outdated, regroup=False)
+        if days := PRICES.partitions_of(archived):
+            recent = store.read(PRICES, days).where(~is_old)
+            rewrite_log(store, recent.unionByName(PRICES.within(still_latest, days)), days)
 
 
 def compact_log(store: Store, min_writes: int = 4) -> None:
     """Merge the files of the days that have been appended to at least ``min_writes`` times. No row changes."""
     if days := store.partitions(PRICES, min_writes):
-        rewrite_log(store, store.read(PRICES, days), days)
-        store.commit()
+        with store.transaction():
+            rewrite_log(store, store.read(PRICES, days), days)

@@ -35,8 +35,13 @@ def create_views(store: Store, as_of: datetime | None = None) -> None:
     as_of = as_of or datetime.now(timezone.utc)
     products = store.read(PRODUCTS)
     views.create_latest_prices_view(products, store.read(PRICES))
+    views.create_price_history_view(products, recent_log(store, as_of), as_of)
+
+
+def recent_log(store: Store, as_of: datetime) -> DataFrame:
+    """The log rows that belong to the history. The folders of older days are not read."""
     first_day = views.history_start(as_of).astimezone(timezone.utc).date()
-    views.create_price_history_view(products, store.read_from(PRICES, first_day.isoformat()), as_of)
+    return views.recent_prices(store.read_from(PRICES, first_day.isoformat()), as_of)
 
 
 def last_price_id(store: Store) -> int:

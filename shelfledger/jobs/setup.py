@@ -32,10 +32,10 @@ def set_up_store(store: Store, products: DataFrame, prices: DataFrame, as_of: da
         log.warning("%s is already set up; no rows were loaded", store.root)
     else:
         _check_constraints(products, prices)
-        store.replace(PRODUCTS, products)
-        store.replace(PRICES, prices.join(products, "product_id", "left_semi"))
-        store.replace(ORPHAN_PRICES, validation.orphans(prices, products))
-        store.commit()
+        with store.transaction():
+            store.replace(PRODUCTS, products)
+            store.replace(PRICES, prices.join(products, "product_id", "left_semi"))
+            store.replace(ORPHAN_PRICES, validation.orphans(prices, products))
     create_views(store, as_of)
 
 

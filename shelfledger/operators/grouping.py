@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each group that comes last in ``order``, with all its columns."""
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order))
+    placed = {*keys, *(term for term in order if isinstance(term, str))}
+    winner = F.max(F.struct(*order, *[name for name in rows.columns if name not in placed]))
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*").select(rows.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions import api_json
 from shelfledger.operators.grouping import newest
+from shelfledger.sources.scratch import measured
 
 HTTP_OK = 200
 ANSWER_KEY = ["run_ts", "part_number"]
@@ -41,7 +42,7 @@ def decode(responses: DataFrame) -> DataFrame:
         F.when(F.size("entry") > 0, api_json.is_buyable(F.col("entry"))).alias("in_stock"),
     )
     # Filters do not move below a generator, so a filter on these columns cannot parse the body again.
-    return parsed.select("response_id", *ANSWER_KEY, F.inline(F.array(reading)))
+    return parsed.withColumn("reading", reading).select("response_id", *ANSWER_KEY, F.inline(F.array("reading")))
 
 
 def offer_prices(responses: DataFrame) -> DataFrame:
@@ -59,15 +60,14 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     members = F.transform_values("entry", lambda _, value: api_json.json_type(value))
     shapes = _parse(responses).select("response_id", "run_ts", F.to_json(members).alias("shape"))
     # Entries come in few shapes, so responses are counted per shape before the members are spread out.
-    per_shape = (
-        shapes.groupBy("run_ts", "shape")
-        .agg(F.count_distinct("response_id").alias("n"))
-        .select("run_ts", "n", F.posexplode(F.from_json("shape", "map<string,string>")))
+    per_shape = measured(shapes.groupBy("run_ts", "shape").agg(F.count_distinct("response_id").alias("n")))
+    per_shape = per_shape.withColumn("shape", F.from_json("shape", "map<string,string>")).where(F.size("shape") > 0)
+    counts = (
+        per_shape.select("run_ts", "n", F.explode("shape").alias("member", "json_type"))
+        .groupBy("run_ts", "member", "json_type")
+        .agg(F.sum("n").alias("n_responses"))
     )
-    counts = per_shape.groupBy("run_ts", F.col("key").alias("member"), F.col("value").alias("json_type")).agg(
-        F.sum("n").alias("n_responses")
-    )
-    totals = per_shape.where(F.col("pos") == 0).groupBy("run_ts").agg(F.sum("n").alias("n_with_entry"))
+    totals = per_shape.groupBy("run_ts").agg(F.sum("n").alias("n_with_entry"))
     last_run = totals.agg(F.max("run_ts")).scalar()
     over_runs = Window.partitionBy("member", "json_type").orderBy("run_ts")
     return counts.join(totals, "run_ts").select(

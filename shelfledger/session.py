@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The default encoding has no min/max statistics, so time filters could not skip stored files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop its own checkpoint files once no DataFrame refers to them.

@@ -13,7 +13,9 @@ import json
 import posixpath
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import Any
 
@@ -75,6 +77,7 @@ class Store:
         self.version = self._last_version()
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.properties: dict[str, Any] = state.get("properties", {})
+        # By table: the folders of each partition, and the outside files that a cloned table started from.
         self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})
         self._clones: dict[str, dict[str, Any]] = state.get("clones", {})
 
@@ -166,6 +169,17 @@ class Store:
             raise ConcurrentCommitError(f"{self.root} already has a version {version}") from error
         self.version = version
 
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit the changes made in a block, or forget them if it fails, so that it can be tried again."""
+        before = deepcopy((self.properties, self._folders, self._clones))
+        try:
+            yield
+            self.commit()
+        except BaseException:
+            self.properties, self._folders, self._clones = before
+            raise
+
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/commits/{version:010d}.json")
 

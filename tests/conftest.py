@@ -9,9 +9,6 @@ import pytest
 from shelfledger.session import local_session
 from shelfledger.sources.store import Store
 
-# The tests run very many tiny jobs, for which quick compilation beats well-optimised code.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,7 @@ def spark(tmp_path_factory):
             # Off UTC by a half hour and with a clock change in March, to show that results do not depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "4000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -132,7 +132,9 @@ def test_absent_columns_take_their_defaults(spark):
     ]
 
 
-def test_a_run_is_stored_whole_or_not_at_all_and_only_once(store, api):
+def test_a_run_is_stored_whole_or_not_at_all_and_only_once(store, api, stop_at_commit):
+    with stop_at_commit():
+        collect_prices(store, [api])
     collection = collect_prices(store, [api])
     assert values(collection.runs, "run_ts", "n_products", "n_priced", "n_stored", "outcome", "broken_rules") == [
         (at("05-01"), 2, 1, 1, "inserted", None),

@@ -73,4 +73,4 @@ def test_series_reports_shuffle_the_log_once(plan_of, report):
 
 
 def test_latest_prices_are_reduced_before_the_shuffle(plan_of):
-    assert "partial_max_by" in plan_of(price_log.latest_prices)
+    assert "partial_max(" in plan_of(price_log.latest_prices)
