@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfledger import schemas
 from shelfledger.jobs.price_log import create_views
 from shelfledger.operators import validation
+from shelfledger.sources.scratch import measured
 from shelfledger.sources.store import Store, Table
 from shelfledger.sources.tables import PRICES, PRODUCTS
 
@@ -32,10 +33,12 @@ def set_up_store(store: Store, products: DataFrame, prices: DataFrame, as_of: da
         log.warning("%s is already set up; no rows were loaded", store.root)
     else:
         _check_constraints(products, prices)
+        # The unknown keys are few, so splitting the log by them needs no shuffle, as the whole catalogue would.
+        unknown = measured(validation.orphan_keys(prices, products).select("product_id"))
         with store.transaction():
             store.replace(PRODUCTS, products)
-            store.replace(PRICES, prices.join(products, "product_id", "left_semi"))
-            store.replace(ORPHAN_PRICES, validation.orphans(prices, products))
+            store.replace(PRICES, prices.join(unknown, "product_id", "left_anti"))
+            store.replace(ORPHAN_PRICES, prices.join(unknown, "product_id", "left_semi"))
     create_views(store, as_of)
 
 

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.money import stored_price
 from shelfledger.models.scored import Scored
 from shelfledger.models.shipping import ship_with_tasks
 from shelfledger.operators.closes import daily_closes
@@ -42,8 +43,8 @@ def forecast_prices(prices: DataFrame, start: date) -> Scored:
     """
     first_day = start - timedelta(days=LOOKBACK_DAYS + HORIZON_DAYS)
     closes = daily_closes(scraped_between(prices, first_day, start + timedelta(days=HORIZON_DAYS - 1)))
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.datediff("day", F.lit(start)), "price")))
-    series = materialize(closes.groupBy(*SERIES).agg(by_day.alias("closes")))
+    close_by_day = F.struct(F.datediff("day", F.lit(start)), F.col("price").cast("double"))
+    series = materialize(closes.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(close_by_day)).alias("closes")))
 
     weights = _learn_weights(_examples(series, offset=-HORIZON_DAYS))
     change = sum(F.col(signal) * weight for signal, weight in zip(_SIGNALS, weights))
@@ -51,8 +52,8 @@ def forecast_prices(prices: DataFrame, start: date) -> Scored:
         _examples(series, offset=0).select(
             *SERIES,
             F.date_add(F.lit(start), "ahead").alias("day"),
-            "last_price",
-            "actual",
+            stored_price(F.col("last_price")).alias("last_price"),
+            stored_price(F.col("actual")).alias("actual"),
             F.exp(F.col("level") + change).alias("forecast"),
         )
     )
@@ -78,7 +79,7 @@ def _examples(series: DataFrame, offset: int) -> DataFrame:
             F.col("known")[last_day].alias("last_price"),
             F.transform(days_ahead, lambda day: F.col("closes")[day]).alias("actuals"),
             F.transform(F.map_keys("known"), lambda day: day - offset).alias("days"),
-            F.map_values("known").cast("array<double>").alias("prices"),
+            F.map_values("known").alias("prices"),
         )
     )
     with_signals = histories.drop("days", "prices").withColumns(
@@ -92,7 +93,7 @@ def _examples(series: DataFrame, offset: int) -> DataFrame:
 
 
 def _learn_weights(examples: DataFrame) -> list[float]:
-    change = F.log(F.col("actual").cast("double")) - F.col("level")
+    change = F.log("actual") - F.col("level")
     training = materialize(examples.where(F.abs(change) < ERROR_DISTANCE).select(*_SIGNALS, change.alias("label")))
     if training.where(F.abs("label") > 1e-9).isEmpty():
         return [0.0] * len(_SIGNALS)

@@ -15,6 +15,7 @@ from shelfledger.operators.catalog_changes import SET_URL
 from shelfledger.operators.closes import usable_prices
 from shelfledger.operators.responses import HTTP_OK
 from shelfledger.operators.sequences import in_sequence
+from shelfledger.operators.skew import narrow_to_products
 from shelfledger.schemas import SERIES
 
 URL_CHECK_PERIOD = timedelta(hours=48)
@@ -27,7 +28,7 @@ def incoming_price_check(conformed: DataFrame, prices: DataFrame, jump_factor: i
     """
     lookup = [*SERIES, "scraped_at"]
     incoming = conformed.select("row_id", "price", *lookup)
-    stored = usable_prices(prices).select("id", "price", *lookup)
+    stored = narrow_to_products(usable_prices(prices), incoming).select("id", "price", *lookup)
     merged = stored.unionByName(incoming.dropna(subset=lookup), allowMissingColumns=True)
     # Stored rows have no row_id and nulls sort first, so they precede incoming rows of the same time.
     stored_row = F.when(F.col("id").isNotNull(), F.struct("id", "price"))

@@ -68,12 +68,17 @@ def run_coverage(prices: DataFrame, first_day: date, last_day: date) -> DataFram
 
 
 def repeated_observations(prices: DataFrame) -> DataFrame:
-    """The dated rows that equal an earlier row in everything but the id, each with that row's ``kept_id``."""
+    """The dated observations that the log holds more than once, each with its lowest id as ``kept_id``."""
+    dated = prices.where(F.col("scraped_at").isNotNull())
+    groups = dated.groupBy(*OBSERVATION).agg(F.min("id").alias("kept_id"), F.count("*").alias("n_rows"))
+    return groups.where(F.col("n_rows") > 1)
+
+
+def surplus_copies(prices: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of :func:`repeated_observations` other than the kept ones."""
     # A join never matches nulls, so the stock flag is compared as one of three words.
     stock = F.coalesce(F.col("in_stock").cast("string"), F.lit("unknown"))
-    dated = prices.where(F.col("scraped_at").isNotNull()).withColumn("in_stock", stock)
-    groups = dated.groupBy(*OBSERVATION).agg(F.min("id").alias("kept_id"), F.count("*").alias("n_rows"))
-    copies = dated.join(measured(groups.where(F.col("n_rows") > 1)), OBSERVATION)
+    copies = prices.withColumn("in_stock", stock).join(repeated.withColumn("in_stock", stock), OBSERVATION)
     return copies.where(F.col("id") != F.col("kept_id")).select("id", "product_id", "scraped_at", "kept_id")
 
 

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.sources.scratch import materialize
+
 # No group with fewer rows than this is worth splitting. The setting changes speed, never results.
 MIN_HOT_ROWS_SETTING = "spark.shelfledger.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BUCKETS_PER_PARTITION = 16
+_BYTES_PER_BROADCAST_ROW = 64
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -26,17 +30,21 @@ def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every row of an oversized group, or None if there is no such group.
 
     A group is oversized if it has more than half of one task's fair share of the rows. One scan of
-    the key columns counts rows per hash bucket, so what is collected is bounded by the number of
-    shuffle partitions and not by the number of keys. Small groups that share a bucket with an
+    the key columns counts rows per hash bucket, which needs no shuffle of the keys themselves, and
+    fewer than two buckets per task can come back as hot. Small groups that share a bucket with an
     oversized one are treated like it, which costs a little time and changes nothing.
     """
     partitions = shuffle_partitions(rows)
     bucket_bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
     bucket = F.shiftrightunsigned(F.xxhash64(*keys), 64 - bucket_bits)
-    sizes = dict(rows.groupBy(bucket).count().collect())
     floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    largest_allowed = max(floor, sum(sizes.values()) / (2 * partitions))
-    hot_buckets = sorted(number for number, size in sizes.items() if size > largest_allowed)
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    profile = sizes.agg(
+        F.collect_list(F.when(F.col("count") > floor, F.struct("bucket", "count"))).alias("large"),
+        (F.sum("count") / (2 * partitions)).alias("largest_allowed"),
+    )
+    oversized = F.filter("large", lambda large: large["count"] > F.col("largest_allowed"))
+    hot_buckets = profile.select(F.sort_array(oversized["bucket"])).first()[0]
     return bucket.isin(hot_buckets) if hot_buckets else None
 
 
@@ -50,6 +58,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def narrow_to_products(prices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out the rows of products that ``wanted`` lacks, if its keys are small enough to broadcast.
+
+    This only spares a later step work, so with more keys than that, all rows are passed on.
+    """
+    keys = materialize(wanted.select("product_id").distinct())
+    size = keys.agg(F.sum(F.octet_length("product_id") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+    return prices.join(F.broadcast(keys), "product_id", "left_semi") if size <= MAX_BROADCAST_BYTES else prices
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """An inner join whose result has many rows per key, spread over all tasks.
 

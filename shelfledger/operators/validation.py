@@ -94,11 +94,6 @@ def accepted_rows(rows: DataFrame, violations: DataFrame) -> DataFrame:
     return join_summary(rows, violations.select("batch_id"), ["batch_id"], "left_anti")
 
 
-def orphans(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """The price rows that name a product which does not exist."""
-    return prices.where(F.col("product_id").isNotNull()).join(products, "product_id", "left_anti")
-
-
 def orphan_keys(prices: DataFrame, products: DataFrame, id_column: str = "id") -> DataFrame:
     """Each unknown product key with its number of rows, its first row and its latest time."""
     per_key = prices.groupBy("product_id").agg(
@@ -106,7 +101,7 @@ def orphan_keys(prices: DataFrame, products: DataFrame, id_column: str = "id") -
         F.min(id_column).alias("first_id"),
         F.max("scraped_at").alias("last_scraped_at"),
     )
-    return orphans(per_key, products)
+    return per_key.where(F.col("product_id").isNotNull()).join(products, "product_id", "left_anti")
 
 
 def _with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.operators.sequences import in_sequence, number_rows, stretches
-from shelfledger.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_rows, join_summary, salted_join
+from shelfledger.operators.skew import (
+    MIN_HOT_ROWS_SETTING,
+    find_hot_rows,
+    join_summary,
+    narrow_to_products,
+    salted_join,
+)
 from shelfledger.schemas import LOG_ORDER
 from tests import builders as build
 from tests.builders import frame, values
@@ -92,6 +98,14 @@ def test_a_summary_join_splits_its_hot_partition(spark, configure, many_small_ta
     assert largest_task_share(joined, of="key = -1") < 0.2
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(1000, ["a"]), (10, ["a", "b"])])
+def test_keys_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr("shelfledger.operators.skew.MAX_BROADCAST_BYTES", limit)
+    prices = frame(spark, "prices", [build.price(key, 1, "01-01") for key in "ab"])
+    wanted = frame(spark, "products", [build.product("a")])
+    assert values(narrow_to_products(prices, wanted), "product_id") == expected
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_salted_join_spreads_one_key_and_loses_nothing(spark, many_small_tasks, keys):
     one_key = dict.fromkeys(keys, F.col("id") >= 0)
