@@ -22,7 +22,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows hashed over all tasks, ahead of a step that multiplies them. Spark would size tasks by the small input."""
+    """Rows hashed over all tasks, ahead of a step that costs far more than Spark can tell from their size."""
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 

@@ -1,7 +1,6 @@
 """Adding API responses to the price log as they land."""
 
-from functools import reduce
-from operator import or_
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,59 +18,49 @@ from shelfledger.sources.store import Store, Table, by_day
 from shelfledger.sources.tables import PRICES, PRODUCTS
 from shelfledger.streaming.deliveries import drain
 
-ANSWERS = Table(
-    "answers",
-    schema(response_id=BIGINT, run_ts=TIMESTAMP, product_id=STRING, offer=DOUBLE, in_stock=BOOLEAN),
-    by_day("run_ts"),
-)
-
-# Per day, the ranges of ids that this job gave out. No other row of the log is ever withdrawn.
-_OWN_IDS = "ingested_ids"
+_ANSWER_SCHEMA = schema(response_id=BIGINT, run_ts=TIMESTAMP, product_id=STRING, offer=DOUBLE, in_stock=BOOLEAN)
 
 
 def ingest_responses(
     responses: DataFrame, root: str, retailer: str = DEFAULTS.retailer, currency: str = DEFAULTS.currency
 ) -> None:
-    """Keep the log equal to what a batch collection over all responses so far would have stored.
+    """Keep the log equal to what a batch collection over all of a retailer's responses so far would have stored.
 
     A later delivery can supersede an answer, or bring a price that refuses its whole run. So the job
-    keeps the deciding answers, works out the rows that the touched days should have, and applies the
-    difference. Usually that is a plain append; rows that stay keep their ids. Answers are matched to
-    products on arrival, so a later change to the catalogue never rewrites history.
+    keeps the deciding answers, and applies to the log the difference that a delivery makes to them.
+    Usually that is a plain append; rows that stay keep their ids. Answers are matched to products on
+    arrival, so a later change to the catalogue never rewrites history.
     """
+    # Each retailer has its own answers and progress, under a name that any file system accepts.
+    name = f"answers-{hashlib.sha256(retailer.encode()).hexdigest()[:16]}"
+    answers = Table(name, _ANSWER_SCHEMA, by_day("run_ts"))
 
     def merge(store: Store, delivery: DataFrame) -> None:
         matched = tracked_products(store.read(PRODUCTS)).join(last_answers(delivery), "part_number")
-        delivered = materialize(matched.select(ANSWERS.schema.names))
-        days = ANSWERS.partitions_of(delivered)
-        deciding = newest(store.read(ANSWERS, days).unionByName(delivered), ["run_ts", "product_id"], ["response_id"])
-        priced = store.replace(ANSWERS, deciding, days).where(F.col("offer").isNotNull())
-
-        observed = with_stored_price(price_observations(priced, retailer, currency))
-        refused_runs = observed.where("overflow").select("scraped_at").distinct()
-        _make_log_match(store, join_summary(observed, refused_runs, ["scraped_at"], "left_anti"), days)
+        delivered = materialize(matched.select(answers.schema.names))
+        days = answers.partitions_of(delivered)
+        before = store.read(answers, days)
+        deciding = newest(before.unionByName(delivered), ["run_ts", "product_id"], ["response_id"])
+        after = store.replace(answers, deciding, days)
+        _apply_difference(store, _log_rows(before, retailer, currency), _log_rows(after, retailer, currency))
 
-    drain(decode(responses), root, "ingest", merge)
+    drain(decode(responses), root, name, merge)
 
 
-def _make_log_match(store: Store, wanted: DataFrame, days: list[str]) -> None:
-    own_ids = store.properties.setdefault(_OWN_IDS, {})
-    ranges = sorted({tuple(ids) for day in days for ids in own_ids.get(day, [])})
-    is_own = reduce(or_, [F.col("id").between(*ids) for ids in ranges], F.lit(False))
-    compared = wanted.select(*OBSERVATION, F.lit(True).alias("is_wanted")).join(
-        store.read(PRICES, days).where(is_own), OBSERVATION, "full"
-    )
-    is_new, is_withdrawn = F.col("id").isNull(), F.col("is_wanted").isNull()
-    differences = materialize(compared.where(is_new | is_withdrawn))
+def _log_rows(answers: DataFrame, retailer: str, currency: str) -> DataFrame:
+    """The rows that these answers put into the log: none for a run with a price that cannot be stored."""
+    observed = with_stored_price(price_observations(answers.where(F.col("offer").isNotNull()), retailer, currency))
+    refused_runs = observed.where("overflow").select("scraped_at").distinct()
+    return join_summary(observed, refused_runs, ["scraped_at"], "left_anti")
 
-    remove_from_log(store, differences.where(is_withdrawn))
-    if ids := add_to_log(store, differences.where(is_new).select(OBSERVATION), ["scraped_at", "product_id"]).ids:
-        for day in days:
-            _add_range(own_ids.setdefault(day, []), ids)
 
+def _apply_difference(store: Store, before: DataFrame, after: DataFrame) -> None:
+    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    changes = materialize(signed.groupBy(OBSERVATION).agg(F.sum("change").alias("change")).where("change != 0"))
 
-def _add_range(ranges: list[list[int]], ids: range) -> None:
-    if ranges and ranges[-1][1] + 1 == ids[0]:
-        ranges[-1][1] = ids[-1]
-    else:
-        ranges.append([ids[0], ids[-1]])
+    withdrawn = changes.where("change < 0")
+    if days := PRICES.partitions_of(withdrawn):
+        # If the log held an equal row before this job added its own, the later of the two goes.
+        equal_rows = store.read(PRICES, days).join(withdrawn, OBSERVATION, "left_semi")
+        remove_from_log(store, newest(equal_rows, OBSERVATION, ["id"]))
+    add_to_log(store, changes.where("change > 0").select(OBSERVATION), ["scraped_at", "product_id"])

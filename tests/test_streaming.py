@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfledger.jobs import catalog
+from shelfledger.jobs import catalog, maintenance
 from shelfledger.sources.tables import PRICES, PRODUCTS
 from shelfledger.streaming import edits, ingest, monitoring, prices
 from shelfledger.streaming.deliveries import read_landing
@@ -55,6 +55,20 @@ def test_ingest_keeps_the_prices_of_a_product_deactivated_between_deliveries(del
     assert values(store.read(PRICES), "price") == [1, 2, 3]
 
 
+def test_ingest_does_not_bring_back_archived_rows(deliver):
+    old = build.response("1000001", build.body("2"), "01-01")
+    maintenance.archive_old_prices(deliver(ingest.ingest_responses, responses=[old]), at("05-01"))
+    store = deliver(ingest.ingest_responses, responses=[old, build.response("1000002", build.body("3"), "01-01")])
+    assert values(store.read(PRICES), "price") == [1, 3]
+
+
+def test_retailers_are_ingested_independently(spark, store, tmp_path):
+    for retailer, offer in [("Zed", "2"), ("Élan", "3")]:
+        land(tmp_path / offer, "responses", [build.response("1000001", build.body(offer))])
+        ingest.ingest_responses(read_landing(spark, tmp_path / offer, "responses"), store.root, retailer)
+    assert values(reopened(store).read(PRICES), "price", "retailer") == [(1, "Varnwick"), (2, "Zed"), (3, "Élan")]
+
+
 def test_a_late_price_never_displaces_a_newer_one(deliver):
     deliver(prices.maintain_latest_prices, prices=[build.price("a", 1, "03-01"), build.price("b", 2, None)])
     store = deliver(prices.maintain_latest_prices, prices=[build.price("a", 3, "02-01"), build.price("b", 4, "06-01")])
