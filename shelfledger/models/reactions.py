@@ -9,7 +9,7 @@ projection (Jordà, 2005) with category-by-week fixed effects, and it needs noth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.models.regular_prices import regular_closes
+from shelfledger.models.regular_prices import mark_promotions
 from shelfledger.schemas import SERIES
 from shelfledger.settings import COMPETITOR, OWN
 from shelfledger.sources.scratch import materialize
@@ -47,7 +47,8 @@ def rival_reactions(products: DataFrame, closes: DataFrame, max_weeks: int = 4)
 
 def _weekly_moves(closes: DataFrame) -> DataFrame:
     """The log change of each series' median regular price since the last week that had one."""
-    weekly = regular_closes(closes).groupBy(*SERIES, F.trunc("day", "week").alias("week"))
+    regular = mark_promotions(closes).where(~F.col("is_promotion"))
+    weekly = regular.groupBy(*SERIES, F.trunc("day", "week").alias("week"))
     levels = weekly.agg(F.log(F.median("pence")).alias("level"))
     move = F.col("level") - F.lag("level").over(Window.partitionBy(*SERIES).orderBy("week"))
     return levels.withColumn("move", move).where(F.col("move").isNotNull())

@@ -4,6 +4,8 @@ Three things hide it, and each is dealt with in turn: collection errors lie far
 promotions are dips that recover within weeks, and daily repricing is scatter whose size can be measured.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,8 +28,8 @@ MIN_CHANGE = 0.005
 MIN_STANDARD_ERRORS = 4.0
 
 
-def regular_closes(closes: DataFrame) -> DataFrame:
-    """The closes that are neither errors nor promotions, with their price in ``pence``.
+def mark_promotions(closes: DataFrame) -> DataFrame:
+    """The closes that are not errors, with their price in ``pence`` and the flag ``is_promotion``.
 
     A close is a promotion if the price was clearly higher both shortly before and shortly after. Near
     either end of a series the unseen side counts as higher, so a fresh cut is not yet taken as regular.
@@ -48,20 +50,19 @@ def regular_closes(closes: DataFrame) -> DataFrame:
     has_fallen = close < F.col("high_before") * (1 - MIN_PROMOTION_DEPTH)
     recovers = close < F.col("high_after") * (1 - MIN_PROMOTION_DEPTH)
     is_promotion = (has_fallen & (recovers | F.col("is_near_end"))) | (recovers & F.col("is_near_start"))
-    return placed.where(~is_promotion).select(*SERIES, "day", "pence")
+    return placed.select(*SERIES, "day", "pence", is_promotion.alias("is_promotion"))
 
 
 def regular_price_breaks(closes: DataFrame) -> DataFrame:
     """One row per lasting change of a series' regular price.
 
-    ``day`` is the first regular close at the new level and ``previous_day`` the last at the old one;
-    a promotion may lie between them. The prices are the levels' medians, and ``n_closes`` is how many
-    regular closes the new level held for.
+    ``day`` is the first close at the new level and ``previous_day`` the one before it. The prices are
+    the levels' medians, and ``n_closes`` is how many regular closes the new level held for.
     """
-    points = F.sort_array(F.collect_list(F.struct("day", "pence")))
-    series = regular_closes(closes).groupBy(*SERIES).agg(points.alias("points"))
+    points = F.sort_array(F.collect_list(F.struct("day", "pence", "is_promotion")))
+    series = mark_promotions(closes).groupBy(*SERIES).agg(points.alias("points"))
     find_levels = F.pandas_udf(_levels_of_each, "array<struct<start:int,length:int,pence:bigint>>")
-    levels = series.withColumn("levels", find_levels("points.pence"))
+    levels = series.withColumn("levels", find_levels("points.pence", "points.is_promotion"))
     changes = levels.select("*", F.posexplode(F.slice("levels", 2, F.size("levels"))).alias("before", "new"))
 
     old_price = from_pence(F.get("levels", F.col("before"))["pence"])
@@ -77,8 +78,24 @@ def regular_price_breaks(closes: DataFrame) -> DataFrame:
     )
 
 
-def _levels_of_each(series: pd.Series) -> pd.Series:
-    return series.map(_levels)
+def _levels_of_each(pence: pd.Series, is_promotion: pd.Series) -> pd.Series:
+    return pd.Series(list(map(_dated_levels, pence, is_promotion)), dtype=object)
+
+
+def _dated_levels(pence: np.ndarray, is_promotion: np.ndarray) -> list[dict[str, int]]:
+    """The levels of a series' regular closes, each with its start among all closes.
+
+    A change made during a promotion shows as a like step in the promoted price. Without such a step,
+    the level starts with its first regular close.
+    """
+    regular = np.flatnonzero(~is_promotion.astype(bool))
+    levels = _levels(pence[regular])
+    for former, level in pairwise(levels):
+        last_old, first_new = regular[level["start"] - 1 : level["start"] + 1]
+        steps = np.diff(np.log(pence[last_old : first_new + 1]))
+        mismatch = np.abs(steps / np.log(level["pence"] / former["pence"]) - 1)
+        level["start"] = int(last_old + 1 + mismatch.argmin() if mismatch.min() < 0.5 else first_new)
+    return levels
 
 
 def _levels(pence: np.ndarray) -> list[dict[str, int]]:

@@ -149,7 +149,8 @@ def test_breaks_are_lasting_changes_only(spark):
         "rise": [5] * 40 + [5.1] * 60,
         "cut": [10] * 40 + [7] * 60,
         "steps": [10] * 30 + [12] * 30 + [13] * 40,
-        "rise during a promotion": [10] * 40 + [7] * 7 + [11] * 50,
+        "rise after a promotion": [10] * 40 + [7] * 7 + [11] * 50,
+        "rise during a promotion": [10] * 40 + [7] * 3 + [7.7] * 4 + [11] * 50,
         "promotions": [7] * 14 + ([10] * 21 + [7] * 14) * 3,
         "errors": [10] * 30 + [1000, 0, 0.1] + [10] * 30 + [1000],
         "blip": [10] * 40 + [10.5] * 3 + [10] * 40,
@@ -160,7 +161,8 @@ def test_breaks_are_lasting_changes_only(spark):
     assert values(regular_price_breaks(closes), "product_id", day, "old_price", F.col("new_price").cast("double")) == [
         ("cut", 40, 10, 7),
         ("rise", 40, 5, 5.1),
-        ("rise during a promotion", 47, 10, 11),
+        ("rise after a promotion", 47, 10, 11),
+        ("rise during a promotion", 43, 10, 11),
         ("steps", 30, 10, 12),
         ("steps", 60, 12, 13),
     ]
