@@ -40,7 +40,7 @@ def create_views(store: Store, as_of: datetime | None = None) -> None:
 
 def recent_log(store: Store, as_of: datetime) -> DataFrame:
     """The log rows that belong to the history. The folders of older days are not read."""
-    first_day = views.history_start(as_of).astimezone(timezone.utc).date()
+    first_day = views.history_start(as_of).date()
     return views.recent_prices(store.read_from(PRICES, first_day.isoformat()), as_of)
 
 

@@ -60,7 +60,7 @@ def weekly_price_bars(prices: DataFrame) -> DataFrame:
             F.max(price).alias("high_price"),
             F.min(price).alias("low_price"),
             F.max_by(price, "position").alias("close_price"),
-            (F.sum(price.cast("double") * weight) / F.sum(weight)).alias("weighted_price"),
+            (F.sum(pence(price) * weight) / (F.sum(weight) * 100)).alias("weighted_price"),
             F.count("*").alias("n_rows"),
         )
     )

@@ -1,6 +1,6 @@
 """The two views that readers of the tracker use: latest prices and recent history."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def latest_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def history_start(as_of: datetime, days: int = HISTORY_DAYS) -> datetime:
-    """The last instant that is too old for the history."""
-    return as_of - timedelta(days=days)
+    """The last instant that is too old for the history, in UTC."""
+    return as_of.astimezone(timezone.utc) - timedelta(days=days)
 
 
 def recent_prices(prices: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:

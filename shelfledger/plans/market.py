@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators import competition, price_levels, retailers
 from shelfledger.operators.closes import daily_closes, weekly_closes
-from shelfledger.operators.views import latest_prices, recent_prices
+from shelfledger.operators.views import history_start, latest_prices, recent_prices
 from shelfledger.plans.period import AS_OF
-from shelfledger.sources.tables import read_table, read_tables
+from shelfledger.sources.tables import read_prices_from, read_table, read_tables
 
 
 def top_price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 90-day history summarised by brand, category and ownership, with subtotals."""
-    products, prices = read_tables(spark, data_dir, "products", "prices")
-    return price_levels.price_rollup(products, recent_prices(prices, as_of))
+    prices = read_prices_from(spark, data_dir, history_start(as_of).date())
+    return price_levels.price_rollup(read_table(spark, data_dir, "products"), recent_prices(prices, as_of))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfledger.jobs.setup import set_up_store
 from shelfledger.operators import log_quality, series, views
 from shelfledger.plans.period import AS_OF, FIRST_DAY, LAST_DAY
 from shelfledger.settings import DEFAULTS
-from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, read_tables, working_copy
+from shelfledger.sources.tables import PRICES, PRODUCTS, read_prices_from, read_table, read_tables, working_copy
 
 
 def store_setup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -28,7 +28,8 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last 90 days of observations, also offered as the SQL view of that name."""
-    return views.create_price_history_view(*read_tables(spark, data_dir, "products", "prices"), as_of)
+    prices = read_prices_from(spark, data_dir, views.history_start(as_of).date())
+    return views.create_price_history_view(read_table(spark, data_dir, "products"), prices, as_of)
 
 
 def price_history_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -48,7 +49,7 @@ def run_coverage(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The nights on which a retailer's collection failed or fell far short."""
-    return log_quality.run_coverage(read_table(spark, data_dir, "prices"), first_day, last_day)
+    return log_quality.run_coverage(read_prices_from(spark, data_dir, first_day), first_day, last_day)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

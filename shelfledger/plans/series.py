@@ -11,7 +11,7 @@ from shelfledger.operators.closes import daily_closes, daily_stock
 from shelfledger.operators.log_quality import scraped_between
 from shelfledger.plans.period import FIRST_DAY, LAST_DAY, MONTH_ENDS
 from shelfledger.settings import HISTORY_DAYS
-from shelfledger.sources.tables import PRICES, read_table, read_tables, working_copy
+from shelfledger.sources.tables import PRICES, read_prices_from, read_table, read_tables, working_copy
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def inferred_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_trends(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Which way each listing's price has drifted over 90 days."""
     first_day = last_day - timedelta(days=HISTORY_DAYS - 1)
-    prices = scraped_between(read_table(spark, data_dir, "prices"), first_day, last_day)
+    prices = scraped_between(read_prices_from(spark, data_dir, first_day), first_day, last_day)
     return series.price_trends(daily_closes(prices))
 
 

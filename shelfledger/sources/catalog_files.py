@@ -31,7 +31,8 @@ def unpack_catalog_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's content to a new folder as ``<file_id>.csv``, and return the files' receipts.
 
     The tasks write the files themselves, because Spark's writers can neither name a file nor leave
-    its last line as it is. A task that runs twice writes the same bytes under the same names.
+    its last line as it is. A task that runs twice writes the same bytes under the same names. The
+    folder must be on a file system that PyArrow can reach, such as HDFS, S3 or a shared mount.
     """
     target = SharedPath(files.sparkSession, folder)
     if target.exists():

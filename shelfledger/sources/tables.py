@@ -3,6 +3,8 @@
 A store can serve as a data folder too. Its current products and prices then take the place of files.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import schemas
@@ -31,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), name)
 
 
+def read_prices_from(spark: SparkSession, data_dir: str, first_day: date) -> DataFrame:
+    """The prices for a report that needs no UTC day before ``first_day``: a store's older folders are left out."""
+    store = Store(spark, data_dir)
+    if store.has(PRICES):
+        return store.read_from(PRICES, first_day.isoformat())
+    return read_files(spark, table_path(data_dir, PRICES.name), PRICES.name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfledger.jobs.price_log import add_to_log, remove_from_log
+from shelfledger.plans.price_log import price_history
 from shelfledger.sources.scratch import materialize, new_scratch_folder, shared_folder
 from shelfledger.sources.store import UNDATED, ConcurrentCommitError, Store
 from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, working_copy
@@ -83,6 +84,15 @@ def test_a_working_copy_of_a_store_leaves_it_alone(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_a_report_on_a_store_skips_the_days_it_does_not_need(spark, tmp_path):
+    store = new_store(spark, tmp_path, [build.product("old"), build.product("new")])
+    store.replace(PRICES, log_rows(spark, old="01-30", new="01-31 03:01"))
+    store.commit()
+    history = price_history(spark, store.root)
+    assert values(history, "product_id") == ["new"]
+    assert not any("2025-01-30" in path for path in history.inputFiles())
+
+
 def test_the_id_of_a_removed_row_is_not_used_again(spark, tmp_path):
     store = new_store(spark, tmp_path, prices=[build.price("a", 1, "01-01", id=7)])
     remove_from_log(store, store.read(PRICES))
