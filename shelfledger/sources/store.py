@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfledger.functions.dates import utc_day
+from shelfledger.functions.dates import utc_day, utc_midnight
 from shelfledger.sources.files import SharedPath
 
 UNDATED = "undated"
@@ -36,11 +36,20 @@ class Partitioning:
 
     label: str
     value: Callable[[], Column]
+    span: Callable[[str, str], Column] = lambda first, last: F.lit(True)
+    """A condition that all rows from one partition to another meet, and that a file scan can skip by."""
 
 
 def by_day(instant: str) -> Partitioning:
     """One folder per UTC day of a timestamp column, and one for rows without a time."""
-    return Partitioning("utc_day", lambda: F.coalesce(utc_day(instant).cast("string"), F.lit(UNDATED)))
+
+    def span(first: str, last: str) -> Column:
+        if last == UNDATED:
+            return F.lit(True)
+        start, end = utc_midnight(F.to_date(F.lit(first))), utc_midnight(F.date_add(F.lit(last), 1))
+        return (F.col(instant) >= start) & (F.col(instant) < end)
+
+    return Partitioning("utc_day", lambda: F.coalesce(utc_day(instant).cast("string"), F.lit(UNDATED)), span)
 
 
 @dataclass(frozen=True)
@@ -58,6 +67,8 @@ class Table:
 
     def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """Those of the rows that fall into the given partitions."""
+        if partitions:
+            rows = rows.where(self.partitioning.span(min(partitions), max(partitions)))
         return rows.where(self.partitioning.value().isin(list(partitions)))
 
 

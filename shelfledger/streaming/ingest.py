@@ -13,7 +13,7 @@ from shelfledger.operators.skew import join_summary
 from shelfledger.operators.validation import with_stored_price
 from shelfledger.schemas import BIGINT, BOOLEAN, DOUBLE, OBSERVATION, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, measured
 from shelfledger.sources.store import Store, Table, by_day
 from shelfledger.sources.tables import PRICES, PRODUCTS
 from shelfledger.streaming.deliveries import drain
@@ -62,5 +62,5 @@ def _apply_difference(store: Store, before: DataFrame, after: DataFrame) -> None
     if days := PRICES.partitions_of(withdrawn):
         # If the log held an equal row before this job added its own, the later of the two goes.
         equal_rows = store.read(PRICES, days).join(withdrawn, OBSERVATION, "left_semi")
-        remove_from_log(store, newest(equal_rows, OBSERVATION, ["id"]))
+        remove_from_log(store, measured(newest(equal_rows, OBSERVATION, ["id"])))
     add_to_log(store, changes.where("change > 0").select(OBSERVATION), ["scraped_at", "product_id"])

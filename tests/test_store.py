@@ -52,6 +52,14 @@ def test_days_are_read_and_replaced_alone(spark, tmp_path):
         store.replace(PRICES, log_rows(spark, stray="01-03"), ["2025-01-02"])
 
 
+def test_a_day_filter_reaches_the_files_of_a_clone(spark, tmp_path, capsys):
+    store = new_store(spark, tmp_path, prices=[build.price(day, 1, f"01-0{day}") for day in "123"])
+    one_day = store.read(PRICES, ["2025-01-02"])
+    one_day.explain("formatted")
+    assert "GreaterThanOrEqual(scraped_at" in capsys.readouterr().out
+    assert values(one_day, "product_id") == ["2"]
+
+
 def test_the_last_of_many_commits_is_current(spark, tmp_path):
     store = Store(spark, tmp_path)
     for version in range(1, 11):
