@@ -191,9 +191,11 @@ WITH RECURSIVE keyed AS (
     SELECT product_id, {PART_NUMBER} AS part,
         nullif(trim(regexp_replace(lower(product), '[ \t-\r]+', ' ', 'g'), ' '), '') AS name
     FROM products
+), to_lowest AS (
+    SELECT product_id AS here, min(product_id) OVER (PARTITION BY part) AS there FROM keyed WHERE part IS NOT NULL
+    UNION SELECT product_id, min(product_id) OVER (PARTITION BY name) FROM keyed WHERE name IS NOT NULL
 ), links AS (
-    SELECT a.product_id AS here, b.product_id AS there FROM keyed a JOIN keyed b USING (part)
-    UNION SELECT a.product_id, b.product_id FROM keyed a JOIN keyed b USING (name)
+    SELECT here, there FROM to_lowest UNION SELECT there, here FROM to_lowest
 ), reach AS (
     SELECT product_id, product_id AS here FROM products
     UNION SELECT product_id, there FROM reach JOIN links USING (here)
