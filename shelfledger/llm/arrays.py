@@ -83,6 +83,13 @@ def count_distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return values[first], np.diff(first, append=len(values)), np.searchsorted(first, bounds)
 
 
+def look_up(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that are known, and where each of them stands in ``known``."""
+    index = pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(index >= 0)
+    return found, index[found]
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``budget`` at most. A larger element gets a slice to itself."""
     bounds, start = bounds_of(sizes), 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import CHUNK_BYTES, text_slices
 from shelfledger.operators.skew import MAX_BROADCAST_BYTES
+from shelfledger.sources.scratch import measured
 from shelfledger.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,10 +68,10 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int = 96) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled ids, chosen by a hash of the id.
+    """The distinct ``text`` and ``label`` of at most ``max_examples`` labelled ids, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids, labels other than 0 and 1, and ids whose labels
-    contradict each other are left out; a repeated label counts once.
+    contradict each other are left out. An id with several texts gives the one that sorts first.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
     agreed = (
@@ -82,4 +83,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     if max_examples * 32 <= MAX_BROADCAST_BYTES:
         chosen = F.broadcast(chosen)
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    examples = ids_and_texts(docs).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return measured(examples.select("text", "label").distinct())
