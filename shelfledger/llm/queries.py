@@ -1,15 +1,46 @@
 """Named queries over a corpus folder: each applies one operator to a whole table and sums up its output."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm import secret_scan, warc
+from shelfledger.llm import bpe, neighbors, quality, secret_scan, toxicity, warc
 from shelfledger.llm.corpus import read_corpus_table, read_documents
 from shelfledger.llm.decontamination import find_leaks
 from shelfledger.llm.license_templates import BASE_PHRASES
 from shelfledger.llm.licenses import scan_licenses
+from shelfledger.llm.line_dedup import dedup_lines
+from shelfledger.llm.near_duplicates import near_duplicate_classes
 from shelfledger.sources.scratch import new_scratch_folder
 
+QUERY_ID_STEP = 50
+N_NEIGHBORS = 5
+
+
+class Fold(NamedTuple):
+    """The documents whose ``label`` is held out: the CRC-32 of their id as text leaves ``remainder``."""
+
+    label: str
+    modulus: int
+    remainder: int
+
+    def held_out(self) -> Column:
+        """False for a null id, which has no label."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.modulus).eqNullSafe(self.remainder)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        labels = read_corpus_table(spark, data_dir, "labels")
+        return labels.where(~self.held_out()).select("doc_id", F.col(self.label).alias("label"))
+
+    def predictions(self, scores: DataFrame) -> DataFrame:
+        predicted = (F.col("score") >= 0.5).cast("int")
+        return scores.select("doc_id", self.held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+TOXICITY_FOLD = Fold("toxic", 5, 0)
+QUALITY_FOLD = Fold("quality", 3, 1)
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, of which items, and where."""
@@ -63,6 +94,55 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found, by cosine, for every vector whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbors.search(neighbors.build_index(embeddings), queries, N_NEIGHBORS)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its token ids and of the bytes decoded from them."""
+    encoded = bpe.encode(read_documents(spark, data_dir), bpe.load_vocabulary(), decode_again=True)
+    return with_token_digests(encoded).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen a fifth of the labels."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, TOXICITY_FOLD.training_labels(spark, data_dir))
+    return TOXICITY_FOLD.predictions(toxicity.score_toxicity(docs, model))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for standing in ten or more documents, and a digest of what it keeps."""
+    stripped = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, by a model that has not seen a third of the labels."""
+    docs = read_documents(spark, data_dir)
+    model = quality.fit_quality(docs, QUALITY_FOLD.training_labels(spark, data_dir))
+    return QUALITY_FOLD.predictions(quality.score_quality(docs, model))
+
+
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    """Encoded documents with their number of tokens, and with digests in place of the decoded bytes."""
+    return encoded.select(
+        "doc_id",
+        _count(F.col("ids")).alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
