@@ -74,6 +74,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
+def run_places(*columns: np.ndarray) -> np.ndarray:
+    """Each row's place within its run of equal rows."""
+    return expand(np.diff(np.flatnonzero(run_starts(*columns)), append=len(columns[0])))[1]
+
+
 def count_distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct values of each group, how often each occurs there, and the groups' new bounds."""
     values = values.copy()

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays
@@ -130,7 +130,7 @@ def search(
         lists = [graph.value.select(vector, probe, k + 1) for vector in _unit(embedding, width)]
         return layout.routes(np.concatenate(lists), arrays.bounds_of([len(own) for own in lists]))
 
-    def routed(vectors: DataFrame, routes) -> DataFrame:
+    def routed(vectors: DataFrame, routes: Column) -> DataFrame:
         with_routes = vectors.select("vec_id", "embedding", routes.alias("routes"))
         return with_routes.select("vec_id", "embedding", F.inline_outer("routes"))
 
@@ -242,7 +242,7 @@ def _best_pairs(asking: pa.Table, stored: pa.Table, meetings: list[tuple], k: in
     for askers, rows in meetings:
         # Only the first k + 1 copies of a vector can be among anyone's k best.
         rows = rows[np.argsort(vector_numbers[rows], kind="stable")]
-        rows = rows[_places(vector_numbers[rows]) <= k]
+        rows = rows[arrays.run_places(vector_numbers[rows]) <= k]
         for some in np.array_split(askers, len(askers) // _QUERIES_AT_ONCE + 1):
             rough = queries[some] @ members[rows].T / np.outer(query_norms[some], member_norms[rows])
             floor = np.partition(rough, last := max(len(rows) - k - 1, 0), axis=1)[:, last, None]
@@ -253,20 +253,15 @@ def _best_pairs(asking: pa.Table, stored: pa.Table, meetings: list[tuple], k: in
     once = np.unique(query * len(members) + entry, return_index=True)[1]
     once = once[np.lexsort((-rough[once], query[once]))]
     query, entry, rough = query[once], entry[once], rough[once]
-    close = rough >= rough[np.arange(len(query)) - np.maximum(_places(query) - k + 1, 0)] - _ROUNDING
+    close = rough >= rough[np.arange(len(query)) - np.maximum(arrays.run_places(query) - k + 1, 0)] - _ROUNDING
     query, entry = query[close], entry[close]
     parts = np.array_split(np.arange(len(query)), len(query) // BLOCK_ROWS + 1)
     score = np.concatenate([_dot(queries[query[part]], members[entry[part]]) for part in parts])
     score /= query_norms[query] * member_norms[entry]
-    best = np.lexsort((entry, -score, query))[_places(query) < k]
+    best = np.lexsort((entry, -score, query))[arrays.run_places(query) < k]
     return query[best], entry[best], score[best]
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row, summed from left to right so that neither padding nor the other rows affect the rounding."""
     return np.cumsum(left * right, axis=1)[:, -1]
-
-
-def _places(groups: np.ndarray) -> np.ndarray:
-    """Each element's place within its run of equal values."""
-    return arrays.expand(np.diff(np.flatnonzero(arrays.run_starts(groups)), append=len(groups)))[1]

@@ -26,6 +26,9 @@ _SHARD_BYTES = 16 << 20
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
 _LOGIT_PER_MARGIN = 3.0
+# The squared length of a text's scaled vector at which its margin and the share of good labels count equally.
+_PRIOR_EVIDENCE = 10.0
+_LONGEST_WORD_GRAM, _LONGEST_SHAPE_GRAM, _MOST_REPEATS = 2, 3, 3
 
 # What each byte contributes to a word's shape. Punctuation stands for itself.
 _SHAPES = np.arange(256, dtype=np.uint64)
@@ -41,9 +44,10 @@ class QualityModel(NamedTuple):
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    prior_logit: float
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and value of the entries of each text's unit vector, by row."""
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Row, column and value of the entries of each text's unit vector, and its squared length before that."""
         cells, width = [], max(len(self.grams), 1)
         row, families = _ngrams(texts)
         for grams in families:
@@ -52,12 +56,14 @@ class QualityModel(NamedTuple):
         cells = np.sort(np.concatenate(cells))
         row, column = np.divmod(cells[arrays.run_starts(cells)], width)
         values = self.ratios[column]
-        return row, column, values / np.sqrt(np.bincount(row, values**2) + 1e-12)[row]
+        evidence = np.bincount(row, values**2, len(texts))
+        return row, column, values / np.sqrt(evidence + 1e-12)[row], evidence
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        row, column, values = self.vectors(texts)
+        row, column, values, evidence = self.vectors(texts)
         margins = np.bincount(row, values * self.weights[column], len(texts)) + self.bias
-        return pa.array(arrays.sigmoid(_LOGIT_PER_MARGIN * margins))
+        trust = evidence / (evidence + _PRIOR_EVIDENCE)
+        return pa.array(arrays.sigmoid(trust * _LOGIT_PER_MARGIN * margins + (1 - trust) * self.prior_logit))
 
 
 def fit_quality(
@@ -70,9 +76,12 @@ def fit_quality(
     given that label; if it is empty, every text scores 0.5.
     """
     examples = labelled_sample(docs, labels, max_examples)
-    sizes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
-    if len(sizes) < 2:
-        return QualityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0), float((1 in sizes) - (0 in sizes)))
+    n_bad, n_good, n_bytes = examples.agg(
+        F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1), F.sum(F.octet_length("text") + 1)
+    ).first()
+    prior_logit = math.log((n_good + 1) / (n_bad + 1))
+    if not n_bad or not n_good:
+        return QualityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0), 0.0, prior_logit)
 
     scaling = _log_count_ratios(examples, max_grams)
     shared = broadcast_model(docs.sparkSession, scaling)
@@ -82,18 +91,19 @@ def fit_quality(
         return pa.table({"column": np.arange(len(weights)), "weight": weights})
 
     # Each task fits a share of the sample that it can hold, and their weights are averaged.
-    shard = F.pmod(F.xxhash64("text"), math.ceil(sum(sizes.values()) / _SHARD_BYTES))
+    shard = F.pmod(F.xxhash64("text"), math.ceil(n_bytes / _SHARD_BYTES))
     fitted = examples.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "column long, weight double")
     weights = fitted.groupBy("column").agg(F.avg("weight")).toArrow().sort_by("column")[1].to_numpy()
-    return scaling._replace(weights=weights[:-1], bias=float(weights[-1]))
+    return scaling._replace(weights=weights[:-1], bias=float(weights[-1]), prior_logit=prior_logit)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` for each row of ``docs``: from 0 to 1, and 0.5 or more for a good text.
 
-    The score rises with the margin; it is no calibrated probability. Null and empty texts are scored by
-    the bias alone, and texts of any length are read whole. Null ids are kept, repeated rows each get their
-    row, other columns are ignored, and no rows give no rows.
+    The score rises with the margin; it is no calibrated probability. The less a text's n-grams tell, the
+    nearer it lies to the share of good labels, which is the score of null and empty texts. Texts of any
+    length are read whole. Null ids are kept, repeated rows each get their row, other columns are ignored,
+    and no rows give no rows.
     """
     return docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
 
@@ -134,19 +144,20 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each word's text, and the hashes of the word n-grams and of the shape n-grams, one run of words per n."""
     words = arrays.split_tokens(texts, arrays.VISIBLE_BYTES)
     hashes, row = words.hashes(), arrays.owners(words.bounds)
-    shapes = arrays.run_starts(hashes, row).astype(np.uint64) + 2
+    shapes = np.minimum(arrays.run_places(hashes, row), _MOST_REPEATS).astype(np.uint64)
     for at in (words.starts, np.minimum(words.starts + 1, words.ends - 1), words.ends - 1):
         shapes = shapes << 8 | _SHAPES[words.data[at]]
     return row, [
         np.concatenate([arrays.ngram_hashes(tokens, words.bounds, n) for n in range(1, longest + 1)])
-        for tokens, longest in ((hashes, 2), (shapes, 3))
+        for tokens, longest in ((hashes, _LONGEST_WORD_GRAM), (shapes, _LONGEST_SHAPE_GRAM))
     ]
 
 
 def _distinct_ngrams(texts: pa.Array) -> pa.Array:
     row, families = _ngrams(texts)
-    by_word = np.concatenate(families).reshape(5, len(row)).T.ravel()
-    grams, _, bounds = arrays.count_distinct(by_word, 5 * np.searchsorted(row, np.arange(len(texts) + 1)))
+    per_word = _LONGEST_WORD_GRAM + _LONGEST_SHAPE_GRAM
+    by_word = np.concatenate(families).reshape(per_word, len(row)).T.ravel()
+    grams, _, bounds = arrays.count_distinct(by_word, per_word * np.searchsorted(row, np.arange(len(texts) + 1)))
     return arrays.lists_of(grams.view(np.int64), bounds)
 
 
@@ -164,13 +175,13 @@ def _log_count_ratios(examples: DataFrame, max_grams: int) -> QualityModel:
     good = counts["good"].to_numpy() + 1.0
     bad = counts["texts"].to_numpy() - counts["good"].to_numpy() + 1.0
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    return QualityModel(counts["gram"].to_numpy().view(np.uint64), ratios, np.zeros(len(ratios)), 0.0)
+    return QualityModel(counts["gram"].to_numpy().view(np.uint64), ratios, np.zeros(len(ratios)), 0.0, 0.0)
 
 
 def _fit_hinge(scaling: QualityModel, shard: pa.Table, cost: float) -> np.ndarray:
     texts, columns, values = shard["text"].combine_chunks(), [], []
     for part in arrays.text_slices(texts):
-        row, column, value = scaling.vectors(texts[part])
+        row, column, value, _ = scaling.vectors(texts[part])
         cuts = np.searchsorted(row, np.arange(1, part.stop - part.start))
         columns += np.split(column, cuts)
         values += np.split(value, cuts)
