@@ -1,50 +1,80 @@
-"""Catalogue CSV files: moving between a folder of files and a table with one row per file."""
+"""Catalogue CSV files: moving between a folder of files and a table of their contents.
 
+Tasks open the files themselves, so the folder must be on a file system that PyArrow can reach, such as HDFS,
+S3 or a shared mount.
+"""
+
+import io
+import uuid
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfledger.operators.sequences import number_rows
+from shelfledger.models.shipping import ship_with_tasks
+from shelfledger.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema
+from shelfledger.sources.csv_ranges import quote_states_after, read_range
 from shelfledger.sources.files import SharedPath
 from shelfledger.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
+RANGE_BYTES = 4 * 1024 * 1024
+
+_FILE = {"file_id": BIGINT, "file_name": STRING, "received_at": TIMESTAMP}
+_RANGES = schema(**_FILE, start=BIGINT, end=BIGINT, is_quoted=BOOLEAN)
+_CONTENTS = schema(**_FILE, content=STRING)
+
+
+def read_catalog_folder(
+    spark: SparkSession, folder: str, receipts: DataFrame | None = None, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Every CSV file of a folder, whatever its name and size, as rows of (file_id, file_name, received_at, content).
 
-def read_catalog_folder(spark: SparkSession, folder: str, receipts: DataFrame | None = None) -> DataFrame:
-    """The CSV files of a folder as rows of (file_id, file_name, received_at, content).
+    A file gives one row per ``range_bytes``, and at least one. Each ``content`` is the file's header followed by
+    some of its records, so a large file is shared among tasks and is never held whole.
 
     ``receipts`` gives the id and arrival time of each file name. Without it, files are numbered by
-    name and count as received when they were last modified, and Spark skips files of zero bytes.
+    name and count as received when they were last modified.
     """
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.[cC][sS][vV]").select(
-        # Spark reports names as they appear in a URI, in which a plus sign stands for itself.
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("content"),
-    )
-    if receipts is None:
-        files, _ = number_rows(files, ["file_name"], "file_id")
-    else:
-        files = receipts.join(files.drop("received_at"), "file_name", "left").fillna({"content": ""})
-    return files.select("file_id", "file_name", "received_at", "content")
+    uri = _arrow_uri(SharedPath(spark, folder))
+    ranges = _list_ranges(uri, range_bytes)
+    _carry_quote_states(spark, uri, ranges)
+    contents = to_arrow_schema(_CONTENTS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for one, file in _opened(uri, batches):
+            rows.append(one | {"content": read_range(file, one["start"], one["end"], one["is_quoted"])})
+            size += len(rows[-1]["content"])
+            if size >= range_bytes:
+                yield pa.RecordBatch.from_pylist(rows, contents)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, contents)
+
+    files = _as_tasks(spark, ranges).mapInArrow(read, _CONTENTS)
+    if receipts is not None:
+        files = receipts.join(files.select("file_name", "content"), "file_name")
+    return files.select(_CONTENTS.names)
 
 
 def unpack_catalog_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's content to a new folder as ``<file_id>.csv``, and return the files' receipts.
 
     The tasks write the files themselves, because Spark's writers can neither name a file nor leave
-    its last line as it is. A task that runs twice writes the same bytes under the same names. The
-    folder must be on a file system that PyArrow can reach, such as HDFS, S3 or a shared mount.
+    its last line as it is. A task that runs twice writes the same bytes under the same names.
     """
     target = SharedPath(files.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{target} already exists")
     target.make_folder()
-    uri = target.uri().replace("s3a://", "s3://", 1)
-
-    def write_files(batches):
-        import uuid
-
-        from pyarrow.fs import FileSystem
+    uri = _arrow_uri(target)
 
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -57,3 +87,47 @@ def unpack_catalog_files(files: DataFrame, folder: str) -> DataFrame:
     file_name = F.format_string("%d.csv", "file_id").alias("file_name")
     named = files.select("file_id", file_name, "received_at", "content")
     return materialize(named.mapInArrow(write_files, named.drop("content").schema))
+
+
+def _arrow_uri(path: SharedPath) -> str:
+    return path.uri().replace("s3a://", "s3://", 1)
+
+
+def _list_ranges(uri: str, range_bytes: int) -> list[dict]:
+    """Listed here because Spark's own listing passes over empty files and names that begin with _ or a point."""
+    file_system, path = FileSystem.from_uri(uri)
+    files = [one for one in file_system.get_file_info(FileSelector(path)) if one.is_file and one.extension.lower() == "csv"]
+    return [
+        dict(zip(_RANGES.names, (number, file.base_name, file.mtime, start, start + range_bytes, False)))
+        for number, file in enumerate(sorted(files, key=lambda file: file.base_name), 1)
+        for start in range(0, max(file.size, 1), range_bytes)
+    ]
+
+
+def _carry_quote_states(spark: SparkSession, uri: str, ranges: list[dict]) -> None:
+    """Mark the ranges that begin inside a quoted cell. Each range before another returns two flags for this."""
+    pairs = [(one, following) for one, following in zip(ranges, ranges[1:]) if following["start"]]
+    if not pairs:
+        return
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one, file in _opened(uri, batches):
+            states = quote_states_after(file, one["start"], one["end"])
+            yield pa.record_batch({"file_id": [one["file_id"]], "start": [one["start"]], "states": [states]})
+
+    scanned = _as_tasks(spark, [one for one, _ in pairs]).mapInArrow(scan, "file_id long, start long, states array<boolean>")
+    states = {(file_id, start): after for file_id, start, after in scanned.collect()}
+    for one, following in pairs:
+        following["is_quoted"] = states[one["file_id"], one["start"]][one["is_quoted"]]
+
+
+def _as_tasks(spark: SparkSession, ranges: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(ranges, to_arrow_schema(_RANGES)), _RANGES)
+
+
+def _opened(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    file_system, path = FileSystem.from_uri(uri)
+    for batch in batches:
+        for one in batch.to_pylist():
+            with io.BufferedReader(file_system.open_input_file(f"{path}/{one['file_name']}"), 1 << 18) as file:
+                yield one, file
