@@ -12,6 +12,8 @@ _ELEMENT = rf"(?is)<(?:!--.*?(?:-->|\z)|meta{_TAG_REST}|script{_TAG_REST}.*?(?:<
 _SCRIPT_TEXT = rf"(?is)\A<script{_TAG_REST}(.*)</script\s*>\z"
 
 _USABLE_AMOUNT = r"\A[0-9]{1,6}(?:\.[0-9]{1,2})?\z"
+# A price written as a JSON number. Parsing would turn 4.500 and 1e2 into usable amounts, so it is quoted first.
+_NUMERIC_PRICE = r'("price"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
 
 
 def page_elements(html: Column) -> Column:
@@ -28,7 +30,7 @@ def meta_content(elements: Column, property_name: str) -> Column:
 def structured_offer(elements: Column) -> Column:
     """The offer, or the first of several, in the first structured-data script that describes a product."""
     scripts = F.filter(elements, lambda element: _attribute(element, "script", "type") == "application/ld+json")
-    documents = F.transform(scripts, lambda script: F.try_parse_json(F.regexp_extract(script, _SCRIPT_TEXT, 1)))
+    documents = F.transform(scripts, _parse_script)
     products = F.filter(documents, lambda item: F.try_variant_get(item, "$['@type']", "string") == "Product")
     return F.get(F.transform(products, _first_offer), 0)
 
@@ -38,6 +40,10 @@ def usable_amount(text: Column) -> Column:
     return F.regexp_extract(text, _USABLE_AMOUNT, 0).try_cast("decimal(8,2)")
 
 
+def _parse_script(script: Column) -> Column:
+    return F.try_parse_json(F.regexp_replace(F.regexp_extract(script, _SCRIPT_TEXT, 1), _NUMERIC_PRICE, '$1"$2"'))
+
+
 def _first_offer(product: Column) -> Column:
     offer = "struct<price:string,availability:string>"
     return F.coalesce(

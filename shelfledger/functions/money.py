@@ -52,5 +52,13 @@ def discount_pct(offer: Column, former_price: Column) -> Column:
 
 def two_places(amount: Column) -> Column:
     """An amount of any size as text with two decimal places, agreeing with :func:`stored_price`."""
-    as_decimal = amount.try_cast("decimal(38,2)").cast("string")
-    return F.when(amount.isNotNull(), F.coalesce(as_decimal, F.format_string("%.2f", amount)))
+    return F.when(F.abs(amount) >= 1e16, _whole_amount(amount)).otherwise(amount.cast("decimal(38,2)").cast("string"))
+
+
+def _whole_amount(amount: Column) -> Column:
+    """A huge amount from the fewest digits that identify it. Java's own choice gives 9.999999999999999e22 for 1e23."""
+    forms = [F.format_string(f"%.{digits - 1}e", F.abs(amount)) for digits in (15, 16, 17)]
+    shortest = F.coalesce(*[F.when(form.try_cast("double") == F.abs(amount), form) for form in forms])
+    digits = F.replace(F.substring_index(shortest, "e", 1), F.lit("."))
+    whole = F.rpad(digits, F.substring_index(shortest, "e", -1).try_cast("int") + 1, F.lit("0"))
+    return F.concat(F.when(amount < 0, "-").otherwise(""), whole, F.lit(".00"))
