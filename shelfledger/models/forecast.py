@@ -1,9 +1,9 @@
 """Forecasting every series' price for the next two weeks.
 
 The last price is a good forecast except that it may be a collection error, promotions end, many come
-back on a fixed cycle, and daily repricing scatters around a level. Each series' recent closes give one
-signal for each of these, and a linear regression over all series learns how far to trust them, from the
-two weeks before the forecast starts.
+back on a fixed cycle, and daily repricing scatters around a level. Each series' whole history gives one
+signal for each of these. A linear regression learns how far to trust them, from every earlier fortnight of
+every series; tasks add up its normal equations, so the examples themselves are never stored.
 """
 
 from collections.abc import Iterator
@@ -11,50 +11,69 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.dates import utc_midnight
 from shelfledger.functions.money import stored_price
+from shelfledger.models import ragged
 from shelfledger.models.scored import Scored
 from shelfledger.models.shipping import ship_with_tasks
 from shelfledger.operators.closes import daily_closes
-from shelfledger.operators.log_quality import scraped_between
 from shelfledger.schemas import SERIES
 from shelfledger.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 HORIZON_DAYS = 14
-LOOKBACK_DAYS = 112
-PROMOTION_CYCLES = (14, 21, 28, 35, 42)
-# In log units: a close this far from its series' median is an error, and this far below the recent high a promotion.
+PROMOTION_CYCLES = np.array([14, 21, 28, 35, 42])
+# In log units: a close this far from the median of its neighbours is an error, and this far below the recent
+# high a promotion.
 ERROR_DISTANCE = float(np.log(4))
 PROMOTION_DEPTH = 0.09
 
-_SIGNALS = ["cycle", "ends_after_a_week", "ends_after_two", "overdue", "usual_depth", "scatter"]
+_NEIGHBOURS = 15
+_N_SIGNALS = 6
+_RIDGE = 1e-6
+_CELLS_AT_ONCE = 1 << 18
 
 
 def forecast_prices(prices: DataFrame, start: date) -> Scored:
     """A ``forecast`` per day from ``start`` for each series seen in the week before, beside the ``actual`` close.
 
-    Rows from ``start`` on are used only to fill in ``actual``.
+    All earlier rows are learned from, however old. Rows from ``start`` on are used only to fill in ``actual``.
     """
-    first_day = start - timedelta(days=LOOKBACK_DAYS + HORIZON_DAYS)
-    closes = daily_closes(scraped_between(prices, first_day, start + timedelta(days=HORIZON_DAYS - 1)))
-    close_by_day = F.struct(F.datediff("day", F.lit(start)), F.col("price").cast("double"))
-    series = materialize(closes.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(close_by_day)).alias("closes")))
+    end = utc_midnight(F.lit(start + timedelta(days=HORIZON_DAYS)))
+    closes = daily_closes(prices.where(F.col("scraped_at") < end))
+    close = F.struct(F.datediff("day", F.lit(start)).alias("day"), F.col("price").cast("double").alias("price"))
+    series = materialize(
+        closes.groupBy(*SERIES).agg(
+            F.sort_array(F.collect_list(F.when(F.col("day") < start, close))).alias("known"),
+            F.map_from_entries(F.collect_list(F.when(F.col("day") >= start, close))).alias("actuals"),
+        )
+    )
+    weights = _learn_weights(series.where(F.size("known") > 0).select("known.day", "known.price"))
+
+    @F.arrow_udf("array<double>")
+    def predict(days: pa.Array, amounts: pa.Array) -> pa.Array:
+        forecasts = np.empty((len(days), HORIZON_DAYS))
+        for rows, history in _histories(days, amounts):
+            level, signals = _signals(history, np.arange(len(rows)), np.full(len(rows), history.shape[1]))
+            forecasts[rows] = np.exp(level + (signals * weights).sum(axis=2).clip(-ERROR_DISTANCE, ERROR_DISTANCE))
+        return pa.ListArray.from_arrays(np.arange(len(days) + 1) * HORIZON_DAYS, forecasts.ravel())
 
-    weights = _learn_weights(_examples(series, offset=-HORIZON_DAYS))
-    change = sum(F.col(signal) * weight for signal, weight in zip(_SIGNALS, weights))
+    last = F.try_element_at("known", F.lit(-1))
     predictions = materialize(
-        _examples(series, offset=0).select(
+        series.where(last["day"] >= -7)
+        .select(*SERIES, "actuals", last["price"].alias("last"), predict("known.day", "known.price").alias("forecasts"))
+        .select("*", F.posexplode_outer("forecasts").alias("ahead", "forecast"))
+        .select(
             *SERIES,
             F.date_add(F.lit(start), "ahead").alias("day"),
-            stored_price(F.col("last_price")).alias("last_price"),
-            stored_price(F.col("actual")).alias("actual"),
-            F.exp(F.col("level") + change).alias("forecast"),
+            stored_price(F.col("last")).alias("last_price"),
+            stored_price(F.col("actuals")[F.col("ahead")]).alias("actual"),
+            "forecast",
         )
     )
     errors = predictions.agg(_error("forecast").alias("error"), _error("last_price").alias("last_price_error"))
@@ -66,86 +85,75 @@ def _error(forecast: str) -> Column:
     return F.avg(((predicted - actual) / (predicted + actual)) ** 2)
 
 
-def _examples(series: DataFrame, offset: int) -> DataFrame:
-    """One row per series and day ``ahead`` of a forecast that starts ``offset`` days from the real one."""
-    known = F.map_filter("closes", lambda day, _: day.between(offset - LOOKBACK_DAYS, offset - 1))
-    last_day = F.array_max(F.map_keys("known"))
-    days_ahead = F.sequence(F.lit(offset), F.lit(offset + HORIZON_DAYS - 1))
-    histories = (
-        series.withColumn("known", known)
-        .where(last_day >= offset - 7)
-        .select(
-            *SERIES,
-            F.col("known")[last_day].alias("last_price"),
-            F.transform(days_ahead, lambda day: F.col("closes")[day]).alias("actuals"),
-            F.transform(F.map_keys("known"), lambda day: day - offset).alias("days"),
-            F.map_values("known").alias("prices"),
-        )
-    )
-    with_signals = histories.drop("days", "prices").withColumns(
-        {"level": F.lit(None).cast("double")} | dict.fromkeys(_SIGNALS, F.lit(None).cast("array<double>"))
-    )
-    return (
-        histories.mapInPandas(_add_signals, with_signals.schema)
-        .select("*", F.posexplode("actuals").alias("ahead", "actual"))
-        .withColumns({signal: F.get(signal, F.col("ahead")) for signal in _SIGNALS})
-    )
-
-
-def _learn_weights(examples: DataFrame) -> list[float]:
-    change = F.log("actual") - F.col("level")
-    training = materialize(examples.where(F.abs(change) < ERROR_DISTANCE).select(*_SIGNALS, change.alias("label")))
-    if training.where(F.abs("label") > 1e-9).isEmpty():
-        return [0.0] * len(_SIGNALS)
-    regression = LinearRegression(fitIntercept=False, standardization=False, regParam=1e-6, solver="normal")
-    model = regression.fit(VectorAssembler(inputCols=_SIGNALS, outputCol="features").transform(training))
+def _learn_weights(known: DataFrame) -> np.ndarray:
+    moments = np.zeros((_N_SIGNALS + 2, _N_SIGNALS + 2))
+    for cell, total in known.mapInArrow(_moments, "cell long, part double").groupBy("cell").sum("part").collect():
+        moments.flat[cell] = total
+    ridge = _RIDGE * max(moments[-1, -1], 1) * np.eye(_N_SIGNALS)
     # Rounded, so that forecasts do not depend on the order in which tasks were summed.
-    return model.coefficients.toArray().round(6).tolist()
-
-
-def _add_signals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        history = np.full((len(batch), LOOKBACK_DAYS), np.nan)
-        rows = np.repeat(np.arange(len(batch)), batch["days"].map(len))
-        history[rows, np.concatenate(batch["days"].tolist())] = np.log(np.concatenate(batch["prices"].tolist()))
-        level, signals = _signals(history)
-        columns = {name: list(np.broadcast_to(signals[name], (len(batch), HORIZON_DAYS))) for name in _SIGNALS}
-        yield batch.drop(columns=["days", "prices"]).assign(level=level, **columns)
-
-
-def _signals(history: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """From log closes (series by day, with gaps): the last sound one, and the change that each signal expects."""
-    seen = ~np.isnan(history)
-    median = np.take_along_axis(np.sort(history), (seen.sum(axis=1, keepdims=True) - 1) // 2, axis=1)
-    sound = pd.DataFrame(np.where(np.abs(history - median) < ERROR_DISTANCE, history, np.nan))
-    price = sound.ffill(axis=1).to_numpy()
-    last = price[:, -1:]
-
+    return np.linalg.solve(moments[:-2, :-2] + ridge, moments[:-2, -2]).round(6)
+
+
+def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of products of the signals, the change that followed, and 1, over all earlier forecasts."""
+    total = np.zeros((_N_SIGNALS + 2, _N_SIGNALS + 2))
+    for _, history in (found for batch in batches for found in _histories(*batch.columns)):
+        origins = np.arange(history.shape[1] - HORIZON_DAYS, PROMOTION_CYCLES.max(), -HORIZON_DAYS)
+        row, origin = np.nonzero(~np.isnan(history[:, origins[:, None] - np.arange(1, 8)]).all(axis=2))
+        level, signals = _signals(history, row, origins[origin])
+        change = history[row[:, None], origins[origin, None] + np.arange(HORIZON_DAYS)] - level
+        usable = np.abs(change) < ERROR_DISTANCE
+        terms = np.column_stack([signals[usable], change[usable], np.ones(usable.sum())])
+        total += terms.T @ terms
+    yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+
+def _histories(days: pa.Array, amounts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of series of a similar age, each with its sound log closes by day, after a blank longest cycle."""
+    (day, bounds), logs = ragged.flatten(days), np.log(ragged.flatten(amounts)[0])
+    widths = PROMOTION_CYCLES.max() - day[bounds[:-1]]
+    waiting = np.argsort(-widths, kind="stable")
+    while len(waiting):
+        rows, waiting = np.split(waiting, [max(_CELLS_AT_ONCE // widths[waiting[0]], 1)])
+        sizes = bounds[rows + 1] - bounds[rows]
+        row, place = ragged.unroll(sizes)
+        first, size = bounds[rows][row], sizes[row]
+        nearby = np.clip(place - _NEIGHBOURS // 2, 0, np.maximum(size - _NEIGHBOURS, 0))[:, None] + np.arange(_NEIGHBOURS)
+        usual = np.median(logs[first[:, None] + nearby % size[:, None]], axis=1)
+        close = logs[first + place]
+        history = np.full((len(rows), widths[rows[0]]), np.nan)
+        history[row, day[first + place]] = np.where(np.abs(close - usual) < ERROR_DISTANCE, close, usual)
+        yield rows, history
+
+
+def _signals(history: np.ndarray, row: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For forecasts that start at the given columns: the last log close, and the change that each signal expects."""
+    price = pd.DataFrame(history).ffill(axis=1).to_numpy()
     recent_high = price.copy()
     for lag in range(1, 29):
         recent_high[:, lag:] = np.fmax(recent_high[:, lag:], price[:, :-lag])
     depth = (price - recent_high) * (recent_high - price > PROMOTION_DEPTH)
-    depth_now = depth[:, -1:]
-    days_promoted = (depth[:, ::-1] < 0).argmin(axis=1)[:, None]
-
-    likeness = np.stack([_likeness(depth[:, cycle:], depth[:, :-cycle]) for cycle in PROMOTION_CYCLES], axis=1)
-    cycle = np.array(PROMOTION_CYCLES)[likeness.argmax(axis=1), None]
-    trust = likeness.max(axis=1, keepdims=True)
-    ahead = np.arange(HORIZON_DAYS)
-    a_cycle_ago = np.nan_to_num(np.take_along_axis(depth, ahead - cycle, axis=1))
-
-    is_repriced_daily = (np.abs(np.diff(price[:, -15:])) > 0).mean(axis=1, keepdims=True) > 0.5
-    recovery = -depth_now * (1 - trust)
-    return last[:, 0], {
-        "cycle": (a_cycle_ago - depth_now) * trust,
-        "ends_after_a_week": recovery * (days_promoted + ahead >= 7),
-        "ends_after_two": recovery * (days_promoted + ahead >= 14),
-        "overdue": recovery * (days_promoted > 14),
-        "usual_depth": np.nanmean(depth, axis=1, keepdims=True) * (1 - trust),
-        "scatter": (np.nanmean(price[:, -14:], axis=1, keepdims=True) - last) * is_repriced_daily,
-    }
-
-
-def _likeness(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """Per row, 1 if two runs of promotion depths are the same, and 0 if their promotions never coincide."""
-    return 2 * np.nansum(later * earlier, axis=1) / (np.nansum(later**2 + earlier**2, axis=1) + 1e-9)
+    row, last, ahead = row[:, None], origin[:, None] - 1, np.arange(HORIZON_DAYS)
+
+    def so_far(values: np.ndarray) -> np.ndarray:
+        return np.nancumsum(values, axis=1)[row, last]
+
+    def likeness(earlier: np.ndarray) -> np.ndarray:
+        return 2 * so_far(depth * earlier) / (so_far(depth**2 + earlier**2) + 1e-9)
+
+    likenesses = np.hstack([likeness(np.roll(depth, cycle, axis=1)) for cycle in PROMOTION_CYCLES])
+    cycle, trust = PROMOTION_CYCLES[likenesses.argmax(axis=1), None], likenesses.max(axis=1, keepdims=True)
+    a_cycle_ago = np.nan_to_num(depth[row, last + 1 + ahead - cycle])
+    days_promoted = last - np.maximum.accumulate(np.where(depth < 0, 0, np.arange(depth.shape[1])), axis=1)[row, last]
+    recovery = -depth[row, last] * (1 - trust)
+    level, fortnight = price[row, last], price[row, last + np.arange(-14, 1)]
+    is_repriced_daily = (np.abs(np.diff(fortnight)) > 0).mean(axis=1, keepdims=True) > 0.5
+    signals = np.broadcast_arrays(
+        (a_cycle_ago - depth[row, last]) * trust,
+        recovery * (days_promoted + ahead >= 7),
+        recovery * (days_promoted + ahead >= 14),
+        recovery * (days_promoted > 14),
+        so_far(depth) / so_far(~np.isnan(depth)) * (1 - trust),
+        (np.nanmean(fortnight[:, 1:], axis=1, keepdims=True) - level) * is_repriced_daily,
+    )
+    return level, np.stack(signals, axis=2)

@@ -1,7 +1,7 @@
 """Which listings that are in stock now will run out within a week.
 
 A logistic regression on how often a listing ran out before, how often it is looked at, and whether it
-is or is due to be on promotion. It learns from the three weeks before the one that it predicts.
+is or is due to be on promotion. It learns from every week before the one that it predicts.
 """
 
 from datetime import date, timedelta
@@ -12,14 +12,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.dates import utc_midnight
 from shelfledger.models.scored import Scored
 from shelfledger.operators.closes import daily_stock
-from shelfledger.operators.log_quality import scraped_between
 from shelfledger.schemas import LISTING
 from shelfledger.sources.scratch import materialize
 
-LOOKBACK_DAYS = 182
-TRAINING_WEEKS = 3
 # Every listing starts out as if it had run out once in this many days.
 PRIOR_DAYS = 70
 
@@ -29,9 +27,9 @@ _FEATURES = ["log_stockout_rate", "days_seen", "promoted_share", "promoted_last_
 def stockout_risk(prices: DataFrame, week_start: date) -> Scored:
     """The ``risk`` of each listing last seen in stock in the week before ``week_start``, and whether it ``ran_out``.
 
-    Rows from ``week_start`` on are used only to fill in ``ran_out``.
+    All earlier rows are learned from, however old. Rows from ``week_start`` on are used only to fill in ``ran_out``.
     """
-    period = scraped_between(prices, week_start - timedelta(days=LOOKBACK_DAYS), week_start + timedelta(days=6))
+    period = prices.where(F.col("scraped_at") < utc_midnight(F.lit(week_start + timedelta(days=7))))
     examples = materialize(_examples(_listing_weeks(daily_stock(period), week_start)))
     risk = _learn_risk(examples.where((F.col("week") < -1) & F.col("ran_out").isNotNull()))
     predictions = examples.where(F.col("week") == -1).select(*LISTING, risk.alias("risk"), "ran_out")
@@ -60,7 +58,7 @@ def _listing_weeks(stock: DataFrame, week_start: date) -> DataFrame:
 
 
 def _examples(weeks: DataFrame) -> DataFrame:
-    """For each recent week that ends in stock: what was known by then, and whether the next one ran out."""
+    """For each past week that ends in stock: what was known by then, and whether the next one ran out."""
     so_far = Window.partitionBy(*LISTING).orderBy("week")
 
     def of_week(column: str, offset: int) -> Column:
@@ -79,7 +77,7 @@ def _examples(weeks: DataFrame) -> DataFrame:
             "ran_out": of_week("was_out", 1),
         }
     )
-    is_example = F.col("ends_in_stock") & F.col("week").between(-1 - TRAINING_WEEKS, -1)
+    is_example = F.col("ends_in_stock") & (F.col("week") < 0)
     return described.where(is_example).select(*LISTING, "week", *_FEATURES, "ran_out")
 
 
