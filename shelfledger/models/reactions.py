@@ -1,29 +1,50 @@
 """How competitors' regular prices respond after an own brand changes its own.
 
-Own and competitor prices also move together when a category's costs change, but that happens at all
-retailers at once. So retailers are compared within one category and week: where the brand moved more
-than elsewhere, did the competitors on that shelf go on to move more than elsewhere? This is a local
-projection (Jordà, 2005) with category-by-week fixed effects, and it needs nothing but grouped sums.
+Own and competitor prices also move together when a category's costs change. A local projection (Jordà, 2005)
+of the competitors' later moves on the brand's move tells the two apart, in one of two designs:
+
+- ``retailers``: costs change at all retailers at once, so retailers are compared within a category and week.
+  Where the brand moved more than elsewhere, did the competitors on that shelf go on to move more?
+- ``timing``: a brand that moves everywhere alike, or sells at one retailer, is compared over weeks. The move
+  that the category's other brands have in common, in that week and those before, stands in for costs. The
+  brand's own earlier moves are held fixed too, since competitors may still be answering them. This design
+  overstates the response of competitors that pass on costs much later than the brand does.
+
+Spark reduces the log to one row per brand, shelf and week, and each brand's small regressions run in a task.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.models.regular_prices import mark_promotions
+from shelfledger.models.shipping import ship_with_tasks
 from shelfledger.schemas import SERIES
 from shelfledger.settings import COMPETITOR, OWN
 from shelfledger.sources.scratch import materialize
 
-_SHELF = ["category", "currency", "retailer"]
+ship_with_tasks(__name__)
+
+# Retailers are compared if this share of the variance of a brand's moves lies between them.
+MIN_RETAILER_SHARE = 0.25
+
+_MARKET = ["category", "currency"]
+_SHELF = [*_MARKET, "retailer"]
+_LAGS = range(-4, 0)
 _NO_VARIATION = 1e-12
+_RESULT = (
+    "own_brand string, weeks_after int, response double, std_error double, placebo double, design string, "
+    "n_category_weeks long, naive_response double"
+)
 
 
 def rival_reactions(products: DataFrame, closes: DataFrame, max_weeks: int = 4) -> DataFrame:
     """Per own brand and number of ``weeks_after`` its move, the share of it that competitors have matched since.
 
-    A ``response`` of 0.5 means that after the brand rose by 10%, competitors rose by 5%. Its
-    ``std_error`` is clustered by category and week, of which ``n_category_weeks`` had moves that differed
-    between retailers; the response is null without any. ``naive_response`` ignores cost shocks.
+    A ``response`` of 0.5 means that after the brand rose by 10%, competitors rose by 5%. It is null only if the
+    brand never moved apart from its category, and its ``std_error`` is clustered by week. ``placebo`` is the same
+    estimate for as many weeks before the move, and should be near 0. ``naive_response`` ignores cost shocks.
     """
     moves = _weekly_moves(closes).join(products.select("product_id", "category", "type", "brand"), "product_id")
     own_brand = F.when(F.col("type") == OWN, F.col("brand")).alias("own_brand")
@@ -32,17 +53,10 @@ def rival_reactions(products: DataFrame, closes: DataFrame, max_weeks: int = 4)
         .groupBy(*_SHELF, "week", own_brand)
         .agg(F.avg("move").alias("move"), F.count("*").alias("n_series"))
     )
-    own = shelves.where(F.col("own_brand").isNotNull()).drop("n_series")
-    rivals = _later_moves(shelves.where(F.col("own_brand").isNull()), max_weeks)
-
-    x, y, weight = F.col("move"), F.col("later_move"), F.col("n_series")
-    sums = {"w": weight, "x": weight * x, "y": weight * y, "xx": weight * x * x, "xy": weight * x * y}
-    category_weeks = (
-        own.join(rivals, [*_SHELF, "week"])
-        .groupBy("own_brand", "weeks_after", "category", "currency", "week")
-        .agg(*[F.sum(term).alias(name) for name, term in sums.items()])
-    )
-    return category_weeks.groupBy("own_brand", "weeks_after").agg(*_estimates())
+    own = shelves.drop("n_series").join(_controls(shelves), ["own_brand", *_MARKET, "week"])
+    around = _in_weeks(F.col("move"), _SHELF, range(-max_weeks, max_weeks + 1)).alias("rival_moves")
+    rivals = shelves.where(F.col("own_brand").isNull()).select(*_SHELF, "week", "n_series", around)
+    return own.join(rivals, [*_SHELF, "week"]).groupBy("own_brand").applyInPandas(_estimate_brand, _RESULT)
 
 
 def _weekly_moves(closes: DataFrame) -> DataFrame:
@@ -54,37 +68,65 @@ def _weekly_moves(closes: DataFrame) -> DataFrame:
     return levels.withColumn("move", move).where(F.col("move").isNotNull())
 
 
-def _later_moves(rivals: DataFrame, max_weeks: int) -> DataFrame:
-    """Per shelf and week, the competitors' total move over the next 1, 2, ... weeks, if all were observed."""
-    in_order = Window.partitionBy(*_SHELF).orderBy(F.unix_date("week"))
-
-    def total(weeks: int) -> Column:
-        following = in_order.rangeBetween(7, 7 * weeks)
-        return F.when(F.count("*").over(following) == weeks, F.sum("move").over(following))
-
-    return (
-        rivals.withColumn("totals", F.array(*map(total, range(1, max_weeks + 1))))
-        .select(*_SHELF, "week", "n_series", F.posexplode("totals").alias("index", "later_move"))
-        .where(F.col("later_move").isNotNull())
-        .withColumn("weeks_after", F.col("index") + 1)
-    )
-
-
-def _estimates() -> list[Column]:
-    w, x, y, xx, xy = map(F.col, ["w", "x", "y", "xx", "xy"])
-    varies = xx - x * x / w > _NO_VARIATION
-    spread, comovement = F.when(varies, xx - x * x / w), F.when(varies, xy - x * y / w)
-    response = F.sum(comovement) / F.sum(spread)
-
-    n = F.count_if(varies)
-    squared_scores = F.sum(comovement**2) - 2 * response * F.sum(comovement * spread) + response**2 * F.sum(spread**2)
-    std_error = F.sqrt(F.greatest(squared_scores, F.lit(0.0)) * F.try_divide(n, n - 1)) / F.sum(spread)
-
-    total_spread = F.sum(xx) - F.sum(x) ** 2 / F.sum(w)
-    naive = F.when(total_spread > _NO_VARIATION, (F.sum(xy) - F.sum(x) * F.sum(y) / F.sum(w)) / total_spread)
-    return [
-        response.alias("response"),
-        std_error.alias("std_error"),
-        n.alias("n_category_weeks"),
-        naive.alias("naive_response"),
-    ]
+def _in_weeks(value: Column, keys: list[str], offsets: range) -> Column:
+    """The value so many calendar weeks from each row's own, or null for a week without a row."""
+    in_order = Window.partitionBy(*keys).orderBy(F.unix_date("week"))
+    return F.array(*[F.max(value).over(in_order.rangeBetween(7 * weeks, 7 * weeks)) for weeks in offsets])
+
+
+def _controls(shelves: DataFrame) -> DataFrame:
+    """Per own brand, market and week: the mean move of all other brands, then its lags, then the brand's own."""
+    key, totals = [*_MARKET, "week"], [F.sum(F.col("move") * F.col("n_series")), F.sum("n_series")]
+    whole = shelves.groupBy(key).agg(*totals).toDF(*key, "all_moves", "n_all")
+    own = shelves.where(F.col("own_brand").isNotNull()).groupBy("own_brand", *key).agg(*totals)
+    common = F.try_divide(F.col("all_moves") - F.col("own_moves"), F.col("n_all") - F.col("n_own"))
+    lags = [_in_weeks(move, ["own_brand", *_MARKET], _LAGS) for move in (common, F.col("own_moves") / F.col("n_own"))]
+    controls = F.concat(F.array(common), *lags).alias("controls")
+    return own.toDF("own_brand", *key, "own_moves", "n_own").join(whole, key).select("own_brand", *key, controls)
+
+
+def _estimate_brand(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values([*_SHELF, "week"], ignore_index=True)
+    rivals, controls = (np.stack(rows[name]).astype(float) for name in ("rival_moves", "controls"))
+    controls, now, results = np.nan_to_num(controls), rivals.shape[1] // 2, []
+    category_weeks, everything = rows.groupby([*_MARKET, "week"]).ngroup().to_numpy(), np.zeros(len(rows), int)
+    move, weight = rows["move"].to_numpy()[:, None], rows["n_series"].to_numpy()
+    between, overall = ((_centred(move, weight, groups) ** 2).sum() for groups in (category_weeks, everything))
+    design = "retailers" if between > MIN_RETAILER_SHARE * overall + _NO_VARIATION else "timing"
+    groups = category_weeks if design == "retailers" else everything
+
+    for weeks in range(1, now + 1):
+        after, before = rivals[:, now + 1 : now + 1 + weeks].sum(axis=1), rivals[:, now - weeks : now].sum(axis=1)
+        if np.isnan(after).all():
+            break
+        response, std_error = _regress(rows, after, controls, groups)
+        # Earlier common moves contain the placebo's outcome, so it controls only for the week's own.
+        placebo, _ = _regress(rows, before, controls[:, :1], groups)
+        naive, _ = _regress(rows, after, controls[:, :0], everything)
+        n_moved = len(np.unique(category_weeks[(move[:, 0] != 0) & ~np.isnan(after)]))
+        results.append((rows["own_brand"][0], weeks, response, std_error, placebo, design, n_moved, naive))
+    return pd.DataFrame(results, columns=range(8))
+
+
+def _centred(columns: np.ndarray, weight: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Columns less their group's weighted mean, scaled so that plain least squares is weighted."""
+    groups = np.unique(groups, return_inverse=True)[1]
+    means = np.column_stack([np.bincount(groups, weight * column) / np.bincount(groups, weight) for column in columns.T])
+    return (columns - means[groups]) * np.sqrt(weight)[:, None]
+
+
+def _regress(
+    rows: pd.DataFrame, outcome: np.ndarray, controls: np.ndarray, groups: np.ndarray
+) -> tuple[float | None, float | None]:
+    """The effect of the brand's move once group means and controls are taken out, and its standard error."""
+    known = ~np.isnan(outcome)
+    columns = np.column_stack([outcome, rows["move"], controls])[known]
+    pair, others = np.split(_centred(columns, rows["n_series"].to_numpy()[known], groups[known]), [2], axis=1)
+    explained = np.linalg.solve(others.T @ others + _NO_VARIATION * np.eye(others.shape[1]), others.T @ pair)
+    y, x = (pair - others @ explained).T
+    if x @ x <= _NO_VARIATION + 1e-6 * (pair[:, 1] ** 2).sum():
+        return None, None
+    effect = x @ y / (x @ x)
+    scores = np.bincount(pd.factorize(rows["week"][known])[0], x * (y - effect * x))
+    n_weeks = len(scores)
+    return effect, np.sqrt(scores @ scores * n_weeks / (n_weeks - 1)) / (x @ x) if n_weeks > 1 else None

@@ -1,23 +1,22 @@
 """The regular price of a series, and the days on which it changed for good.
 
-Three things hide it, and each is dealt with in turn: collection errors lie far from the series' median,
+Three things hide it, and each is dealt with in turn: collection errors are wild prices that do not last,
 promotions are dips that recover within weeks, and daily repricing is scatter whose size can be measured.
 """
 
-from itertools import pairwise
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.money import from_pence, ratio
+from shelfledger.functions import money
+from shelfledger.models import ragged
 from shelfledger.models.shipping import ship_with_tasks
-from shelfledger.operators.closes import with_median_close
 from shelfledger.schemas import SERIES
 
 ship_with_tasks(__name__)
 
+# A close is an error if most of its neighbours differ from it by more than this factor.
 ERROR_FACTOR = 5
 MIN_PROMOTION_DEPTH = 0.08
 USUAL_PROMOTION_DAYS = 14
@@ -27,6 +26,9 @@ MIN_CLOSES = 7
 MIN_CHANGE = 0.005
 MIN_STANDARD_ERRORS = 4.0
 
+# Logs are summed as whole millionths, so that no series is affected by the rounding of those before it.
+_LOG_UNIT = 1e-6
+
 
 def mark_promotions(closes: DataFrame) -> DataFrame:
     """The closes that are not errors, with their price in ``pence`` and the flag ``is_promotion``.
@@ -34,9 +36,7 @@ def mark_promotions(closes: DataFrame) -> DataFrame:
     A close is a promotion if the price was clearly higher both shortly before and shortly after. Near
     either end of a series the unseen side counts as higher, so a fresh cut is not yet taken as regular.
     """
-    close, median = F.col("pence"), F.col("median_pence")
-    sound = with_median_close(closes).where((close <= median * ERROR_FACTOR) & (close * ERROR_FACTOR >= median))
-
+    close, sound = F.col("pence"), _without_errors(closes.withColumn("pence", money.pence(F.col("price"))))
     in_order = Window.partitionBy(*SERIES).orderBy(F.unix_date("day"))
     whole_series = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = sound.withColumns(
@@ -60,69 +60,83 @@ def regular_price_breaks(closes: DataFrame) -> DataFrame:
     the levels' medians, and ``n_closes`` is how many regular closes the new level held for.
     """
     points = F.sort_array(F.collect_list(F.struct("day", "pence", "is_promotion")))
-    series = mark_promotions(closes).groupBy(*SERIES).agg(points.alias("points"))
-    find_levels = F.pandas_udf(_levels_of_each, "array<struct<start:int,length:int,pence:bigint>>")
-    levels = series.withColumn("levels", find_levels("points.pence", "points.is_promotion"))
+    regular = F.when(~F.col("is_promotion"), F.col("pence"))
+    series = mark_promotions(closes).groupBy(*SERIES).agg(points.alias("points"), F.min(regular) < F.max(regular))
+    varying = series.toDF(*SERIES, "points", "varies").where("varies")
+    find_levels = F.arrow_udf(_levels_of_each, "array<struct<start:int,length:int,pence:bigint>>")
+    levels = varying.withColumn("levels", find_levels("points.pence", "points.is_promotion"))
     changes = levels.select("*", F.posexplode(F.slice("levels", 2, F.size("levels"))).alias("before", "new"))
 
-    old_price = from_pence(F.get("levels", F.col("before"))["pence"])
-    new_price = from_pence(F.col("new.pence"))
+    old_price = money.from_pence(F.get("levels", F.col("before"))["pence"])
+    new_price = money.from_pence(F.col("new.pence"))
     return changes.select(
         *SERIES,
         F.get("points", F.col("new.start"))["day"].alias("day"),
         F.get("points", F.col("new.start") - 1)["day"].alias("previous_day"),
         old_price.alias("old_price"),
         new_price.alias("new_price"),
-        ratio(new_price, old_price).alias("ratio"),
+        money.ratio(new_price, old_price).alias("ratio"),
         F.col("new.length").alias("n_closes"),
     )
 
 
-def _levels_of_each(pence: pd.Series, is_promotion: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_dated_levels, pence, is_promotion)), dtype=object)
-
-
-def _dated_levels(pence: np.ndarray, is_promotion: np.ndarray) -> list[dict[str, int]]:
-    """The levels of a series' regular closes, each with its start among all closes.
-
-    A change made during a promotion shows as a like step in the promoted price. Without such a step,
-    the level starts with its first regular close.
-    """
-    regular = np.flatnonzero(~is_promotion.astype(bool))
-    levels = _levels(pence[regular])
-    for former, level in pairwise(levels):
-        last_old, first_new = regular[level["start"] - 1 : level["start"] + 1]
-        steps = np.diff(np.log(pence[last_old : first_new + 1]))
-        mismatch = np.abs(steps / np.log(level["pence"] / former["pence"]) - 1)
-        level["start"] = int(last_old + 1 + mismatch.argmin() if mismatch.min() < 0.5 else first_new)
-    return levels
-
-
-def _levels(pence: np.ndarray) -> list[dict[str, int]]:
-    """One series cut into stretches of constant level. Most days bring no change, so the median step is scatter."""
-    logs = np.log(pence)
-    scatter = float(np.median(np.abs(np.diff(logs)))) if len(logs) > 1 else 0.0
-    starts = [0, *_splits(logs, scatter)]
-    levels = []
-    for start, end in zip(starts, [*starts[1:], len(pence)]):
-        median = int(np.sort(pence[start:end])[(end - start) // 2])
-        if levels and abs(median / levels[-1]["pence"] - 1) < max(MIN_CHANGE, scatter):
-            levels[-1]["length"] += end - start
-        else:
-            levels.append({"start": start, "length": end - start, "pence": median})
-    return levels
-
-
-def _splits(logs: np.ndarray, scatter: float) -> list[int]:
-    """Binary segmentation: cut where the two sides' means differ most surely, then look within each side."""
-    n = len(logs)
-    if n < 2 * MIN_CLOSES or np.ptp(logs) == 0:
-        return []
-    cuts = np.arange(MIN_CLOSES, n - MIN_CLOSES + 1)
-    strength = np.abs(np.cumsum(logs - logs.mean())[cuts - 1]) * np.sqrt(n / (cuts * (n - cuts)))
-    # A level can only begin with a change of price.
-    strength[logs[cuts] == logs[cuts - 1]] = 0
-    if strength.max() <= MIN_STANDARD_ERRORS * scatter:
-        return []
-    cut = int(cuts[strength.argmax()])
-    return [*_splits(logs[:cut], scatter), cut, *(cut + later for later in _splits(logs[cut:], scatter))]
+def _without_errors(closes: DataFrame) -> DataFrame:
+    """A level that holds for ``MIN_CLOSES`` closes is its own majority, however far it lies from the others."""
+    close, in_order = F.col("pence"), Window.partitionBy(*SERIES).orderBy("day")
+    neighbours = [F.lead(close, offset).over(in_order) for offset in range(1 - MIN_CLOSES, MIN_CLOSES) if offset]
+    is_near = [(close <= other * ERROR_FACTOR) & (other <= close * ERROR_FACTOR) for other in neighbours]
+    votes = sum(F.zeroifnull(2 * vote.cast("int") - 1) for vote in is_near)
+    return closes.withColumn("votes", votes).where("votes >= 0").drop("votes")
+
+
+def _levels_of_each(pence: pa.Array, is_promotion: pa.Array) -> pa.Array:
+    """Each series' regular closes cut into stretches of constant level, each with its start among all closes."""
+    all_pence, all_bounds = ragged.flatten(pence)
+    regular = np.flatnonzero(~ragged.flatten(is_promotion)[0])
+    amounts, bounds = all_pence[regular], np.searchsorted(regular, all_bounds)
+    series = ragged.unroll(np.diff(bounds))[0]
+    logs = np.rint(np.log(amounts) / _LOG_UNIT).astype(np.int64)
+    steps = np.abs(np.diff(logs, prepend=0))
+    steps[bounds[:-1]] = 0
+    # Most days bring no change of level, so the median step is scatter.
+    scatter = ragged.medians(steps, bounds)[series]
+
+    edges = _segment(logs, bounds, np.flatnonzero(steps), scatter)
+    while True:
+        levels = ragged.medians(amounts, edges)
+        is_slight = np.abs(levels[1:] / levels[:-1] - 1) < np.maximum(MIN_CHANGE, scatter[edges[1:-1]] * _LOG_UNIT)
+        if len(kept := np.union1d(bounds, edges[1:-1][~is_slight])) == len(edges):
+            break
+        edges = kept
+
+    starts, later = regular[edges[:-1]], np.flatnonzero(~np.isin(edges[:-1], bounds))
+    changes = np.log(levels[later] / levels[later - 1])
+    starts[later] = _change_points(all_pence, regular[edges[later] - 1], starts[later], changes)
+    places = (starts - all_bounds[series[edges[:-1]]]).astype(np.int32)
+    found = pa.StructArray.from_arrays([places, np.diff(edges).astype(np.int32), levels], ["start", "length", "pence"])
+    return pa.ListArray.from_arrays(np.searchsorted(edges, bounds), found)
+
+
+def _segment(logs: np.ndarray, edges: np.ndarray, cuts: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    """Binary segmentation of all series at once: cut each stretch where its two sides' means differ most surely."""
+    totals = np.concatenate([[0], np.cumsum(logs)])
+    while len(cuts):
+        stretch = np.searchsorted(edges, cuts, "right")
+        fits = (cuts - edges[stretch - 1] >= MIN_CLOSES) & (edges[stretch] - cuts >= MIN_CLOSES)
+        cuts, stretch = cuts[fits], stretch[fits]
+        start, end = edges[stretch - 1], edges[stretch]
+        gap = (totals[end] - totals[cuts]) / (end - cuts) - (totals[cuts] - totals[start]) / (cuts - start)
+        strength = np.abs(gap) * np.sqrt((cuts - start) * (end - cuts) / (end - start))
+        best = ragged.best_of_each(strength, stretch)
+        best = best[strength[best] > MIN_STANDARD_ERRORS * scatter[cuts[best]]]
+        edges, cuts = np.union1d(edges, cuts[best]), cuts[np.isin(stretch, stretch[best])]
+    return edges
+
+
+def _change_points(pence: np.ndarray, last_old: np.ndarray, first_new: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """A change made during a promotion shows as a like step in the promoted price. Without one, it dates from after."""
+    change, offset = ragged.unroll(first_new - last_old)
+    at = last_old[change] + 1 + offset
+    mismatch = np.abs(np.log(pence[at] / pence[at - 1]) / changes[change] - 1)
+    best = ragged.best_of_each(-mismatch, change)
+    return np.where(mismatch[best] < 0.5, at[best], first_new)

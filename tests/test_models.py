@@ -113,6 +113,25 @@ def test_forecasts_from_little_history_keep_the_last_sound_price(spark, history)
     assert values(forecasts, "forecast") == pytest.approx([4] * 14)
 
 
+def test_the_oldest_prices_still_shape_a_forecast(spark):
+    """Promotions were last seen to end 500 days ago, and one has just begun."""
+    history = ([10] * 25 + [7] * 7) * 3 + [10] * 500 + [7]
+    start, rows = MONDAY.date() + timedelta(days=len(history)), daily("a", history)
+    whole, recent = (forecast_prices(frame(spark, "prices", known), start).predictions for known in (rows, rows[100:]))
+    assert max(values(recent, "forecast")) == pytest.approx(7) and max(values(whole, "forecast")) > 9
+
+
+def test_the_oldest_stockouts_still_raise_a_risk(spark):
+    def listing(key, is_out):
+        return [row | {"in_stock": not is_out(day)} for day, row in enumerate(daily(key, [1] * 700))]
+
+    rows = listing("long ago", lambda day: day < 200 and day % 9 == 1) + listing("never", lambda day: False)
+    rows += listing("often", lambda day: day % 9 == 1)
+    result = stockout_risk(frame(spark, "prices", rows), MONDAY.date() + timedelta(days=700))
+    risks = dict(values(result.predictions, "product_id", "risk"))
+    assert risks["never"] < risks["long ago"] / 2 < risks["often"] / 2
+
+
 def test_stockout_risk_ranks_listings_without_seeing_the_future(prices, sample_dir):
     result = stockout_risk(prices, RISK_WEEK_START)
     assert_same_rows(result.predictions.drop("risk"), run_sql(estimates_sql.STOCKOUT_OUTCOMES, sample_dir))
@@ -155,6 +174,7 @@ def test_breaks_are_lasting_changes_only(spark):
         "errors": [10] * 30 + [1000, 0, 0.1] + [10] * 30 + [1000],
         "blip": [10] * 40 + [10.5] * 3 + [10] * 40,
         "single close": [10],
+        "sixfold": [2] * 80 + [12] * 20,
     }
     closes = daily_closes(frame(spark, "prices", [row for key in histories for row in daily(key, histories[key])]))
     day = F.datediff("day", F.lit(MONDAY.date()))
@@ -163,6 +183,7 @@ def test_breaks_are_lasting_changes_only(spark):
         ("rise", 40, 5, 5.1),
         ("rise after a promotion", 47, 10, 11),
         ("rise during a promotion", 43, 10, 11),
+        ("sixfold", 80, 2, 12),
         ("steps", 30, 10, 12),
         ("steps", 60, 12, 13),
     ]
@@ -179,6 +200,47 @@ def test_breaks_stand_out_from_daily_repricing(spark):
     assert len(planted) >= 48 and len(breaks) - len(planted) <= 2
 
 
+def test_breaks_are_found_among_promotions_errors_and_gaps(spark):
+    rng, rows, planted = random.Random(11), [], {}
+    for key in map(str, range(400)):
+        planted[key], change = rng.randrange(21, 100), rng.choice([-1, 1]) * rng.uniform(0.02, 0.2)
+        cycle, length, phase = rng.choice([21, 28, 42, 1000]), rng.choice([7, 7, 14]), rng.randrange(42)
+        base, depth = rng.uniform(2, 30), rng.choice([0.1, 0.2, 0.25, 0.33, 0.5])
+        amounts = [
+            base * (1 + change * (day >= planted[key])) * (1 - depth * ((day + phase) % cycle < min(length, cycle // 2)))
+            for day in range(120)
+        ]
+        amounts = [amount * 100 if rng.random() < 0.003 else amount for amount in amounts]
+        rows += [row for row in daily(key, amounts) if rng.random() > 0.05]
+    breaks = values(regular_price_breaks(daily_closes(frame(spark, "prices", rows))), "product_id", "day")
+    found = {key for key, day in breaks if abs((day - MONDAY.date()).days - planted[key]) <= 3}
+    assert len(found) >= 0.9 * len(planted) and len(found) >= 0.9 * len(breaks)
+
+
+@pytest.mark.parametrize(("retailers", "response"), [("xy", 0.5), ("x", 0.5), ("xy", 0)])
+def test_reactions_to_moves_made_at_all_retailers_alike(spark, retailers, response):
+    """A cost shock takes two weeks to reach all prices, so its second week looks like a reaction to its first."""
+    rng = np.random.default_rng(12)
+    catalog, rows = [], []
+    for category in map(str, range(80)):
+        shocks, choices = rng.normal(0, 0.008, (2, 60))
+        costs = 0.6 * (shocks + np.r_[0, shocks[:-1]])
+        followed = costs + np.r_[0, 0, response * choices[:-2]]
+        moves = {"own": costs + choices} | {f"rival {n}": followed + rng.normal(0, 0.001, 40) for n in range(4)}
+        for name, steps in moves.items():
+            key = f"{category} {name}"
+            catalog.append(build.product(key, category=category, type="own" if name == "own" else "competitor"))
+            for week, amount in enumerate(500 * np.exp(steps.cumsum())):
+                rows += [build.price(key, amount, MONDAY + timedelta(weeks=week), retailer=one) for one in retailers]
+
+    fitted = rival_reactions(frame(spark, "products", catalog), daily_closes(frame(spark, "prices", rows)))
+    fitted = fitted.toPandas().sort_values("weeks_after")
+    assert set(fitted["design"]) == {"timing"}
+    assert list(fitted["response"]) == pytest.approx([0, response, response, response], abs=0.1)
+    assert list(fitted["placebo"]) == pytest.approx([0] * 4, abs=0.15)
+    assert fitted["naive_response"].iloc[0] > 0.15
+
+
 @pytest.mark.parametrize("response", [0, 0.5])
 def test_reactions_are_told_apart_from_cost_shocks(spark, response):
     """Costs reach the own brand at once and competitors two weeks later, which looks like a reaction."""
