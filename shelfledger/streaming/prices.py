@@ -25,7 +25,7 @@ from shelfledger.schemas import (
     schema,
 )
 from shelfledger.settings import COMPETITOR
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, measured
 from shelfledger.sources.store import Partitioning, Store, Table, by_day
 from shelfledger.sources.tables import PRODUCTS
 from shelfledger.streaming.deliveries import drain, record_unseen
@@ -95,14 +95,18 @@ def maintain_latest_prices(prices: DataFrame, root: str) -> None:
 def maintain_price_drop_alerts(prices: DataFrame, root: str) -> None:
     """Keep ``price_drop_alerts`` equal to the days on which an active competitor's close fell by a tenth.
 
-    A late row can change its own day's alert and that of its series' next close. Only those days are rewritten.
+    A late row can change its own day's alert and that of its series' next close. Only the delivery's
+    series are regrouped, and only the days that change are rewritten.
     """
 
     def merge(store: Store, delivery: DataFrame) -> None:
-        first_day = delivery.agg(F.min("day")).first()[0]
+        rivals = active_products(store.read(PRODUCTS)).where(F.col("type") == COMPETITOR)
+        delivered = delivery.join(rivals, "product_id", "left_semi")
+        starts = measured(delivered.groupBy(SERIES).agg(F.min("day").alias("first_day")))
+        first_day = starts.agg(F.min("first_day")).first()[0]
         if first_day is None:
             return
-        changed = materialize(_changed_closes(store, delivery, first_day))
+        changed = materialize(_changed_closes(delivered, closes_in_reach(store, starts, first_day)))
         days = RIVAL_CLOSES.partitions_of(changed)
         unchanged = store.read(RIVAL_CLOSES, days).join(changed, [*SERIES, "day"], "left_anti")
         closes = store.replace(RIVAL_CLOSES, unchanged.unionByName(changed), days)
@@ -146,24 +150,24 @@ def maintain_category_daily(prices: DataFrame, root: str) -> None:
     drain(usable_prices(prices).drop("id"), root, CATEGORY_DAILY.name, merge)
 
 
-def _changed_closes(store: Store, rows: DataFrame, first_day: date) -> DataFrame:
-    """The competitor closes that new rows set, and those right after them, each with its previous close.
+def closes_in_reach(store: Store, starts: DataFrame, first_day: date) -> DataFrame:
+    """The stored closes of each series in ``starts`` from its ``first_day`` on, and its last one before that.
 
-    No day before ``first_day`` is read. A series' last close before it is known either from the
+    No day before the earliest ``first_day`` is read. A series' last earlier close is known either from the
     previous close that its next one records, or, if it has no next one, from ``last_rival_closes``.
     """
-    stored = store.read_from(RIVAL_CLOSES, first_day.isoformat())
-    recorded = stored.select(*SERIES, F.col("previous_day").alias("day"), F.col("old_price").alias("price"))
-    just_before = recorded.unionByName(store.read(LAST_RIVAL_CLOSES)).where(F.col("day") < first_day)
-    candidates = (
-        rows.withColumn("is_new", F.lit(True))
-        .unionByName(stored.select(rows.columns), allowMissingColumns=True)
-        .unionByName(just_before, allowMissingColumns=True)
-    )
+    is_earlier = F.col("day") < F.col("first_day")
+    stored = store.read_from(RIVAL_CLOSES, first_day.isoformat()).join(starts, SERIES).where(~is_earlier)
+    recorded = stored.select(*SERIES, F.col("previous_day").alias("day"), F.col("old_price").alias("price"), "first_day")
+    just_before = recorded.unionByName(store.read(LAST_RIVAL_CLOSES).join(starts, SERIES)).where(is_earlier)
+    return stored.unionByName(just_before, allowMissingColumns=True).select(*SERIES, "day", "price", *LOG_ORDER)
+
+
+def _changed_closes(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The closes that new rows set, and those right after them, each with its previous close."""
+    candidates = rows.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     # A stored close beats its own redelivery, so that a replay rewrites nothing.
     closes = newest(candidates, [*SERIES, "day"], [*LOG_ORDER, F.col("is_new").isNull()])
-    rivals = active_products(store.read(PRODUCTS)).where(F.col("type") == COMPETITOR)
-    closes = closes.join(rivals, "product_id", "left_semi")
     follows_new = F.lag("is_new").over(Window.partitionBy(*SERIES).orderBy("day"))
     linked = with_previous_close(closes).withColumn("is_changed", F.col("is_new") | follows_new)
     return linked.where("is_changed").select(RIVAL_CLOSES.schema.names)

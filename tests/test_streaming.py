@@ -1,8 +1,10 @@
 """Streaming jobs under late rows, redeliveries and stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.jobs import catalog, maintenance
+from shelfledger.schemas import SERIES
 from shelfledger.sources.tables import PRICES, PRODUCTS
 from shelfledger.streaming import edits, ingest, monitoring, prices
 from shelfledger.streaming.deliveries import read_landing
@@ -86,6 +88,14 @@ def test_late_prices_add_correct_and_withdraw_alerts(deliver):
     assert alerts_after((8, "02-01 12:00")) == [(10, 8)]
 
 
+def test_a_late_price_brings_in_only_its_own_series(deliver):
+    history = [build.price(key, number, f"0{number}-01") for key in "ab" for number in (1, 2, 3, 4)]
+    store = deliver(prices.maintain_price_drop_alerts, prices=history)
+    late_day = at("02-15").date()
+    starts = store.read(prices.LAST_RIVAL_CLOSES).where("product_id = 'a'").select(*SERIES, F.lit(late_day).alias("first_day"))
+    assert values(prices.closes_in_reach(store, starts, late_day), "product_id", "price") == [("a", 2), ("a", 3), ("a", 4)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_daily_figures_count_each_observation_once_across_a_stop(deliver, stop_at_commit, published):
     def rows(*amounts):
