@@ -1,6 +1,5 @@
 """Working space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may go without naming one."""
+    """The session's checkpoint folder. A session on one machine that names none works in its warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfledger-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelfledger-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
