@@ -107,36 +107,65 @@ def brand_price_correlation(products: DataFrame, closes: DataFrame, min_days: in
     """How each own brand's daily price level correlates with each competitor brand's in a category.
 
     A level is the mean of closes relative to their series' median, without those off by a factor of
-    over five. Brands are paired only after the log has shrunk to one level per brand and day, and
-    pairs in which a level hardly moves are left out.
+    over five. Pairs in which a level hardly moves are left out. Brands are paired once, and only after each
+    has shrunk to one row and those with too few days or no movement have gone.
     """
     close, median = F.col("pence"), F.col("median_pence")
-    levels = materialize(
+    levels = (
         with_median_close(closes)
         .where((close * 5 >= median) & (close <= median * 5))
         .join(_own_and_rival(products), "product_id")
         .groupBy("category", "type", "brand", "day")
         .agg(F.avg(close / median).alias("level"))
     )
+    brands = materialize(
+        levels.groupBy("category", "type", "brand")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "level"))).alias("points"))
+        .where((F.size("points") >= min_days) & _moves(F.col("points.level")))
+    )
 
     def side(product_type: str, name: str) -> DataFrame:
-        rows = levels.where(F.col("type") == product_type).drop("type")
-        return rows.withColumnsRenamed({"brand": f"{name}_brand", "level": name})
+        rows = brands.where(F.col("type") == product_type).drop("type")
+        return rows.withColumnsRenamed({"brand": f"{name}_brand", "points": name})
+
+    def both(_day: Column, own: Column, rival: Column) -> Column:
+        return F.when(own.isNotNull() & rival.isNotNull(), F.struct(own.alias("own"), rival.alias("rival")))
 
-    correlation = F.try_divide(F.covar_pop("own", "rival"), F.stddev_pop("own") * F.stddev_pop("rival"))
+    by_day = F.map_zip_with(F.map_from_entries("own"), F.map_from_entries("rival"), both)
     return (
-        salted_join(side(COMPETITOR, "rival"), side(OWN, "own"), ["category", "day"], salt_by="rival_brand")
-        .groupBy("category", "own_brand", "rival_brand")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.least(F.max("own") - F.min("own"), F.max("rival") - F.min("rival")).alias("narrower_span"),
-            F.when(F.abs(correlation) < 1e-9, 0.0).otherwise(correlation).alias("correlation"),
+        salted_join(side(COMPETITOR, "rival"), side(OWN, "own"), ["category"], salt_by="rival_brand")
+        # Filters do not move below a generator, so the common days are worked out once.
+        .withColumn("common", F.explode(F.array(F.array_compact(F.map_values(by_day)))))
+        .where((F.size("common") >= min_days) & _moves(F.col("common.own")) & _moves(F.col("common.rival")))
+        .select(
+            "category",
+            "own_brand",
+            "rival_brand",
+            F.size("common").cast("bigint").alias("n_days"),
+            _correlation(F.col("common")).alias("correlation"),
         )
-        .where((F.col("n_days") >= min_days) & (F.col("narrower_span") > 0.001))
-        .drop("narrower_span")
     )
 
 
+def _moves(levels: Column) -> Column:
+    return F.array_max(levels) - F.array_min(levels) > 0.001
+
+
+def _correlation(pairs: Column) -> Column:
+    """Pearson's coefficient of an array of (own, rival). Sums are taken from the first pair, to keep their digits."""
+
+    def add(sums: Column, pair: Column) -> Column:
+        x, y = (pair[name] - pairs[0][name] for name in ("own", "rival"))
+        return F.array(*[sums[at] + term for at, term in enumerate([x, y, x * x, y * y, x * y])])
+
+    def finish(sums: Column) -> Column:
+        (x, y, xx, yy, xy), n = (sums[at] for at in range(5)), F.size(pairs)
+        coefficient = F.try_divide(xy - x * y / n, F.sqrt((xx - x * x / n) * (yy - y * y / n)))
+        return F.when(F.abs(coefficient) < 1e-9, 0.0).otherwise(coefficient)
+
+    return F.aggregate(pairs, F.array_repeat(F.lit(0.0), 5).cast("array<double>"), add, finish)
+
+
 def _positive(latest: DataFrame) -> DataFrame:
     """Latest prices above zero, stored so that reading them twice does not scan the log twice."""
     return materialize(latest.where(F.col("price") > 0).select("product_id", *_PEERS, "type", "price", "in_stock"))

@@ -8,7 +8,7 @@ per node and a join, so a node with very many neighbours is never gathered in on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import join_summary
+from shelfledger.operators.skew import salted_lookup
 from shelfledger.sources.scratch import materialize
 
 
@@ -30,13 +30,13 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its parent, at the parent's own lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    joined = join_summary(links, grandparents, ["parent"], "left")
+    joined = salted_lookup(links, grandparents, ["parent"], salt_by="node")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its lowest parent only, and point its other parents at that one."""
-    joined = join_summary(links, _lowest_parents(links), ["node"])
+    joined = salted_lookup(links, _lowest_parents(links), ["node"], salt_by="parent")
     node = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(node.alias("node"), F.col("lowest").alias("parent")).distinct()
 

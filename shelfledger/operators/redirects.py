@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.grouping import newest
+from shelfledger.operators.skew import salted_lookup
 from shelfledger.sources.scratch import materialize
 
 MAX_HOPS = 20
@@ -22,7 +23,10 @@ def resolve_urls(products: DataFrame, redirects: DataFrame, max_hops: int = MAX_
         .otherwise("unresolved")
     )
     is_resolved = state.isin("direct", "moved")
-    return products.join(chains, "url", "left").select(
+    # Products without a URL would all meet in one partition of the join, so they go around it.
+    has_url = F.coalesce("url", F.lit("")) != ""
+    followed = products.where(has_url).join(chains, "url", "left")
+    return followed.unionByName(products.where(~has_url), allowMissingColumns=True).select(
         "product_id",
         state.alias("state"),
         F.when(is_resolved, F.coalesce("to_url", "url")).alias("final_url"),
@@ -33,25 +37,24 @@ def resolve_urls(products: DataFrame, redirects: DataFrame, max_hops: int = MAX_
 def _follow(redirects: DataFrame, max_hops: int) -> DataFrame:
     """Where each redirected URL ends up, or some point beyond ``max_hops`` on its way.
 
-    Joining the table to itself doubles its reach, so 20 hops take five joins. A chain that has ended
-    stays out of later joins, which soon removes the many rows that all point at the home page.
+    Joining the table to itself doubles its reach, so 20 hops take at most five joins. Only chains that are still
+    open take part. Many of them point at one page, such as the home page, so the join is salted.
     """
     current = newest(redirects, ["from_url"], ["seen_at", "redirect_id"]).where(F.col("to_url").isNotNull())
     chains = current.select("from_url", "to_url", F.lit(1).alias("n_hops"), F.lit(False).alias("has_ended"))
     for _ in range(max_hops.bit_length()):
         chains = materialize(chains.hint("rebalance"))
+        still_open = chains.where(~F.col("has_ended"))
+        if still_open.isEmpty():
+            break
         onward = chains.select(
             F.col("from_url").alias("to_url"), F.struct("to_url", "n_hops", "has_ended").alias("onward")
         )
-        extended = (
-            chains.where(~F.col("has_ended"))
-            .join(onward, "to_url", "left")
-            .select(
-                "from_url",
-                F.coalesce("onward.to_url", "to_url").alias("to_url"),
-                (F.col("n_hops") + F.zeroifnull("onward.n_hops")).alias("n_hops"),
-                F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
-            )
+        extended = salted_lookup(still_open, onward, ["to_url"], salt_by="from_url").select(
+            "from_url",
+            F.coalesce("onward.to_url", "to_url").alias("to_url"),
+            (F.col("n_hops") + F.zeroifnull("onward.n_hops")).alias("n_hops"),
+            F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
         )
         chains = chains.where("has_ended").unionByName(extended)
     return chains

@@ -58,6 +58,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
+    """Join rows to a table with few rows per key, spreading the rows of any oversized key over all tasks.
+
+    Adaptive execution goes by compressed sizes, and so overlooks a hot key whose rows are narrow and alike.
+    Here rows are counted instead, which scans their keys once more. Only hot keys are repeated in the table.
+    """
+    is_hot = find_hot_rows(rows, keys)
+    if is_hot is None:
+        return rows.join(table, list(keys), how)
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrow_to_products(prices: DataFrame, wanted: DataFrame) -> DataFrame:
     """Leave out the rows of products that ``wanted`` lacks, if its keys are small enough to broadcast.
 

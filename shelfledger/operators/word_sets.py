@@ -6,10 +6,11 @@ Product names are short and draw on a small vocabulary, so even their rarest wor
 part of the catalogue, and any join on single words grows with its square. Short sets are therefore
 joined on whole subsets: two sets are similar enough exactly if they have a large enough subset in
 common, and each joined row is a true match. Long sets have too many subsets; pairs with one are found
-by prefix filtering (Chaudhuri et al., 2006) and then checked. Together the two ways miss nothing.
+by prefix and positional filtering (Xiao et al., 2008) and then checked. Together the two ways miss nothing.
 """
 
 from fractions import Fraction
+from math import ceil, comb
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ MAX_SHORT_SET = 12
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of the distinct ``sets`` with at least this similarity, once: (id, other_id, similarity)."""
-    subsets = _subsets(sets, threshold)
+    repeated = _words_of(sets).groupBy("block", "word").count().where("count > 1")
+    subsets = _subsets(_shareable(sets, repeated), threshold)
     # Asking for partners by their size keeps out sets that have the subset but too much besides.
     largest_union = F.floor(F.col("shared") * threshold.denominator / threshold.numerator).cast("int")
     largest_partner = largest_union + F.col("shared") - F.col("size")
@@ -43,9 +45,11 @@ def best_matches(sets: DataFrame, others: DataFrame, threshold: Fraction, n: int
     loses nothing: where the subset is all that a higher id shares with a set, each of these shares at
     least as much and so ranks ahead of it.
     """
-    others = top_per_group(others, ["block", "words"], ["id"], n).drop("position")
-    leaders = top_per_group(_subsets(others, threshold), ["block", "subset", "size"], ["id"], n)
-    short = _subsets(sets, threshold).join(_as_other(leaders).hint("merge"), ["block", "subset"])
+    others = materialize(top_per_group(others, ["block", "words"], ["id"], n).drop("position"))
+    on_both_sides = materialize(_words_of(sets).intersect(_words_of(others)))
+    ours, theirs = (_subsets(_shareable(side, on_both_sides), threshold) for side in (sets, others))
+    leaders = top_per_group(theirs, ["block", "subset", "size"], ["id"], n)
+    short = ours.join(_as_other(leaders).hint("merge"), ["block", "subset"])
     matches = (
         short.where(_reaches(F.col("shared"), _union_size(), threshold))
         .select("id", "other_id", _similarity())
@@ -69,24 +73,41 @@ def _similarity() -> Column:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.drop("shared").withColumnsRenamed({name: f"other_{name}" for name in ("id", "size", "words")})
+    return rows.drop("shared").withColumnsRenamed({name: f"other_{name}" for name in ("id", "size", "words", "left")})
+
+
+def _words_of(sets: DataFrame) -> DataFrame:
+    return sets.select("block", F.explode("words").alias("word"))
+
+
+def _shareable(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The short sets with their full ``size``, but only those ``words`` that a partner could have too."""
+    short = sets.withColumn("size", F.size("words")).where(F.col("size") <= MAX_SHORT_SET)
+    words = short.select("block", "id", "size", F.explode("words").alias("word"))
+    kept = spread(join_summary(words, vocabulary, ["block", "word"], "left_semi"), "id")
+    return kept.groupBy("block", "id", "size").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
 def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each subset of a short set that is large enough to be what it shares with a similar one."""
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))
+    """Each subset of a set's shareable words that is large enough to be what it shares with a similar one.
+
+    With the masks of n words listed by falling size, those subsets are the first so many of them.
+    """
+    lengths = range(MAX_SHORT_SET + 1)
+    masks = _constant([sorted(range(1, 2**n), key=int.bit_count, reverse=True) for n in lengths])
+    counts = _constant([[sum(comb(n, k) for k in range(ceil(size * threshold), n + 1)) for size in lengths] for n in lengths])
+    n_words = F.size("words")
     chosen = F.filter("words", lambda _, index: F.bit_get("mask", index) == 1)
-    return (
-        spread(sets, "id")
-        .withColumn("size", F.size("words"))
-        .where(F.col("size").between(1, MAX_SHORT_SET))
-        .withColumn("mask", F.explode(masks))
-        .withColumn("shared", F.bit_count("mask"))
-        .where(_reaches(F.col("shared"), F.col("size"), threshold))
-        .select("block", "id", "size", "shared", F.array_join(chosen, " ").alias("subset"))
+    return sets.withColumn("mask", F.explode(F.slice(masks[n_words], 1, counts[n_words][F.col("size")]))).select(
+        "block", "id", "size", F.bit_count("mask").alias("shared"), F.array_join(chosen, " ").alias("subset")
     )
 
 
+def _constant(lists: list[list[int]]) -> Column:
+    """Lists as one literal. Passed as text, since Spark would otherwise build an expression for every number."""
+    return F.array(*[F.split(F.lit(",".join(map(str, numbers or [0]))), ",").cast("array<int>") for numbers in lists])
+
+
 def _long_matches(sets: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
     """The similar pairs in which at least one set is long."""
     could_match_a_long_set = _reaches(F.size("words"), F.lit(MAX_SHORT_SET + 1), threshold)
@@ -100,7 +121,8 @@ def _long_matches(sets: DataFrame, others: DataFrame, threshold: Fraction) -> Da
     theirs = _as_other(rare.where("is_other").withColumn("meets_all", F.explode(met_by)))
     return (
         salted_join(theirs, ours, ["block", "word", "meets_all"], salt_by="other_id")
-        .where(_reaches(F.least("size", "other_size"), F.greatest("size", "other_size"), threshold))
+        .withColumn("shared", F.least("left", "other_left"))
+        .where(_reaches(F.col("shared"), _union_size(), threshold))
         .select("id", "size", "other_id", "other_size")
         .distinct()
         .join(sets.select("id", "words"), "id")
@@ -112,9 +134,12 @@ def _long_matches(sets: DataFrame, others: DataFrame, threshold: Fraction) -> Da
 
 
 def _rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest words of each set: just so many that two similar sets must have one of them in common."""
+    """The rarest words of each set: just so many that two similar sets must have one of them in common.
+
+    ``left`` counts a word and the commoner ones after it, which is the most that a pair meeting first in it can share.
+    """
     words = sets.withColumn("size", F.size("words")).withColumn("word", F.explode("words")).drop("words")
     counted = join_summary(words, words.groupBy("block", "word").count(), ["block", "word"])
     rank = F.row_number().over(Window.partitionBy("is_other", "id").orderBy("count", "word"))
-    enough_left = _reaches(F.col("size") - F.col("rank") + 1, F.col("size"), threshold)
-    return counted.withColumn("rank", rank).where(enough_left).drop("count", "rank")
+    ranked = counted.withColumn("left", F.col("size") - rank + 1)
+    return ranked.where(_reaches(F.col("left"), F.col("size"), threshold)).drop("count")
