@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.jobs import catalog as catalog_jobs
-from shelfledger.jobs import derived_tables, maintenance
-from shelfledger.jobs.collection import append_batches, collect_prices
+from shelfledger.jobs import export, maintenance, merging
+from shelfledger.jobs.collection import Collection, append_batches, collect_prices
 from shelfledger.jobs.collectors import ApiCollector, Collector, PageCollector
+from shelfledger.jobs.live_views import LiveViews
 from shelfledger.jobs.nightly import run_night
-from shelfledger.jobs.price_log import create_views
 from shelfledger.jobs.setup import set_up_store
 from shelfledger.plans import batches, catalog, collection, estimates, market, price_log, series, streams
 from shelfledger.session import submitted_session
@@ -74,18 +74,16 @@ def _seed(spark: SparkSession, args: Args) -> None:
 
 def _collect(spark: SparkSession, args: Args) -> None:
     """Price the active products from fetched responses and pages, and append the prices."""
-    collected = collect_prices(_open(spark, args), _collectors(spark, args), args.dry_run)
-    _show("Runs", collected.runs.orderBy("run_ts"), args)
-    _show("Missed products", collected.missed.orderBy("run_ts", "product"), args)
+    collectors = _collectors(spark, args)
+    _show_collection(collect_prices(_open(spark, args), collectors, args.dry_run, args.output, args.revisit), args)
 
 
 def _nightly(spark: SparkSession, args: Args) -> None:
     """Seed from a folder of CSV files and then collect. Safe to run again after a stop."""
     files = read_catalog_folder(spark, args.folder)
-    night = run_night(_open(spark, args), files, _collectors(spark, args), _defaults(args))
+    night = run_night(_open(spark, args), files, _collectors(spark, args), _defaults(args), args.output)
     _show("Refused files", night.seeding.files.where(F.col("outcome") != "accepted"), args)
-    _show("Runs", night.collection.runs.orderBy("run_ts"), args)
-    _show("Missed products", night.collection.missed.orderBy("run_ts", "product"), args)
+    _show_collection(night.collection, args)
 
 
 def _upsert(spark: SparkSession, args: Args) -> None:
@@ -111,6 +109,11 @@ def _resolve_urls(spark: SparkSession, args: Args) -> None:
     _show("Products", resolved.groupBy("state").count(), args)
 
 
+def _merge_duplicates(spark: SparkSession, args: Args) -> None:
+    """Fold products that track the same item into one, with one price history."""
+    _show("Products", merging.merge_duplicates(_open(spark, args)).groupBy("role").count(), args)
+
+
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Add the response files that have landed since the last call to the price log."""
     responses = read_landing(spark, args.folder, "responses", args.max_files)
@@ -142,20 +145,21 @@ def _compact(spark: SparkSession, args: Args) -> None:
 
 
 def _export(spark: SparkSession, args: Args) -> None:
-    """Publish the 90-day history as JSON documents."""
-    derived_tables.export_history(_open(spark, args), args.as_of)
+    """Publish the 90-day history as JSON documents in the store's folder exports/price_history."""
+    export.export_history(_open(spark, args), args.as_of)
 
 
 def _unused(spark: SparkSession, args: Args) -> None:
     """List the folders that the store no longer needs. Nothing is deleted."""
-    for folder in _open(spark, args).unused_folders():
+    store = _open(spark, args)
+    for folder in store.unused_folders() + export.unused_exports(store):
         print(folder)
 
 
 def _sql(spark: SparkSession, args: Args) -> None:
     """Run Spark SQL over products, prices, latest_prices and price_history."""
     store = _open(spark, args)
-    create_views(store, args.as_of)
+    LiveViews(store, args.as_of)
     for table in (PRODUCTS, PRICES):
         store.read(table).createOrReplaceTempView(table.name)
     _deliver(spark.sql(args.statement), args)
@@ -193,6 +197,12 @@ def _show(title: str, rows: DataFrame, args: Args) -> None:
     rows.show(args.show, truncate=80)
 
 
+def _show_collection(collected: Collection, args: Args) -> None:
+    _show("Runs", collected.runs.orderBy(F.desc("run_ts")), args)
+    _show("Missed products", collected.missed.orderBy(F.desc("run_ts"), "product"), args)
+    _show("Prices not stored", collected.unapplied.groupBy("retailer", "run_ts", "reason").count(), args)
+
+
 def _deliver(rows: DataFrame, args: Args) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -212,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         defaults.add_argument(f"--{name}", default=value, help=f"{name} of rows that give none (default: {value})")
     fetched.add_argument("--responses", metavar="PATH", help="Parquet files of API responses")
     fetched.add_argument("--pages", metavar="PATH", help="Parquet files of product pages")
+    fetched.add_argument("--output", metavar="PATH", help="write every run's full report to this new Parquet folder")
     landing.add_argument("--max-files", type=int, metavar="N", help="files per micro-batch (default: all new ones)")
     dated.add_argument("--as-of", type=_instant, default=datetime.now(timezone.utc), help="ISO time (default: now)")
     output.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
@@ -233,11 +244,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_seed, "store", "folder", options=[defaults])
     collect = command(_collect, "store", options=[fetched, defaults])
     collect.add_argument("--dry-run", action="store_true", help="report what would be stored, and write nothing")
+    collect.add_argument("--revisit", action="store_true", help="also examine runs that have gained no input")
     command(_nightly, "store", "folder", options=[fetched, defaults])
     command(_upsert, "store", "path", options=[defaults])
     command(_append, "store", "path", options=[defaults])
     command(_edit, "store", "path")
     command(_resolve_urls, "store", "path")
+    command(_merge_duplicates, "store")
     command(_ingest, "store", "folder", options=[landing, defaults])
     stream = command(_stream, "store", options=[landing])
     stream.add_argument("job", choices=STREAMING_JOBS)

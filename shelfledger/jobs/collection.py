@@ -8,39 +8,53 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.jobs.collectors import Collector
+from shelfledger.jobs.collectors import Collector, version_of
 from shelfledger.jobs.price_log import Appended, add_to_log
+from shelfledger.jobs.run_record import (
+    RUN_COLUMNS,
+    RUN_KEY,
+    RUN_PRICES,
+    RUN_PRODUCT,
+    differs_from_stored,
+    recorded_prices,
+    store_run_prices,
+)
 from shelfledger.operators import validation
-from shelfledger.operators.runs import missed_products, run_summary
-from shelfledger.schemas import BATCH_VIOLATIONS, BIGINT, STRING, TIMESTAMP, schema
+from shelfledger.operators.run_reports import report_lines
+from shelfledger.operators.views import active_products
+from shelfledger.schemas import BATCH_VIOLATIONS, BIGINT, BOOLEAN, PRICE, STRING, schema
 from shelfledger.settings import DEFAULTS, Defaults
-from shelfledger.sources.scratch import materialize, measured
-from shelfledger.sources.store import Store, Table
+from shelfledger.sources.scratch import measured
+from shelfledger.sources.store import Store, Table, by_day
 from shelfledger.sources.tables import PRODUCTS
 
 log = logging.getLogger(__name__)
 
-RUN_KEY = ["source", "retailer", "run_ts"]
-
 RUNS = Table(
     "runs",
     schema(
-        source=STRING,
-        retailer=STRING,
-        run_ts=TIMESTAMP,
-        n_products=BIGINT,
-        n_priced=BIGINT,
-        n_missing=BIGINT,
-        n_stored=BIGINT,
+        **RUN_COLUMNS,
+        **dict.fromkeys(["n_products", "n_priced", "n_missing", "n_stored", "n_conflicts"], BIGINT),
         outcome=STRING,
         broken_rules=STRING,
+        version=BIGINT,
+        catalog_version=BIGINT,
     ),
 )
 MISSED_PRODUCTS = Table(
-    "missed_products", schema(source=STRING, retailer=STRING, run_ts=TIMESTAMP, product_id=STRING, product=STRING)
+    "missed_products",
+    schema(**RUN_COLUMNS, product_id=STRING, product=STRING, part_number=STRING, reason=STRING),
+    by_day("run_ts"),
+)
+UNAPPLIED_PRICES = Table(
+    "unapplied_prices",
+    schema(**RUN_COLUMNS, product_id=STRING, reason=STRING, price=PRICE, in_stock=BOOLEAN, stored_id=BIGINT),
+    by_day("run_ts"),
 )
 REFUSED_PRICE_BATCHES = Table("refused_price_batches", BATCH_VIOLATIONS)
 
+_OFFER_COLUMNS = ["retailer", "run_ts", "product_id", "product", "offer", "display", "in_stock"]
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -49,42 +63,74 @@ class Collection:
     runs: DataFrame
     """Each run's counts and ``outcome``. A dry run adds ``real_outcome``: what a real one would do."""
     missed: DataFrame
-    """The active products that each run did not price."""
+    """The active products that the examined runs still have no price for, each with its ``reason``."""
+    unapplied: DataFrame
+    """What the examined runs found but could not store: a ``conflict`` with a stored row, or ``refused``."""
     added: Appended | None
     """The new log rows; None in a dry run."""
-
-
-def collect_prices(store: Store, collectors: Sequence[Collector], dry_run: bool = False) -> Collection:
-    """Price the active products with every collector, and append each valid run whole.
-
-    A run's outcome is the first that applies of ``already_stored``, ``no_products``, ``refused`` (a
-    row breaks a constraint), ``no_prices`` and ``inserted``. Rows and outcomes are committed together,
-    so running the job again stores no run twice. A dry run writes nothing.
+    collectors: list[Collector]
+    """The collectors as limited to the examined runs, with whatever they have parsed."""
+
+
+def collect_prices(
+    store: Store,
+    collectors: Sequence[Collector],
+    dry_run: bool = False,
+    report_to: str | None = None,
+    revisit: bool = False,
+) -> Collection:
+    """Price the active products with every collector, and append what each valid run has not stored yet.
+
+    A run's outcome is the first that applies of ``no_products``, ``refused`` (a row breaks a constraint),
+    ``inserted``, ``already_stored`` and ``no_prices``. Stored rows never change: a late response fills a gap,
+    and one that contradicts a stored price is reported as a conflict. Rows and reports are committed together.
+
+    A run is examined again only if it has gained input, or stored nothing and the catalogue has changed.
+    ``revisit`` examines all runs, as does ``report_to``: a new folder for each run's full report, in Parquet.
+    A dry run writes to no table.
     """
     products = store.read(PRODUCTS)
-    runs = _from_all(collectors, lambda collector: collector.runs()).select(RUN_KEY)
-    observed = _from_all(collectors, lambda collector: validation.with_stored_price(collector.observe(products)))
-    observed = observed.withColumn("run_ts", F.col("scraped_at"))
+    n_products, catalog_version = active_products(products).agg(F.count("*"), version_of("product_id", "url")).first()
+    listed = measured(_list_runs(collectors, store.read(RUNS), catalog_version, revisit or report_to is not None))
+    due = listed.where("is_due")
+    days = RUN_PRICES.partitions_of(due)
+    shares = [due.where(F.col("collector") == number).select("retailer", "run_ts") for number in range(len(collectors))]
+    collectors = [collector.limited_to(runs) for collector, runs in zip(collectors, shares)]
+
+    def from_all(get: Callable[[Collector, DataFrame], DataFrame]) -> DataFrame:
+        parts = [get(one, runs).withColumn("source", F.lit(one.source)) for one, runs in zip(collectors, shares)]
+        return reduce(DataFrame.unionByName, parts)
+
+    recorded = recorded_prices(store, days).join(due, RUN_KEY, "left_semi")
+    observed = from_all(lambda collector, _: validation.with_stored_price(collector.observe(products)))
+    compared = measured(observed.withColumn("run_ts", F.col("scraped_at")).join(recorded, RUN_PRODUCT, "full"))
+    judged = measured(_judge_runs(due, compared, products, n_products))
+    rejects = from_all(lambda collector, runs: collector.rejects(products, runs))
+    missed = rejects.join(recorded, RUN_PRODUCT, "left_anti").select(MISSED_PRODUCTS.schema.names)
+    decided = compared.join(judged.select(*RUN_KEY, "outcome"), RUN_KEY)
+    unapplied, runs = _unapplied(decided), _with_unexamined(judged, listed)
+
+    if report_to is not None:
+        offers = from_all(lambda collector, _: collector.offers(products).select(_OFFER_COLUMNS))
+        report_lines(products, judged, offers, measured(rejects), RUN_KEY).write.parquet(report_to)
     if dry_run:
-        judged = _judge_runs(products, runs, observed, store.read(RUNS))
-        outcome = F.when(F.col("n_products") == 0, "no_products").otherwise("dry_run")
-        rehearsed = judged.drop("n_stored").withColumns({"real_outcome": F.col("outcome"), "outcome": outcome})
-        return Collection(rehearsed, missed_products(products, runs, observed), None)
-
-    observed = materialize(observed)
-    judged = measured(_judge_runs(products, runs, observed, store.read(RUNS)))
-    inserted_runs = judged.where(F.col("outcome") == "inserted")
-    accepted = observed.join(inserted_runs, RUN_KEY, "left_semi").drop("run_ts", "overflow")
-    new_runs = judged.where(F.col("outcome") != "already_stored")
+        outcome = F.lit("dry_run" if n_products else "no_products")
+        rehearsed = runs.drop("n_stored").withColumns({"real_outcome": F.col("outcome"), "outcome": outcome})
+        return Collection(rehearsed, missed, unapplied, None, collectors)
+
+    def renew(table: Table, rows: DataFrame) -> DataFrame:
+        others = store.read(table, days).join(due, RUN_KEY, "left_anti")
+        return store.replace(table, others.unionByName(rows), days).join(due, RUN_KEY, "left_semi")
+
     with store.transaction():
-        added = add_to_log(store, accepted, ["scraped_at", "source", "retailer", "product_id"])
-        store.replace(RUNS, store.read(RUNS).join(new_runs, RUN_KEY, "left_anti").unionByName(new_runs))
-        missed = store.replace(MISSED_PRODUCTS, missed_products(products, judged.select(RUN_KEY), observed))
+        added = store_run_prices(store, decided.where("outcome = 'inserted' AND stored IS NULL"), is_streamed=False)
+        store.replace(RUNS, store.read(RUNS).join(due, RUN_KEY, "left_anti").unionByName(_running_totals(judged)))
+        missed, unapplied = renew(MISSED_PRODUCTS, missed), renew(UNAPPLIED_PRICES, unapplied)
 
     log.info("stored %d prices", len(added.ids))
-    if n_refused := judged.where(F.col("outcome") == "refused").count():
-        log.warning("refused %d runs; table %s says why", n_refused, RUNS.name)
-    return Collection(judged, missed, added)
+    if not store.read(UNAPPLIED_PRICES, days).isEmpty():
+        log.warning("some prices were refused or conflict; see the tables %s and %s", RUNS.name, UNAPPLIED_PRICES.name)
+    return Collection(runs, missed, unapplied, added, collectors)
 
 
 def append_batches(store: Store, pending: DataFrame, defaults: Defaults = DEFAULTS) -> tuple[Appended, DataFrame]:
@@ -103,25 +149,76 @@ def append_batches(store: Store, pending: DataFrame, defaults: Defaults = DEFAUL
     return added, refused
 
 
-def _from_all(collectors: Sequence[Collector], get: Callable[[Collector], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [get(c).withColumn("source", F.lit(c.source)) for c in collectors])
+def _list_runs(collectors: Sequence[Collector], earlier: DataFrame, catalog_version: int, revisit: bool) -> DataFrame:
+    """Every collector's runs, each with its ``earlier`` record and whether it ``is_due`` to be examined."""
 
+    def listing(number: int, collector: Collector) -> DataFrame:
+        runs = collector.runs()
+        version = F.col("version") if "version" in runs.columns else F.lit(None)
+        labels = {"collector": F.lit(number), "source": F.lit(collector.source), "version": version.cast(BIGINT)}
+        return runs.withColumns(labels).select("collector", *RUN_KEY, "version")
+
+    runs = reduce(DataFrame.unionByName, [listing(*numbered) for numbered in enumerate(collectors)])
+    is_settled = (F.col("earlier.outcome") == "inserted") | (F.col("earlier.catalog_version") == catalog_version)
+    is_unchanged = (F.col("version") == F.col("earlier.version")) & is_settled
+    return runs.join(earlier.select(*RUN_KEY, F.struct("*").alias("earlier")), RUN_KEY, "left").withColumns(
+        {"catalog_version": F.lit(catalog_version).cast(BIGINT), "is_due": ~is_unchanged.eqNullSafe(True) | revisit}
+    )
 
-def _judge_runs(products: DataFrame, runs: DataFrame, observed: DataFrame, earlier_runs: DataFrame) -> DataFrame:
-    broken_rules = F.array_join(F.sort_array(F.collect_set(F.concat_ws(" ", "column_name", "rule"))), ", ")
-    refusals = validation.price_violations(observed, products, RUN_KEY).groupBy(RUN_KEY)
-    stored = earlier_runs.where(F.col("outcome") == "inserted").select(*RUN_KEY, F.lit(True).alias("is_stored"))
+
+def _judge_runs(due: DataFrame, compared: DataFrame, products: DataFrame, n_products: int) -> DataFrame:
+    """Counts and outcome of each run, from one aggregation. ``n_before`` is what it had stored already."""
+    is_observed, is_stored = F.col("overflow").isNotNull(), F.col("stored").isNotNull()
+    broken_rules = [
+        F.when(F.bool_or(is_observed & is_broken), f"{column} {rule}")
+        for (rule, column), is_broken in sorted(validation.price_rules().items(), key=lambda item: item[0][::-1])
+    ]
+    counted = {
+        "n_priced": is_observed,
+        "n_before": is_stored,
+        "n_new": ~is_stored,
+        "n_conflicts": differs_from_stored(),
+    }
+    totals = (
+        validation.with_known_flag(compared, products)
+        .groupBy(RUN_KEY)
+        .agg(
+            *[F.count_if(condition).alias(name) for name, condition in counted.items()],
+            F.nullif(F.concat_ws(", ", *broken_rules), F.lit("")).alias("broken_rules"),
+        )
+    )
     outcome = (
-        F.when(F.col("is_stored"), "already_stored")
-        .when(F.col("n_products") == 0, "no_products")
+        F.when(F.lit(n_products == 0), "no_products")
         .when(F.col("broken_rules").isNotNull(), "refused")
-        .when(F.col("n_priced") == 0, "no_prices")
-        .otherwise("inserted")
-    )
-    return (
-        run_summary(products, runs, observed)
-        .join(refusals.agg(broken_rules.alias("broken_rules")), RUN_KEY, "left")
-        .join(stored, RUN_KEY, "left")
-        .withColumns({"outcome": outcome, "n_stored": F.when(outcome == "inserted", F.col("n_priced")).otherwise(0)})
-        .select(RUNS.schema.names)
+        .when(F.col("n_new") > 0, "inserted")
+        .when(F.col("n_before") > 0, "already_stored")
+        .otherwise("no_prices")
     )
+    verdict = {
+        "n_products": F.lit(n_products).cast(BIGINT),
+        "n_missing": n_products - F.col("n_priced"),
+        "n_stored": F.when(outcome == "inserted", F.col("n_new")).otherwise(0),
+        "outcome": outcome,
+    }
+    runs = due.join(totals, RUN_KEY, "left").fillna(0, list(counted))
+    return runs.withColumns(verdict).select(*RUNS.schema.names, "n_before")
+
+
+def _unapplied(decided: DataFrame) -> DataFrame:
+    is_refused = F.col("stored").isNull() & (F.col("outcome") == "refused")
+    reason = F.when(differs_from_stored(), "conflict").when(is_refused, "refused")
+    explained = decided.withColumns({"reason": reason, "stored_id": F.col("stored.id")})
+    return explained.where(F.col("reason").isNotNull()).select(UNAPPLIED_PRICES.schema.names)
+
+
+def _with_unexamined(judged: DataFrame, listed: DataFrame) -> DataFrame:
+    """What this collection did with every run. One that it did not examine stands as it stood."""
+    unexamined = listed.where("NOT is_due").select("earlier.*").withColumn("n_stored", F.lit(0))
+    runs = judged.drop("n_before").unionByName(unexamined.replace("inserted", "already_stored", "outcome"))
+    return runs.drop("version", "catalog_version")
+
+
+def _running_totals(judged: DataFrame) -> DataFrame:
+    """Runs as the table keeps them: with all that they have stored, in whichever collection."""
+    totalled = judged.withColumn("n_stored", F.col("n_before") + F.col("n_stored"))
+    return totalled.drop("n_before").replace("already_stored", "inserted", "outcome")

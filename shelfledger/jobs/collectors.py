@@ -1,55 +1,92 @@
 """Collectors turn what was fetched from retailers into price observations.
 
-To track another retailer, write a class with the members of :class:`Collector` and pass it to
-:func:`shelfledger.jobs.collection.collect_prices`.
+To track another retailer, give a subclass of :class:`Collector` a ``source``, ``runs`` and ``observe``, and
+pass it to :func:`shelfledger.jobs.collection.collect_prices`.
 """
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.pages import read_pages, two_pass_prices
 from shelfledger.operators.responses import decode, last_answers
-from shelfledger.operators.runs import price_observations, priced_products, runs_of
+from shelfledger.operators.runs import collection_rejects, missed_products, price_observations, priced_products
 from shelfledger.schemas import OBSERVATION
 from shelfledger.settings import DEFAULTS
-from shelfledger.sources.scratch import materialize
+from shelfledger.sources.scratch import materialize, measured
 
+API = "api"
+_RUN = ["retailer", "run_ts"]
 
-class Collector(Protocol):
+
+class Collector(ABC):
     """One source of prices."""
 
     source: str
 
+    @abstractmethod
     def runs(self) -> DataFrame:
-        """The distinct (``retailer``, ``run_ts``) of all runs, including those that priced nothing."""
+        """The distinct (``retailer``, ``run_ts``) of all runs, including those that priced nothing.
+
+        An optional ``version`` must change whenever a run gains input. Runs without one are examined every time.
+        """
 
+    @abstractmethod
     def observe(self, products: DataFrame) -> DataFrame:
         """The ``OBSERVATION`` columns, once per run and priced active product; ``scraped_at`` is the run's time."""
 
+    def limited_to(self, runs: DataFrame) -> "Collector":
+        """A collector that need not read the input of any other runs than these."""
+        return self
+
+    def rejects(self, products: DataFrame, runs: DataFrame) -> DataFrame:
+        """Per given run, each unpriced active product with its name, ``part_number`` and ``reason``."""
+        missed = missed_products(products, runs, self.observe(products).withColumnRenamed("scraped_at", "run_ts"))
+        return missed.withColumns({"part_number": F.lit(None).cast("string"), "reason": F.lit("no_data")})
+
+    def offers(self, products: DataFrame) -> DataFrame:
+        """What a report says of each observation: its run, product name, ``offer``, ``display`` and stock flag."""
+        named = self.observe(products).join(products.select("product_id", "product"), "product_id")
+        amounts = {"offer": F.col("price").cast("double"), "display": F.lit(None).cast("double")}
+        return named.withColumns({"run_ts": F.col("scraped_at"), **amounts})
+
 
 @dataclass(frozen=True)
-class ApiCollector:
+class ApiCollector(Collector):
     """Prices from the stored responses of one retailer's product API."""
 
     responses: DataFrame
     retailer: str = DEFAULTS.retailer
     currency: str = DEFAULTS.currency
-    source: str = "api"
+    source: str = API
+
+    @cached_property
+    def answers(self) -> DataFrame:
+        """The answer that counts for each run and part number. Kept, so that no body is parsed twice."""
+        return measured(last_answers(decode(self.responses)))
 
     def runs(self) -> DataFrame:
-        return runs_of(self.responses).withColumn("retailer", F.lit(self.retailer))
+        versions = self.responses.groupBy("run_ts").agg(version_of("response_id"))
+        return versions.withColumn("retailer", F.lit(self.retailer))
 
     def observe(self, products: DataFrame) -> DataFrame:
-        priced = priced_products(products, last_answers(decode(self.responses)))
-        return price_observations(priced, self.retailer, self.currency)
+        return price_observations(priced_products(products, self.answers), self.retailer, self.currency)
+
+    def limited_to(self, runs: DataFrame) -> "ApiCollector":
+        return replace(self, responses=self.responses.join(runs, "run_ts", "left_semi"))
+
+    def rejects(self, products: DataFrame, runs: DataFrame) -> DataFrame:
+        return collection_rejects(products, runs, self.answers).withColumn("retailer", F.lit(self.retailer))
+
+    def offers(self, products: DataFrame) -> DataFrame:
+        return priced_products(products, self.answers).withColumn("retailer", F.lit(self.retailer))
 
 
 @dataclass(frozen=True)
-class PageCollector:
+class PageCollector(Collector):
     """Prices from stored product pages: the plain page first, the browser-rendered page as fallback."""
 
     pages: DataFrame
@@ -62,8 +99,16 @@ class PageCollector:
         return materialize(read_pages(self.pages))
 
     def runs(self) -> DataFrame:
-        return self.pages.select("retailer", "run_ts").distinct()
+        return self.pages.groupBy(_RUN).agg(version_of("fetch_id"))
 
     def observe(self, products: DataFrame) -> DataFrame:
         priced = two_pass_prices(products, self.readings).where(F.col("price").isNotNull())
         return priced.withColumns({"currency": F.lit(self.currency), "scraped_at": F.col("run_ts")}).select(OBSERVATION)
+
+    def limited_to(self, runs: DataFrame) -> "PageCollector":
+        return replace(self, pages=self.pages.join(runs, _RUN, "left_semi"))
+
+
+def version_of(*columns: str) -> Column:
+    """An aggregate checksum of rows that does not depend on their order."""
+    return F.xxhash64(F.count("*"), F.sum(F.hash(*columns))).alias("version")

@@ -1,18 +1,13 @@
 """Jobs that keep tables derived from the price log, so that their readers need not scan it."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from shelfledger.functions.text import folder_name
-from shelfledger.jobs.price_log import recent_log
 from shelfledger.operators import series, validation
 from shelfledger.operators.grouping import newest
-from shelfledger.schemas import BIGINT, BOOLEAN, DATE, LISTING, LOG_ORDER, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
+from shelfledger.schemas import BIGINT, BOOLEAN, LISTING, LOG_ORDER, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS, Defaults
-from shelfledger.sources.store import Partitioning, Store, Table
+from shelfledger.sources.store import Store, Table
 from shelfledger.sources.tables import PRICES, PRODUCTS
 
 LISTING_PRICES = Table(
@@ -42,18 +37,6 @@ PRICE_INTERVALS = Table(
         n_rows=BIGINT,
     ),
 )
-HISTORY_DOCUMENTS = Table(
-    "history_documents",
-    schema(
-        product_id=STRING,
-        retailer=STRING,
-        product=STRING,
-        category=STRING,
-        points=ArrayType(schema(day=DATE, price=PRICE, currency=STRING, in_stock=BOOLEAN)),
-    ),
-    Partitioning("category_folder", lambda: folder_name(F.col("category"))),
-    file_format="json",
-)
 
 
 def build_listing_prices(store: Store) -> None:
@@ -90,10 +73,3 @@ def build_price_intervals(store: Store) -> DataFrame:
     """Store the log compacted into periods of unchanged price and stock, and return that table."""
     with store.transaction():
         return store.replace(PRICE_INTERVALS, series.price_intervals(store.read(PRICES)))
-
-
-def export_history(store: Store, as_of: datetime) -> DataFrame:
-    """Publish each listing's recent history as a line of JSON, a folder per category, replacing the last export."""
-    documents = series.history_documents(store.read(PRODUCTS), recent_log(store, as_of))
-    with store.transaction():
-        return store.replace(HISTORY_DOCUMENTS, documents, regroup=False)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shelfledger.jobs.catalog import Seeding, seed_files
 from shelfledger.jobs.collection import Collection, collect_prices
 from shelfledger.jobs.collectors import Collector
-from shelfledger.jobs.price_log import create_views
+from shelfledger.jobs.live_views import LiveViews
 from shelfledger.operators.views import latest_prices
 from shelfledger.settings import DEFAULTS, Defaults
 from shelfledger.sources.store import Store
@@ -24,12 +24,18 @@ class Night:
     latest_prices: DataFrame
 
 
-def run_night(store: Store, files: DataFrame, collectors: Sequence[Collector], defaults: Defaults = DEFAULTS) -> Night:
+def run_night(
+    store: Store,
+    files: DataFrame,
+    collectors: Sequence[Collector],
+    defaults: Defaults = DEFAULTS,
+    report_to: str | None = None,
+) -> Night:
     """Seed first, so that new products and changed URLs count, and then collect.
 
-    After a stop, run it again: seeding the same files changes nothing, and stored runs are skipped.
+    After a stop, run it again: seeding the same files changes nothing, and no price is stored twice.
     """
     seeding = seed_files(store, files, defaults)
-    collection = collect_prices(store, collectors)
-    create_views(store)
+    collection = collect_prices(store, collectors, report_to=report_to)
+    LiveViews(store)
     return Night(seeding, collection, latest_prices(store.read(PRODUCTS), store.read(PRICES)))

@@ -1,8 +1,8 @@
-"""Steps that jobs share: how rows enter and leave the price log, and the views over it. None of them commits."""
+"""Steps that jobs share: how rows enter and leave the price log. None of them commits."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,6 @@ class Appended:
     ids: range
 
 
-def create_views(store: Store, as_of: datetime | None = None) -> None:
-    """Define the SQL views ``latest_prices`` and ``price_history`` over the store as it is now."""
-    as_of = as_of or datetime.now(timezone.utc)
-    products = store.read(PRODUCTS)
-    views.create_latest_prices_view(products, store.read(PRICES))
-    views.create_price_history_view(products, recent_log(store, as_of), as_of)
-
-
 def recent_log(store: Store, as_of: datetime) -> DataFrame:
     """The log rows that belong to the history. The folders of older days are not read."""
     first_day = views.history_start(as_of).date()
@@ -55,11 +47,9 @@ def add_to_log(store: Store, observations: DataFrame, order: Sequence[str]) -> A
     """Give valid observations the next ids, in ``order``, and append them. No rows means no files."""
     last_id = last_price_id(store)
     numbered, count = number_rows(observations, order, "id", last_id)
-    # The ids have no gaps, so blocks of them cut a large day evenly, and the days of late rows spread out too.
-    block_rows = max(_MIN_BLOCK_ROWS, count // shuffle_partitions(numbered))
-    blocks = numbered.withColumns({"day": utc_day("scraped_at"), "block": F.floor(F.col("id") / block_rows)})
-    in_blocks = spread(blocks, "day", "block").select(PRICES.schema.names)
-    rows = store.append(PRICES, in_blocks, regroup=False) if count else in_blocks
+    # Rows numbered by time lie in ranges of few days each, and are written straight from those.
+    placed = (numbered if order[0] == "scraped_at" else _in_blocks(numbered, count)).select(PRICES.schema.names)
+    rows = store.append(PRICES, placed, regroup=False) if count else placed
     store.properties[_LAST_PRICE_ID] = last_id + count
     return Appended(rows, numbered.drop(*schemas.OBSERVATION), range(last_id + 1, last_id + count + 1))
 
@@ -70,7 +60,15 @@ def rewrite_log(store: Store, remaining: DataFrame, days: Sequence[str]) -> None
     store.replace(PRICES, remaining, days)
 
 
-def remove_from_log(store: Store, rows: DataFrame) -> None:
-    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days."""
+def remove_from_log(store: Store, rows: DataFrame) -> list[str]:
+    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days, and return those days."""
     if days := PRICES.partitions_of(rows):
         rewrite_log(store, store.read(PRICES, days).join(rows, "id", "left_anti"), days)
+    return days
+
+
+def _in_blocks(numbered: DataFrame, count: int) -> DataFrame:
+    """The ids have no gaps, so blocks of them cut a large day evenly, and the days of late rows spread out too."""
+    block_rows = max(_MIN_BLOCK_ROWS, count // shuffle_partitions(numbered))
+    blocks = numbered.withColumns({"day": utc_day("scraped_at"), "block": F.floor(F.col("id") / block_rows)})
+    return spread(blocks, "day", "block")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger import schemas
-from shelfledger.jobs.price_log import create_views
+from shelfledger.jobs.live_views import LiveViews
 from shelfledger.operators import validation
 from shelfledger.sources.scratch import measured
 from shelfledger.sources.store import Store, Table
@@ -23,7 +23,7 @@ class ConstraintError(ValueError):
     """The rows to load break a constraint of the tables."""
 
 
-def set_up_store(store: Store, products: DataFrame, prices: DataFrame, as_of: datetime | None = None) -> None:
+def set_up_store(store: Store, products: DataFrame, prices: DataFrame, clock: datetime | None = None) -> LiveViews:
     """Load both tables unchanged and define the views. A store that has its tables is left as it is.
 
     Nulls in required columns and repeated keys stop the job before it writes. Prices of unknown
@@ -39,7 +39,7 @@ def set_up_store(store: Store, products: DataFrame, prices: DataFrame, as_of: da
             store.replace(PRODUCTS, products)
             store.replace(PRICES, prices.join(unknown, "product_id", "left_anti"))
             store.replace(ORPHAN_PRICES, prices.join(unknown, "product_id", "left_semi"))
-    create_views(store, as_of)
+    return LiveViews(store, clock)
 
 
 def _check_constraints(products: DataFrame, prices: DataFrame) -> None:

@@ -55,6 +55,14 @@ def last_answers(decoded: DataFrame) -> DataFrame:
     return newest(decoded.where(F.col("part_number").isNotNull()), ANSWER_KEY, ["response_id"])
 
 
+def listed_names(responses: DataFrame) -> DataFrame:
+    """The ``listed_name`` of each part number: the name in its last response that has one."""
+    name = api_json.json_string(F.col("entry")["name"])
+    named = _parse(responses).select("part_number", "response_id", name.alias("name"))
+    last_name = F.max_by("name", F.when(F.col("name").isNotNull(), F.col("response_id")))
+    return named.groupBy("part_number").agg(last_name.alias("listed_name"))
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per run, which members its entries have and with which JSON types, marking those that come and go."""
     members = F.transform_values("entry", lambda _, value: api_json.json_type(value))

@@ -3,16 +3,20 @@
 A run is one distinct ``run_ts``. Products meet responses by the part number in their URL.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.text import part_number
-from shelfledger.operators.responses import ANSWER_KEY, decode, last_answers
+from shelfledger.operators.responses import ANSWER_KEY
 from shelfledger.operators.sequences import in_sequence, number_rows
 from shelfledger.operators.skew import join_summary, salted_join
 from shelfledger.operators.views import active_products
 from shelfledger.sources.scratch import materialize
 
+NAMES_PER_LINE = 100
+
 
 def part_numbers(products: DataFrame) -> DataFrame:
     """Every product's part number, and how many products have that same one."""
@@ -78,25 +82,41 @@ def run_summary(products: DataFrame, runs: DataFrame, observations: DataFrame) -
 
 
 def missed_products(products: DataFrame, runs: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per run, the active products that it has no observation for."""
-    keys = [*runs.columns, "product_id"]
-    return expected_lookups(products, runs).join(observations, keys, "left_anti").select(*keys, "product")
+    """Per run, the active products that it has no observation for. Observations carry the columns of ``runs``."""
+    all_runs = F.collect_set(F.struct(*runs.columns))
+    priced = observations.groupBy("product_id").agg(all_runs.alias("priced_in"))
+    failed = _with_failed_runs(active_products(products).join(priced, "product_id", "left"), runs.agg(all_runs))
+    return failed.select("run.*", "product_id", "product")
 
 
-def collection_rejects(products: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per run, the active products without an offer and why: ``no_part_number``, ``no_data`` or ``no_price``."""
-    expected = expected_lookups(products, runs_of(responses))
-    matched = join_summary(expected, last_answers(decode(responses)), ANSWER_KEY, "left")
-    reason = _reject_reason(has_entry=F.col("in_stock").isNotNull())
-    return matched.where(F.col("offer").isNull()).select("run_ts", "product_id", "product", "part_number", reason)
+def collection_rejects(products: DataFrame, runs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per run, the active products without an offer and why: ``no_part_number``, ``no_data`` or ``no_price``.
 
+    Answers shrink to one row per part number and meet the catalogue once. Only failed runs become rows.
+    """
+    has_offer = F.col("offer").isNotNull()
+    per_part = (
+        answers.where(F.col("in_stock").isNotNull())
+        .groupBy("part_number")
+        .agg(
+            F.collect_list(F.when(has_offer, F.col("run_ts"))).alias("priced_in"),
+            F.collect_list(F.when(~has_offer, F.col("run_ts"))).alias("unpriced_in"),
+        )
+    )
+    matched = join_summary(tracked_products(products), per_part, ["part_number"], "left")
+    reason = _reject_reason(has_entry=F.array_contains("unpriced_in", F.col("run")))
+    failed = _with_failed_runs(matched, runs.agg(F.collect_set("run_ts")))
+    return failed.select(F.col("run").alias("run_ts"), "product_id", "product", "part_number", reason)
 
-def missing_names(missed: DataFrame, names_per_line: int = 100) -> DataFrame:
+
+def missing_names(
+    missed: DataFrame, names_per_line: int = NAMES_PER_LINE, run_key: Sequence[str] = ("run_ts",)
+) -> DataFrame:
     """Each run's missed product names in order, cut into lines so that no row holds a whole run."""
-    names = materialize(missed.select("run_ts", "product", "product_id"))
-    placed = in_sequence(names, ["run_ts"], ["product", "product_id"], F.col("product"))
+    names = materialize(missed.select(*run_key, "product", "product_id"))
+    placed = in_sequence(names, run_key, ["product", "product_id"], F.col("product"))
     line_no = F.floor((F.col("position") - 1) / names_per_line) + 1
-    return placed.groupBy("run_ts", line_no.alias("line_no")).agg(
+    return placed.groupBy(*run_key, line_no.alias("line_no")).agg(
         F.count("*").alias("n_names"),
         F.array_join(F.sort_array(F.collect_list("product")), ", ").alias("names"),
     )
@@ -149,6 +169,12 @@ def failing_products(products: DataFrame, answers: DataFrame, min_streak: int =
     )
 
 
+def _with_failed_runs(products: DataFrame, all_runs: DataFrame) -> DataFrame:
+    """A row per product and ``run`` that its list ``priced_in`` lacks. ``all_runs`` is one row with one list."""
+    failed_in = F.array_except(all_runs.scalar(), F.coalesce("priced_in", F.array()))
+    return products.withColumn("run", F.explode(failed_in))
+
+
 def _reject_reason(has_entry: Column) -> Column:
     reason = F.when(F.col("part_number").isNull(), "no_part_number").when(has_entry, "no_price")
     return reason.otherwise("no_data").alias("reason")

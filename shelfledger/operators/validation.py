@@ -79,14 +79,23 @@ def product_violations(conformed: DataFrame) -> DataFrame:
     return nulls.unionByName(unique_violations(conformed, "product_id", per=["batch_id"]))
 
 
-def price_violations(conformed: DataFrame, products: DataFrame, per: Sequence[str] = ("batch_id",)) -> DataFrame:
+def price_violations(conformed: DataFrame, products: DataFrame) -> DataFrame:
     """Per batch, rule and column, how many conformed price rows break a constraint."""
-    rows = conformed.join(products.select("product_id", F.lit(True).alias("is_known")), "product_id", "left")
+    return _count_broken(with_known_flag(conformed, products), price_rules(), ["batch_id"])
+
+
+def with_known_flag(conformed: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``is_known``, which is null for rows whose product the catalogue lacks."""
+    return conformed.join(products.select("product_id", F.lit(True).alias("is_known")), "product_id", "left")
+
+
+def price_rules() -> dict[tuple[str, str], Column]:
+    """By rule and column, when a row of :func:`with_known_flag` breaks a constraint of the log."""
     rules = {("not_null", name): F.col(name).isNull() for name in REQUIRED_PRICE_COLUMNS}
     rules["not_null", "price"] &= ~F.col("overflow")
     rules["range", "price"] = F.col("overflow")
     rules["foreign_key", "product_id"] = F.col("product_id").isNotNull() & F.col("is_known").isNull()
-    return _count_broken(rows, rules, per)
+    return rules
 
 
 def accepted_rows(rows: DataFrame, violations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import utc_day
+from shelfledger.functions.dates import shifted, utc_day
 from shelfledger.operators.grouping import newest
 from shelfledger.settings import HISTORY_DAYS
 
@@ -33,12 +33,15 @@ def history_start(as_of: datetime, days: int = HISTORY_DAYS) -> datetime:
     return as_of.astimezone(timezone.utc) - timedelta(days=days)
 
 
-def recent_prices(prices: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """The log rows of the ``days`` before ``as_of``, and any dated later."""
-    return prices.where(F.col("scraped_at") > history_start(as_of, days))
+def recent_prices(prices: DataFrame, as_of: datetime | None, days: int = HISTORY_DAYS) -> DataFrame:
+    """The log rows of the ``days`` before ``as_of``, and any dated later. None is the time when the rows are read."""
+    start = history_start(as_of, days) if as_of else shifted(F.current_timestamp(), -timedelta(days=days))
+    return prices.where(F.col("scraped_at") > start)
 
 
-def price_history(products: DataFrame, prices: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+def price_history(
+    products: DataFrame, prices: DataFrame, as_of: datetime | None, days: int = HISTORY_DAYS
+) -> DataFrame:
     """Every recent observation with its product's current attributes, inactive products included."""
     described = recent_prices(prices, as_of, days).join(products, "product_id")
     return described.select(*_VIEW_COLUMNS, utc_day("scraped_at").alias("date"), "scraped_at")
@@ -52,7 +55,7 @@ def create_latest_prices_view(products: DataFrame, prices: DataFrame) -> DataFra
 
 
 def create_price_history_view(
-    products: DataFrame, prices: DataFrame, as_of: datetime, days: int = HISTORY_DAYS
+    products: DataFrame, prices: DataFrame, as_of: datetime | None, days: int = HISTORY_DAYS
 ) -> DataFrame:
     """Offer :func:`price_history` to SQL as the view ``price_history``, by product and newest first."""
     view = price_history(products, prices, as_of, days).orderBy("product_id", F.desc("scraped_at"))

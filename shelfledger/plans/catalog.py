@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.functions.money import price_total
 from shelfledger.jobs import catalog
-from shelfledger.operators import catalog_changes, catalog_records, matching, runs, views
+from shelfledger.jobs.merging import merge_duplicates
+from shelfledger.operators import catalog_changes, catalog_records, matching, responses, runs, views
 from shelfledger.sources.catalog_files import unpack_catalog_files
 from shelfledger.sources.scratch import new_scratch_folder
 from shelfledger.sources.store import Store
@@ -94,6 +96,27 @@ def duplicate_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.duplicate_product_groups(read_table(spark, data_dir, "products"))
 
 
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold duplicate products into one each, and give every product's role and the prices that it has afterwards."""
+    store = working_copy(spark, data_dir, PRODUCTS, PRICES)
+    roles = merge_duplicates(store).select("product_id", "role", "survivor_id")
+    totals = {"n_prices": F.count("*"), "price_sum": price_total(F.col("price"))}
+    per_product = store.read(PRICES).groupBy("product_id").agg(*[total.alias(name) for name, total in totals.items()])
+    return (
+        roles.join(store.read(PRODUCTS).select("product_id", "active"), "product_id")
+        .join(per_product, "product_id", "left")
+        .withColumns({name: F.zeroifnull(name) for name in totals})
+    )
+
+
+def product_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, after seeding, each active product's URL leads to the item and pack size that its name says."""
+    store = working_copy(spark, data_dir, PRODUCTS)
+    catalog.seed_files(store, read_table(spark, data_dir, "catalog_files"))
+    listed = responses.listed_names(read_table(spark, data_dir, "responses"))
+    return matching.audit_listed_names(store.read(PRODUCTS), listed)
+
+
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products with nearly the same name, as likely double listings."""
     return matching.similar_product_names(read_table(spark, data_dir, "products"))

@@ -203,12 +203,29 @@ WITH RECURSIVE keyed AS (
 SELECT product_id, min(here) AS group_id, count(*) AS group_size FROM reach GROUP BY product_id
 """
 
-_WORDS = r"list_distinct([lower(run) FOR run IN regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}]+')])"
+MERGED_PRODUCTS = f"""
+WITH roles AS (
+    SELECT *, first_value(product_id) OVER (members ORDER BY active DESC, id) AS keeper,
+        CASE WHEN group_size = 1 THEN 'single'
+            WHEN count(DISTINCT nullif(trim(lower(brand), ' '), '')) OVER members > 1 THEN 'held'
+            WHEN product_id = keeper THEN 'survivor' ELSE 'merged' END AS role,
+        if(role = 'merged', keeper, product_id) AS survivor_id
+    FROM products JOIN ({DUPLICATE_PRODUCT_GROUPS}) USING (product_id)
+    WINDOW members AS (PARTITION BY group_id)
+)
+SELECT product_id, role, survivor_id, active AND role <> 'merged' AS active, count(price) AS n_prices,
+    CAST(coalesce(sum(price), 0) AS DECIMAL(28, 2)) AS price_sum
+FROM roles
+LEFT JOIN (SELECT survivor_id AS product_id, price FROM prices JOIN roles USING (product_id)) USING (product_id)
+GROUP BY ALL
+"""
+
+WORDS = r"list_distinct([lower(run) FOR run IN regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}]+')])"
 
 SIMILAR_PRODUCT_NAMES = f"""
 WITH words AS (
     SELECT product_id, len(words) AS size, unnest(words) AS word
-    FROM (SELECT product_id, {_WORDS.format(text="product")} AS words FROM products)
+    FROM (SELECT product_id, {WORDS.format(text="product")} AS words FROM products)
 )
 SELECT a.product_id AS product_id_a, b.product_id AS product_id_b,
     count(*) / (a.size + b.size - count(*)) AS similarity
@@ -219,7 +236,7 @@ HAVING similarity >= 0.8
 
 COMPARABLE_PRODUCTS = f"""
 WITH named AS (
-    SELECT *, [w FOR w IN {_WORDS.format(text="product")} IF w NOT IN {_WORDS.format(text="brand")}] AS terms
+    SELECT *, [w FOR w IN {WORDS.format(text="product")} IF w NOT IN {WORDS.format(text="brand")}] AS terms
     FROM products WHERE active
 ), terms AS (
     SELECT product_id, category, type, len(terms) AS size, unnest(terms) AS term FROM named

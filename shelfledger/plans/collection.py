@@ -1,16 +1,20 @@
 """Queries that turn fetched responses and pages into prices, and report on the runs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import minute_label
+from shelfledger.functions.dates import minute_label, shifted
 from shelfledger.functions.money import price_total
-from shelfledger.jobs.collection import RUN_KEY, collect_prices
+from shelfledger.jobs.collection import MISSED_PRODUCTS, UNAPPLIED_PRICES, collect_prices
 from shelfledger.jobs.collectors import ApiCollector, PageCollector
 from shelfledger.jobs.nightly import run_night
+from shelfledger.jobs.run_record import RUN_KEY
 from shelfledger.operators import promotions as promotion_reports
 from shelfledger.operators import pages, responses, runs
 from shelfledger.settings import DEFAULTS
+from shelfledger.sources.scratch import new_scratch_folder
 from shelfledger.sources.tables import PRICES, PRODUCTS, read_table, read_tables, working_copy
 
 
@@ -36,7 +40,8 @@ def response_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every run observed, before rounding and validation."""
-    return _api(spark, data_dir).observe(read_table(spark, data_dir, "products"))
+    priced = runs.priced_products(*_products_and_answers(spark, data_dir))
+    return runs.price_observations(priced, DEFAULTS.retailer, DEFAULTS.currency)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +53,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active products that each run did not price."""
-    products, answers = _products_and_answers(spark, data_dir)
-    all_runs = runs.runs_of(read_table(spark, data_dir, "responses"))
-    return runs.missed_products(products, all_runs, runs.priced_products(products, answers))
+    return collection_rejects(spark, data_dir).select("run_ts", "product_id", "product")
 
 
 def collection_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each skipped product got no price in a run."""
-    return runs.collection_rejects(*read_tables(spark, data_dir, "products", "responses"))
+    products, answers = _products_and_answers(spark, data_dir)
+    return runs.collection_rejects(products, read_table(spark, data_dir, "responses").select("run_ts"), answers)
 
 
 def missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +115,31 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.rows.select("product_id", "scraped_at", "id", "retailer", "price", "currency", "in_stock")
 
 
+def catch_up_run(spark: SparkSession, data_dir: str, first_wait: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Collect each run soon after its start and again with all its responses, and say what became of each product.
+
+    A price of the first collection is ``kept``, or in ``conflict`` with what the second found. Any other product
+    was ``added``, ``refused`` with its run, or still ``missed``.
+    """
+    store, fetched = working_copy(spark, data_dir, PRODUCTS, PRICES), read_table(spark, data_dir, "responses")
+    first = collect_prices(store, [ApiCollector(fetched.where(F.col("fetched_at") < shifted("run_ts", first_wait)))])
+    second = collect_prices(store, [ApiCollector(fetched)])
+
+    key = ["run_ts", "product_id"]
+    stored = store.read(PRICES).where(F.col("id") >= first.added.ids.start).withColumnRenamed("scraped_at", "run_ts")
+    missed = store.read(MISSED_PRODUCTS).select(*key, F.lit("missed").alias("reason"))
+    reported = store.read(UNAPPLIED_PRICES).select(*key, "reason").unionByName(missed)
+    outcome = F.coalesce("reason", F.when(F.col("id") >= second.added.ids.start, "added").otherwise("kept"))
+    return stored.join(reported, key, "full").select(*key, outcome.alias("outcome"), "price", "in_stock")
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect every run, and give the lines of its complete report as read back."""
+    store, folder = working_copy(spark, data_dir, PRODUCTS, PRICES), new_scratch_folder(spark, "report")
+    collect_prices(store, [_api(spark, data_dir)], report_to=folder)
+    return spark.read.parquet(folder).drop("source", "retailer")
+
+
 def daily_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run would store, without writing to any table."""
     store = working_copy(spark, data_dir, PRODUCTS)
@@ -122,8 +151,7 @@ def daily_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_pass_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the prices of stored pages to the log, and show which page priced each product."""
     store = working_copy(spark, data_dir, PRODUCTS, PRICES)
-    collector = PageCollector(read_table(spark, data_dir, "product_pages"))
-    collect_prices(store, [collector])
+    (collector,) = collect_prices(store, [PageCollector(read_table(spark, data_dir, "product_pages"))]).collectors
     return pages.two_pass_prices(store.read(PRODUCTS), collector.readings)
 
 

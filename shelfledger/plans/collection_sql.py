@@ -1,8 +1,8 @@
 """The collection queries in DuckDB SQL."""
 
-from shelfledger.plans.catalog_sql import SEEDED_CATALOG
+from shelfledger.plans.catalog_sql import SEEDED_CATALOG, WORDS
 from shelfledger.plans.price_log_sql import LATEST_PRICES
-from shelfledger.plans.shared_sql import NEXT_PRICE_ID, PART_NUMBER
+from shelfledger.plans.shared_sql import NEXT_PRICE_ID, PACK, PART_NUMBER
 
 _ENTRIES = """
 SELECT *, json_extract(document, '$.catalogEntryView[0]') AS entry,
@@ -224,6 +224,66 @@ SELECT product_id, scraped_at, {NEXT_PRICE_ID} OVER (ORDER BY scraped_at, produc
 FROM (SELECT * FROM ({PRICE_OBSERVATIONS}) QUALIFY max(abs(price)) OVER (PARTITION BY scraped_at) < 999999.995)
 """
 
+CAUGHT_UP_PRICES = f"""
+WITH early AS (
+    WITH responses AS (SELECT * FROM main.responses WHERE fetched_at < run_ts + INTERVAL 1 HOUR)
+    SELECT scraped_at AS run_ts, product_id, price, in_stock FROM ({COLLECTED_PRICES})
+), complete AS (
+    SELECT *, TRY_CAST(CAST(offer AS VARCHAR) AS DECIMAL(8, 2)) AS price,
+        max(abs(offer)) OVER (PARTITION BY run_ts) >= 999999.995 AS is_refused
+    FROM ({_ATTEMPTS})
+)
+SELECT run_ts, product_id,
+    CASE WHEN e.price = c.price AND e.in_stock = c.in_stock THEN 'kept' WHEN e.price IS NOT NULL THEN 'conflict'
+        WHEN offer IS NULL THEN 'missed' WHEN is_refused THEN 'refused' ELSE 'added' END AS outcome,
+    if(outcome = 'added', c.price, e.price) AS price, if(outcome = 'added', c.in_stock, e.in_stock) AS in_stock
+FROM complete c LEFT JOIN early e USING (run_ts, product_id)
+"""
+
+RUN_REPORT = f"""
+WITH runs AS ({DRY_RUN_SUMMARY}), lines(run_ts, part, place, section, product_id, line) AS (
+    SELECT run_ts, 1, 0, 'header', NULL, label FROM runs
+    UNION ALL SELECT run_ts, 2, 0, 'product', product_id, line FROM ({PRICE_REPORT})
+    UNION ALL SELECT run_ts, 2, 0, 'product', product_id, '  ⚠ ' || product || ': ' || CASE reason
+        WHEN 'no_part_number' THEN 'no part number in URL' WHEN 'no_price' THEN 'no price in API response'
+        ELSE 'API returned no data (PN: ' || part_number || ')' END
+    FROM ({COLLECTION_REJECTS})
+    UNION ALL SELECT run_ts, 3, 0, 'outcome', NULL, real_outcome FROM runs
+    UNION ALL SELECT run_ts, 4, line_no, 'missing', NULL, 'Missing prices for: ' || names FROM ({MISSING_NAMES})
+    UNION ALL SELECT run_ts, 5, 0, 'total', NULL, concat('Done. ', n_priced, '/', n_products, ' products scraped.')
+    FROM runs WHERE n_products > 0
+)
+SELECT run_ts, row_number() OVER (PARTITION BY run_ts ORDER BY part, place, product_id) AS line_no,
+    section, product_id, line
+FROM lines
+"""
+
+_EXACT_PACK = f"""[struct_pack(
+    is_liquid := pack.measure IN ('ml', 'l'),
+    quantity := coalesce(TRY_CAST(pack.times AS INTEGER), 1) * TRY_CAST(pack.size AS DECIMAL(24, 6))
+        * if(pack.measure IN ('l', 'kg'), 1000, 1)
+) FOR pack IN [{PACK}]][1]"""
+
+PRODUCT_MATCH_AUDIT = f"""
+WITH listed AS (
+    SELECT part_number, arg_max(entry_name, response_id) AS listed_name
+    FROM ({RESPONSE_ENTRIES}) JOIN responses USING (response_id)
+    GROUP BY part_number
+), compared AS (
+    SELECT *, {WORDS.format(text="product")} AS ours, {WORDS.format(text="listed_name")} AS theirs,
+        {_EXACT_PACK.format(text="product")} AS our_pack, {_EXACT_PACK.format(text="listed_name")} AS their_pack
+    FROM (SELECT product_id, product, {PART_NUMBER} AS part_number FROM ({SEEDED_CATALOG}) WHERE active)
+    LEFT JOIN listed USING (part_number)
+)
+SELECT product_id, product, part_number, listed_name,
+    if(len(ours) > 0 AND len(theirs) > 0, len(list_intersect(ours, theirs)) / list_unique(ours || theirs), NULL)
+        AS similarity,
+    CASE WHEN similarity IS NULL THEN 'unchecked' WHEN similarity < 0.5 THEN 'other_item'
+        WHEN our_pack.quantity > 0 AND their_pack.quantity > 0 AND our_pack <> their_pack THEN 'other_pack'
+        ELSE 'match' END AS verdict
+FROM compared
+"""
+
 MULTI_RETAILER_SUMMARY = f"""
 WITH runs AS (
     SELECT 'api' AS source, 'Varnwick' AS retailer, run_ts, real_outcome = 'refused' AS is_refused,

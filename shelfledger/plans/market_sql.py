@@ -5,6 +5,7 @@ from shelfledger.plans.shared_sql import (
     DAILY_CLOSES,
     HISTORY_START,
     MEDIAN_PRICE,
+    PACK,
     SERIES,
     USABLE_PRICES,
     UTC_MONTH,
@@ -70,14 +71,9 @@ GROUP BY retailer, currency, price
 QUALIFY approx_rows * 100 >= n_total
 """
 
-UNIT_PRICES = rf"""
+UNIT_PRICES = f"""
 WITH packs AS (
-    SELECT *, regexp_extract(
-        lower(product),
-        '(?:^|[^a-z0-9.])(?:([0-9]+) *[x×] *)?([0-9]+(?:\.[0-9]+)?) *(ml|l|g|kg)(?:$|[^a-z0-9])',
-        ['times', 'size', 'measure']
-    ) AS pack
-    FROM ({LATEST_PRICES})
+    SELECT *, {PACK.format(text="product")} AS pack FROM ({LATEST_PRICES})
 )
 SELECT product_id, price, currency,
     nullif(

@@ -1,16 +1,21 @@
 """Queries that set up, serve, check and maintain the price log."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import utc_day, utc_month
-from shelfledger.jobs import derived_tables, maintenance
+from shelfledger.jobs import catalog, maintenance
+from shelfledger.jobs.collection import collect_prices
+from shelfledger.jobs.collectors import ApiCollector
+from shelfledger.jobs.export import export_history
 from shelfledger.jobs.setup import set_up_store
 from shelfledger.operators import log_quality, series, views
 from shelfledger.plans.period import AS_OF, FIRST_DAY, LAST_DAY
 from shelfledger.settings import DEFAULTS
+from shelfledger.sources.scratch import measured
 from shelfledger.sources.tables import PRICES, PRODUCTS, read_prices_from, read_table, read_tables, working_copy
 
 
@@ -32,10 +37,34 @@ def price_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return views.create_price_history_view(read_table(spark, data_dir, "products"), prices, as_of)
 
 
+def live_views(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, ageing: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """What the two views, defined once, show of each product after setup, a collection, edits and a later clock."""
+    products, prices, responses, edits = read_tables(spark, data_dir, "products", "prices", "responses", "product_edits")
+
+    def reading(stage: str) -> DataFrame:
+        latest = spark.table("latest_prices").select("product_id", "price", "scraped_at", "url")
+        dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+        history = spark.table("price_history").groupBy("product_id").agg(F.count("*").alias("n_history"), *dates)
+        both = latest.join(history, "product_id", "full").fillna({"n_history": 0})
+        return measured(both.select(F.lit(stage).alias("stage"), "*"))
+
+    store = working_copy(spark, data_dir)
+    served = set_up_store(store, products, prices, as_of)
+    readings = [reading("setup")]
+    collect_prices(store, [ApiCollector(responses)])
+    readings.append(reading("collected"))
+    catalog.apply_edits(store, edits)
+    readings.append(reading("edited"))
+    served.set_clock(as_of + ageing)
+    return reduce(DataFrame.unionByName, [*readings, reading("aged")])
+
+
 def price_history_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the 90-day history as JSON documents, and give their points as read back."""
     store = working_copy(spark, data_dir, PRODUCTS, PRICES)
-    return series.history_points(derived_tables.export_history(store, as_of))
+    return series.history_points(export_history(store, as_of))
 
 
 def missing_products(

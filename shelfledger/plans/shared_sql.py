@@ -5,6 +5,11 @@ UTC_DAY = "CAST(timezone('UTC', scraped_at) AS DATE)"
 UTC_WEEK = "CAST(date_trunc('week', timezone('UTC', scraped_at)) AS DATE)"
 UTC_MONTH = "CAST(date_trunc('month', timezone('UTC', scraped_at)) AS DATE)"
 PART_NUMBER = "nullif(regexp_extract(url, '[0-9]{7,8}'), '')"
+PACK = r"""regexp_extract(
+    lower({text}),
+    '(?:^|[^a-z0-9.])(?:([0-9]+) *[x×] *)?([0-9]+(?:\.[0-9]+)?) *(ml|l|g|kg)(?:$|[^a-z0-9])',
+    ['times', 'size', 'measure']
+)"""
 HISTORY_START = "TIMESTAMPTZ '2025-01-31 03:00:00+00'"
 NEWEST_FIRST = "ORDER BY scraped_at DESC NULLS FIRST, id DESC"
 MEDIAN_PRICE = "median(CAST(price AS DECIMAL(9, 3)))"

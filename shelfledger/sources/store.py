@@ -28,6 +28,8 @@ from shelfledger.sources.files import SharedPath
 
 UNDATED = "undated"
 _WHOLE_TABLE = ""
+# By session: the root that it follows, and what to call after a commit there.
+_FOLLOWERS: dict[SparkSession, tuple[str, Callable[[], None]]] = {}
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,6 @@ class Table:
     name: str
     schema: StructType
     partitioning: Partitioning | None = None
-    file_format: str = "parquet"
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows fall into: one short name per folder."""
@@ -179,16 +180,24 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} already has a version {version}") from error
         self.version = version
+        for session, (root, on_commit) in list(_FOLLOWERS.items()):
+            if root == self.root and session.sparkContext is self.spark.sparkContext:
+                on_commit()
+
+    def follow(self, on_commit: Callable[[], None]) -> None:
+        """Have a function called after this application's commits to the store, in place of the session's last."""
+        _FOLLOWERS[self.spark] = self.root, on_commit
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit the changes made in a block, or forget them if it fails, so that it can be tried again."""
-        before = deepcopy((self.properties, self._folders, self._clones))
+        version, before = self.version, deepcopy((self.properties, self._folders, self._clones))
         try:
             yield
             self.commit()
         except BaseException:
-            self.properties, self._folders, self._clones = before
+            if self.version == version:
+                self.properties, self._folders, self._clones = before
             raise
 
     def _commit_file(self, version: int) -> SharedPath:
@@ -217,24 +226,23 @@ class Store:
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
         target = self._locate(folder)
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
-        options = {"ignoreNullFields": False} if table.file_format == "json" else {}
         if table.partitioning is None:
-            rows.write.save(target, table.file_format, **options)
+            rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
         label = table.partitioning.label
         placed = rows.withColumn(label, table.partitioning.value())
         if regroup:
             placed = placed.hint("rebalance", label)
-        placed.write.save(target, table.file_format, partitionBy=label, **options)
+        placed.write.parquet(target, partitionBy=label)
         return {child.removeprefix(f"{folder}/{label}="): child for child in self._children(folder)}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
             return self.spark.range(0).select(nulls).where(F.lit(False))
-        return self.spark.read.load(list(map(self._locate, folders)), table.file_format, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*map(self._locate, folders))
 
     def _read_clone(self, table: Table) -> DataFrame:
         clone = self._clones[table.name]
-        rows = self.spark.read.load(clone["path"], table.file_format, table.schema)
+        rows = self.spark.read.schema(table.schema).parquet(clone["path"])
         return rows.where(~table.partitioning.value().isin(clone["replaced"])) if clone["replaced"] else rows

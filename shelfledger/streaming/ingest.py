@@ -2,23 +2,40 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.jobs.price_log import add_to_log, remove_from_log
+from shelfledger.jobs.collectors import API
+from shelfledger.jobs.run_record import differs_from_stored, recorded_prices, store_run_prices, withdraw_run_prices
 from shelfledger.operators.grouping import newest
 from shelfledger.operators.responses import decode, last_answers
-from shelfledger.operators.runs import price_observations, tracked_products
-from shelfledger.operators.skew import join_summary
+from shelfledger.operators.runs import tracked_products
 from shelfledger.operators.validation import with_stored_price
-from shelfledger.schemas import BIGINT, BOOLEAN, DOUBLE, OBSERVATION, STRING, TIMESTAMP, schema
+from shelfledger.schemas import BIGINT, BOOLEAN, INT, PRICE, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS
-from shelfledger.sources.scratch import materialize, measured
+from shelfledger.sources.scratch import measured
 from shelfledger.sources.store import Store, Table, by_day
-from shelfledger.sources.tables import PRICES, PRODUCTS
+from shelfledger.sources.tables import PRODUCTS
 from shelfledger.streaming.deliveries import drain
 
-_ANSWER_SCHEMA = schema(response_id=BIGINT, run_ts=TIMESTAMP, product_id=STRING, offer=DOUBLE, in_stock=BOOLEAN)
+_KEY = ["run_ts", "product_id"]
+_ANSWER_SCHEMA = schema(
+    run_ts=TIMESTAMP,
+    product_id=STRING,
+    response_id=BIGINT,
+    price=PRICE,
+    in_stock=BOOLEAN,
+    overflow=BOOLEAN,
+    overflow_change=INT,
+)
+
+
+def answers_table(retailer: str) -> Table:
+    """Every answer that has decided a run's product at a retailer, under a name that any file system accepts.
+
+    Rows are only added. A run's ``overflow_change`` values sum to its number of prices that are too large.
+    """
+    return Table(f"answers-{hashlib.sha256(retailer.encode()).hexdigest()[:16]}", _ANSWER_SCHEMA, by_day("run_ts"))
 
 
 def ingest_responses(
@@ -26,41 +43,55 @@ def ingest_responses(
 ) -> None:
     """Keep the log equal to what a batch collection over all of a retailer's responses so far would have stored.
 
-    A later delivery can supersede an answer, or bring a price that refuses its whole run. So the job
-    keeps the deciding answers, and applies to the log the difference that a delivery makes to them.
-    Usually that is a plain append; rows that stay keep their ids. Answers are matched to products on
-    arrival, so a later change to the catalogue never rewrites history.
+    A later delivery can supersede an answer, or bring a price that refuses its whole run, and the job then
+    corrects the rows that it added itself. Prices that a batch collection stored are neither changed nor
+    stored again. A delivery costs what it changes: a whole run is revisited only when its refusal begins or
+    ends. Answers are matched to products on arrival, so a later change to the catalogue never rewrites history.
     """
-    # Each retailer has its own answers and progress, under a name that any file system accepts.
-    name = f"answers-{hashlib.sha256(retailer.encode()).hexdigest()[:16]}"
-    answers = Table(name, _ANSWER_SCHEMA, by_day("run_ts"))
+    answers = answers_table(retailer)
 
     def merge(store: Store, delivery: DataFrame) -> None:
         matched = tracked_products(store.read(PRODUCTS)).join(last_answers(delivery), "part_number")
-        delivered = materialize(matched.select(answers.schema.names))
+        offers = matched.select(*_KEY, "response_id", F.col("offer").alias("price"), "in_stock")
+        delivered = measured(with_stored_price(offers))
         days = answers.partitions_of(delivered)
-        before = store.read(answers, days)
-        deciding = newest(before.unionByName(delivered), ["run_ts", "product_id"], ["response_id"])
-        after = store.replace(answers, deciding, days)
-        _apply_difference(store, _log_rows(before, retailer, currency), _log_rows(after, retailer, currency))
+        earlier = store.read(answers, days)
+        winners = store.append(answers, _new_winners(delivered, earlier))
+
+        recorded = recorded_prices(store, days).where((F.col("source") == API) & (F.col("retailer") == retailer))
+        compared = _prices_in_question(earlier, winners).join(recorded.drop("source", "retailer"), _KEY, "left")
+        is_outdated = differs_from_stored() & F.col("stored.is_streamed")
+        is_wanted = F.col("price").isNotNull() & (F.col("stored").isNull() | is_outdated)
+        changes = measured(compared.where(is_outdated | is_wanted)).withColumnRenamed("run_ts", "scraped_at")
+
+        withdraw_run_prices(store, changes.where(is_outdated).select("stored.id", "scraped_at"))
+        labels = {"source": F.lit(API), "retailer": F.lit(retailer), "currency": F.lit(currency)}
+        store_run_prices(store, changes.where(is_wanted).withColumns(labels), is_streamed=True)
+
+    drain(decode(responses), root, answers.name, merge)
 
-    drain(decode(responses), root, name, merge)
 
+def _new_winners(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The delivered answers that beat all earlier ones. Only the earlier answers to the same products are grouped."""
+    rivals = earlier.join(delivered, _KEY, "left_semi")
+    former = rivals.groupBy(_KEY).agg(F.max(F.struct("response_id", "overflow")).alias("former"))
+    change = F.col("overflow").cast("int") - F.zeroifnull(F.col("former.overflow").cast("int"))
+    winners = delivered.join(former, _KEY, "left").where("former IS NULL OR response_id > former.response_id")
+    return winners.withColumn("overflow_change", change)
 
-def _log_rows(answers: DataFrame, retailer: str, currency: str) -> DataFrame:
-    """The rows that these answers put into the log: none for a run with a price that cannot be stored."""
-    observed = with_stored_price(price_observations(answers.where(F.col("offer").isNotNull()), retailer, currency))
-    refused_runs = observed.where("overflow").select("scraped_at").distinct()
-    return join_summary(observed, refused_runs, ["scraped_at"], "left_anti")
 
+def _prices_in_question(earlier: DataFrame, winners: DataFrame) -> DataFrame:
+    """The answers whose log row may have to change, with a null ``price`` where there should be no row."""
+    run = F.unix_micros("run_ts")
+    changes = earlier.withColumn("is_earlier", F.lit(1)).unionByName(winners.withColumn("is_earlier", F.lit(0)))
 
-def _apply_difference(store: Store, before: DataFrame, after: DataFrame) -> None:
-    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
-    changes = materialize(signed.groupBy(OBSERVATION).agg(F.sum("change").alias("change")).where("change != 0"))
+    def has_overflow(weight: Column) -> Column:
+        return F.sum(F.col("overflow_change") * weight) > 0
 
-    withdrawn = changes.where("change < 0")
-    if days := PRICES.partitions_of(withdrawn):
-        # If the log held an equal row before this job added its own, the later of the two goes.
-        equal_rows = store.read(PRICES, days).join(withdrawn, OBSERVATION, "left_semi")
-        remove_from_log(store, measured(newest(equal_rows, OBSERVATION, ["id"])))
-    add_to_log(store, changes.where("change > 0").select(OBSERVATION), ["scraped_at", "product_id"])
+    # One row per run of the delivery's days that has ever had an oversized price.
+    per_run = changes.where("overflow_change != 0").groupBy(run)
+    refusals = per_run.agg(has_overflow(F.col("is_earlier")), has_overflow(F.lit(1))).collect()
+    if flipped := [start for start, before, now in refusals if before != now]:
+        whole_runs = newest(earlier.unionByName(winners).where(run.isin(flipped)), _KEY, ["response_id"])
+        winners = winners.where(~run.isin(flipped)).unionByName(whole_runs)
+    return winners.withColumn("price", F.when(~run.isin([start for start, _, now in refusals if now]), F.col("price")))

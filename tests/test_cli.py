@@ -29,8 +29,9 @@ def test_from_an_empty_store_to_the_latest_prices(run, tmp_path):
         run("seed", store, folder)
     run("setup", store)
     assert "no_products" in run("collect", store, *fetched, "--dry-run")
-    report = run("nightly", store, folder, *fetched)
-    assert "inserted" in report and "Balm" in report
+    report = run("nightly", store, folder, *fetched, "--output", tmp_path / "report")
+    assert "inserted" in report and "Balm" in report and "no_part_number" in report
+    assert "  ⚠ Balm: no part number in URL" in pq.read_table(tmp_path / "report")["line"].to_pylist()
 
     run("sql", store, "SELECT product, price, currency FROM latest_prices", "--output", result)
     assert pq.read_table(result).to_pylist() == [{"product": "Gel", "price": 6, "currency": "EUR"}]

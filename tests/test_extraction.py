@@ -68,12 +68,13 @@ def test_each_active_product_is_priced_or_rejected(spark):
         build.response("1000003", build.body(None, "3")),
     ]
     fetched = frame(spark, "responses", fetched)
+    answers = responses.last_answers(responses.decode(fetched))
 
-    assert values(promotions.price_report(products, responses.last_answers(responses.decode(fetched))), "line") == [
+    assert values(promotions.price_report(products, answers), "line") == [
         "  ✓ Item ok: £6.00 (was £8.00, -25%) [OOS]",
         "  ✓ Item twin: £6.00 (was £8.00, -25%) [OOS]",
     ]
-    assert values(runs.collection_rejects(products, fetched), "product_id", "reason") == [
+    assert values(runs.collection_rejects(products, fetched, answers), "product_id", "reason") == [
         ("bare", "no_price"),
         ("lost", "no_part_number"),
         ("retried", "no_data"),
@@ -84,7 +85,8 @@ def test_each_active_product_is_priced_or_rejected(spark):
 def test_missing_names_keep_every_name_in_code_point_order(spark):
     names = ["b", "B", "a", "a", "", "😀", "Ｚ"]
     products = frame(spark, "products", [build.product(str(key), product=name) for key, name in enumerate(names)])
-    missed = runs.collection_rejects(products, frame(spark, "responses", [build.response(None, None)]))
+    fetched = frame(spark, "responses", [build.response(None, None)])
+    missed = runs.collection_rejects(products, fetched, responses.decode(fetched))
     lines = runs.missing_names(missed, names_per_line=3)
     assert values(lines, "line_no", "n_names", "names") == [(1, 3, ", B, a"), (2, 3, "a, b, Ｚ"), (3, 1, "😀")]
 
@@ -121,6 +123,8 @@ def test_page_prices(spark):
         None: nothing,
     }
     cases |= {meta(amount): nothing for amount in ("1234567", "1.234", "1.", ".5", "-1", " 1", "1\n")}
+    cases |= {script({"price": 7}).replace("7", number): nothing for number in ("4.500", "1e2", "-0.0", "07")}
+    cases[script({"price": 7}).replace("7", "4.50")] = ("json_ld", "4.5", True)
     rows = [build.page("a", html) for html in cases]
     error_page = build.page("a", meta("1"), status=404)
 

@@ -3,15 +3,13 @@
 import json
 from dataclasses import dataclass
 from decimal import Decimal
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfledger.jobs import catalog, derived_tables, maintenance
+from shelfledger.jobs import catalog, derived_tables, export, maintenance, merging
 from shelfledger.jobs.collection import RUNS, append_batches, collect_prices
-from shelfledger.jobs.collectors import ApiCollector, PageCollector
+from shelfledger.jobs.collectors import ApiCollector, Collector, PageCollector
 from shelfledger.jobs.nightly import run_night
 from shelfledger.jobs.setup import ORPHAN_PRICES, ConstraintError, set_up_store
 from shelfledger.operators import validation, views
@@ -169,7 +167,7 @@ def test_a_run_without_active_products(store, api):
 
 
 @dataclass
-class FeedCollector:
+class FeedCollector(Collector):
     """A user's own collector: ready-made observations."""
 
     observations: DataFrame
@@ -217,6 +215,40 @@ def test_the_nightly_job_resumes_after_a_stop(spark, store, api, stop_at_commit,
     assert values(reopened(store).read(PRICES), "id") == [100, 101, 102]
 
 
+def test_merging_duplicates_survives_a_stop_and_is_done_once(spark, tmp_path, stop_at_commit):
+    products = [build.product(key, product="Gel") for key in "ab"]
+    products += [build.product(key, product="Balm", brand=key) for key in "cd"]
+    prices = [build.price(key, 1, f"01-0{number}", id=number) for number, key in enumerate("abc", 1)]
+    store = new_store(spark, tmp_path, products, prices)
+    with stop_at_commit():
+        merging.merge_duplicates(reopened(store))
+    assert_same_rows(reopened(store).read(PRICES), store.read(PRICES))
+
+    for _ in range(2):
+        merging.merge_duplicates(store)
+        assert values(store.read(PRICES), "id", "product_id") == [(1, "a"), (2, "a"), (3, "c")]
+        assert values(store.read(PRODUCTS).where("NOT active"), "product_id") == ["b"]
+        assert values(store.read(merging.MERGED_PRODUCTS)) == [("b", "a")]
+        assert values(store.read(merging.HELD_PRODUCTS), "group_id", "product_id") == [("c", "c"), ("c", "d")]
+
+
+def test_resolved_urls_are_stored_only_for_moved_products(spark, store):
+    hops = [build.redirect("x-1000001", "y"), build.redirect("y", "z"), build.redirect("x-1000002", "x-1000002")]
+    catalog.cache_resolved_urls(store, frame(spark, "redirects", hops))
+    assert values(reopened(store).read(PRODUCTS), "product_id", "url") == [("a", "z"), ("b", "x-1000002"), ("off", "z")]
+
+
+def test_refreshing_listing_prices_needs_no_log_and_can_be_repeated(spark, store, tmp_path):
+    derived_tables.build_listing_prices(store)
+    # Made unreadable for the test, so that any further look at the log fails.
+    (tmp_path / "inputs" / "prices.parquet").write_bytes(b"spoilt")
+    usual = {"omitted": ["retailer", "currency"], "scraped_at": at("04-30")}
+    sent = frame(spark, "pending_prices", [build.pending(1, product_id=key, price=7.0, **usual) for key in "ab"])
+    for action in ("inserted", "replaced"):
+        merged = derived_tables.refresh_listing_prices(store, sent)
+        assert values(merged, "product_id", "price", "merge_action") == [("a", 7, "replaced"), ("b", 7, action)]
+
+
 def test_removing_copies(spark, tmp_path, stop_at_commit):
     rows = [(1, "01-01"), (1, "01-01"), (2, "01-01"), (1, None), (1, None), (1, "01-02")]
     prices = [build.price("a", *row, id=number, in_stock=None) for number, row in enumerate(rows)]
@@ -262,11 +294,13 @@ def test_an_export_is_plain_json_and_replaces_the_last(spark, tmp_path):
     products = [build.product("007", product=name, category=""), build.product("b", category="a/b")]
     prices = [build.price("007", 2, "04-02", in_stock=None), build.price("007", 1, "02-01")]
     store = new_store(spark, tmp_path, products, [*prices, build.price("b", 3, "04-01")])
-    derived_tables.export_history(store, AS_OF)
-    derived_tables.export_history(store, at("06-01"))
+    export.export_history(store, AS_OF)
+    export.export_history(store, at("06-01"))
 
-    published = reopened(store).read(derived_tables.HISTORY_DOCUMENTS)
-    paths = sorted(Path(urlparse(uri).path) for uri in published.inputFiles())
+    published = tmp_path / "store" / "exports" / "price_history"
+    assert values(spark.read.json(str(published)), "product_id") == ["007", "b"]
+    assert len(export.unused_exports(store)) == 1
+    paths = sorted(published.rglob("*.json"))
     assert len({path.parent for path in paths}) == len(paths) == 2
     assert json.loads(paths[0].read_text("utf-8")) == {
         "product_id": "007",

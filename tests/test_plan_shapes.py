@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfledger.operators.skew import MIN_HOT_ROWS_SETTING
 from shelfledger.plans import collection, market, price_log, series
 
 
@@ -72,5 +73,21 @@ def test_series_reports_shuffle_the_log_once(plan_of, report):
     assert len(steps(plan_of(report), "Exchange")) == 1
 
 
+@pytest.mark.parametrize(
+    ("report", "n_exchanges"), [(series.daily_price_grid, 2), (series.price_changes, 2), (series.stockout_spells, 4)]
+)
+def test_a_hot_product_adds_shuffles_only_of_its_own_rows(plan_of, configure, report, n_exchanges):
+    configure({MIN_HOT_ROWS_SETTING: 0, "spark.sql.shuffle.partitions": 16})
+    plan = plan_of(report)
+    assert len(steps(plan, "Exchange")) == n_exchanges
+    assert sum("NOT" in step and "xxhash64" in step for step in steps(plan, "Filter")) == 1
+
+
+@pytest.mark.parametrize("report", [collection.collection_rejects, collection.missed_products])
+def test_failures_are_listed_without_a_grid_of_runs_and_products(plan_of, report):
+    (join,) = steps(plan_of(report), r"\w+Join")
+    assert "part_number" in join and "run_ts" not in join
+
+
 def test_latest_prices_are_reduced_before_the_shuffle(plan_of):
     assert "partial_max(" in plan_of(price_log.latest_prices)

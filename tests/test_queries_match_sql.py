@@ -16,6 +16,7 @@ from shelfledger.plans import (
     catalog_sql,
     collection,
     collection_sql,
+    live_views_sql,
     market,
     market_sql,
     price_log,
@@ -33,6 +34,7 @@ QUERIES = [
     (price_log.store_setup, price_log_sql.STORED_LOG_TOTALS),
     (price_log.latest_prices, price_log_sql.LATEST_PRICES),
     (price_log.price_history, price_log_sql.PRICE_HISTORY),
+    (price_log.live_views, live_views_sql.VIEWS_BY_STAGE),
     (price_log.price_history_export, price_log_sql.EXPORTED_HISTORY_POINTS),
     (price_log.missing_products, price_log_sql.MISSING_PRODUCTS),
     (price_log.run_coverage, price_log_sql.RUN_COVERAGE),
@@ -51,6 +53,8 @@ QUERIES = [
     (catalog.catalog_deactivate, catalog_sql.DEACTIVATIONS),
     (catalog.resolve_product_urls, catalog_sql.RESOLVED_URLS),
     (catalog.duplicate_product_groups, catalog_sql.DUPLICATE_PRODUCT_GROUPS),
+    (catalog.merge_duplicate_products, catalog_sql.MERGED_PRODUCTS),
+    (catalog.product_match_audit, collection_sql.PRODUCT_MATCH_AUDIT),
     (catalog.similar_product_names, catalog_sql.SIMILAR_PRODUCT_NAMES),
     (catalog.comparable_products, catalog_sql.COMPARABLE_PRODUCTS),
     (batches.conform_rows, batches_sql.CONFORMED_PRICES),
@@ -78,6 +82,8 @@ QUERIES = [
     (collection.was_price_audit, collection_sql.WAS_PRICE_AUDIT),
     (collection.page_prices, collection_sql.PAGE_PRICES),
     (collection.daily_run, collection_sql.COLLECTED_PRICES),
+    (collection.catch_up_run, collection_sql.CAUGHT_UP_PRICES),
+    (collection.run_report, collection_sql.RUN_REPORT),
     (collection.daily_dry_run, collection_sql.DRY_RUN_SUMMARY),
     (collection.two_pass_run, collection_sql.TWO_PASS_PRICES),
     (collection.multi_retailer_run, collection_sql.MULTI_RETAILER_SUMMARY),
@@ -134,12 +140,12 @@ def data_dir(tables, sample_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, tables, data_dir):
     """The future result of each selected query. Small queries mostly wait, so several run at a time."""
-    session = spark.newSession()
-    if tables == "awkward":
-        session.conf.set(MIN_HOT_ROWS_SETTING, 0)
     selected = [item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")]
 
     def run(query):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(MIN_HOT_ROWS_SETTING, 0)
         return query(session, data_dir).toArrow()
 
     with ThreadPoolExecutor(max_workers=5) as pool:
