@@ -83,7 +83,7 @@ def build_index(
     return VectorIndex(entries, CentroidGraph.of(homes, centroids[homes]), np.bincount(list_ids, sizes).astype(int))
 
 
-def tune_probe(index: VectorIndex, k: int, target_recall: float = 0.97, n_queries: int = 200) -> tuple[Probe, float]:
+def tune_probe(index: VectorIndex, k: int, target_recall: float = 0.98, n_queries: int = 200) -> tuple[Probe, float]:
     """The narrowest probe that reaches ``target_recall`` against brute force, and the recall that it measured.
 
     ``n_queries`` indexed vectors, chosen by hash, are compared with all others in one scan.
@@ -99,7 +99,7 @@ def tune_probe(index: VectorIndex, k: int, target_recall: float = 0.97, n_querie
         reach = {query: dict(zip(*graph.walk(vector, max_lists))) for query, vector in vectors.items()}
         # The smallest ratio at which each true neighbour is found. A tenth of the misses allowed is left to pruning.
         ratios = np.sort([min(reach[row.query_id].get(one, math.inf) for one in row.lists) for row in truth] or [1.0])
-        found = np.count_nonzero(ratios < math.inf) - int((1 - target_recall) * len(ratios) / 10)
+        found = int((ratios < math.inf).sum()) - int((1 - target_recall) * len(ratios) / 10)
         if found >= target_recall * len(ratios):
             return Probe(max_lists, float(ratios[found - 1])), found / len(ratios)
         max_lists = math.ceil(1.5 * max_lists)
@@ -195,8 +195,9 @@ def _unit(embeddings: pa.Array, width: int) -> np.ndarray:
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+    """A vector that was found in several blocks has the same score in each, and counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
 def _exact_neighbors(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
