@@ -226,7 +226,7 @@ def test_reactions_to_moves_made_at_all_retailers_alike(spark, retailers, respon
         shocks, choices = rng.normal(0, 0.008, (2, 60))
         costs = 0.6 * (shocks + np.r_[0, shocks[:-1]])
         followed = costs + np.r_[0, 0, response * choices[:-2]]
-        moves = {"own": costs + choices} | {f"rival {n}": followed + rng.normal(0, 0.001, 40) for n in range(4)}
+        moves = {"own": costs + choices} | {f"rival {n}": followed + rng.normal(0, 0.001, 60) for n in range(4)}
         for name, steps in moves.items():
             key = f"{category} {name}"
             catalog.append(build.product(key, category=category, type="own" if name == "own" else "competitor"))
