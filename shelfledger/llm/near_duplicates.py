@@ -212,7 +212,8 @@ def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similar
         .join(texts, "node")
         .withColumn("block", F.when(leads, F.pmod(salt, leading)).otherwise(leading + F.pmod(salt, following)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), leading - 1 + F.when(leads, following).otherwise(0))))
-        .select("circle", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"), block, "class", "text")
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .select("circle", "low", "high", "block", "class", "text")
     )
     tiles = spread(tiled, "circle", "low", "high").groupBy("circle", "low", "high")
     return tiles.applyInArrow(lambda tile: _compare_tile(tile, similarity), "node long, parent long")

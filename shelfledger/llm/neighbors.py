@@ -216,7 +216,8 @@ def _exact_neighbors(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame
 def _search_block(asking: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     stored = stored.sort_by("vec_id")
     askers, members = _rows_by_list(asking), _rows_by_list(stored)
-    query, entry, score = _best_pairs(asking, stored, [(askers[one], members[one]) for one in askers.keys() & members], k)
+    meetings = [(askers[one], members[one]) for one in askers.keys() & members]
+    query, entry, score = _best_pairs(asking, stored, meetings, k)
     return pa.table({"query_id": asking["vec_id"].take(query), "vec_id": stored["vec_id"].take(entry), "score": score})
 
 

@@ -1,5 +1,7 @@
 """License phrases and edited notices."""
 
+from operator import itemgetter
+
 import pytest
 
 from shelfledger.llm.license_templates import BASE_PHRASES, Template
@@ -10,7 +12,8 @@ NOTICE = [f"w{number}" for number in range(20)]
 
 
 def spans(found):
-    return [[(one["label"], one["first_word"], one["end_word"], one["coverage"]) for one in own] for own in by_id(found, "spans")]
+    fields = itemgetter("label", "first_word", "end_word", "coverage")
+    return [list(map(fields, own)) for own in by_id(found, "spans")]
 
 
 def test_phrases_need_consecutive_words_and_only_ascii_case_is_folded(spark):

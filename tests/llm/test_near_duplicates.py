@@ -11,6 +11,7 @@ import pytest
 from shelfledger.llm import near_duplicates
 from shelfledger.llm.bag_minhash import Bags, shingle_bags, signatures, similarities
 from shelfledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from tests.builders import values
 from tests.llm.rows import by_id, documents, odd_documents, prose
 
 
@@ -18,7 +19,7 @@ def classes_of_all_pairs(texts):
     bags = [Counter(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
     classes = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        if classes[one] != classes[other] and (bags[one] & bags[other]).total() >= 0.8 * (bags[one] | bags[other]).total():
+        if (bags[one] & bags[other]).total() >= 0.8 * (bags[one] | bags[other]).total():
             low, high = sorted([classes[one], classes[other]])
             classes = [low if own == high else own for own in classes]
     return classes
@@ -63,7 +64,9 @@ def test_a_tie_with_the_threshold_links(spark):
     assert by_id(near_duplicate_classes(documents(spark, map(" ".join, texts))), "class_id") == [0, 0, 2, 3, 3, 5]
 
 
-@pytest.mark.parametrize("ours, theirs", [([1], [3]), ([5, 1, 2], [7, 1, 1]), ([1000, 3], [600, 40]), ([1] * 50, [2] * 50)])
+@pytest.mark.parametrize(
+    "ours, theirs", [([1], [3]), ([5, 1, 2], [7, 1, 1]), ([1000, 3], [600, 40]), ([1] * 50, [2] * 50)]
+)
 def test_signatures_agree_as_often_as_the_weighted_jaccard(ours, theirs):
     shingles = np.random.default_rng(0).integers(0, 2**63, (200, 1, len(ours))).astype(np.uint64)
     bags = Bags(np.tile(shingles, (1, 2, 1)).ravel(), np.tile(ours + theirs, 200), np.arange(401) * len(ours))
@@ -81,5 +84,5 @@ def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, prose(1))
     assert by_id(near_duplicate_classes(docs), "class_id") == [1, 1, 3, 4, 5, 5, 5]
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.select("doc_id").collect()) == [1, 3, 4, 5]
+    assert kept.columns == docs.columns and values(kept, "doc_id") == [1, 3, 4, 5]
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -32,7 +32,8 @@ def test_recall_and_exact_scores(spark, n_clusters):
     rows = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(rows)
     probe, estimate = tune_probe(index, 5)
-    found = values(search(index, rows.where("vec_id % 50 = 0"), probe=probe, block_rows=500), "query_id", "vec_id", "score")
+    queries = rows.where("vec_id % 50 = 0")
+    found = values(search(index, queries, 5, probe, block_rows=500), "query_id", "vec_id", "score")
 
     cosines = unit(vectors) @ unit(vectors).T - 9 * np.eye(len(vectors))
     recall = np.mean([vec_id in np.argsort(-cosines[query])[:5] for query, vec_id, _ in found])

@@ -23,7 +23,8 @@ def folder(tmp_path_factory):
     texts += [(COPY, prose(0, 100)), (NEAR_COPY, prose(1, 98)), (LEAK, f"{prose(800)} {ITEM}"), texts[2]]
     texts += [(NULL_TEXT, None), (EMPTY_TEXT, ""), (LONG, prose(801, 100_000)), (None, prose(802))]
     ids, bodies = zip(*texts)
-    nulls = {name: pa.nulls(len(ids), kind) for name, kind in [("lang", "string"), ("source", "string"), ("n_chars", "int64")]}
+    kinds = {"lang": "string", "source": "string", "n_chars": "int64"}
+    nulls = {name: pa.nulls(len(ids), kind) for name, kind in kinds.items()}
     tables = {
         "documents": {"doc_id": ids, "text": bodies, **nulls},
         "labels": {"doc_id": [*CLEAN, *JUNK], "quality": [1] * len(CLEAN) + [0] * len(JUNK)},

@@ -47,7 +47,8 @@ def test_query_matches_sql(spark, sample_dir, query, sql):
 
 def test_every_verbatim_leak_is_found_and_nothing_else(spark, sample_dir):
     sql = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
-    assert_same_rows(queries.benchmark_leaks(spark, sample_dir).where("contaminated").select("doc_id"), run_sql(sql, sample_dir))
+    flagged = queries.benchmark_leaks(spark, sample_dir).where("contaminated")
+    assert_same_rows(flagged.select("doc_id"), run_sql(sql, sample_dir))
 
 
 def test_neighbour_recall(spark, larger_dir):
@@ -73,7 +74,8 @@ def test_token_digests(spark, sample_dir):
 
 
 def test_equal_texts_share_a_class(spark, sample_dir):
-    classes = queries.near_duplicates(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id")
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    classes = queries.near_duplicates(spark, sample_dir).join(docs, "doc_id")
     per_text = values(classes.groupBy("text").agg(F.count_distinct("class_id").alias("n")), "n")
     assert set(per_text) == {1} and 0.9 * len(per_text) < classes.where("doc_id = class_id").count() < len(per_text)
 

@@ -52,7 +52,12 @@ def test_a_text_is_restored_alike_whatever_stands_beside_it(model):
 
 @pytest.mark.parametrize(
     "disguise",
-    [str, ".".join, lambda word: word.translate(str.maketrans("ieos", "1305")), lambda word: word[:2] + word[2] * 4 + word[3:]],
+    [
+        str,
+        ".".join,
+        lambda word: word.translate(str.maketrans("ieos", "1305")),
+        lambda word: word[:2] + word[2] * 4 + word[3:],
+    ],
     ids=["plain", "spaced", "leet", "stretched"],
 )
 def test_held_out_accuracy_survives_disguises_never_seen_in_training(spark, model, disguise):
@@ -64,7 +69,8 @@ def test_held_out_accuracy_survives_disguises_never_seen_in_training(spark, mode
 def test_odd_rows_and_empty_tables(spark, model):
     docs = odd_documents(spark, "stupid idiot")
     scores = by_id(score_toxicity(docs, model), "score")
-    assert scores[0] == scores[1] == scores[2] < 0.1 and scores[0] < scores[3] and 0.5 < scores[4] == scores[5] == scores[6]
+    assert scores[0] == scores[1] == scores[2] < 0.1 and scores[0] < scores[3]
+    assert 0.5 < scores[4] == scores[5] == scores[6]
     assert score_toxicity(documents(spark, []), model).isEmpty()
     assert set(by_id(score_toxicity(docs, fit_toxicity(documents(spark, []), labels(spark, []))), "score")) == {0.5}
     only_clean = labels(spark, [(1, 0), (2, None), (None, 1), (4, 0), (5, 0), (5, 1)])

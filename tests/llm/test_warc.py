@@ -65,7 +65,8 @@ def test_each_record_is_a_well_formed_gzip_member(spark, tmp_path):
 
 def test_odd_rows_come_back_whole(spark, tmp_path):
     long, folder = TRICKY * 200_000, str(tmp_path / "a folder + 100%")
-    rows = [(1, None, None), (2, "a\r\nWARC-Type: revisit", ""), (3, "ü", long), (None, "u", LARGE), *[(4, "u", LARGE)] * 2]
+    rows = [(1, None, None), (2, "a\r\nWARC-Type: revisit", ""), (3, "ü", long)]
+    rows += [(None, "u", LARGE), *[(4, "u", LARGE)] * 2]
     write_archives(with_clashing_columns(pages(spark, rows), ["payload", "digest", "original", "record"]), folder)
     records = read_archives(spark, folder)
     assert values(records, "page_id", "url", "payload") == [
