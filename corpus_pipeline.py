@@ -5,6 +5,8 @@ and leave out any others, whatever their names. Nulls in any column pass through
 empty, texts of any length are read whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelfledger.llm.line_dedup import dedup_lines
 from shelfledger.llm.near_duplicates import drop_near_duplicates
 from shelfledger.llm.quality import drop_low_quality, fit_quality
 from shelfledger.llm.queries import QUALITY_FOLD, with_token_digests
+from shelfledger.session import submitted_session
 from shelfledger.sources.scratch import measured
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = measured(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn the documents of a corpus folder into training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    args = parser.parse_args()
+    run(submitted_session(), args.data_dir).write.parquet(args.output)
