@@ -161,9 +161,11 @@ def _list_runs(collectors: Sequence[Collector], earlier: DataFrame, catalog_vers
     runs = reduce(DataFrame.unionByName, [listing(*numbered) for numbered in enumerate(collectors)])
     is_settled = (F.col("earlier.outcome") == "inserted") | (F.col("earlier.catalog_version") == catalog_version)
     is_unchanged = (F.col("version") == F.col("earlier.version")) & is_settled
-    return runs.join(earlier.select(*RUN_KEY, F.struct("*").alias("earlier")), RUN_KEY, "left").withColumns(
-        {"catalog_version": F.lit(catalog_version).cast(BIGINT), "is_due": ~is_unchanged.eqNullSafe(True) | revisit}
-    )
+    # A run stored before runs had versions has no record of its products, so collecting it again would double them.
+    is_closed = (F.col("earlier.outcome") == "inserted") & F.col("earlier.catalog_version").isNull()
+    is_due = F.when(is_closed, False).when(is_unchanged, revisit).otherwise(True)
+    listed = runs.join(earlier.select(*RUN_KEY, F.struct("*").alias("earlier")), RUN_KEY, "left")
+    return listed.withColumns({"catalog_version": F.lit(catalog_version).cast(BIGINT), "is_due": is_due})
 
 
 def _judge_runs(due: DataFrame, compared: DataFrame, products: DataFrame, n_products: int) -> DataFrame:

@@ -118,7 +118,8 @@ def _histories(days: pa.Array, amounts: pa.Array) -> Iterator[tuple[np.ndarray,
         sizes = bounds[rows + 1] - bounds[rows]
         row, place = ragged.unroll(sizes)
         first, size = bounds[rows][row], sizes[row]
-        nearby = np.clip(place - _NEIGHBOURS // 2, 0, np.maximum(size - _NEIGHBOURS, 0))[:, None] + np.arange(_NEIGHBOURS)
+        window_start = np.clip(place - _NEIGHBOURS // 2, 0, np.maximum(size - _NEIGHBOURS, 0))
+        nearby = window_start[:, None] + np.arange(_NEIGHBOURS)
         usual = np.median(logs[first[:, None] + nearby % size[:, None]], axis=1)
         close = logs[first + place]
         history = np.full((len(rows), widths[rows[0]]), np.nan)

@@ -111,7 +111,8 @@ def _estimate_brand(rows: pd.DataFrame) -> pd.DataFrame:
 def _centred(columns: np.ndarray, weight: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Columns less their group's weighted mean, scaled so that plain least squares is weighted."""
     groups = np.unique(groups, return_inverse=True)[1]
-    means = np.column_stack([np.bincount(groups, weight * column) / np.bincount(groups, weight) for column in columns.T])
+    sums = np.column_stack([np.bincount(groups, weight * column) for column in columns.T])
+    means = sums / np.bincount(groups, weight)[:, None]
     return (columns - means[groups]) * np.sqrt(weight)[:, None]
 
 

@@ -93,9 +93,13 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     With the masks of n words listed by falling size, those subsets are the first so many of them.
     """
+
+    def n_subsets(n: int, size: int) -> int:
+        return sum(comb(n, k) for k in range(ceil(size * threshold), n + 1))
+
     lengths = range(MAX_SHORT_SET + 1)
     masks = _constant([sorted(range(1, 2**n), key=int.bit_count, reverse=True) for n in lengths])
-    counts = _constant([[sum(comb(n, k) for k in range(ceil(size * threshold), n + 1)) for size in lengths] for n in lengths])
+    counts = _constant([[n_subsets(n, size) for size in lengths] for n in lengths])
     n_words = F.size("words")
     chosen = F.filter("words", lambda _, index: F.bit_get("mask", index) == 1)
     return sets.withColumn("mask", F.explode(F.slice(masks[n_words], 1, counts[n_words][F.col("size")]))).select(

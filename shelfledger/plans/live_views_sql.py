@@ -5,7 +5,8 @@ from shelfledger.plans.shared_sql import HISTORY_START, NEWEST_FIRST, UTC_DAY
 from shelfledger.plans.streams_sql import EDITED_CATALOG
 
 _READING = f"""
-SELECT '{{stage}}' AS stage, product_id, price, scraped_at, url, coalesce(n_history, 0) AS n_history, first_date, last_date
+SELECT '{{stage}}' AS stage, product_id, price, scraped_at, url,
+    coalesce(n_history, 0) AS n_history, first_date, last_date
 FROM (
     SELECT * FROM {{log}} JOIN {{catalog}} USING (product_id) WHERE active
     QUALIFY row_number() OVER (PARTITION BY product_id {NEWEST_FIRST}) = 1

@@ -41,7 +41,7 @@ def live_views(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, ageing: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """What the two views, defined once, show of each product after setup, a collection, edits and a later clock."""
-    products, prices, responses, edits = read_tables(spark, data_dir, "products", "prices", "responses", "product_edits")
+    products, prices, responses = read_tables(spark, data_dir, "products", "prices", "responses")
 
     def reading(stage: str) -> DataFrame:
         latest = spark.table("latest_prices").select("product_id", "price", "scraped_at", "url")
@@ -55,7 +55,7 @@ def live_views(
     readings = [reading("setup")]
     collect_prices(store, [ApiCollector(responses)])
     readings.append(reading("collected"))
-    catalog.apply_edits(store, edits)
+    catalog.apply_edits(store, read_table(spark, data_dir, "product_edits"))
     readings.append(reading("edited"))
     served.set_clock(as_of + ageing)
     return reduce(DataFrame.unionByName, [*readings, reading("aged")])

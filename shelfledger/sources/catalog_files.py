@@ -96,7 +96,8 @@ def _arrow_uri(path: SharedPath) -> str:
 def _list_ranges(uri: str, range_bytes: int) -> list[dict]:
     """Listed here because Spark's own listing passes over empty files and names that begin with _ or a point."""
     file_system, path = FileSystem.from_uri(uri)
-    files = [one for one in file_system.get_file_info(FileSelector(path)) if one.is_file and one.extension.lower() == "csv"]
+    entries = file_system.get_file_info(FileSelector(path))
+    files = [one for one in entries if one.is_file and one.extension.lower() == "csv"]
     return [
         dict(zip(_RANGES.names, (number, file.base_name, file.mtime, start, start + range_bytes, False)))
         for number, file in enumerate(sorted(files, key=lambda file: file.base_name), 1)
@@ -115,7 +116,8 @@ def _carry_quote_states(spark: SparkSession, uri: str, ranges: list[dict]) -> No
             states = quote_states_after(file, one["start"], one["end"])
             yield pa.record_batch({"file_id": [one["file_id"]], "start": [one["start"]], "states": [states]})
 
-    scanned = _as_tasks(spark, [one for one, _ in pairs]).mapInArrow(scan, "file_id long, start long, states array<boolean>")
+    tasks = _as_tasks(spark, [one for one, _ in pairs])
+    scanned = tasks.mapInArrow(scan, "file_id long, start long, states array<boolean>")
     states = {(file_id, start): after for file_id, start, after in scanned.collect()}
     for one, following in pairs:
         following["is_quoted"] = states[one["file_id"], one["start"]][one["is_quoted"]]

@@ -158,7 +158,7 @@ def closes_in_reach(store: Store, starts: DataFrame, first_day: date) -> DataFra
     """
     is_earlier = F.col("day") < F.col("first_day")
     stored = store.read_from(RIVAL_CLOSES, first_day.isoformat()).join(starts, SERIES).where(~is_earlier)
-    recorded = stored.select(*SERIES, F.col("previous_day").alias("day"), F.col("old_price").alias("price"), "first_day")
+    recorded = stored.selectExpr(*SERIES, "previous_day AS day", "old_price AS price", "first_day")
     just_before = recorded.unionByName(store.read(LAST_RIVAL_CLOSES).join(starts, SERIES)).where(is_earlier)
     return stored.unionByName(just_before, allowMissingColumns=True).select(*SERIES, "day", "price", *LOG_ORDER)
 

@@ -62,7 +62,8 @@ def test_discount_matches_python_for_all_small_prices(spark):
 
 def test_two_places(spark):
     check(spark, money.two_places, {6.0: "6.00", 2.675: "2.68", -1.0: "-1.00", 1e40: f"1{'0' * 40}.00", None: None})
-    check(spark, money.two_places, {1e23: f"1{'0' * 23}.00", -2e23: f"-2{'0' * 23}.00", 2.0**60: "1152921504606847000.00"})
+    check(spark, money.two_places, {1e23: f"1{'0' * 23}.00", -2e23: f"-2{'0' * 23}.00"})
+    check(spark, money.two_places, {2.0**60: "1152921504606847000.00"})
 
 
 def test_strip_removes_what_python_strips(spark):

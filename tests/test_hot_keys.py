@@ -133,12 +133,13 @@ def no_broadcasts(configure, many_small_tasks):
 def made_up(spark, table, **expressions):
     """30,000 rows of an input table from SQL over ``n`` and over ``key``, which is 0 in a third of them."""
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id AS n", "if(id % 3 = 0, 0, id) AS key")
-    return rows.select([F.expr(expressions.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in INPUT_TABLES[table]])
+    columns = {field.name: F.expr(expressions.get(field.name, "NULL")) for field in INPUT_TABLES[table]}
+    return rows.select([columns[field.name].cast(field.dataType).alias(field.name) for field in INPUT_TABLES[table]])
 
 
 def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_help(spark, configure, no_broadcasts):
     configure({"spark.sql.adaptive.skewJoin.enabled": False})
-    products = made_up(spark, "products", product_id="n", brand="n").where("product_id != '1'").select("product_id", "brand")
+    products = made_up(spark, "products", product_id="n", brand="n").where("product_id != '1'").drop("id")
     joined = salted_lookup(made_up(spark, "prices", id="n", product_id="key"), products, ["product_id"], salt_by="id")
     assert values(joined.groupBy(F.col("brand") == F.col("product_id")).count()) == [(None, 1), (True, 29_999)]
     assert largest_task_share(joined) < 0.15
@@ -147,13 +148,14 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_help(spark, configur
 def test_joins_to_the_catalogue_split_a_hot_product(spark, no_broadcasts):
     products = made_up(spark, "products", product_id="n")
     prices = made_up(spark, "prices", product_id="key", price="hash(n) % 9999", scraped_at="2e9 + hash(n) % 1e7")
-    for joined in (views.price_history(products, prices, build.at("05-01")), validation.with_known_flag(prices, products)):
-        assert largest_task_share(joined) < 0.15
+    assert largest_task_share(views.price_history(products, prices, build.at("05-01"))) < 0.15
+    assert largest_task_share(validation.with_known_flag(prices, products)) < 0.15
 
 
 def test_joins_to_the_answers_split_a_part_number_that_many_products_share(spark, no_broadcasts):
     products = made_up(spark, "products", product_id="n", product="md5(string(n))", url="1000000 + key", active="true")
-    answers = made_up(spark, "responses", part_number="1000000 + n", run_ts="0").selectExpr("*", "1D offer", "true in_stock")
+    fetched = made_up(spark, "responses", part_number="1000000 + n", run_ts="0")
+    answers = fetched.selectExpr("*", "1D AS offer", "true AS in_stock")
     two_runs = spark.range(2).selectExpr("timestamp(id) AS run_ts")
     assert largest_task_share(runs.priced_products(products, answers)) < 0.15
     assert largest_task_share(runs.collection_rejects(products, two_runs, answers)) < 0.15

@@ -206,10 +206,8 @@ def test_breaks_are_found_among_promotions_errors_and_gaps(spark):
         planted[key], change = rng.randrange(21, 100), rng.choice([-1, 1]) * rng.uniform(0.02, 0.2)
         cycle, length, phase = rng.choice([21, 28, 42, 1000]), rng.choice([7, 7, 14]), rng.randrange(42)
         base, depth = rng.uniform(2, 30), rng.choice([0.1, 0.2, 0.25, 0.33, 0.5])
-        amounts = [
-            base * (1 + change * (day >= planted[key])) * (1 - depth * ((day + phase) % cycle < min(length, cycle // 2)))
-            for day in range(120)
-        ]
+        is_promoted = [(day + phase) % cycle < min(length, cycle // 2) for day in range(120)]
+        amounts = [base * (1 + change * (day >= planted[key])) * (1 - depth * is_promoted[day]) for day in range(120)]
         amounts = [amount * 100 if rng.random() < 0.003 else amount for amount in amounts]
         rows += [row for row in daily(key, amounts) if rng.random() > 0.05]
     breaks = values(regular_price_breaks(daily_closes(frame(spark, "prices", rows))), "product_id", "day")

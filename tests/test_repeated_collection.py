@@ -24,7 +24,10 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def collect(spark, store):
-    return lambda rows, **options: collect_prices(reopened(store), [ApiCollector(frame(spark, "responses", rows))], **options)
+    def run(rows, **options):
+        return collect_prices(reopened(store), [ApiCollector(frame(spark, "responses", rows))], **options)
+
+    return run
 
 
 @pytest.fixture
@@ -88,6 +91,14 @@ def test_a_refused_run_is_tried_again_after_the_catalogue_changes(store, collect
     assert reopened(store).read(UNAPPLIED_PRICES).isEmpty()
 
 
+def test_a_run_stored_without_a_record_of_its_products_is_left_alone(spark, store, collect):
+    unversioned = {"source": "api", "retailer": "Varnwick", "run_ts": at("05-01"), "outcome": "inserted"}
+    with store.transaction():
+        store.replace(RUNS, spark.createDataFrame([unversioned], RUNS.schema))
+    assert values(collect([answer(1, "1")], revisit=True).runs, "outcome") == ["already_stored"]
+    assert log_of(store) == [(100, "a", 5)]
+
+
 def test_a_dry_run_reports_without_parsing_again(collect, capsys):
     rehearsal = collect([answer(1, "1")], dry_run=True)
     for report in (rehearsal.runs, rehearsal.missed, rehearsal.unapplied):

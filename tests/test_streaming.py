@@ -92,8 +92,9 @@ def test_a_late_price_brings_in_only_its_own_series(deliver):
     history = [build.price(key, number, f"0{number}-01") for key in "ab" for number in (1, 2, 3, 4)]
     store = deliver(prices.maintain_price_drop_alerts, prices=history)
     late_day = at("02-15").date()
-    starts = store.read(prices.LAST_RIVAL_CLOSES).where("product_id = 'a'").select(*SERIES, F.lit(late_day).alias("first_day"))
-    assert values(prices.closes_in_reach(store, starts, late_day), "product_id", "price") == [("a", 2), ("a", 3), ("a", 4)]
+    late_series = store.read(prices.LAST_RIVAL_CLOSES).where("product_id = 'a'").select(SERIES)
+    in_reach = prices.closes_in_reach(store, late_series.withColumn("first_day", F.lit(late_day)), late_day)
+    assert values(in_reach, "product_id", "price") == [("a", 2), ("a", 3), ("a", 4)]
 
 
 @pytest.mark.parametrize("published", [False, True])

@@ -49,7 +49,8 @@ def runs(part, *bodies):
 @case
 def failing_products():
     priced, unpriced = build.body("1"), build.body(None, "1")
-    fetched = runs("1000001", priced, priced, None, priced, priced) + runs("1000002", priced, None, None, None, unpriced)
+    fetched = runs("1000001", priced, priced, None, priced, priced)
+    fetched += runs("1000002", priced, None, None, None, unpriced)
     fetched += runs("1000003", priced, priced, None, None, None)
     tables = {"products": [*TRACKED, product("c", url="x-1000003"), product("d")], "responses": fetched}
     return tables, "*", [("b", 3, at("05-02"), "no_price", at("05-01")), ("d", 4, at("05-01"), "no_part_number", None)]
@@ -57,7 +58,8 @@ def failing_products():
 
 @case
 def response_lookup():
-    first, last = build.response("1000001", None, response_id=1), build.response("1000001", None, response_id=2, status=500)
+    first = build.response("1000001", None, response_id=1)
+    last = build.response("1000001", None, response_id=2, status=500)
     tables = {"products": TRACKED, "responses": [first, first, last]}
     return tables, "product_id n_answers response_id status", [("a", 2, 2, 500), ("b", 0, None, None)]
 
@@ -82,7 +84,7 @@ def response_schema_drift():
 
 @case
 def promotion_spells():
-    fetched = runs("1000001", build.body("6", "8"), None, build.body("4", "8"), build.body("8", "8"), build.body("7", "8"))
+    fetched = runs("1000001", *(build.body(offer, "8") for offer in ("6", None, "4", "8", "7")))
     expected = [("a", at("05-01"), at("05-03"), at("05-04"), 2, 4, 50), ("a", at("05-05"), at("05-05"), None, 1, 7, 12)]
     return {"products": TRACKED, "responses": fetched}, "*", expected
 
@@ -143,7 +145,8 @@ def live_views():
         "responses": runs("1000001", build.body("3")),
         "product_edits": [build.edit("a", "deactivate", "05-01")],
     }
-    return tables, "stage price n_history", [("aged", None, 1), ("collected", 3, 2), ("edited", None, 2), ("setup", 2, 1)]
+    expected = [("aged", None, 1), ("collected", 3, 2), ("edited", None, 2), ("setup", 2, 1)]
+    return tables, "stage price n_history", expected
 
 
 @case
@@ -157,7 +160,8 @@ def product_match_audit():
         "f": ("Rose Hand Soap 3 x 0.1g", "Rose Hand Soap 0.3g"),
     }
     products = [product(key, product=name, url=f"x-100000{n}") for n, (key, (name, _)) in enumerate(names.items())]
-    listed = [runs(f"100000{n}", build.body("1", name=name), build.body("1")) for n, (_, name) in enumerate(names.values())]
+    bodies = [build.body("1", name=name) for _, name in names.values()]
+    listed = [runs(f"100000{n}", named, build.body("1")) for n, named in enumerate(bodies)]
     expected = [("a", 4 / 7, "match"), ("b", 0.6, "other_pack"), ("c", 1 / 3, "other_item"), ("d", 0.5, "match")]
     expected += [("e", None, "unchecked"), ("f", 0.5, "match")]
     return {"products": products, "responses": sum(listed, [])}, "product_id similarity verdict", expected
@@ -169,7 +173,8 @@ def merge_duplicate_products():
     products += [product("c", url="y-1000001", brand=""), product("d", product="Balm")]
     products += [product("e", product="Balm", brand="Zed"), product("f")]
     log = [price("a", 1, None), price("c", 2, "01-01"), price("c", 2, "01-01"), price("e", 4, "01-01")]
-    expected = [("a", "merged", "b", False, 0, 0), ("b", "survivor", "b", True, 3, 5), ("c", "merged", "b", False, 0, 0)]
+    expected = [("a", "merged", "b", False, 0, 0), ("b", "survivor", "b", True, 3, 5)]
+    expected += [("c", "merged", "b", False, 0, 0)]
     expected += [("d", "held", "d", True, 0, 0), ("e", "held", "e", True, 1, 4), ("f", "single", "f", True, 0, 0)]
     return {"products": products, "prices": log}, "*", expected
 
@@ -201,9 +206,11 @@ def catalog_set_url():
 
 @case
 def catalog_deactivate():
-    edits = [build.edit(key, "deactivate", "05-01") for key in ("a", "b ", "c")] + [build.edit("b", "Deactivate", "05-01")]
-    tables = {"products": [*TRACKED, product("c", active=False)], "product_edits": edits, "prices": [price("a", 1, None)]}
-    return tables, "*", [("a", False, True, 1), ("b", True, False, 0), ("c", False, False, 0)]
+    edits = [build.edit(key, "deactivate", "05-01") for key in ("a", "b ", "c")]
+    edits += [build.edit("b", "Deactivate", "05-01")]
+    tables = {"products": [*TRACKED, product("c", active=False)], "product_edits": edits}
+    expected = [("a", False, True, 1), ("b", True, False, 0), ("c", False, False, 0)]
+    return tables | {"prices": [price("a", 1, None)]}, "*", expected
 
 
 @case
@@ -211,8 +218,12 @@ def incoming_price_check():
     log = [price("a", 9, "04-01", id=1), price("a", 2, "04-01", id=2), price("a", 0, "04-02", id=3)]
     offers = [(2.004, "04-01"), (6.0, "04-03"), (6.01, "04-03"), (0.66, "04-03"), (2.0, "03-31"), (None, "04-03")]
     usual = {"product_id": "a", "omitted": ["retailer", "currency"]}
-    sent = [build.pending(1, row_id=n, price=amount, scraped_at=at(when), **usual) for n, (amount, when) in enumerate(offers)]
-    expected = [(0, 2, "same"), (1, 2, "changed"), (2, 2, "jump"), (3, 2, "jump"), (4, None, "unknown"), (5, 2, "unknown")]
+    sent = [
+        build.pending(1, row_id=n, price=amount, scraped_at=at(when), **usual)
+        for n, (amount, when) in enumerate(offers)
+    ]
+    expected = [(0, 2, "same"), (1, 2, "changed"), (2, 2, "jump"), (3, 2, "jump")]
+    expected += [(4, None, "unknown"), (5, 2, "unknown")]
     return {"prices": log, "pending_prices": sent}, "row_id stored_id verdict", expected
 
 
@@ -220,7 +231,8 @@ def incoming_price_check():
 def orphan_prices():
     sent = [build.pending(1, row_id=n, product_id=key) for n, key in enumerate(["a", "a ", None, "a ", ""])]
     tables = {"products": TRACKED, "pending_prices": sent, "prices": [price("A", 1, "01-01", id=7)]}
-    expected = [("pending_prices", "", 1, 4, None), ("pending_prices", "a ", 2, 1, None), ("prices", "A", 1, 7, at("01-01"))]
+    expected = [("pending_prices", "", 1, 4, None), ("pending_prices", "a ", 2, 1, None)]
+    expected += [("prices", "A", 1, 7, at("01-01"))]
     return tables, "*", expected
 
 
@@ -254,7 +266,8 @@ def run_coverage():
 @case
 def price_changes():
     log = [*daily("a", [4, 4, 0, 2]), price("a", 3, "03-06"), price("a", 9, None)]
-    return {"prices": log}, "previous_at old_price new_price ratio", [(at("03-04"), 4, 2, 0.5), (at("03-06"), 2, 3, 1.5)]
+    expected = [(at("03-04"), 4, 2, 0.5), (at("03-06"), 2, 3, 1.5)]
+    return {"prices": log}, "previous_at old_price new_price ratio", expected
 
 
 @case
@@ -337,7 +350,8 @@ def top_price_movers():
 @case
 def category_price_index():
     log = daily("a", [1, 5, 25.01], step=7) + daily("b", [5, 4, None, 8], step=7)
-    expected = [(day("03-03"), 0, 1, 100), (day("03-10"), 2, 2, 200), (day("03-17"), 0, 1, 200), (day("03-24"), 0, 1, 200)]
+    expected = [(day("03-03"), 0, 1, 100), (day("03-10"), 2, 2, 200)]
+    expected += [(day("03-17"), 0, 1, 200), (day("03-24"), 0, 1, 200)]
     return {"products": TRACKED, "prices": log}, "week n_matched link price_index", expected
 
 
@@ -406,7 +420,8 @@ def brand_price_correlation():
 
 @case
 def retailer_price_spread():
-    log = daily("a", [2, 2], retailer="a") + daily("a", [2], retailer="B", in_stock=None) + daily("a", [5], retailer="C")
+    log = daily("a", [2, 2], retailer="a") + daily("a", [2], retailer="B", in_stock=None)
+    log += daily("a", [5], retailer="C")
     log += daily("a", [1, 1], retailer="D", in_stock=False) + daily("a", [1], retailer="E", currency="EUR")
     return {"prices": log}, "*", [("a", "GBP", day("03-03"), 3, 2, 5, 3, "B")]
 
@@ -431,7 +446,8 @@ def results(request, spark, tmp_path_factory):
 
     def run(name):
         tables, columns, _ = CASES[name]()
-        return values(named_queries()[name](spark.newSession(), write_tables(folder / name, **tables)), *columns.split())
+        data_dir = write_tables(folder / name, **tables)
+        return values(named_queries()[name](spark.newSession(), data_dir), *columns.split())
 
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {name: pool.submit(run, name) for name in CASES if name in selected}
