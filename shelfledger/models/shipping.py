@@ -8,3 +8,7 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Have a module's functions travel with the tasks that call them, instead of being imported there."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# A module that travels whole takes its imports along, and this function is one of them.
+ship_with_tasks(__name__)
