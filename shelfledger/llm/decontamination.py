@@ -5,11 +5,13 @@ length" (2006). If n characters of an item align to a document with k edits, the
 n + 1 - q(k + 1) character q-grams, all within k + 1 neighbouring diagonals. So only diagonal bands with
 that many shared q-grams need an alignment, and no match is lost.
 
-The benchmark is broadcast in blocks of a bounded size. Documents are scanned once per block, never shuffled.
+The benchmark is broadcast one bounded block at a time, and documents are searched where they are read.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import bounds_of, code_points, expand, owners, run_starts, slices
-from shelfledger.llm.corpus import broadcast_model, map_texts, whole_text
+from shelfledger.llm.corpus import broadcast_model, document_key, map_texts, whole_text
+from shelfledger.sources.scratch import measured
 
 BLOCK_CHARS = 2_000_000
 
@@ -80,22 +83,37 @@ def find_leaks(
     Null ids are kept, repeated documents each get their row, and other columns are ignored. An empty
     benchmark finds nothing, and no documents give no rows.
     """
-    return docs.select("doc_id", _leaks(benchmark, rule, block_chars).alias("leaks"))
+    searched, leaks = _search(docs, benchmark, rule, block_chars)
+    return searched.select("doc_id", F.array_sort(leaks).alias("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return docs.where(F.size(_leaks(benchmark, rule, block_chars)) == 0)
+    searched, leaks = _search(docs, benchmark, rule, block_chars)
+    return searched.where(F.size(leaks) == 0).drop(*searched.columns[len(docs.columns) :])
 
 
-def _leaks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Column:
-    def search(items: list) -> Column:
+def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> tuple[DataFrame, Column]:
+    """The documents and their leaks. Each block but the last has a scan of its own, whose findings are joined on."""
+
+    def leaks_of(items: list) -> Column:
         index = broadcast_model(benchmark.sparkSession, _ItemIndex(items, rule))
         return map_texts("text", lambda texts: index.value.search(texts), _LEAKS)
 
-    return F.array_sort(F.concat(F.array().cast(_LEAKS), *map(search, _blocks(benchmark, block_chars))))
+    name, findings = f"leaks_{uuid.uuid4().hex}", []
+    leaks = no_leaks = F.array().cast(_LEAKS)
+    for items in _blocks(benchmark, block_chars):
+        if leaks is not no_leaks:
+            found = docs.select(document_key().alias(f"{name}_of"), leaks.alias(name))
+            findings.append(measured(found.where(F.size(name) > 0)))
+        leaks = leaks_of(items)
+    if not findings:
+        return docs, leaks
+    earlier = reduce(DataFrame.union, findings).groupBy(f"{name}_of").agg(F.flatten(F.collect_set(name)).alias(name))
+    joined = docs.join(measured(earlier), document_key() == F.col(f"{name}_of"), "left")
+    return joined, F.concat(F.coalesce(name, no_leaks), leaks)
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list]:

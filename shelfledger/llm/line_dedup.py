@@ -17,15 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays
-from shelfledger.llm.corpus import broadcast_model, ids_and_texts, map_texts, whole_text
+from shelfledger.llm.corpus import broadcast_model, document_key, ids_and_texts, map_texts, whole_text
 from shelfledger.llm.cuckoo import CuckooFilter
 from shelfledger.operators.skew import MAX_BROADCAST_BYTES, join_summary
 from shelfledger.sources.scratch import measured
 
 # A line is known by the two halves of a 128-bit hash. The first picks its shard, the second goes into the filter.
 _KEY = ["high", "low"]
+_KEYS = "array<struct<high: long, low: long>>"
 _TABLES = {
-    "members": "doc_id long, text_hash long, lines array<struct<high: long, low: long>>",
+    "members": f"doc_id long, text_hash long, lines {_KEYS}",
     "counts": "high long, low long, change long",
     "crossings": "high long, low long, change long",
     "filters": "shard long, table binary",
@@ -80,7 +81,7 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """The index with these documents too."""
-        lines = map_texts("text", _distinct_keys, "array<struct<high: long, low: long>>")
+        lines = map_texts("text", _distinct_keys, _KEYS)
         arriving = ids_and_texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
         known = self.members.select(F.struct("doc_id", "text_hash").alias("known"))
         added = measured(
@@ -146,15 +147,15 @@ class LineIndex:
             return None
         filters = {shard: CuckooFilter(table, self.fingerprint_bytes) for shard, table in self.filters.collect()}
         shared = broadcast_model(docs.sparkSession, sieve := _Sieve(filters, self.n_shards, frozenset()))
-        suspects = map_texts("text", lambda texts: shared.value.suspects(texts), "array<struct<high: long, low: long>>")
+        suspects = map_texts("text", lambda texts: shared.value.suspects(texts), _KEYS)
         suspects = docs.select(suspects.alias("lines")).select(F.inline("lines")).distinct()
         most = max_bytes // 256
         innocent = suspects.join(_balances(self.crossings), _KEY, "left_anti").orderBy(_KEY).limit(most + 1).collect()
         return sieve._replace(innocent=frozenset(map(tuple, innocent))) if len(innocent) <= most else None
 
     def _strip_by_join(self, docs: DataFrame, name: str) -> DataFrame:
-        document = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
-        keys = map_texts("text", _all_keys, "array<struct<high: long, low: long>>")
+        document = document_key()
+        keys = map_texts("text", _all_keys, _KEYS)
         lines = (
             docs.select(document.alias("document"), keys.alias("keys"))
             .select("document", F.posexplode("keys").alias("line", "key"))
