@@ -7,6 +7,7 @@ Nothing is shuffled.
 """
 
 import base64
+import functools
 import heapq
 import itertools
 import os
@@ -51,9 +52,10 @@ WITH RECURSIVE tokens(word, start, stop, token, follower, settled) AS (
 SELECT word, token FROM tokens WHERE settled ORDER BY word, start
 """
 
+# One sort ahead of the aggregation is far cheaper than a sort per text, and a single thread keeps its order.
 DECODED_TEXTS = """
-SELECT doc, count(*) AS n_tokens, unhex(string_agg(hex, '' ORDER BY position)) AS decoded
-FROM doc_tokens JOIN pieces USING (token)
+SELECT doc, count(*) AS n_tokens, unhex(string_agg(hex, '')) AS decoded
+FROM (SELECT doc, hex FROM doc_tokens JOIN pieces USING (token) ORDER BY position)
 GROUP BY doc
 """
 
@@ -149,7 +151,7 @@ class _Codec:
 
     def __init__(self, tables: _Tables, database: duckdb.DuckDBPyConnection):
         self._database, self._ranks = database, tables.vocabulary.ranks
-        self._split = regex.compile(tables.vocabulary.pattern).findall
+        self._split = functools.partial(regex.compile(tables.vocabulary.pattern).findall, concurrent=False)
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         database.from_arrow(tables.pieces).create("pieces")
         database.from_arrow(tables.merges).create("merges")
