@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.jobs.collectors import Collector, version_of
+from shelfledger.jobs.concurrency import together
 from shelfledger.jobs.price_log import Appended, add_to_log
 from shelfledger.jobs.run_record import (
     RUN_COLUMNS,
@@ -122,15 +123,21 @@ def collect_prices(
         others = store.read(table, days).join(due, RUN_KEY, "left_anti")
         return store.replace(table, others.unionByName(rows), days).join(due, RUN_KEY, "left_semi")
 
+    accepted = decided.where("outcome = 'inserted' AND stored IS NULL")
+    all_runs = store.read(RUNS).join(due, RUN_KEY, "left_anti").unionByName(_running_totals(judged))
     with store.transaction():
-        added = store_run_prices(store, decided.where("outcome = 'inserted' AND stored IS NULL"), is_streamed=False)
-        store.replace(RUNS, store.read(RUNS).join(due, RUN_KEY, "left_anti").unionByName(_running_totals(judged)))
-        missed, unapplied = renew(MISSED_PRODUCTS, missed), renew(UNAPPLIED_PRICES, unapplied)
+        added, stored_missed, stored_unapplied, _ = together(
+            store.spark,
+            lambda: store_run_prices(store, accepted, is_streamed=False),
+            lambda: renew(MISSED_PRODUCTS, missed),
+            lambda: renew(UNAPPLIED_PRICES, unapplied),
+            lambda: store.replace(RUNS, all_runs),
+        )
 
     log.info("stored %d prices", len(added.ids))
     if not store.read(UNAPPLIED_PRICES, days).isEmpty():
         log.warning("some prices were refused or conflict; see the tables %s and %s", RUNS.name, UNAPPLIED_PRICES.name)
-    return Collection(runs, missed, unapplied, added, collectors)
+    return Collection(runs, stored_missed, stored_unapplied, added, collectors)
 
 
 def append_batches(store: Store, pending: DataFrame, defaults: Defaults = DEFAULTS) -> tuple[Appended, DataFrame]:

@@ -1,6 +1,6 @@
 """Steps that jobs share: how rows enter and leave the price log. None of them commits."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger import schemas
 from shelfledger.functions.dates import utc_day
+from shelfledger.jobs.concurrency import together
 from shelfledger.operators import views
 from shelfledger.operators.sequences import number_rows
 from shelfledger.operators.skew import shuffle_partitions, spread
@@ -43,13 +44,22 @@ def last_price_id(store: Store) -> int:
     return store.properties[_LAST_PRICE_ID]
 
 
-def add_to_log(store: Store, observations: DataFrame, order: Sequence[str]) -> Appended:
-    """Give valid observations the next ids, in ``order``, and append them. No rows means no files."""
+def add_to_log(
+    store: Store,
+    observations: DataFrame,
+    order: Sequence[str],
+    record: Callable[[DataFrame], object] = lambda numbered: None,
+) -> Appended:
+    """Give valid observations the next ids, in ``order``, and append them. No rows means no files.
+
+    ``record`` is given the numbered observations, and may write them to another table at the same time.
+    """
     last_id = last_price_id(store)
     numbered, count = number_rows(observations, order, "id", last_id)
     # Rows numbered by time lie in ranges of few days each, and are written straight from those.
-    placed = (numbered if order[0] == "scraped_at" else _in_blocks(numbered, count)).select(PRICES.schema.names)
-    rows = store.append(PRICES, placed, regroup=False) if count else placed
+    rows = placed = (numbered if order[0] == "scraped_at" else _in_blocks(numbered, count)).select(PRICES.schema.names)
+    if count:
+        rows, _ = together(store.spark, lambda: store.append(PRICES, placed, regroup=False), lambda: record(numbered))
     store.properties[_LAST_PRICE_ID] = last_id + count
     return Appended(rows, numbered.drop(*schemas.OBSERVATION), range(last_id + 1, last_id + count + 1))
 
@@ -60,11 +70,10 @@ def rewrite_log(store: Store, remaining: DataFrame, days: Sequence[str]) -> None
     store.replace(PRICES, remaining, days)
 
 
-def remove_from_log(store: Store, rows: DataFrame) -> list[str]:
-    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days, and return those days."""
+def remove_from_log(store: Store, rows: DataFrame) -> None:
+    """Take rows (``id``, ``scraped_at``) out of the log, rewriting only their days."""
     if days := PRICES.partitions_of(rows):
         rewrite_log(store, store.read(PRICES, days).join(rows, "id", "left_anti"), days)
-    return days
 
 
 def _in_blocks(numbered: DataFrame, count: int) -> DataFrame:

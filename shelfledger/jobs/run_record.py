@@ -9,9 +9,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.jobs.price_log import Appended, add_to_log, remove_from_log
+from shelfledger.jobs.concurrency import together
+from shelfledger.jobs.price_log import Appended, add_to_log, rewrite_log
 from shelfledger.schemas import BIGINT, BOOLEAN, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
 from shelfledger.sources.store import Store, Table, by_day
+from shelfledger.sources.tables import PRICES
 
 RUN_COLUMNS = {"source": STRING, "retailer": STRING, "run_ts": TIMESTAMP}
 RUN_KEY = list(RUN_COLUMNS)
@@ -38,16 +40,17 @@ def differs_from_stored() -> Column:
 
 def store_run_prices(store: Store, observations: DataFrame, is_streamed: bool) -> Appended:
     """Append valid observations, which carry their ``source``, to the log and to the record."""
-    entry = F.struct("retailer", F.col("scraped_at").alias("run_ts"), "product_id", "price", "in_stock")
-    rows = observations.select("source", *OBSERVATION, entry.alias("entry"))
-    added = add_to_log(store, rows, ["scraped_at", "source", "retailer", "product_id"])
-    if added.ids:
-        entries = added.origins.select("source", "id", "entry.*", F.lit(is_streamed).alias("is_streamed"))
+
+    def record(numbered: DataFrame) -> None:
+        entries = numbered.withColumns({"run_ts": F.col("scraped_at"), "is_streamed": F.lit(is_streamed)})
         store.append(RUN_PRICES, entries, regroup=False)
-    return added
+
+    order = ["scraped_at", "source", "retailer", "product_id"]
+    return add_to_log(store, observations.select("source", *OBSERVATION), order, record)
 
 
 def withdraw_run_prices(store: Store, rows: DataFrame) -> None:
     """Take rows (``id``, ``scraped_at``) out of the log and the record."""
-    if days := remove_from_log(store, rows):
-        store.replace(RUN_PRICES, store.read(RUN_PRICES, days).join(rows, "id", "left_anti"), days)
+    if days := PRICES.partitions_of(rows):
+        log, record = (store.read(table, days).join(rows, "id", "left_anti") for table in (PRICES, RUN_PRICES))
+        together(store.spark, lambda: rewrite_log(store, log, days), lambda: store.replace(RUN_PRICES, record, days))

@@ -8,7 +8,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(location)
 

@@ -62,6 +62,10 @@ class Table:
     schema: StructType
     partitioning: Partitioning | None = None
 
+    def typed(self, template: str) -> list[str]:
+        """SQL for each column: the template, filled in with the column's name, cast to its type."""
+        return [f"CAST({template.format(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows fall into: one short name per folder."""
         return sorted(name for (name,) in rows.select(self.partitioning.value()).distinct().collect())
@@ -225,7 +229,7 @@ class Store:
         """Write rows to a new folder, and return where each partition went, relative to the root."""
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
         target = self._locate(folder)
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
+        rows = rows.selectExpr(table.typed("`{}`"))
         if table.partitioning is None:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
@@ -238,8 +242,7 @@ class Store:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
+            return self.spark.range(0).selectExpr(table.typed("NULL")).limit(0)
         return self.spark.read.schema(table.schema).parquet(*map(self._locate, folders))
 
     def _read_clone(self, table: Table) -> DataFrame:

@@ -56,19 +56,23 @@ def ingest_responses(
         delivered = measured(with_stored_price(offers))
         days = answers.partitions_of(delivered)
         earlier = store.read(answers, days)
-        winners = store.append(answers, _new_winners(delivered, earlier))
+        winners = store.append(answers, _new_winners(delivered, earlier), regroup=False)
+        _update_log(store, _prices_in_question(earlier, winners), days, retailer, currency)
 
-        recorded = recorded_prices(store, days).where((F.col("source") == API) & (F.col("retailer") == retailer))
-        compared = _prices_in_question(earlier, winners).join(recorded.drop("source", "retailer"), _KEY, "left")
-        is_outdated = differs_from_stored() & F.col("stored.is_streamed")
-        is_wanted = F.col("price").isNotNull() & (F.col("stored").isNull() | is_outdated)
-        changes = measured(compared.where(is_outdated | is_wanted)).withColumnRenamed("run_ts", "scraped_at")
+    drain(decode(responses), root, answers.name, merge)
 
-        withdraw_run_prices(store, changes.where(is_outdated).select("stored.id", "scraped_at"))
-        labels = {"source": F.lit(API), "retailer": F.lit(retailer), "currency": F.lit(currency)}
-        store_run_prices(store, changes.where(is_wanted).withColumns(labels), is_streamed=True)
 
-    drain(decode(responses), root, answers.name, merge)
+def _update_log(store: Store, prices: DataFrame, days: list[str], retailer: str, currency: str) -> None:
+    """Withdraw the streamed rows that these prices contradict, and add the prices that have no row."""
+    recorded = recorded_prices(store, days).where((F.col("source") == API) & (F.col("retailer") == retailer))
+    compared = prices.join(recorded.drop("source", "retailer"), _KEY, "left")
+    is_outdated = differs_from_stored() & F.col("stored.is_streamed")
+    is_wanted = F.col("price").isNotNull() & (F.col("stored").isNull() | is_outdated)
+    changes = measured(compared.where(is_outdated | is_wanted)).withColumnRenamed("run_ts", "scraped_at")
+
+    withdraw_run_prices(store, changes.where(is_outdated).select("stored.id", "scraped_at"))
+    labels = {"source": F.lit(API), "retailer": F.lit(retailer), "currency": F.lit(currency)}
+    store_run_prices(store, changes.where(is_wanted).withColumns(labels), is_streamed=True)
 
 
 def _new_winners(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def _new_winners(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
     former = rivals.groupBy(_KEY).agg(F.max(F.struct("response_id", "overflow")).alias("former"))
     change = F.col("overflow").cast("int") - F.zeroifnull(F.col("former.overflow").cast("int"))
     winners = delivered.join(former, _KEY, "left").where("former IS NULL OR response_id > former.response_id")
-    return winners.withColumn("overflow_change", change)
+    return winners.withColumn("overflow_change", change).drop("former")
 
 
 def _prices_in_question(earlier: DataFrame, winners: DataFrame) -> DataFrame:
