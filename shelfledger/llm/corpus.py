@@ -15,6 +15,8 @@ from shelfledger.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -22,7 +24,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a corpus folder, dealt over all cores if their files are too few to occupy them."""
+    """The documents of a corpus folder, dealt over all cores if their files are too few to occupy them.
+
+    Unless the session says otherwise, Arrow batches are also limited to 8 MB: each task holds several copies of one.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 8 << 20)
     docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     if docs.rdd.getNumPartitions() <= cores and len(docs.inputFiles()) < cores:
         return docs.repartition(cores)
