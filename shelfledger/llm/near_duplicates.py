@@ -29,9 +29,11 @@ from shelfledger.operators.components import connected_components
 from shelfledger.operators.skew import join_summary, spread
 from shelfledger.sources.scratch import measured
 
+_CHUNK_BYTES = 1 << 17
 _LINKS_PER_TASK = 1_000_000
 _NODE_WEIGHT = 500
-_COLUMNS_AT_ONCE = 2048
+_COLUMNS_AT_ONCE = 512
+_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return band_keys(shingle_bags(texts, similarity.shingle_words), similarity.bands, similarity.rows)
 
     docs = ids_and_texts(docs).withColumn("fingerprint", _fingerprint())
-    buckets = map_texts("text", sketch, "array<long>", chunk_bytes=1 << 17)
+    buckets = map_texts("text", sketch, "array<long>", _CHUNK_BYTES)
     rows = measured(docs.select("doc_id", "fingerprint", buckets.alias("buckets")))
     nodes = measured(
         rows.groupBy("fingerprint")
@@ -138,7 +140,7 @@ def _links_to_pivots(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         sizes = pc.binary_length(ours).to_numpy() + pc.binary_length(theirs).to_numpy()
         bags = (
             [shingle_bags(side[part], similarity.shingle_words) for side in (ours, theirs)]
-            for part in arrays.slices(sizes, arrays.CHUNK_BYTES)
+            for part in arrays.slices(sizes, _CHUNK_BYTES)
         )
         return pa.array(np.concatenate([similarities(*pair) for pair in bags]))
 
@@ -168,13 +170,9 @@ def _contenders(unsettled: DataFrame, texts: DataFrame, similarity: Similarity)
     At threshold t, both ends of a link share t of their shingles, and the smaller end 2t / (1 + t) of them.
     A node that could be the smaller end is ``strong``.
     """
-
-    def units(some: pa.Array) -> pa.Array:
-        values, bounds = shingle_bags(some, similarity.shingle_words).units()
-        return arrays.lists_of(values.view(np.int64), bounds)
-
+    units = map_texts("text", lambda some: _units(some, similarity), "array<long>", _CHUNK_BYTES)
     members = unsettled.select("node", "class").distinct().join(texts, "node")
-    bags = measured(members.select("node", "class", map_texts("text", units, "array<long>").alias("units")))
+    bags = measured(members.select("node", "class", units.alias("units")))
     held = bags.select("node", "class", F.size("units").alias("size"), F.explode("units").alias("unit"))
     widespread = held.groupBy("unit").agg((F.min("class") < F.max("class")).alias("crosses")).where("crosses")
     share, threshold = F.col("count") / F.col("size") + 1e-9, similarity.threshold
@@ -219,17 +217,16 @@ def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similar
     return tiles.applyInArrow(lambda tile: _compare_tile(tile, similarity), "node long, parent long")
 
 
+def _units(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    values, bounds = shingle_bags(texts, similarity.shingle_words).units()
+    return arrays.lists_of(values.view(np.int64), bounds)
+
+
 def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Count the overlaps of two blocks by matrix products over the shingles that occur in several classes."""
-    units, bounds = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words).units()
-    classes, sizes = tile["class"].to_numpy(), np.diff(bounds)
+    classes = tile["class"].to_numpy()
     ours, theirs = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-
-    order = np.argsort(units)
-    row, is_new = arrays.owners(bounds)[order], arrays.run_starts(units[order])
-    unit = np.cumsum(is_new) - 1
-    crosses = np.bincount(unit, arrays.run_starts(classes[row]) & ~is_new)[unit] > 0
-    row, column = row[crosses], np.cumsum(is_new[crosses]) - 1
+    row, column, sizes = _crossing_units(tile["text"].combine_chunks(), classes, similarity)
 
     shared = np.zeros((len(ours), len(theirs)))
     for first in range(0, column.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
@@ -237,8 +234,26 @@ def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         holds = np.zeros((len(tile), column[part][-1] - first + 1), np.float32)
         holds[row[part], column[part] - first] = 1
         shared += holds[ours] @ holds[theirs].T
-    left, right = np.nonzero(shared / (sizes[ours, None] + sizes[theirs] - shared) >= similarity.threshold)
-    return _stars(classes[ours[left]], classes[theirs[right]])
+
+    # In a tile of near copies nearly every pair is linked, so links are contracted a few rows at a time.
+    links = []
+    for rows in np.array_split(np.arange(len(ours)), len(ours) // _ROWS_AT_ONCE + 1):
+        union = sizes[ours[rows], None] + sizes[theirs] - shared[rows]
+        left, right = np.nonzero(shared[rows] / union >= similarity.threshold)
+        links.append(_stars(classes[ours[rows[left]]], classes[theirs[right]]))
+    return _stars(*(ends.to_numpy() for ends in pa.concat_tables(links).columns))
+
+
+def _crossing_units(texts: pa.Array, classes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """Which text holds which of the shingles that occur in several classes, by shingle, and each text's size."""
+    parts = [_units(texts[part], similarity) for part in arrays.text_slices(texts, _CHUNK_BYTES)]
+    units, bounds = arrays.flat_lists(pa.chunked_array(parts))
+    order = np.argsort(units)
+    row, is_new = arrays.owners(bounds)[order], arrays.run_starts(units[order])
+    heads = np.flatnonzero(is_new)
+    crosses = np.logical_or.reduceat(arrays.run_starts(classes[row]) & ~is_new, heads)
+    crosses = np.repeat(crosses, np.diff(heads, append=len(row)))
+    return row[crosses], np.cumsum(is_new[crosses]) - 1, np.diff(bounds)
 
 
 def _stars(ends: np.ndarray, other_ends: np.ndarray) -> pa.Table:
