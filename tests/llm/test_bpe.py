@@ -10,7 +10,7 @@ import tiktoken
 from shelfledger.llm import bpe
 from tests.llm.rows import by_id, documents, odd_documents, prose, table
 
-PIECES = [*"aab  \n\t'sstll01.,!é", "\r\n", "\x00", "\x1c", "\x85", "\xa0", " ", "́", "中", "😀", "½", "'re"]
+PIECES = [*"aab  \n\t'sstll01.,!é", "\r\n", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "\u0301", "中", "😀", "½", "'re"]
 
 
 @pytest.fixture(scope="module")

@@ -28,7 +28,7 @@ def test_rules_at_their_boundaries(spark):
         "passwd=" + "z" * 11 + " secret:" + "z" * 12,
         "token=secret: " + "z" * 12,
         "AKIA" + "Z" * 13 + " AKIA" + "Z" * 14,
-        "f" * 15 + " " + "F" * 16 + " toKen=" + "z" * 12 + " token\t=" + "z" * 12,
+        "f" * 15 + " " + "F" * 16 + " to\u212aen=" + "z" * 12 + " token\t=" + "z" * 12,
     ]
     assert spans(scan_secrets(documents(spark, texts))) == [
         [("assign", 15, 31), ("hex", 15, 31)],
