@@ -49,7 +49,7 @@ def test_one_file_with_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path)
 
 @pytest.mark.parametrize("records", ['5" tube,"a\nb"\nc,"d""\n""",e"f\n"g"h"\nlast', '"never\nclosed,\nx', "\n\n"])
 def test_ranges_of_any_size_give_every_record_once(records):
-    content = f'﻿\r\n"h\n1",h2\n{records}'.encode()
+    content = f'\ufeff\r\n"h\n1",h2\n{records}'.encode()
     for size in range(1, len(content) + 1):
         file, is_quoted, found = io.BytesIO(content), False, ""
         for start in range(0, len(content), size):
