@@ -35,8 +35,9 @@ _SPACER = _SYMBOLS + len(LOOKALIKES)
 _KINDS = _SPACER + 1
 _NOT_REPEATED, _DOUBLED, _STRETCHED = range(3)
 
-# Costs are negative log probabilities, in hundredths.
-_LOOKALIKE_COST, _SPACER_COST, _DOUBLED_COST, _STRETCHED_COST = 150, 30, 500, 30
+# Costs are negative log probabilities, in hundredths. Among spaced-out letters, few spacers really end a word.
+_LOOKALIKE_COST, _DOUBLED_COST, _STRETCHED_COST = 150, 900, 30
+_SPACER_COST, _WORD_BREAK_COST = 30, 300
 _NOTHING, _ITSELF = -1, 0
 _LONGEST_LATTICE = 64
 
@@ -164,7 +165,7 @@ def _arcs() -> tuple[np.ndarray, np.ndarray]:
     arcs = []
     for observation in range(3 * _KINDS):
         repetition, kind = divmod(observation, _KINDS)
-        own = [(_plain_symbol(kind), 0, _ITSELF)]
+        own = [(_plain_symbol(kind), _WORD_BREAK_COST if kind == _SPACER else 0, _ITSELF)]
         if kind == _SPACER:
             own.append((_NOTHING, _SPACER_COST, _NOTHING))
         elif kind >= _SYMBOLS:
