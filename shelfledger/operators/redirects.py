@@ -25,7 +25,7 @@ def resolve_urls(products: DataFrame, redirects: DataFrame, max_hops: int = MAX_
     is_resolved = state.isin("direct", "moved")
     # Products without a URL would all meet in one partition of the join, so they go around it.
     has_url = F.coalesce("url", F.lit("")) != ""
-    followed = products.where(has_url).join(chains, "url", "left")
+    followed = salted_lookup(products.where(has_url), chains, ["url"], salt_by="product_id")
     return followed.unionByName(products.where(~has_url), allowMissingColumns=True).select(
         "product_id",
         state.alias("state"),

@@ -1,5 +1,6 @@
 """Joins and checks that keep one very large key from landing on one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BUCKETS_PER_PARTITION = 16
+_SALTS_PER_TASK = 4
 _BYTES_PER_BROADCAST_ROW = 64
 
 
@@ -34,6 +36,12 @@ def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fewer than two buckets per task can come back as hot. Small groups that share a bucket with an
     oversized one are treated like it, which costs a little time and changes nothing.
     """
+    bucket, shares = _hot_buckets(rows, keys)
+    return bucket.isin(list(shares)) if shares else None
+
+
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, float]]:
+    """Each row's hash bucket, and the share of all rows that each oversized bucket holds."""
     partitions = shuffle_partitions(rows)
     bucket_bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
     bucket = F.shiftrightunsigned(F.xxhash64(*keys), 64 - bucket_bits)
@@ -41,11 +49,11 @@ def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     profile = sizes.agg(
         F.collect_list(F.when(F.col("count") > floor, F.struct("bucket", "count"))).alias("large"),
-        (F.sum("count") / (2 * partitions)).alias("largest_allowed"),
+        F.sum("count").alias("total"),
     )
-    oversized = F.filter("large", lambda large: large["count"] > F.col("largest_allowed"))
-    hot_buckets = profile.select(F.sort_array(oversized["bucket"])).first()[0]
-    return bucket.isin(hot_buckets) if hot_buckets else None
+    oversized = F.filter("large", lambda large: large["count"] > F.col("total") / (2 * partitions))
+    counts, total = profile.select(F.sort_array(oversized), "total").first()
+    return bucket, {number: count / total for number, count in counts}
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,12 +70,15 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_b
     """Join rows to a table with few rows per key, spreading the rows of any oversized key over all tasks.
 
     Adaptive execution goes by compressed sizes, and so overlooks a hot key whose rows are narrow and alike.
-    Here rows are counted instead, which scans their keys once more. Only hot keys are repeated in the table.
+    Here rows are counted instead, which scans their keys once more. Only hot keys are repeated in the table,
+    each in proportion to its rows, so a large table grows by less than half however many keys are hot.
     """
-    is_hot = find_hot_rows(rows, keys)
-    if is_hot is None:
+    bucket, shares = _hot_buckets(rows, keys)
+    if not shares:
         return rows.join(table, list(keys), how)
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1).cast("bigint")
+    wanted = [math.ceil(min(_SALTS_PER_TASK * share, 1) * shuffle_partitions(rows)) for share in shares.values()]
+    by_bucket = F.map_from_arrays(F.lit(list(shares)).cast("array<bigint>"), F.lit(wanted))
+    salts = F.when(bucket.isin(list(shares)), by_bucket[bucket]).otherwise(1).cast("bigint")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

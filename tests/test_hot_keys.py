@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.operators import matching, runs, validation, views
+from shelfledger.operators import matching, redirects, runs, validation, views
 from shelfledger.operators.sequences import in_sequence, number_rows, stretches
 from shelfledger.operators.skew import (
     MIN_HOT_ROWS_SETTING,
@@ -19,6 +19,7 @@ from shelfledger.operators.skew import (
 from shelfledger.schemas import INPUT_TABLES, LOG_ORDER
 from tests import builders as build
 from tests.builders import frame, values
+from tests.task_log import UNAIDED, largest_shuffle_read
 
 
 @pytest.fixture
@@ -166,3 +167,31 @@ def test_a_name_that_a_third_of_the_products_share_is_matched_on_many_tasks(spar
     usual = {"brand": "''", "category": "''", "active": "true", "type": "if(n = 0, 'competitor', 'own')"}
     matches = matching.comparable_products(made_up(spark, "products", product_id="n", product="key", **usual))
     assert largest_task_share(matches, of="rival_id IS NOT NULL") < 0.3
+
+
+def test_the_event_log_shows_a_hot_key_that_nothing_splits(spark, configure, tmp_path):
+    configure(UNAIDED)
+    prices, products = made_up(spark, "prices", product_id="key"), made_up(spark, "products", product_id="n")
+    assert largest_shuffle_read(spark, tmp_path, lambda: prices.join(products, "product_id", "left_semi")) > 10_000
+
+
+def test_many_hot_keys_do_not_multiply_the_table(spark, configure, tmp_path):
+    configure(UNAIDED)
+    prices, products = made_up(spark, "prices", id="n", product_id="n % 24"), made_up(spark, "products", product_id="n")
+    joined = salted_lookup(prices, products.select("product_id"), ["product_id"], salt_by="id", how="inner")
+    assert joined.count() == 30_000
+    assert largest_shuffle_read(spark, tmp_path, lambda: joined) < 2 * 3750
+
+
+def test_no_task_gathers_the_page_that_a_third_of_the_urls_lead_to(spark, configure, tmp_path):
+    configure(UNAIDED)
+    products = made_up(spark, "products", product_id="n", url="key")
+    hops = made_up(spark, "redirects", redirect_id="n", from_url="n", to_url="concat('moved/', key)", seen_at="0")
+    # An even share of both tables is 3,750 rows, and the hot page alone has 10,000.
+    assert largest_shuffle_read(spark, tmp_path, lambda: redirects.resolve_urls(products, hops)) < 1.5 * 3750
+
+
+def test_no_task_gathers_a_duplicate_group_of_a_third_of_the_products(spark, configure, tmp_path):
+    configure(UNAIDED)
+    products = made_up(spark, "products", product_id="n", product="concat('item ', key)")
+    assert largest_shuffle_read(spark, tmp_path, lambda: matching.duplicate_product_groups(products)) < 5000
