@@ -1,5 +1,6 @@
 """The corpus tables, and the Spark plumbing that the operators share."""
 
+import math
 import pickle
 from collections.abc import Callable
 
@@ -79,6 +80,22 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int = 96) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored
 
 
+def may_be_drawn(draw: Column, size: int, count: int) -> Column:
+    """Whether a 64-bit hash can be among the ``size`` lowest of ``count`` hashes.
+
+    Little more than ``size`` of them pass, and the chance that fewer do is under one in a trillion.
+    """
+    return (draw / 2.0**64 + 0.5) * count <= size + 10 * math.sqrt(size) + 50
+
+
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``draw``, which is a 64-bit hash of a unique key.
+
+    A plain top-k would send ``size`` rows of every partition to one task, so the rows are thinned out first.
+    """
+    return rows.where(may_be_drawn(draw, size, rows.count())).orderBy(draw).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct ``text`` and ``label`` of at most ``max_examples`` labelled ids, chosen by a hash of the id.
 
@@ -92,7 +109,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = hash_sample(agreed.select("doc_id", "label"), F.xxhash64("doc_id"), max_examples)
     if max_examples * 32 <= MAX_BROADCAST_BYTES:
         chosen = F.broadcast(chosen)
     examples = ids_and_texts(docs).join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))

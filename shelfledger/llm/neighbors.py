@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm import arrays
 from shelfledger.llm.centroids import CentroidGraph, Probe, balanced_centroids, closure
-from shelfledger.llm.corpus import broadcast_model
+from shelfledger.llm.corpus import broadcast_model, hash_sample
 from shelfledger.operators.skew import shuffle_partitions
 from shelfledger.sources.scratch import measured
 
@@ -176,8 +176,7 @@ class _Layout(NamedTuple):
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    drawn = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size)
-    return drawn.toArrow()
+    return hash_sample(vectors.select("vec_id", "embedding"), F.xxhash64("vec_id", F.lit(seed)), size).toArrow()
 
 
 def _matrix(embeddings: pa.Array, width: int = 0) -> np.ndarray:
