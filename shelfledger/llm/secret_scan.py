@@ -7,17 +7,17 @@ secrets leave the scan, never their values.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.automata import CLASSES, Automaton, infer_automaton
-from shelfledger.llm.corpus import map_texts
+from shelfledger.llm.corpus import map_texts, may_be_drawn
 from shelfledger.sources.scratch import measured
 
 
@@ -118,14 +118,18 @@ def _describe(value: Column) -> list[Column]:
 
 def _learn_formats(examples: DataFrame, max_examples: int) -> FormatModel:
     """A value counts once, and as ordinary only if it is labelled nowhere."""
-    distinct = examples.groupBy("value_hash", "shape").agg(F.max("format").alias("format"))
-    draw = F.row_number().over(Window.partitionBy("format").orderBy("value_hash"))
-    sample = distinct.where(F.length("shape") <= _LONGEST_EXAMPLE).withColumn("draw", draw)
-    shapes = defaultdict(dict)
-    for name, shape, count in sample.where(F.col("draw") <= max_examples).groupBy("format", "shape").count().collect():
-        shapes[name][shape] = count
-    ordinary = infer_automaton(shapes.pop(None, {}))
-    return FormatModel({name: infer_automaton(counts) for name, counts in shapes.items()}, ordinary)
+    short = examples.where(F.length("shape") <= _LONGEST_EXAMPLE)
+    distinct = short.groupBy("value_hash", "shape").agg(F.max("format").alias("format"))
+    is_shortlisted = F.lit(False)
+    for name, count in distinct.groupBy("format").count().collect():
+        is_shortlisted |= F.col("format").eqNullSafe(name) & may_be_drawn(F.col("value_hash"), max_examples, count)
+
+    shapes = defaultdict(list)
+    for _, shape, name in sorted(distinct.where(is_shortlisted).collect()):
+        shapes[name].append(shape)
+    automata = {name: infer_automaton(Counter(shapes[name][:max_examples])) for name in {None, *shapes}}
+    ordinary = automata.pop(None)
+    return FormatModel(automata, ordinary)
 
 
 def _judge(matches: list[dict], model: FormatModel, min_log_ratio: float) -> list[tuple]:
