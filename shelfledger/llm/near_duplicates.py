@@ -5,7 +5,7 @@ never listed, because one bucket may hold a third of the corpus. Instead:
 
 1. Each node is verified against one pivot, the most central node of its buckets. That joins most copies.
 2. Where a pivot's buckets still hold several classes, nodes are ruled out if too few of their shingles occur
-   in any other class. That clears documents which merely share a passage.
+   in any other class, even for the best partner there. That clears documents which merely share a passage.
 3. The rest are compared exactly, in tiles of a bounded size that return only links which join classes.
 
 No step can lose a link between candidates.
@@ -26,7 +26,7 @@ from shelfledger.llm import arrays
 from shelfledger.llm.bag_minhash import band_keys, shingle_bags, similarities
 from shelfledger.llm.corpus import broadcast_if_small, ids_and_texts, map_texts, whole_text
 from shelfledger.operators.components import connected_components
-from shelfledger.operators.skew import join_summary, spread
+from shelfledger.operators.skew import salted_lookup, spread
 from shelfledger.sources.scratch import measured
 
 _CHUNK_BYTES = 1 << 17
@@ -90,6 +90,11 @@ def _fingerprint() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
+def _look_up(nodes: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Any bucket, shingle, pivot or class may have a third of all nodes, so every join on one is salted."""
+    return salted_lookup(nodes, table, [key], "node", how)
+
+
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         return band_keys(shingle_bags(texts, similarity.shingle_words), similarity.bands, similarity.rows)
@@ -108,7 +113,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     classes = _components(_links_to_pivots(seats, texts, similarity))
     unsettled = _unsettled(seats, classes)
     if not unsettled.isEmpty():
-        contenders = _contenders(unsettled, texts, similarity)
+        contenders = _contenders(unsettled, _crossing_counts(unsettled, texts, similarity), similarity.threshold)
         classes = _components(classes.union(_links_in_tiles(contenders, texts, similarity)))
     return _label(rows, nodes, classes)
 
@@ -118,13 +123,13 @@ def _pivots(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     candidates = measured(
-        join_summary(members, shared, ["bucket"])
+        _look_up(members, shared, "bucket")
         .groupBy("node")
         .agg(F.sum("count").alias("pull"), F.collect_list("bucket").alias("buckets"))
     )
     seats = candidates.select("node", "pull", F.explode("buckets").alias("bucket"))
     pivots = seats.groupBy("bucket").agg(F.max(F.struct("pull", F.col("node").alias("pivot"))).alias("best"))
-    return measured(join_summary(seats, pivots, ["bucket"]).select("node", "best.*").distinct())
+    return measured(_look_up(seats, pivots, "bucket").select("node", "best.*").distinct())
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def _links_to_pivots(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         return pa.array(np.concatenate([similarities(*pair) for pair in bags]))
 
     pairs = seats.groupBy("node").agg(F.max(F.struct("pull", "pivot"))["pivot"].alias("pivot")).where("node != pivot")
-    pairs = pairs.join(texts, "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
+    pairs = _look_up(pairs.join(texts, "node"), texts.toDF("pivot", "pivot_text"), "pivot")
     return pairs.where(exact("text", "pivot_text") >= similarity.threshold).select("node", "pivot")
 
 
@@ -155,39 +160,50 @@ def _unsettled(seats: DataFrame, classes: DataFrame) -> DataFrame:
     A circle pools the buckets whose pivots are in one class, and is named by that class.
     """
     placed = measured(
-        seats.join(classes, "node", "left")
-        .join(classes.toDF("pivot", "circle"), "pivot", "left")
+        _look_up(seats, classes.toDF("pivot", "circle"), "pivot", "left")
+        .join(classes, "node", "left")
         .select(F.coalesce("circle", "pivot").alias("circle"), "node", F.coalesce("class", "node").alias("class"))
         .distinct()
     )
     mixed = placed.where("class != circle").select("circle").distinct()
-    return measured(join_summary(placed, mixed, ["circle"], "left_semi"))
+    return measured(_look_up(placed, mixed, "circle", "left_semi"))
 
 
-def _contenders(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The unsettled rows whose node could still be linked to another class, with its ``weight``.
-
-    At threshold t, both ends of a link share t of their shingles, and the smaller end 2t / (1 + t) of them.
-    A node that could be the smaller end is ``strong``.
-    """
+def _crossing_counts(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each unsettled node's ``size`` in shingles, and how many of them are ``crossing``: found in another class."""
     units = map_texts("text", lambda some: _units(some, similarity), "array<long>", _CHUNK_BYTES)
     members = unsettled.select("node", "class").distinct().join(texts, "node")
     bags = measured(members.select("node", "class", units.alias("units")))
     held = bags.select("node", "class", F.size("units").alias("size"), F.explode("units").alias("unit"))
     widespread = held.groupBy("unit").agg((F.min("class") < F.max("class")).alias("crosses")).where("crosses")
-    share, threshold = F.col("count") / F.col("size") + 1e-9, similarity.threshold
-    viable = (
-        join_summary(held, widespread.select("unit"), ["unit"], "left_semi")
-        .groupBy("node", "size")
-        .count()
-        .where(share >= threshold)
-        .select(
-            "node",
-            (F.col("size") + _NODE_WEIGHT).alias("weight"),
-            (share >= 2 * threshold / (1 + threshold)).alias("strong"),
-        )
+    crossing = _look_up(held, widespread.select("unit"), "unit", "left_semi")
+    return crossing.groupBy("node", "size").agg(F.count("*").alias("crossing"))
+
+
+def _contenders(unsettled: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """The unsettled rows whose node could still be linked to another class, with its ``weight``.
+
+    Two nodes of different classes share only crossing shingles, and each one's other shingles add to their
+    union. So no partner is better than the one with the fewest of those, which for a node of the circle's own
+    class must stand outside it. At threshold t, the smaller end of a link shares 2t / (1 + t) of its shingles;
+    a node that could be that end is ``strong``.
+    """
+    size, crossing, is_outside = F.col("size"), F.col("crossing"), F.col("class") != F.col("circle")
+
+    def can_reach(share: float, union: Column) -> Column:
+        return crossing / union + 1e-9 >= share
+
+    viable = measured(unsettled.join(counts.where(can_reach(threshold, size)), "node"))
+    partners = viable.groupBy("circle").agg(
+        F.min(size - crossing).alias("fewest"), F.min(F.when(is_outside, size - crossing)).alias("fewest_outside")
+    )
+    smallest_union = size + F.when(is_outside, F.col("fewest")).otherwise(F.col("fewest_outside"))
+    is_strong = can_reach(2 * threshold / (1 + threshold), size)
+    return (
+        _look_up(viable, partners, "circle")
+        .where(can_reach(threshold, smallest_union))
+        .select("circle", "node", "class", (size + _NODE_WEIGHT).alias("weight"), is_strong.alias("strong"))
     )
-    return measured(unsettled.join(viable, "node"))
 
 
 def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,7 +222,7 @@ def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similar
     leads, salt = F.when(F.col("outside_leads"), is_outside).otherwise(is_strong), F.xxhash64("node")
     leading, following, block, other = map(F.col, ("leading", "following", "block", "other"))
     tiled = (
-        join_summary(contenders, plans.where("is_mixed AND leading > 0"), ["circle"])
+        _look_up(contenders, plans.where("is_mixed AND leading > 0"), "circle")
         .join(texts, "node")
         .withColumn("block", F.when(leads, F.pmod(salt, leading)).otherwise(leading + F.pmod(salt, following)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), leading - 1 + F.when(leads, following).otherwise(0))))
@@ -286,9 +302,9 @@ def _label(rows: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
     members = nodes.drop("buckets").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     first = F.struct(F.isnull("doc_id"), F.col("doc_id").alias("id"), F.col("fingerprint").alias("text"))
     heads = members.groupBy("class").agg(F.min(first).alias("head"), F.sum("copies").alias("size")).where("size > 1")
-    grouped = measured(join_summary(members, heads, ["class"]).select("fingerprint", "head", "size"))
+    grouped = measured(_look_up(members, heads, "class").select("fingerprint", "head", "size"))
     head, is_alone = F.col("head"), F.isnull("size")
-    return rows.join(broadcast_if_small(grouped, row_bytes=160), "fingerprint", "left").select(
+    return salted_lookup(rows, grouped, ["fingerprint"], salt_by="doc_id").select(
         "doc_id",
         "fingerprint",
         F.when(is_alone, F.col("doc_id")).otherwise(head["id"]).alias("class_id"),

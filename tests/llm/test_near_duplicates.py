@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from shelfledger.llm import near_duplicates
 from shelfledger.llm.bag_minhash import Bags, shingle_bags, signatures, similarities
 from shelfledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from shelfledger.operators.skew import MIN_HOT_ROWS_SETTING
 from tests.builders import values
 from tests.llm.rows import by_id, documents, odd_documents, prose
 
@@ -58,6 +60,17 @@ def test_classes_equal_those_of_all_pairs(spark, configure, monkeypatch, tile_sh
     assert by_id(found, "class_size") == [expected.count(own) for own in expected]
 
 
+def test_most_pages_of_one_template_are_settled_without_tiles(spark, configure):
+    """Pages link while their own words number 49 or fewer together, so the shortest decides every page's class."""
+    configure({MIN_HOT_ROWS_SETTING: 0})
+    lengths = [15 + page % 35 for page in range(700)]
+    texts = [" ".join([prose(0, 200), *(f"p{page}w{at}" for at in range(n))]) for page, n in enumerate(lengths)]
+    with patch.object(near_duplicates, "_links_in_tiles", wraps=near_duplicates._links_in_tiles) as tiling:
+        found = by_id(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == [0 if 15 + n <= 49 else page for page, n in enumerate(lengths)]
+    assert tiling.call_args.args[0].select("node").distinct().count() < len(texts) / 4
+
+
 def test_a_tie_with_the_threshold_links(spark):
     words = [f"w{number}" for number in range(14)]
     texts = [words, words[:12], [word.upper() + "," for word in words[3:]], ["Hi", "there"], ["hi", "there!"], ["hi"]]
