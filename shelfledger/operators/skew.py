@@ -84,6 +84,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_b
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_lookup` in an aggregate. As in :func:`join_summary`, Spark can also split a key by its bytes."""
+    return salted_lookup(rows, summary.hint("rebalance"), keys, salt_by, how)
+
+
 def narrow_to_products(prices: DataFrame, wanted: DataFrame) -> DataFrame:
     """Leave out the rows of products that ``wanted`` lacks, if its keys are small enough to broadcast.
 
