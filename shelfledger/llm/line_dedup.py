@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfledger.llm import arrays
 from shelfledger.llm.corpus import broadcast_model, document_key, ids_and_texts, map_texts, whole_text
 from shelfledger.llm.cuckoo import CuckooFilter
-from shelfledger.operators.skew import MAX_BROADCAST_BYTES, join_summary
+from shelfledger.operators.skew import MAX_BROADCAST_BYTES, salted_summary
 from shelfledger.sources.scratch import measured
 
 # A line is known by the two halves of a 128-bit hash. The first picks its shard, the second goes into the filter.
@@ -161,7 +161,7 @@ class LineIndex:
             .select("document", F.posexplode("keys").alias("line", "key"))
             .select("document", "line", "key.*")
         )
-        frequent = join_summary(lines, _balances(self.crossings), _KEY, "left_semi")
+        frequent = salted_summary(lines, _balances(self.crossings), _KEY, salt_by="document", how="left_semi")
         drops = frequent.groupBy(F.col("document").alias(f"{name}_of")).agg(F.collect_set("line").alias(name))
         joined = docs.join(drops.hint("rebalance"), document == F.col(f"{name}_of"), "left").drop(f"{name}_of")
         return joined.withColumn(name, _without_lines(F.coalesce(name, F.array())))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.warc_files import read_records, write_records
-from shelfledger.operators.skew import join_summary
+from shelfledger.operators.skew import salted_summary
 from shelfledger.sources.scratch import measured
 
 MIN_REVISIT_BYTES = 1000
@@ -49,7 +49,7 @@ def write_archives(
         .where("copies > 1")
     )
     revisits = measured(
-        join_summary(headers, originals, ["digest"])
+        salted_summary(headers, originals, ["digest"], salt_by="page_id")
         .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
         .select(F.col("page_id").alias("revisit_id"), F.col("digest").alias("revisit_digest"), "original")
         .distinct()
@@ -102,13 +102,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "url",
             F.col("archive").alias("payload_archive"),
             "declared_digest",
+            "record_id",
         )
     )
     responses, revisits = (headers.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     original = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest", "payload_archive")
     originals = responses.groupBy("declared_digest").agg(F.max(original).alias("original"))
-    resolved = join_summary(revisits, originals, ["declared_digest"], "left")
-    return responses.drop("declared_digest").unionByName(resolved.select("page_id", "record_type", "url", "original.*"))
+    resolved = salted_summary(revisits, originals, ["declared_digest"], salt_by="record_id", how="left")
+    resolved = resolved.select("page_id", "record_type", "url", "original.*")
+    return responses.drop("declared_digest", "record_id").unionByName(resolved)
 
 
 def _record_id(page_id: Column, url: Column, date: str) -> Column:
