@@ -26,7 +26,7 @@ from shelfledger.llm import arrays
 from shelfledger.llm.bag_minhash import band_keys, shingle_bags, similarities
 from shelfledger.llm.corpus import broadcast_if_small, ids_and_texts, map_texts, whole_text
 from shelfledger.operators.components import connected_components
-from shelfledger.operators.skew import salted_lookup, spread
+from shelfledger.operators.skew import salted_lookup, salted_summary, spread
 from shelfledger.sources.scratch import measured
 
 _CHUNK_BYTES = 1 << 17
@@ -90,9 +90,9 @@ def _fingerprint() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
-def _look_up(nodes: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Any bucket, shingle, pivot or class may have a third of all nodes, so every join on one is salted."""
-    return salted_lookup(nodes, table, [key], "node", how)
+def _look_up(nodes: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Any bucket, shingle, circle or class may have a third of all nodes, so every join on one is salted."""
+    return salted_summary(nodes, summary, [key], "node", how)
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,7 +150,7 @@ def _links_to_pivots(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         return pa.array(np.concatenate([similarities(*pair) for pair in bags]))
 
     pairs = seats.groupBy("node").agg(F.max(F.struct("pull", "pivot"))["pivot"].alias("pivot")).where("node != pivot")
-    pairs = _look_up(pairs.join(texts, "node"), texts.toDF("pivot", "pivot_text"), "pivot")
+    pairs = salted_lookup(pairs.join(texts, "node"), texts.toDF("pivot", "pivot_text"), ["pivot"], "node", "inner")
     return pairs.where(exact("text", "pivot_text") >= similarity.threshold).select("node", "pivot")
 
 
@@ -160,7 +160,7 @@ def _unsettled(seats: DataFrame, classes: DataFrame) -> DataFrame:
     A circle pools the buckets whose pivots are in one class, and is named by that class.
     """
     placed = measured(
-        _look_up(seats, classes.toDF("pivot", "circle"), "pivot", "left")
+        salted_lookup(seats, classes.toDF("pivot", "circle"), ["pivot"], salt_by="node")
         .join(classes, "node", "left")
         .select(F.coalesce("circle", "pivot").alias("circle"), "node", F.coalesce("class", "node").alias("class"))
         .distinct()
