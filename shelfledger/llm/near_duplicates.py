@@ -199,7 +199,7 @@ def _contenders(unsettled: DataFrame, counts: DataFrame, threshold: float) -> Da
     )
     smallest_union = size + F.when(is_outside, F.col("fewest")).otherwise(F.col("fewest_outside"))
     is_strong = can_reach(2 * threshold / (1 + threshold), size)
-    return (
+    return measured(
         _look_up(viable, partners, "circle")
         .where(can_reach(threshold, smallest_union))
         .select("circle", "node", "class", (size + _NODE_WEIGHT).alias("weight"), is_strong.alias("strong"))
