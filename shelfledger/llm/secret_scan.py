@@ -22,7 +22,10 @@ from shelfledger.sources.scratch import measured
 
 
 class Rule(NamedTuple):
-    """Matches are leftmost and do not overlap. Those whose ``group`` is shorter than ``min_length`` are dropped."""
+    """Matches are leftmost and do not overlap. Those whose ``group`` is shorter than ``min_length`` are dropped.
+
+    A span is the whole match, so an assignment's begins at its keyword. Formats are learned from ``group`` alone.
+    """
 
     kind: str
     pattern: str
@@ -105,7 +108,7 @@ def _match_rules(texts: pa.Array) -> pa.Array:
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
             for match in finder.finditer(texts[row].as_py()):
                 if len(match[group]) >= min_length:
-                    matches[row].append((kind, *match.span(group), match[group]))
+                    matches[row].append((kind, *match.span(), match[group]))
     return pa.array(matches, pa.list_(pa.struct([*_SPAN_FIELDS, ("value", pa.string())])))
 
 

@@ -1,13 +1,17 @@
 """Secret rules and learned formats. Every credential here is made up for the tests."""
 
+import hashlib
 import math
 import random
+import re
 import string
 
 import pyarrow as pa
 
+from shelfledger.llm import queries
 from shelfledger.llm.automata import infer_automaton
 from shelfledger.llm.secret_scan import scan_secrets
+from tests.builders import values
 from tests.llm.rows import by_id, documents, odd_documents, prose, table
 
 
@@ -31,8 +35,8 @@ def test_rules_at_their_boundaries(spark):
         "f" * 15 + " " + "F" * 16 + " to\u212aen=" + "z" * 12 + " token\t=" + "z" * 12,
     ]
     assert spans(scan_secrets(documents(spark, texts))) == [
-        [("assign", 15, 31), ("hex", 15, 31)],
-        [("assign", 26, 38)],
+        [("assign", 2, 31), ("hex", 15, 31)],
+        [("assign", 19, 38)],
         [],
         [("access", 18, 36)],
         [],
@@ -65,6 +69,33 @@ def test_merging_recovers_a_loop_and_keeps_distinct_states():
 
 def test_odd_rows_and_empty_tables(spark):
     found = spans(scan_secrets(odd_documents(spark, "password=" + "z" * 100_000)))
-    assert found[:3] == [[], [], []] and found[4:] == [[("assign", 9, 100_009)]] * 3
+    assert found[:3] == [[], [], []] and found[4:] == [[("assign", 0, 100_009)]] * 3
     assert [kind for kind, *_ in found[3]] == ["assign"]
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_counts_and_digests_follow_the_rules_on_random_texts(spark, tmp_path):
+    rules = [
+        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
+    pieces = ["PassWord=", "passwd", "SECRET: ", "token", "api_key' = \"", "ApiKey:", "to\u212aen=", "\u017fecret="]
+    pieces += ["AKIA", "akia", "QZ70123", "0123abcd", "0123456", "x+/_.-"] * 3
+    pieces += " \"':=\t\r\n\0é😀\u0130\u0301\u00a0\u2028\ufeff\ufffd\uffff\U0010ffff"
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(pieces, k=size)) for size in [*range(600), 400_000]] + [None]
+    expected = []
+    for text in texts:
+        found = sorted(
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+            for place, (kind, pattern, group, length) in enumerate(rules)
+            for match in re.finditer(pattern, text or "", re.ASCII)
+            if len(match[group]) >= length
+        )
+        digest = hashlib.sha256(",".join(span for *_, span in found).encode()).hexdigest()
+        expected.append((*(sum(one[1] == place for one in found) for place in range(3)), digest))
+
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = values(queries.secret_spans(spark, tmp_path), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    assert [row[1:] for row in rows] == expected
