@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger import schemas
 from shelfledger.functions.dates import utc_month
 from shelfledger.jobs.price_log import remove_from_log, rewrite_log
-from shelfledger.operators.log_quality import repeated_observations, surplus_copies
+from shelfledger.operators.log_quality import possible_copies, repeated_observations, surplus_copies
 from shelfledger.operators.views import history_start, newest_prices
 from shelfledger.schemas import BIGINT, STRING, TIMESTAMP, schema
 from shelfledger.sources.scratch import measured
@@ -24,12 +24,12 @@ PRICE_ARCHIVE = Table(
 def remove_copies(store: Store) -> DataFrame:
     """Rewrite the log without rows that were loaded twice, and return the record of what was removed.
 
-    Days without copies are read once and keep their files. Readers see the former log until the job has finished.
+    Days without copies keep their files. Readers see the former log until the job has finished.
     """
-    repeated = measured(repeated_observations(store.read(PRICES)))
-    days_with_copies = store.read(PRICES, PRICES.partitions_of(repeated))
+    suspects = measured(possible_copies(store.read(PRICES)))
+    repeated = measured(repeated_observations(suspects))
     with store.transaction():
-        removed = store.append(REMOVED_COPIES, surplus_copies(days_with_copies, repeated))
+        removed = store.append(REMOVED_COPIES, surplus_copies(suspects, repeated))
         remove_from_log(store, removed)
     return removed
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.dates import utc_day, utc_midnight
 from shelfledger.functions.money import price_total
 from shelfledger.operators.grouping import ladder_median, price_ladder
+from shelfledger.operators.skew import find_hot_rows, task_count
 from shelfledger.operators.views import active_products
 from shelfledger.schemas import OBSERVATION, SERIES
 from shelfledger.sources.scratch import measured
@@ -67,6 +68,19 @@ def run_coverage(prices: DataFrame, first_day: date, last_day: date) -> DataFram
     return calendar.withColumn("usual", usual).withColumn("verdict", verdict)
 
 
+def possible_copies(prices: DataFrame) -> DataFrame:
+    """Every dated row whose observation the log holds more than once, and few others, from one shuffle of the log.
+
+    An observation with too many rows for one task is passed on as it is.
+    """
+    dated = prices.where(F.col("scraped_at").isNotNull())
+    is_hot = find_hot_rows(dated, OBSERVATION)
+    dealt = (dated if is_hot is None else dated.where(~is_hot)).repartition(task_count(prices), *OBSERVATION)
+    counted = dealt.withColumn("n_rows", F.count("*").over(Window.partitionBy(*OBSERVATION)))
+    shared = counted.where(F.col("n_rows") > 1).drop("n_rows")
+    return shared if is_hot is None else shared.unionByName(dated.where(is_hot))
+
+
 def repeated_observations(prices: DataFrame) -> DataFrame:
     """The dated observations that the log holds more than once, each with its lowest id as ``kept_id``."""
     dated = prices.where(F.col("scraped_at").isNotNull())
