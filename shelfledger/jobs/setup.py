@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfledger import schemas
 from shelfledger.jobs.live_views import LiveViews
 from shelfledger.operators import validation
+from shelfledger.operators.distinct import distinct_counts
 from shelfledger.sources.scratch import measured
 from shelfledger.sources.store import Store, Table
 from shelfledger.sources.tables import PRICES, PRODUCTS
@@ -48,8 +49,10 @@ def _check_constraints(products: DataFrame, prices: DataFrame) -> None:
         (PRODUCTS, validation.unique_violations(products, "id")),
         (PRODUCTS, validation.unique_violations(products, "product_id")),
         (PRICES, validation.null_violations(prices, ["id", *validation.REQUIRED_PRICE_COLUMNS])),
-        (PRICES, validation.unique_violations(prices, "id")),
     ]
+    ids = distinct_counts(prices, [], "id").first()
+    if ids.n_distinct != ids.n_rows:
+        checks.append((PRICES, validation.unique_violations(prices, "id")))
     labelled = [violations.withColumn("table", F.lit(table.name)) for table, violations in checks]
     # At most one row per rule and column.
     if found := reduce(DataFrame.unionByName, labelled).collect():

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import utc_day, utc_midnight
-from shelfledger.functions.money import price_total
+from shelfledger.functions.money import pence
+from shelfledger.operators.distinct import distinct_counts
 from shelfledger.operators.grouping import ladder_median, price_ladder
 from shelfledger.operators.skew import find_hot_rows, task_count
 from shelfledger.operators.views import active_products
-from shelfledger.schemas import OBSERVATION, SERIES
+from shelfledger.schemas import OBSERVATION, PRICE_TOTAL, SERIES
 from shelfledger.sources.scratch import measured
 
 
@@ -23,11 +24,14 @@ def scraped_between(prices: DataFrame, first_day: date | None, last_day: date) -
 
 def control_totals(prices: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Counts and sums per group with which two copies of a log can be reconciled."""
-    return prices.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("product_id").alias("n_products"),
-        price_total(F.col("price")).alias("price_sum"),
-        F.max("id").alias("max_id"),
+    names = prices.select(*keys).columns
+    rows = prices.select(*keys, F.col("product_id").alias("_product"), pence(F.col("price")).alias("_pence"), "id")
+    return distinct_counts(rows, names, "_product", {"_pence": "sum", "id": "max"}).select(
+        *names,
+        "n_rows",
+        F.col("n_distinct").alias("n_products"),
+        (F.col("_pence") * F.expr("0.01")).cast(PRICE_TOTAL).alias("price_sum"),
+        F.col("id").alias("max_id"),
     )
 
 
