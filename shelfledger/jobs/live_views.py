@@ -2,11 +2,17 @@
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
 from shelfledger.jobs.price_log import recent_log
 from shelfledger.operators import views
-from shelfledger.sources.store import Store
+from shelfledger.sources.store import Contents, Store
 from shelfledger.sources.tables import PRICES, PRODUCTS
 
+# By session: the cached rows behind its ``latest_prices``.
+_CACHED: dict[SparkSession, DataFrame] = {}
+
 
 class LiveViews:
     """Defines both views in the store's session. They follow every later commit that this application makes.
@@ -17,6 +23,8 @@ class LiveViews:
 
     def __init__(self, store: Store, clock: datetime | None = None):
         self._spark, self._root, self._clock = store.spark, store.root, clock
+        self._contents: Contents | None = None
+        self._newest_rows: DataFrame | None = None
         self._define(store)
         store.follow(self.refresh)
 
@@ -31,6 +39,20 @@ class LiveViews:
 
     def _define(self, store: Store) -> None:
         products = store.read(PRODUCTS)
-        views.create_latest_prices_view(products, store.read(PRICES))
+        views.create_latest_prices_view(products, self._contenders(store))
         recent = recent_log(store, self._clock or datetime.now(timezone.utc))
         views.create_price_history_view(products, recent, self._clock)
+
+    def _contenders(self, store: Store) -> DataFrame:
+        """The log rows that can be their product's newest.
+
+        Stored files never change, so the first reading caches each product's newest row, and later ones add only
+        the rows appended since. A commit that rewrites any part of the log starts this anew.
+        """
+        if self._contents and (appended := store.appended_since(PRICES, self._contents)) is not None:
+            return self._newest_rows.unionByName(appended)
+        if self._spark in _CACHED:
+            _CACHED.pop(self._spark).unpersist()
+        self._newest_rows = views.newest_prices(store.read(PRICES)).persist(StorageLevel.DISK_ONLY)
+        self._contents, _CACHED[self._spark] = store.contents(PRICES), self._newest_rows
+        return self._newest_rows
