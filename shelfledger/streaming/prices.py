@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger import schemas
 from shelfledger.functions.dates import utc_day
 from shelfledger.functions.money import is_marked_down, ratio
-from shelfledger.operators.closes import usable_prices, with_previous_close
-from shelfledger.operators.grouping import newest
+from shelfledger.operators.closes import thin_hot_products, usable_prices, with_previous_close
 from shelfledger.operators.views import active_products, latest_prices, newest_prices
 from shelfledger.schemas import (
     BIGINT,
@@ -25,13 +24,13 @@ from shelfledger.schemas import (
     schema,
 )
 from shelfledger.settings import COMPETITOR
-from shelfledger.sources.scratch import materialize, measured
+from shelfledger.sources.scratch import measured
 from shelfledger.sources.store import Partitioning, Store, Table, by_day
 from shelfledger.sources.tables import PRODUCTS
 from shelfledger.streaming.deliveries import drain, record_unseen
 
 _SERIES_COLUMNS = dict.fromkeys(SERIES, STRING)
-_BY_DAY_COLUMN = Partitioning("utc_day", lambda: F.col("day").cast("string"))
+_BY_DAY_COLUMN = Partitioning("utc_day", lambda: F.col("day"))
 
 NEWEST_ROWS = Table("newest_rows", schemas.PRICES)
 LATEST_PRICES = Table(
@@ -101,20 +100,22 @@ def maintain_price_drop_alerts(prices: DataFrame, root: str) -> None:
 
     def merge(store: Store, delivery: DataFrame) -> None:
         rivals = active_products(store.read(PRODUCTS)).where(F.col("type") == COMPETITOR)
-        delivered = delivery.join(rivals, "product_id", "left_semi")
-        starts = measured(delivered.groupBy(SERIES).agg(F.min("day").alias("first_day")))
+        starts = delivery.groupBy(SERIES).agg(F.min("day").alias("first_day"))
+        starts = measured(starts.join(rivals, "product_id", "left_semi"))
         first_day = starts.agg(F.min("first_day")).first()[0]
         if first_day is None:
             return
-        changed = materialize(_changed_closes(delivered, closes_in_reach(store, starts, first_day)))
+        delivered = thin_hot_products(delivery, [*SERIES, "day"]).join(rivals, "product_id", "left_semi")
+        changed = measured(_changed_closes(delivered, closes_in_reach(store, starts, first_day)))
         days = RIVAL_CLOSES.partitions_of(changed)
-        unchanged = store.read(RIVAL_CLOSES, days).join(changed, [*SERIES, "day"], "left_anti")
-        closes = store.replace(RIVAL_CLOSES, unchanged.unionByName(changed), days)
+        unchanged = store.read(RIVAL_CLOSES, days).join(changed.where("was_stored"), [*SERIES, "day"], "left_anti")
+        closes = store.replace(RIVAL_CLOSES, unchanged.unionByName(changed.select(unchanged.columns)), days)
 
         drops = closes.where(is_marked_down(F.col("price"), F.col("old_price")))
         store.replace(PRICE_DROP_ALERTS, drops.withColumnRenamed("price", "new_price"), days, regroup=False)
-        last_closes = store.read(LAST_RIVAL_CLOSES).unionByName(changed.select(LAST_RIVAL_CLOSES.schema.names))
-        store.replace(LAST_RIVAL_CLOSES, newest(last_closes, SERIES, ["day"]))
+        renewed = changed.where("is_last").select(LAST_RIVAL_CLOSES.schema.names)
+        others = store.read(LAST_RIVAL_CLOSES).join(renewed, SERIES, "left_anti")
+        store.replace(LAST_RIVAL_CLOSES, others.unionByName(renewed).dropna(subset=SERIES))
 
     rows = usable_prices(prices).select(*SERIES, utc_day("scraped_at").alias("day"), "price", *LOG_ORDER)
     drain(rows, root, PRICE_DROP_ALERTS.name, merge)
@@ -164,10 +165,23 @@ def closes_in_reach(store: Store, starts: DataFrame, first_day: date) -> DataFra
 
 
 def _changed_closes(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The closes that new rows set, and those right after them, each with its previous close."""
-    candidates = rows.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    """The closes that new rows set, and those right after them, each with its previous close.
+
+    ``was_stored`` marks those that replace a stored close, and ``is_last`` those that end their series.
+    All windows share one shuffle and one sort.
+    """
+    candidates = rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    by_series, day = Window.partitionBy(*SERIES), F.col("day")
     # A stored close beats its own redelivery, so that a replay rewrites nothing.
-    closes = newest(candidates, [*SERIES, "day"], [*LOG_ORDER, F.col("is_new").isNull()])
-    follows_new = F.lag("is_new").over(Window.partitionBy(*SERIES).orderBy("day"))
-    linked = with_previous_close(closes).withColumn("is_changed", F.col("is_new") | follows_new)
-    return linked.where("is_changed").select(RIVAL_CLOSES.schema.names)
+    in_order = by_series.orderBy("day", *LOG_ORDER, F.desc("is_new"), "price")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = candidates.withColumns(
+        {
+            "next_day": F.lead(day).over(in_order),
+            "was_stored": F.max(F.when(~F.col("is_new"), day)).over(so_far).eqNullSafe(day),
+        }
+    )
+    closes = with_previous_close(placed.where(~day.eqNullSafe(F.col("next_day"))))
+    linked = closes.withColumn("is_changed", F.col("is_new") | F.lag("is_new").over(by_series.orderBy("day")))
+    is_last = F.col("next_day").isNull().alias("is_last")
+    return linked.where("is_changed").select(*RIVAL_CLOSES.schema.names, "was_stored", is_last)

@@ -144,3 +144,9 @@ def test_url_checks_settle_whichever_stream_is_ahead(deliver):
     assert verdicts_after([change], [build.response("1000009", None, "05-03 23:00:01")]) == ["not_fetched"]
     assert verdicts_after([], [build.response("1000009", None, "05-03 23:00")]) == ["works"]
     assert verdicts_after([change], [build.response("1000009", None, "05-01 23:00", status=None)]) == ["fails"]
+
+
+def test_a_last_close_corrected_downwards_is_what_the_next_day_compares_with(deliver):
+    for amount, when in [(10, "01-01 03:00"), (8, "01-01 12:00"), (7, "01-02 03:00")]:
+        store = deliver(prices.maintain_price_drop_alerts, prices=[build.price("a", amount, when)])
+    assert values(store.read(prices.PRICE_DROP_ALERTS), "old_price", "new_price") == [(8, 7)]
