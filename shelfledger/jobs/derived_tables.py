@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators import series, validation
-from shelfledger.operators.grouping import newest
-from shelfledger.schemas import BIGINT, BOOLEAN, LISTING, LOG_ORDER, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
+from shelfledger.operators.grouping import last_logged
+from shelfledger.schemas import BIGINT, BOOLEAN, LISTING, OBSERVATION, PRICE, STRING, TIMESTAMP, schema
 from shelfledger.settings import DEFAULTS, Defaults
 from shelfledger.sources.store import Store, Table
 from shelfledger.sources.tables import PRICES, PRODUCTS
@@ -43,7 +43,7 @@ def build_listing_prices(store: Store) -> None:
     """Store the newest dated price of every product at every retailer."""
     dated = store.read(PRICES).where(F.col("scraped_at").isNotNull())
     with store.transaction():
-        store.replace(LISTING_PRICES, newest(dated, LISTING, LOG_ORDER).withColumn("merge_action", F.lit("inserted")))
+        store.replace(LISTING_PRICES, last_logged(dated, LISTING).withColumn("merge_action", F.lit("inserted")))
 
 
 def refresh_listing_prices(store: Store, pending: DataFrame, defaults: Defaults = DEFAULTS) -> DataFrame:

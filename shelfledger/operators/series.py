@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.dates import utc_midnight, utc_week
 from shelfledger.functions.money import from_pence, is_marked_down, pence, ratio
 from shelfledger.operators.closes import daily_observations, usable_prices
-from shelfledger.operators.grouping import newest
+from shelfledger.operators.grouping import last_logged
 from shelfledger.operators.sequences import in_sequence, stretches
 from shelfledger.schemas import LISTING, LOG_ORDER, SERIES
 
@@ -81,7 +81,7 @@ def prices_as_of(products: DataFrame, prices: DataFrame, instants: Sequence[date
         return (instant >= F.col("period")) & ~(instant >= F.col("next_period")).eqNullSafe(True)
 
     return (
-        newest(rows, [*LISTING, "period"], LOG_ORDER)
+        last_logged(rows, [*LISTING, "period"])
         .join(products.select("product_id", "brand", "type"), "product_id")
         .withColumn("next_period", next_period)
         .withColumn("as_of", F.explode(F.filter(all_instants, is_served)))
