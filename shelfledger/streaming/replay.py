@@ -1,10 +1,13 @@
 """Backfilling: feeding a stored table to a streaming job, unchanged, one delivery at a time."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.jobs.concurrency import together
 from shelfledger.sources.files import SharedPath
 from shelfledger.sources.scratch import new_scratch_folder
 from shelfledger.sources.store import Store
@@ -33,11 +36,18 @@ def replay(
 
 
 def _stage(spark: SparkSession, rows: DataFrame, count: int) -> SharedPath:
+    """Each range is written straight from a filtered scan. One partitioned write would sort all rows of a task."""
     folder = SharedPath(spark, new_scratch_folder(spark, "replay"))
-    row_id = F.col(rows.columns[0]).cast("double")
-    lowest, highest = rows.agg(F.min(row_id), F.max(row_id)).first()
-    # The highest id falls just past the last bucket, and a single id has no bucket at all.
-    delivery = F.least(F.width_bucket(row_id, F.lit(lowest), F.lit(highest), count), F.lit(count)) - 1
-    rows.withColumn("delivery", delivery).write.parquet(str(folder / "staged"), partitionBy="delivery")
+    row_id = F.col(rows.columns[0])
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(row_id), F.max(row_id)).first())
+    starts = [highest - (highest - lowest) * (count - number) // count for number in range(count)]
+    ranges = [(row_id >= start) & (row_id < end) for start, end in pairwise(starts)]
+    ranges.append((row_id >= starts[-1]) | row_id.isNull())
+
+    def write(number: int) -> None:
+        if not (delivery := rows.where(ranges[number])).isEmpty():
+            delivery.write.parquet(str(folder / "staged" / f"delivery={number}"))
+
+    together(spark, *[partial(write, number) for number in range(count)])
     (folder / "landing").make_folder()
     return folder
