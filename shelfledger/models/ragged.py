@@ -1,5 +1,7 @@
 """NumPy helpers for many series laid end to end. Series i runs from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,23 @@ def flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), bounds - bounds[0]
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that are sorted by ``keys``, cut anew so that no group is split, each with its rows' group numbers."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        codes = [rows[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+        group = np.cumsum(np.diff(codes, prepend=0).any(axis=0))
+        last_start = np.searchsorted(group, group[-1])
+        if last_start:
+            yield rows[:last_start], group[:last_start]
+        unfinished = [rows[last_start:]]
+    for rows in unfinished:
+        yield rows, np.zeros(len(rows), np.int64)
+
+
 def unroll(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of the given sizes, each element's group and its place within it."""
     group = np.repeat(np.arange(len(counts)), counts)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.models.regular_prices import mark_promotions
+from shelfledger.models.regular_prices import weekly_regular_prices
 from shelfledger.models.shipping import ship_with_tasks
 from shelfledger.schemas import SERIES
 from shelfledger.settings import COMPETITOR, OWN
@@ -61,11 +61,8 @@ def rival_reactions(products: DataFrame, closes: DataFrame, max_weeks: int = 4)
 
 def _weekly_moves(closes: DataFrame) -> DataFrame:
     """The log change of each series' median regular price since the last week that had one."""
-    regular = mark_promotions(closes).where(~F.col("is_promotion"))
-    weekly = regular.groupBy(*SERIES, F.trunc("day", "week").alias("week"))
-    levels = weekly.agg(F.log(F.median("pence")).alias("level"))
-    move = F.col("level") - F.lag("level").over(Window.partitionBy(*SERIES).orderBy("week"))
-    return levels.withColumn("move", move).where(F.col("move").isNotNull())
+    levels = weekly_regular_prices(closes).where(F.col("old_pence").isNotNull())
+    return levels.select(*SERIES, "week", (F.log("pence") - F.log("old_pence")).alias("move"))
 
 
 def _in_weeks(value: Column, keys: list[str], offsets: range) -> Column:

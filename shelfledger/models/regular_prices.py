@@ -4,9 +4,11 @@ Three things hide it, and each is dealt with in turn: collection errors are wild
 promotions are dips that recover within weeks, and daily repricing is scatter whose size can be measured.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions import money
@@ -28,6 +30,8 @@ MIN_STANDARD_ERRORS = 4.0
 
 # Logs are summed as whole millionths, so that no series is affected by the rounding of those before it.
 _LOG_UNIT = 1e-6
+# In days since 1970-01-01.
+_A_MONDAY = 4
 
 
 def mark_promotions(closes: DataFrame) -> DataFrame:
@@ -36,21 +40,15 @@ def mark_promotions(closes: DataFrame) -> DataFrame:
     A close is a promotion if the price was clearly higher both shortly before and shortly after. Near
     either end of a series the unseen side counts as higher, so a fresh cut is not yet taken as regular.
     """
-    close, sound = F.col("pence"), _without_errors(closes.withColumn("pence", money.pence(F.col("price"))))
-    in_order = Window.partitionBy(*SERIES).orderBy(F.unix_date("day"))
-    whole_series = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = sound.withColumns(
-        {
-            "high_before": F.max(close).over(in_order.rangeBetween(-MAX_PROMOTION_DAYS, 0)),
-            "high_after": F.max(close).over(in_order.rangeBetween(0, MAX_PROMOTION_DAYS)),
-            "is_near_start": F.datediff("day", F.min("day").over(whole_series)) < USUAL_PROMOTION_DAYS,
-            "is_near_end": F.datediff(F.max("day").over(whole_series), "day") < USUAL_PROMOTION_DAYS,
-        }
-    )
-    has_fallen = close < F.col("high_before") * (1 - MIN_PROMOTION_DEPTH)
-    recovers = close < F.col("high_after") * (1 - MIN_PROMOTION_DEPTH)
-    is_promotion = (has_fallen & (recovers | F.col("is_near_end"))) | (recovers & F.col("is_near_start"))
-    return placed.select(*SERIES, "day", "pence", is_promotion.alias("is_promotion"))
+    return _map_series(closes, _marked_closes, "day date, pence bigint, is_promotion boolean")
+
+
+def weekly_regular_prices(closes: DataFrame) -> DataFrame:
+    """Per series and ``week``, the median ``pence`` of the closes that :func:`mark_promotions` finds regular.
+
+    ``old_pence`` is the median of the series' last earlier week that has one, or null.
+    """
+    return _map_series(closes, _weekly_medians, "week date, pence double, old_pence double")
 
 
 def regular_price_breaks(closes: DataFrame) -> DataFrame:
@@ -80,13 +78,65 @@ def regular_price_breaks(closes: DataFrame) -> DataFrame:
     )
 
 
-def _without_errors(closes: DataFrame) -> DataFrame:
+def _map_series(closes: DataFrame, compute: Callable[..., tuple], columns: str) -> DataFrame:
+    """Apply ``compute(series, day, pence)`` to batches of whole series, numbered and in order of days.
+
+    It returns, for each result row, the place of a close of its series, and then the further ``columns``.
+    """
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, series in ragged.whole_groups(batches, SERIES):
+            places, *results = compute(series, batch["day"].to_numpy(), batch["pence"].to_numpy())
+            arrays = [*batch.select(SERIES).take(places).columns, *results]
+            yield pa.record_batch(arrays, [*SERIES, *(column.split()[0] for column in columns.split(","))])
+
+    in_order = closes.repartition("product_id").sortWithinPartitions(*SERIES, "day")
+    points = in_order.select(*SERIES, F.unix_date("day").alias("day"), money.pence(F.col("price")).alias("pence"))
+    return points.mapInArrow(in_batches, ", ".join([*(f"{name} string" for name in SERIES), columns]))
+
+
+def _marked_closes(series: np.ndarray, day: np.ndarray, pence: np.ndarray) -> tuple:
+    sound = np.flatnonzero(_is_sound(series, pence))
+    is_promotion = _is_promotion(series[sound], day[sound], pence[sound])
+    return sound, pa.array(day[sound], pa.date32()), pence[sound], is_promotion
+
+
+def _weekly_medians(series: np.ndarray, day: np.ndarray, pence: np.ndarray) -> tuple:
+    sound, _, _, is_promotion = _marked_closes(series, day, pence)
+    regular, week = sound[~is_promotion], day - (day - _A_MONDAY) % 7
+    opens = (np.diff(series[regular], prepend=-1) != 0) | (np.diff(week[regular], prepend=0) != 0)
+    bounds, firsts = np.append(np.flatnonzero(opens), len(regular)), regular[opens]
+    rising = pence[regular][np.lexsort((pence[regular], np.cumsum(opens)))]
+    twice_middle = bounds[:-1] + bounds[1:] - 1
+    medians = (rising[twice_middle // 2] + rising[(twice_middle + 1) // 2]) / 2
+    earlier = pa.array(np.roll(medians, 1), mask=np.diff(series[firsts], prepend=-1) != 0)
+    return firsts, pa.array(week[firsts], pa.date32()), medians, earlier
+
+
+def _is_sound(series: np.ndarray, pence: np.ndarray) -> np.ndarray:
     """A level that holds for ``MIN_CLOSES`` closes is its own majority, however far it lies from the others."""
-    close, in_order = F.col("pence"), Window.partitionBy(*SERIES).orderBy("day")
-    neighbours = [F.lead(close, offset).over(in_order) for offset in range(1 - MIN_CLOSES, MIN_CLOSES) if offset]
-    is_near = [(close <= other * ERROR_FACTOR) & (other <= close * ERROR_FACTOR) for other in neighbours]
-    votes = sum(F.zeroifnull(2 * vote.cast("int") - 1) for vote in is_near)
-    return closes.withColumn("votes", votes).where("votes >= 0").drop("votes")
+    votes, reach = np.zeros(len(pence), np.int64), pence * ERROR_FACTOR
+    for step in range(1, MIN_CLOSES):
+        is_near = (pence[step:] <= reach[:-step]) & (pence[:-step] <= reach[step:])
+        vote = (2 * is_near - 1) * (series[step:] == series[:-step])
+        votes[step:] += vote
+        votes[:-step] += vote
+    return votes >= 0
+
+
+def _is_promotion(series: np.ndarray, day: np.ndarray, pence: np.ndarray) -> np.ndarray:
+    has_fallen, recovers = np.zeros((2, len(pence)), bool)
+    close, clearly_below = pence.astype(float), pence * (1 - MIN_PROMOTION_DEPTH)
+    # A series has one close a day at most, so that many steps reach all closes within that many days.
+    for step in range(1, MAX_PROMOTION_DAYS + 1):
+        in_reach = (series[step:] == series[:-step]) & (day[step:] - day[:-step] <= MAX_PROMOTION_DAYS)
+        has_fallen[step:] |= in_reach & (close[step:] < clearly_below[:-step])
+        recovers[:-step] |= in_reach & (close[:-step] < clearly_below[step:])
+    sizes = np.bincount(series)
+    ends = np.cumsum(sizes)
+    is_near_start = day - day[(ends - sizes)[series]] < USUAL_PROMOTION_DAYS
+    is_near_end = day[ends[series] - 1] - day < USUAL_PROMOTION_DAYS
+    return (has_fallen & (recovers | is_near_end)) | (recovers & is_near_start)
 
 
 def _levels_of_each(pence: pa.Array, is_promotion: pa.Array) -> pa.Array:
